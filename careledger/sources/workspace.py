@@ -1,0 +1,52 @@
+"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+
+from __future__ import annotations
+
+import tempfile
+import threading
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+_choosing_folder = threading.Lock()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """This application's folder below ``spark.checkpoint.dir``.
+
+    A session on one machine falls back to a temporary folder. A cluster must name a shared one.
+    """
+    context = spark.sparkContext
+    with _choosing_folder:
+        if context.getCheckpointDir() is None:
+            folder = spark.conf.get(CHECKPOINT_SETTING, None)
+            if not folder and not context.master.startswith("local"):
+                raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="careledger-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing has used yet."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute the rows once, now, and cut their lineage."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def staged(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Like :func:`checkpointed`, but as a Parquet table.
+
+    It takes longer to write. In return later steps read only the columns and partitions they need,
+    and Spark plans their joins from the table's real size.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, "staged")
+    rows.write.parquet(folder, partitionBy=list(partition_by))
+    return spark.read.schema(rows.schema).parquet(folder)

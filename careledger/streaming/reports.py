@@ -1,0 +1,144 @@
+"""Payer reports while they are still arriving. No line is ever too late.
+
+Both jobs need exact distinct counts, which cannot be added up across increments. So each increment
+appends its tallies at the grain of those counts, and only the groups that it touched are worked out
+again from all their tallies. Those lie in a table rather than in stream state, which would grow for
+ever without a watermark.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from careledger.functions.measures import or_zero, row_count, sums
+from careledger.functions.months import month_index, month_label
+from careledger.operators.joins import matched
+from careledger.plans.cleaning.reports import batch_verdicts, invalid_lines, parse_lines
+from careledger.schema import CLAIMS, QUANTITIES, REPORT_LINES
+from careledger.sources.tables import read_table
+from careledger.streaming.runner import REPLAY_INCREMENTS, StreamingJob, ascending, scattered
+from careledger.streaming.sinks import AppendTable, UpsertTable
+
+LATE_AFTER_MONTHS = 3
+
+
+class BatchStatus(StreamingJob):
+    """A live verdict and totals per batch. A later file can still get a batch rejected."""
+
+    def __init__(self, spark: SparkSession, folder: str | None = None):
+        super().__init__(spark, folder)
+        self.status = UpsertTable(spark, f"{self.folder}/status", ["batch_id"])
+        self.quarantine = AppendTable(spark, f"{self.folder}/quarantine")
+        self._tallies = AppendTable(spark, f"{self.folder}/tallies")
+
+    def stream(self, landing_dir: str) -> DataFrame:
+        return parse_lines(self.arrivals(landing_dir, REPORT_LINES))
+
+    def write(self, increment: DataFrame, number: int) -> None:
+        self.quarantine.append(invalid_lines(increment), number)
+        tallies = increment.groupBy("batch_id", "file_name", "is_valid", *CLAIMS.key).agg(
+            *_line_counts(), *sums(*QUANTITIES)
+        )
+        touched = _add_tallies(self._tallies, tallies, number, ["batch_id"])
+        self.status.upsert(_status(touched), number)
+
+
+class ReportArrivals(StreamingJob):
+    """Files and lines per day of arrival and billing month, and whether they came late."""
+
+    key = ("day", "month")
+
+    def __init__(self, spark: SparkSession, folder: str | None = None):
+        super().__init__(spark, folder)
+        self.days = UpsertTable(spark, f"{self.folder}/days", self.key)
+        self._tallies = AppendTable(spark, f"{self.folder}/tallies")
+
+    def stream(self, landing_dir: str) -> DataFrame:
+        day = F.col("received_at").cast("date")
+        is_late = month_index(day) - month_index() >= LATE_AFTER_MONTHS
+        return parse_lines(self.arrivals(landing_dir, REPORT_LINES)).select(
+            day.alias("day"),
+            F.coalesce(month_label(), F.lit("unknown")).alias("month"),
+            is_late.eqNullSafe(True).alias("is_late"),
+            "batch_id",
+            "file_name",
+            "is_valid",
+        )
+
+    def write(self, increment: DataFrame, number: int) -> None:
+        tallies = increment.groupBy(*self.key, "is_late", "batch_id", "file_name").agg(
+            *_line_counts()
+        )
+        days = (
+            _add_tallies(self._tallies, tallies, number, self.key)
+            .groupBy(*self.key)
+            .agg(
+                *sums("n_lines", "n_invalid"),
+                F.count_distinct("batch_id", "file_name").alias("n_files"),
+                F.max("is_late").alias("is_late"),
+            )
+        )
+        self.days.upsert(days, number)
+
+
+def stream_consolidate_reports(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    increments: int = REPLAY_INCREMENTS,
+) -> DataFrame:
+    """Replay the report lines, out of order, through :class:`BatchStatus`; returns the status."""
+    lines = read_table(spark, data_dir, REPORT_LINES)
+    job = BatchStatus(spark, output_dir)
+    job.replay({REPORT_LINES: scattered(lines, REPORT_LINES.key, increments)})
+    return job.status.read()
+
+
+def stream_report_arrivals(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    increments: int = REPLAY_INCREMENTS,
+) -> DataFrame:
+    """Replay the report lines as they arrived through :class:`ReportArrivals`; returns its days."""
+    lines = read_table(spark, data_dir, REPORT_LINES)
+    second = F.expr("timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', received_at)")
+    job = ReportArrivals(spark, output_dir)
+    job.replay({REPORT_LINES: ascending(lines, second, increments)})
+    return job.days.read()
+
+
+def _line_counts() -> list[Column]:
+    return [row_count("n_lines"), F.count_if(~F.col("is_valid")).alias("n_invalid")]
+
+
+def _add_tallies(
+    table: AppendTable, tallies: DataFrame, number: int, group: Sequence[str]
+) -> DataFrame:
+    """Append an increment's tallies, and return all tallies of the groups that it touched."""
+    table.append(tallies, number)
+    touched = table.read(number).select(*group)
+    # Arrivals are mostly recent, so this bound lets Parquet skip nearly all older increments.
+    oldest = touched.agg(F.min(group[0])).first()[0]
+    return matched(table.read().where(F.col(group[0]) >= oldest), touched.distinct(), group)
+
+
+def _status(tallies: DataFrame) -> DataFrame:
+    valid = F.col("is_valid")
+    totals = tallies.groupBy("batch_id").agg(
+        *sums("n_lines", "n_invalid"),
+        F.count_distinct(F.when(valid, True), *CLAIMS.key).alias("n_claims"),
+        *(or_zero(F.sum(F.when(valid, F.col(name)))).alias(name) for name in QUANTITIES),
+    )
+    guards = ["doubled_facility", "mixed_months"]
+    judged = totals.join(batch_verdicts(tallies.where(valid)), "batch_id", "left")
+    return judged.fillna(False, guards).selectExpr(
+        "batch_id",
+        "n_lines",
+        "n_invalid",
+        *guards,
+        *(f"IF({' OR '.join(guards)}, NULL, {n}) AS {n}" for n in ("n_claims", *QUANTITIES)),
+    )
