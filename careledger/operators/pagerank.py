@@ -6,19 +6,24 @@ the number of its members rather than their product.
 
 Random jumps and nodes without links both spread their score evenly. The scores are therefore
 proportional to the fixed point of ``mass = 1 + damping * inflow``, which needs no global sum per
-step: each step is one join and one aggregate.
+step: each step is one join and one aggregate. After every few steps the latest results are mixed
+so that their errors cancel (Anderson acceleration), which saves more than half of the steps.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careledger.functions.measures import sums
 from careledger.operators.joins import lookup, stack
-from careledger.sources.workspace import checkpointed, staged
+from careledger.sources.workspace import checkpointed, checkpointed_with, staged
 
-STEPS_PER_CHECKPOINT = 10
+STEPS_PER_PASS = 4
+PASSES_MIXED = 8
 
 
 def pagerank(
@@ -26,8 +31,8 @@ def pagerank(
 ) -> DataFrame:
     """Each ``node`` (a string) with its ``links_in``, ``links_out`` and ``score``.
 
-    ``members`` has one row per ``bundle``, ``node`` and ``is_source``. Scores sum to 1; the
-    iteration ends when the mass still on its way is below ``tolerance`` of the total.
+    ``members`` has one row per ``bundle``, ``node`` and ``is_source``. The scores sum to 1, and
+    their errors to about ``tolerance`` at most.
     """
     linked = checkpointed(_with_bundle_sizes(members))
     own_links = linked.selectExpr(
@@ -41,21 +46,11 @@ def pagerank(
         .agg(*sums("links_in", "links_out"))
         .withColumn("vertex", F.concat(F.lit("node "), "node"))
     )
-    edges = staged(_edges(lookup(linked, degrees, ["node"], "inner"), damping))
-
-    supply = degrees.selectExpr("vertex", "1D AS mass")
-    mass, total, gained = supply, 0.0, 1.0
-    decay = damping**STEPS_PER_CHECKPOINT
-    while gained * decay / (1 - decay) > tolerance * total:
-        for _ in range(STEPS_PER_CHECKPOINT):
-            inflow = lookup(edges, mass, ["vertex"], "inner").selectExpr("next", "mass * share")
-            mass = supply.union(inflow).groupBy("vertex").agg(*sums("mass"))
-        mass = checkpointed(mass)
-        # Every vertex's mass only grows, so the growth of the total is the whole change.
-        gained = (mass.agg(F.sum("mass")).first()[0] or 0.0) - total
-        total += gained
-
-    scored = degrees.join(mass, "vertex")
+    flows = _flows(lookup(linked, degrees, ["node"], "inner"), damping)
+    supplies = degrees.selectExpr("vertex", "vertex AS next", "1D AS supply")
+    edges = stack([flows, supplies]).groupBy("vertex", "next").agg(*sums("share", "supply"))
+
+    scored = degrees.join(_fixed_point(staged(edges.fillna(0)), damping, tolerance), "vertex")
     score = F.col("mass") / scored.agg(F.sum("mass")).scalar()
     return scored.select("node", "links_in", "links_out", score.alias("score"))
 
@@ -68,20 +63,60 @@ def _with_bundle_sizes(members: DataFrame) -> DataFrame:
     return lookup(members, sizes.where("n_sources > 0 AND n_targets > 0"), ["bundle"], "inner")
 
 
-def _edges(linked: DataFrame, damping: float) -> DataFrame:
-    """The ``share`` of each ``vertex``'s mass that goes on to each ``next`` one."""
+def _flows(linked: DataFrame, damping: float) -> DataFrame:
+    """The ``share`` of each ``vertex``'s mass that goes on to a ``next`` one."""
     # Written-out pairs take one step instead of two, so they are used when they take no more rows.
     is_small = F.expr("n_sources = 1 OR n_targets = 1 OR (n_sources = 2 AND n_targets = 2)")
     sources = linked.where("is_source").withColumn("share", damping / F.col("links_out"))
     targets = linked.where("NOT is_source").withColumnRenamed("vertex", "next")
     relay = "concat('bundle ', to_json(struct(bundle)))"
-    parts = [
-        sources.where(is_small)
-        .join(targets.where(is_small).select("bundle", "next"), "bundle")
-        .select("vertex", "next", "share"),
-        sources.where(~is_small).selectExpr(
-            "vertex", f"{relay} AS next", "share * n_targets AS share"
-        ),
-        targets.where(~is_small).selectExpr(f"{relay} AS vertex", "next", "1 / n_targets AS share"),
-    ]
-    return stack(parts).groupBy("vertex", "next").agg(*sums("share"))
+    direct = sources.where(is_small).join(targets.where(is_small)["bundle", "next"], "bundle")
+    paid_in = sources.where(~is_small).selectExpr("vertex", relay, "share * n_targets")
+    drawn = targets.where(~is_small).selectExpr(relay, "next", "1 / n_targets")
+    return direct.select("vertex", "next", "share").union(paid_in).union(drawn)
+
+
+def _fixed_point(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    """Each ``vertex`` with its settled ``mass``.
+
+    The state keeps, newest first, the ``results`` of the last passes and the ``changes`` that each
+    made. Only the small matrix of the changes' inner products ever leaves the cluster.
+    """
+    inflow = F.expr("sum(mass * share + supply) AS mass")
+    decay = damping**STEPS_PER_PASS
+    no_history = "CAST(array() AS ARRAY<DOUBLE>)"
+    state = edges.select("vertex").distinct()
+    state = state.selectExpr("*", "1D AS mass", f"{no_history} results", f"{no_history} changes")
+    products = np.empty((0, 0))
+    for finished in count(1):
+        mass = state.select("vertex", "mass")
+        for _ in range(STEPS_PER_PASS):
+            arriving = lookup(edges, mass, ["vertex"], "inner")
+            mass = arriving.groupBy(F.expr("next AS vertex")).agg(inflow)
+
+        kept = min(finished, PASSES_MIXED)
+        state, (total, changed, *newest_products) = checkpointed_with(
+            state.join(mass.toDF("vertex", "result"), "vertex").selectExpr(
+                "vertex",
+                f"slice(array_prepend(results, result), 1, {kept}) AS results",
+                f"slice(array_prepend(changes, result - mass), 1, {kept}) AS changes",
+            ),
+            F.expr("sum(results[0])"),
+            F.expr("sum(abs(changes[0]))"),
+            *(F.expr(f"sum(changes[0] * changes[{i}])") for i in range(kept)),
+        )
+        if not changed or changed * decay / (1 - decay) <= tolerance * total:
+            return state.selectExpr("vertex", "results[0] AS mass")
+
+        products = np.pad(products, (1, 0))[:kept, :kept]
+        products[0, :] = products[:, 0] = newest_products
+        mix = " + ".join(f"{w:.17e} * results[{i}]" for i, w in enumerate(_mixture(products)))
+        state = state.withColumn("mass", F.expr(mix))
+
+
+def _mixture(products: np.ndarray) -> np.ndarray:
+    """Weights with sum 1 under which changes with these inner products cancel best."""
+    scale = 1 / np.sqrt(np.diag(products))
+    conditioned = products * np.outer(scale, scale) + 1e-12 * np.eye(len(scale))
+    weights = scale * np.linalg.solve(conditioned, scale)
+    return weights / weights.sum()

@@ -20,12 +20,20 @@ from careledger.operators.dedup import unique_entries
 from careledger.operators.joins import flag_members, stack, unmatched
 from careledger.plans.classification.cascade import LEVEL, with_level, with_rule
 from careledger.plans.cleaning.rules import draft_to_rules
-from careledger.schema import CLAIMS, FACILITY_MONTH, OCCUPATIONS, PAIR, PRIMARY_CARE, ROSTER, RULES
+from careledger.schema import (
+    CLAIMS,
+    FACILITY_MONTH,
+    OCCUPATIONS,
+    PAIR,
+    PRIMARY_CARE,
+    ROSTER,
+    RULE_DRAFTS,
+    RULES,
+)
 from careledger.sources.csv_files import write_csv
 from careledger.sources.tables import DataFolder, Tables
 from careledger.sources.versions import job_output, write_table
 from careledger.sources.workspace import checkpointed
-from careledger.schema import RULE_DRAFTS
 
 # The types of team that deliver primary care.
 PRIMARY_CARE_TEAMS = ("FAMILIA", "BUCAL", "MULTI")

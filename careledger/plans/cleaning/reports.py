@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careledger.concurrency import run_together
@@ -23,6 +23,7 @@ from careledger.functions.parsing import (
     procedure_code,
 )
 from careledger.functions.status import denial_reason
+from careledger.operators.costly import spread, with_columns_once
 from careledger.operators.joins import matched, stack, unmatched
 from careledger.schema import AMOUNTS, CLAIMS, FIGURES, QUANTITIES, REPORT_LINES
 from careledger.sources.csv_files import write_csv
@@ -36,46 +37,43 @@ _CELLS = ("cnes", "mes_ano", "procedimento", "cbo", *FIGURES, "situacao")
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Each line with the typed columns of a claim and ``is_valid``. ``lines`` may be a stream.
 
-    An invalid line keeps its cells in ``raw``, for the quarantine. Missing money is allowed.
+    An invalid line keeps its cells as ``raw_NAME``, for the quarantine. Missing money is allowed.
     """
-    cells = ", ".join(f"nullif(trim({name}), '') AS {name}" for name in _CELLS)
-    # Filters are not pushed through a generator, so each cell is trimmed once, not once per test.
-    trimmed = lines.selectExpr(
-        *REPORT_LINES.key, "received_at", f"explode(array(struct({cells}))) AS raw"
-    )
-    typed = trimmed.withColumns(
+    cells = (f"nullif(trim({name}), '') AS raw_{name}" for name in _CELLS)
+    trimmed = spread(lines, REPORT_LINES.key).selectExpr(*REPORT_LINES.key, "received_at", *cells)
+    typed = with_columns_once(
+        trimmed,
         {
-            "cod_cnes": F.col("raw.cnes"),
-            "competencia": month_slash_year(F.col("raw.mes_ano")),
-            "cod_proced": procedure_code(F.col("raw.procedimento")),
-            "cod_cbo": F.col("raw.cbo"),
-            **{name: brazilian_integer(F.col(f"raw.{name}")) for name in QUANTITIES},
-            **{name: brazilian_money(F.col(f"raw.{name}")) for name in AMOUNTS},
-            "situacao": denial_reason(F.col("raw.situacao")),
-        }
+            "cod_cnes": F.col("raw_cnes"),
+            "competencia": month_slash_year(F.col("raw_mes_ano")),
+            "cod_proced": procedure_code(F.col("raw_procedimento")),
+            "cod_cbo": F.col("raw_cbo"),
+            **{name: brazilian_integer(F.col(f"raw_{name}")) for name in QUANTITIES},
+            **{name: brazilian_money(F.col(f"raw_{name}")) for name in AMOUNTS},
+            "situacao": denial_reason(F.col("raw_situacao")),
+        },
     )
     has_bad_cell = any_of(_bad_cells().values())
-    return typed.withColumns({"is_valid": ~has_bad_cell, "raw": F.when(has_bad_cell, F.col("raw"))})
+    if_invalid = {f"raw_{name}": F.expr(f"IF(is_valid, NULL, raw_{name})") for name in _CELLS}
+    return typed.withColumn("is_valid", ~has_bad_cell).withColumns(if_invalid)
 
 
 def invalid_lines(parsed: DataFrame) -> DataFrame:
     """The lines to quarantine: where they stand, which columns are bad, and their cells."""
     bad_columns = names_where(_bad_cells()).alias("bad_columns")
-    return parsed.where("NOT is_valid").select(*REPORT_LINES.key, bad_columns, "raw.*")
+    cells = (f"raw_{name}" for name in _CELLS)
+    return parsed.where("NOT is_valid").select(*REPORT_LINES.key, bad_columns, *cells)
 
 
 def batch_verdicts(valid: DataFrame) -> DataFrame:
     """Per batch: ``doubled_facility`` and ``mixed_months``."""
-    per_facility = (
-        valid.groupBy("batch_id", "cod_cnes")
-        .agg(
-            F.count_distinct("file_name").alias("n_files"),
-            F.min("competencia").alias("first_month"),
-            F.max("competencia").alias("last_month"),
-        )
+    per_facility = valid.groupBy("batch_id", "cod_cnes").agg(
+        (F.min("file_name") < F.max("file_name")).alias("doubled_facility"),
+        F.min("competencia").alias("first_month"),
+        F.max("competencia").alias("last_month"),
     )
     return per_facility.groupBy("batch_id").agg(
-        (F.max("n_files") > 1).alias("doubled_facility"),
+        F.bool_or("doubled_facility").alias("doubled_facility"),
         (F.min("first_month") < F.max("last_month")).alias("mixed_months"),
     )
 
@@ -102,7 +100,8 @@ def write_rejects(parsed: DataFrame, folder: str) -> DataFrame:
 
 def parse_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every report line typed: month, Brazilian numbers, procedure code and reason for denial."""
-    return parse_lines(read_table(spark, data_dir, REPORT_LINES)).drop("received_at", "raw")
+    parsed = parse_lines(read_table(spark, data_dir, REPORT_LINES))
+    return parsed.selectExpr(*REPORT_LINES.key, *CLAIMS.data_columns, "is_valid")
 
 
 def report_batch_guards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,8 +144,8 @@ def consolidate_reports(
     return claims
 
 
-def _bad_cells() -> dict:
+def _bad_cells() -> dict[str, Column]:
     """Per column of a claim, whether the line's cell is unreadable, or missing though required."""
     required = {f.name: F.col(f.name).isNull() for f in CLAIMS.data_fields if f.required}
-    money = {name: F.col(name).isNull() & F.col(f"raw.{name}").isNotNull() for name in AMOUNTS}
+    money = {name: F.col(name).isNull() & F.col(f"raw_{name}").isNotNull() for name in AMOUNTS}
     return required | money

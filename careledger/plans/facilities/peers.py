@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,6 +84,7 @@ def _with_peer_group(profiles: DataFrame, groups: int) -> DataFrame:
         return profiles.withColumn("peer_group", F.lit(0))
     # K-means draws its seeds per partition, so the layout must follow from the data alone.
     partitions = math.ceil(count / PROFILES_PER_PARTITION)
-    laid_out = profiles.repartition(partitions, "cod_cnes").sortWithinPartitions("cod_cnes")
-    kmeans = KMeans(k=groups, seed=CLUSTERING_SEED, featuresCol="profile", predictionCol="peer_group")
-    return kmeans.fit(laid_out).transform(profiles)
+    vectors = profiles.withColumn("features", array_to_vector(F.col("profile")))
+    laid_out = vectors.repartition(partitions, "cod_cnes").sortWithinPartitions("cod_cnes")
+    kmeans = KMeans(k=groups, seed=CLUSTERING_SEED, predictionCol="peer_group")
+    return kmeans.fit(laid_out).transform(vectors)

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careledger.functions.logic import any_of
 from careledger.functions.parsing import iso_date, leading_integer, plain_money
 from careledger.functions.status import filled_status
+from careledger.operators.costly import with_columns_once
 from careledger.schema import DATE, INTEGER, LOAD_LINES, MONEY, TEXT, Field, Table
 from careledger.sources.csv_files import read_lines
 from careledger.sources.csv_lines import cells_as_columns, cells_by_name
@@ -32,19 +32,19 @@ def typed_rows(lines: DataFrame, tables: Sequence[Table]) -> DataFrame:
     true if the row has no such cell and misses no required one. A null status becomes empty.
     """
     fields = _fields(tables)
-    headers = {
-        name: F.when(_in_table_where(tables, lambda f, name=name: f.name == name), name)
-        for name in fields
-    }
+    headers = {name: F.expr(f"IF({_is_for(tables, name)}, '{name}', NULL)") for name in fields}
     cells = cells_as_columns(lines_for(lines, tables), FILE, headers)
 
-    parsed = {n: _PARSERS[f.type](F.col(n)) for n, f in fields.items() if f.type != TEXT}
-    typed = cells.withColumns({**parsed, **{f"raw_{name}": F.col(name) for name in parsed}})
-    tidied = {f"raw_{name}": F.expr(f"IF({name} IS NULL, raw_{name}, NULL)") for name in parsed}
+    raw = {name: f"raw_{name}" for name, field in fields.items() if field.type != TEXT}
+    typed = cells.withColumnsRenamed(raw)
+    if raw:
+        parsed = {name: _PARSERS[fields[name].type](F.col(text)) for name, text in raw.items()}
+        typed = with_columns_once(typed, parsed)
+    tidied = {text: F.expr(f"IF({name} IS NULL, {text}, NULL)") for name, text in raw.items()}
     if "situacao" in fields:
-        tidied["situacao"] = filled_status()
-    problems = (_type_problem(tables, field) for field in fields.values())
-    return typed.withColumns({**tidied, "is_well_typed": F.coalesce(*problems).isNull()})
+        tidied["situacao"] = F.when(F.expr(_is_for(tables, "situacao")), filled_status())
+    problems = ", ".join(_type_problem(tables, field) for field in fields.values())
+    return typed.withColumns({**tidied, "is_well_typed": F.expr(f"coalesce({problems}) IS NULL")})
 
 
 def well_typed_rows(lines: DataFrame, table: Table) -> DataFrame:
@@ -56,11 +56,7 @@ def well_typed_rows(lines: DataFrame, table: Table) -> DataFrame:
 def type_violations(rows: DataFrame, tables: Sequence[Table]) -> DataFrame:
     """One row per ``missing`` or ``unreadable`` cell of :func:`typed_rows`."""
     findings = [
-        _finding(
-            name,
-            _type_problem(tables, field),
-            F.lit(None).cast(TEXT) if field.type == TEXT else F.col(f"raw_{name}"),
-        )
+        (name, _type_problem(tables, field), "NULL" if field.type == TEXT else f"raw_{name}")
         for name, field in _fields(tables).items()
     ]
     return _explode(rows.where("NOT is_well_typed"), findings)
@@ -68,9 +64,12 @@ def type_violations(rows: DataFrame, tables: Sequence[Table]) -> DataFrame:
 
 def label_violations(rows: DataFrame, table: Table) -> DataFrame:
     """One row per cell of :func:`typed_rows` with a label that its column has ``not_allowed``."""
-    wrong = {f.name: ~F.col(f.name).isin(*f.labels) for f in table.fields if f.labels}
-    findings = [_finding(n, F.when(bad, "not_allowed"), F.col(n)) for n, bad in wrong.items()]
-    return _explode(lines_for(rows, [table]).where(any_of(wrong.values())), findings)
+    allowed = {f.name: ", ".join(map(repr, f.labels)) for f in table.fields if f.labels}
+    findings = [
+        (name, f"IF({name} NOT IN ({labels}), 'not_allowed', NULL)", name)
+        for name, labels in allowed.items()
+    ]
+    return _explode(lines_for(rows, [table]), findings)
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,29 +82,33 @@ def _fields(tables: Sequence[Table]) -> dict[str, Field]:
     return {field.name: field for table in tables for field in table.data_fields}
 
 
-def _in_table_where(tables: Sequence[Table], test: Callable[[Field], bool]) -> Column:
-    """Whether the row is for one of the tables that have a field passing the test."""
-    names = [table.name for table in tables if any(map(test, table.data_fields))]
-    return F.lit(bool(names)) if len(names) in (0, len(tables)) else F.col("target").isin(names)
-
-
-def _type_problem(tables: Sequence[Table], field: Field) -> Column:
-    is_null = F.col(field.name).isNull()
-    required = _in_table_where(tables, lambda other: other.name == field.name and other.required)
-    missing = F.when(is_null & required, "missing")
-    if field.type == TEXT:
-        return missing
-    return F.when(is_null & F.col(f"raw_{field.name}").isNotNull(), "unreadable").otherwise(missing)
-
-
-def _finding(column_name: str, problem: Column, raw_value: Column) -> Column:
-    return F.struct(
-        F.lit(column_name).alias("column_name"),
-        problem.alias("problem"),
-        raw_value.alias("raw_value"),
+def _is_for(tables: Sequence[Table], column: str, required: bool = False) -> str:
+    """SQL for whether the row is for one of the tables that have, or even require, the column."""
+    names = [
+        repr(table.name)
+        for table in tables
+        if any(f.name == column and (f.required or not required) for f in table.fields)
+    ]
+    if 0 < len(names) < len(tables):
+        return f"target IN ({', '.join(names)})"
+    return "TRUE" if names else "FALSE"
+
+
+def _type_problem(tables: Sequence[Table], field: Field) -> str:
+    """SQL for what is wrong with the row's cell of this field; null if nothing is."""
+    has_text = "FALSE" if field.type == TEXT else f"raw_{field.name} IS NOT NULL"
+    return f"""CASE
+        WHEN {field.name} IS NOT NULL THEN NULL
+        WHEN {has_text} THEN 'unreadable'
+        WHEN {_is_for(tables, field.name, required=True)} THEN 'missing'
+    END"""
+
+
+def _explode(rows: DataFrame, findings: Sequence[tuple[str, str, str]]) -> DataFrame:
+    """One row per problem, given each column's name and the SQL of its problem and raw value."""
+    records = ", ".join(
+        f"struct('{name}' AS column_name, {problem} AS problem, string({value}) AS raw_value)"
+        for name, problem, value in findings
     )
-
-
-def _explode(rows: DataFrame, findings: Sequence[Column]) -> DataFrame:
-    exploded = rows.select(*FILE, "line_no", "line", F.inline(F.array(*findings)))
+    exploded = rows.selectExpr(*FILE, "line_no", "line", f"inline(array({records}))")
     return exploded.where("problem IS NOT NULL")

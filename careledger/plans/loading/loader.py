@@ -169,7 +169,8 @@ def append_if_absent(
     first_rows = first_per_key(candidates, table.key, ARRIVAL_ORDER)
     new_rows = first_rows.join(warehouse.read(table, months), list(table.key), "left_anti")
     numbered = with_new_ids(new_rows, above=last_id)
-    warehouse.append(table, numbered)
+    if not numbered.isEmpty():
+        warehouse.append(table, numbered)
     return numbered
 
 

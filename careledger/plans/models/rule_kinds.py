@@ -22,8 +22,8 @@ from careledger.sources.workspace import checkpointed
 # The feature that every pair has. Its counts are the prior.
 EVERY_PAIR = "*"
 
-# A feature counts for as much as the prior once this many procedures have shown it.
-SMOOTHING = 20
+# A feature says nothing until this many other procedures have shown it.
+MIN_VOTES = 5
 
 
 def pair_features(tables: Tables) -> DataFrame:
@@ -78,21 +78,16 @@ def suggest_rule_kinds(
 
 
 def _most_likely(evidence: DataFrame, kinds: list[str]) -> DataFrame:
-    places = range(len(kinds))
-    n_votes = " + ".join(f"votes[{i}]" for i in places)
-    priors = evidence.where(F.col("feature") == EVERY_PAIR).selectExpr(
-        *PAIR, f"transform(votes, v -> (v + 1) / ({n_votes} + {len(kinds)})) AS prior"
-    )
-    # Summed as decimals, so that the order of the rows cannot change a suggestion.
+    """A kind's score is the log of its prior times each other feature's share of its votes."""
+    is_prior = f"feature = '{EVERY_PAIR}'"
+    n_votes = " + ".join(f"votes[{i}]" for i in range(len(kinds)))
+    # Logarithms are summed in millionths, so that the order of the rows cannot change a suggestion.
+    logs = [f"CAST(ln(votes[{i}] + 0.5) * 1e6 AS BIGINT)" for i in range(len(kinds))]
     scores = (
-        F.expr(
-            f"ln(first(prior[{i}])) + sum(CAST(ln(votes[{i}] / prior[{i}] + {SMOOTHING})"
-            " AS DECIMAL(8, 6)))"
-        )
-        for i in places
+        F.expr(f"(sum({log}) - (count(*) - 1) * sum(IF({is_prior}, {log}, 0))) / 1e6") for log in logs
     )
     return (
-        evidence.join(priors, list(PAIR))
+        evidence.where(f"{is_prior} OR {n_votes} >= {MIN_VOTES}")
         .groupBy(*PAIR, "natureza")
         .agg(F.array(*scores).alias("scores"))
         .withColumns({"kinds": F.lit(kinds), "best": F.array_max("scores")})

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from careledger.functions.months import month_label
-from careledger.functions.status import filled_status
 from careledger.schema import CLAIMS
 from careledger.sources.csv_files import CSV_OPTIONS, write_csv
 from careledger.sources.tables import read_table
@@ -24,7 +23,11 @@ def export_claims(claims: DataFrame, export: VersionedFolder) -> None:
 
 
 def read_export(export: VersionedFolder) -> DataFrame:
-    """The newest export of every month, typed. A header that doesn't match fails the read."""
+    """The newest export of every month, typed. A header that doesn't match fails the read.
+
+    CSV cannot tell null from empty text. Codes are never null, and an empty status means the same
+    as a null one, so both come back empty.
+    """
     month_folders = export.current_partitions(f"{_FILE}/month=*")
     schema = StructType([CLAIMS.schema[name] for name in CLAIMS.data_columns])
     reader = export.spark.read.schema(schema).options(
@@ -32,7 +35,7 @@ def read_export(export: VersionedFolder) -> DataFrame:
     )
     month = F.regexp_extract("_metadata.file_path", "/month=([^/]+)/[^/]+$", 1)
     claims = reader.csv(list(month_folders.values())).select(month.alias("month"), "*")
-    return claims.withColumn("situacao", filled_status())
+    return claims.fillna("")
 
 
 def monthly_csv_export(

@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careledger.functions.measures import or_zero, row_count
+from careledger.functions.parsing import iso_date
 from careledger.operators.asof import asof_join
-from careledger.operators.joins import lookup
+from careledger.operators.costly import with_columns_once
+from careledger.operators.joins import lookup, matched
 from careledger.plans.loading.deliveries import (
+    ARRIVAL_ORDER,
     FILE,
     label_violations,
     lines_for,
@@ -26,9 +29,10 @@ from careledger.schema import (
     WAREHOUSE_TABLES,
 )
 from careledger.sources.csv_files import read_lines
+from careledger.sources.csv_lines import cells_as_columns
 from careledger.sources.tables import read_table
 from careledger.sources.versions import job_output
-from careledger.sources.workspace import checkpointed
+from careledger.sources.workspace import checkpointed, staged
 
 # Every column that is part of some table's key. In a table that has it, it always is.
 KEY_COLUMNS = (*FACILITY_MONTH, *PAIR, "cns", "situacao")
@@ -54,31 +58,41 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = typed_rows(read_lines(spark, data_dir, LOAD_LINES), WAREHOUSE_TABLES)
     columns = dict.fromkeys(name for table in WAREHOUSE_TABLES for name in table.data_columns)
     version = F.to_json(F.struct(*(name for name in columns if name not in KEY_COLUMNS)))
-    copies = (
-        rows.where("is_well_typed")
-        .groupBy("target", *KEY_COLUMNS, "delivery_id", version.alias("version"))
-        .agg(F.min("line_no").alias("line_no"), row_count("n_rows"))
+    key = F.struct("target", *KEY_COLUMNS)
+    keyed = staged(
+        rows.where("is_well_typed").select(
+            key.alias("key"), "delivery_id", "line_no", version.alias("version")
+        )
     )
+    # Most keys come once. A count by their hash rules those out before any row is shuffled whole.
+    hashed = keyed.withColumn("hash", F.xxhash64("key"))
+    repeated = staged(hashed.groupBy("hash").count().where("count > 1"))
     return (
-        copies.groupBy("target", *KEY_COLUMNS)
+        matched(hashed, repeated, ["hash"])
+        .groupBy("key")
         .agg(
             F.min(F.struct("delivery_id", "line_no")).alias("first"),
-            F.sum("n_rows").alias("n_rows"),
+            row_count("n_rows"),
             F.count_distinct("delivery_id").alias("n_deliveries"),
             F.count_distinct("version").alias("n_versions"),
         )
         .where("n_rows > 1")
-        .select("target", "first.*", *KEY_COLUMNS, "n_rows", "n_deliveries", "n_versions")
+        .select("key.*", "first.*", "n_rows", "n_deliveries", "n_versions")
+        .select("target", *ARRIVAL_ORDER, *KEY_COLUMNS, "n_rows", "n_deliveries", "n_versions")
     )
 
 
 def delivered_facility_months(lines: DataFrame, facilities: DataFrame) -> DataFrame:
     """Each facility month in a roster or claims file, with the latest snapshot up to that month."""
+    headers = {name: F.lit(name) for name in FACILITY_MONTH}
+    # A date has only one valid spelling, so it can be parsed after the rows are counted.
     pairs = (
-        typed_rows(lines, [ROSTER, CLAIMS])
-        .dropna(subset=list(FACILITY_MONTH))
+        cells_as_columns(lines_for(lines, [ROSTER, CLAIMS]), FILE, headers)
         .groupBy(*FILE, *FACILITY_MONTH)
         .agg(row_count("n_rows"))
+        .transform(with_columns_once, {"competencia": iso_date(F.col("competencia"))})
+        .select(*FILE, *FACILITY_MONTH, "n_rows")
+        .dropna()
     )
     snapshot = {"last_snapshot": F.col("competencia")}
     dated = asof_join(pairs, facilities, ["cod_cnes"], "competencia", snapshot, "left")

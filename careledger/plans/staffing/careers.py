@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from careledger.functions.measures import row_count, sums
-from careledger.functions.months import latest_month, month_at, month_index, month_label, month_start
+from careledger.functions.months import (
+    latest_month,
+    month_at,
+    month_index,
+    month_label,
+    month_start,
+)
 from careledger.operators.runs import month_runs
 from careledger.schema import ROSTER
 from careledger.sources.tables import read_table

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from careledger.functions.csv_cells import header_names, split_cells
 from careledger.functions.text import empty_to_null, has_visible_text
+from careledger.operators.costly import spread, with_columns_once
 from careledger.operators.joins import lookup
 
 
@@ -56,7 +57,8 @@ def _data_rows(
     lines: DataFrame, file_key: Sequence[str], layout: Mapping[str, Column]
 ) -> DataFrame:
     """The non-blank lines after each header, with ``_cells`` and their file's ``layout``."""
-    visible = lines.select(*file_key, "line_no", "line").where(has_visible_text(F.col("line")))
+    position = [*file_key, "line_no"]
+    visible = spread(lines.select(*position, "line"), position).where(has_visible_text(F.col("line")))
     layouts = (
         visible.groupBy(*file_key)
         .agg(F.min("line_no").alias("_header_no"), F.min_by("line", "line_no").alias("_header"))
@@ -65,5 +67,4 @@ def _data_rows(
         .drop("_header")
     )
     data = lookup(visible, layouts, file_key, "inner").where("line_no > _header_no")
-    # Filters are not pushed through a generator, so each line is split once, not once per test.
-    return data.withColumn("_cells", F.explode(F.array(split_cells(F.col("line")))))
+    return with_columns_once(data, {"_cells": split_cells(F.col("line"))})

@@ -7,7 +7,7 @@ import threading
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -40,6 +40,14 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpointed_with(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """:func:`checkpointed` rows, and the values of aggregates over them from the same pass."""
+    observation = Observation()
+    named = [aggregate.alias(f"value_{i}") for i, aggregate in enumerate(aggregates)]
+    saved = checkpointed(rows.observe(observation, *named))
+    return saved, list(observation.get.values())
+
+
 def staged(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Like :func:`checkpointed`, but as a Parquet table.
 
