@@ -7,17 +7,19 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Spark does not split files into smaller pieces than this, however many cores there are.
+SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+
 
 def spread(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Deal the rows out over all cores if they come in too few files to keep those busy.
+    """Deal the rows out over all cores if their files are too small to keep those busy.
 
-    Compressed text unpacks into far more work than its size suggests. An input that has enough
-    partitions, as any large one does, is left alone and so is a stream. ``key`` must be unique.
+    Compressed text unpacks into far more work than its size suggests. Larger inputs have enough
+    splits already and are left alone. ``key`` must be unique.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or rows.rdd.getNumPartitions() > cores:
-        return rows
-    return rows.repartition(cores, *key)
+    estimated_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return rows.repartition(cores, *key) if estimated_bytes < cores * SMALLEST_SPLIT_BYTES else rows
 
 
 def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:

@@ -11,6 +11,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from careledger.operators.joins import matched
+from careledger.sources.workspace import staged
+
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """Each key's row with the smallest ``order`` values."""
@@ -32,6 +35,16 @@ def unique_entries(table: DataFrame, key: Sequence[str], *columns: str | Column)
     return first_per_key(chosen, key, ["_stored_id"]).drop("_stored_id")
 
 
+def possible_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """All rows whose key occurs more than once, and hardly any others. ``rows`` is read twice.
+
+    Most keys occur once. Counting their hashes rules those out without shuffling the rows.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(*key))
+    repeated = staged(hashed.groupBy("_hash").count().where("count > 1"))
+    return matched(hashed, repeated, ["_hash"]).drop("_hash")
+
+
 def _pick(
     rows: DataFrame,
     key: Sequence[str],

@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 _MORE_PARTITIONS_THAN_ANY_JOB = 1 << 24
 
 
-def splittable(entries: DataFrame) -> DataFrame:
-    """The same rows, in a form that lets Spark split hot keys when they are joined.
+def splittable(rows: DataFrame) -> DataFrame:
+    """The same rows, in a form that lets Spark split the hot keys of a join next to them.
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. A side
-    that was just grouped by the join key keeps its partitioning instead, and the hot key then runs
-    in one task. This ``coalesce`` moves no data; it only makes Spark forget that partitioning.
+    Adaptive execution splits a skewed join only if it shares its partitioning with no other step.
+    If a side was just grouped by the join key, or the result is grouped by it next, the hot key
+    runs in one task. This ``coalesce`` moves no data; it only makes Spark forget the partitioning.
     """
-    return entries.coalesce(_MORE_PARTITIONS_THAN_ANY_JOB)
+    return rows.coalesce(_MORE_PARTITIONS_THAN_ANY_JOB)
 
 
 def lookup(rows: DataFrame, entries: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:

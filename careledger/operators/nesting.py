@@ -31,3 +31,14 @@ def child_pages(
     return numbered.groupBy(*key, page.alias("page")).agg(
         F.sort_array(F.collect_list("_item")).alias(name)
     )
+
+
+def pages_of_parents(pages: DataFrame, parents: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The pages that have a parent, with its columns. Its key must be unique in ``parents``.
+
+    A childless parent gets a first page. Lists with nothing on a page are empty, never null.
+    """
+    lists = [name for name in pages.columns if name not in (*key, "page")]
+    first_pages = parents.select(*key, F.lit(1).alias("page"))
+    owned = lookup(pages.join(first_pages, [*key, "page"], "full"), parents, key, "inner")
+    return owned.withColumns({name: F.coalesce(name, F.array()) for name in lists})

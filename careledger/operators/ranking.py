@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from careledger.sources.workspace import checkpointed
 
-INTEGER_BLOCK_BITS = 20
+INTEGER_BLOCK_BITS = 16
 
 
 def integer_block(value: Column | str) -> Column:
-    """A block for ascending integers that are distinct in their group: a million rows at most."""
+    """A block for ascending integers that are distinct in their group: 65,536 rows at most."""
     return F.shiftright(value, INTEGER_BLOCK_BITS)
 
 

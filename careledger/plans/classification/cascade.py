@@ -49,16 +49,25 @@ def with_facility(
     return asof_join(rows, tables[FACILITIES], ["cod_cnes"], "competencia", values, how)
 
 
-def with_level(
-    rows: DataFrame,
+def with_level(totals: DataFrame, tables: Tables, *facility_columns: str) -> DataFrame:
+    """Finish the cascade for totals that have a ``pair_level``: add the floor and the level."""
+    values = {"facility_floor": facility_floor(), **{n: F.col(n) for n in facility_columns}}
+    return with_facility(totals, tables, values).withColumn(LEVEL, _level())
+
+
+def classify(
     tables: Tables,
+    rule_columns: Sequence[str] = (),
     facility_values: Mapping[str, Column] | None = None,
-    how: str = "inner",
 ) -> DataFrame:
-    """Finish the cascade for rows that have a ``pair_level``: add the floor and the final level."""
+    """Each published claim with its level and all that the cascade looked at.
+
+    The facilities come first: theirs is the one join that may need a shuffle, and the rows are
+    still narrow then.
+    """
     values = {"facility_floor": facility_floor(), **(facility_values or {})}
-    in_force = with_facility(rows, tables, values, how)
-    return in_force.withColumn(LEVEL, F.coalesce("pair_level", "facility_floor"))
+    in_force = with_facility(tables[CLAIMS], tables, values)
+    return with_rule(in_force, tables, *rule_columns).withColumn(LEVEL, _level())
 
 
 def claim_totals() -> list[Column]:
@@ -82,4 +91,8 @@ def classified_totals(
         .groupBy(*FACILITY_MONTH, "pair_level", *rule_columns)
         .agg(*claim_totals(), *more_measures)
     )
-    return with_level(totals, tables, {name: F.col(name) for name in facility_columns})
+    return with_level(totals, tables, *facility_columns)
+
+
+def _level() -> Column:
+    return F.coalesce("pair_level", "facility_floor")

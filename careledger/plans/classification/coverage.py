@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careledger.functions.care_level import CONTEXTUAL, UNCLASSIFIED
+from careledger.functions.care_level import CONTEXTUAL, UNCLASSIFIED, facility_floor
 from careledger.functions.measures import row_count, sums
 from careledger.functions.status import is_denied
 from careledger.operators.dedup import unique_entries
-from careledger.operators.joins import flag_members, lookup, unmatched
-from careledger.plans.classification.cascade import with_level, with_rule
+from careledger.operators.joins import lookup, unmatched
+from careledger.plans.classification.cascade import with_facility, with_rule
 from careledger.plans.publishing.views import with_catalogue_names
-from careledger.schema import CLAIMS, FACILITIES, FACILITY_MONTH, PAIR, RULES
+from careledger.schema import CLAIMS, FACILITY_MONTH, PAIR, RULES
 from careledger.sources.tables import DataFolder
 
 FREQUENT_SHARE = 0.0005
@@ -24,10 +24,11 @@ def classification_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     ``n_older_snapshot`` counts the claims that had to fall back on an earlier month's record.
     """
     tables = DataFolder(spark, data_dir)
-    classified = with_level(with_rule(tables[CLAIMS], tables), tables, how="left")
-    has_record = F.col("facility_floor").isNotNull()
+    claims = tables[CLAIMS]
+    record = {"facility_floor": facility_floor(), "snapshot_month": F.col("competencia")}
+    records = with_facility(claims.select(*FACILITY_MONTH).distinct(), tables, record)
     step = (
-        F.when(~has_record, "dropped")
+        F.when(F.col("snapshot_month").isNull(), "dropped")
         .when(F.col("rule_level") != CONTEXTUAL, "fixed_rule")
         .when((F.col("rule_level") == CONTEXTUAL) & F.col("is_listed"), "contextual_listed")
         .when(F.col("rule_level") == CONTEXTUAL, "contextual_unlisted")
@@ -35,13 +36,13 @@ def classification_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("unclassified")
     )
     return (
-        flag_members(classified, tables[FACILITIES], FACILITY_MONTH, "same_month")
+        with_rule(lookup(claims, records, FACILITY_MONTH), tables)
         .groupBy("competencia", step.alias("step"))
         .agg(
             row_count("n_claims"),
             *sums("qtd_apresentada"),
             F.count_distinct(*PAIR).alias("n_pairs"),
-            F.count_if(has_record & ~F.col("same_month")).alias("n_older_snapshot"),
+            F.count_if(F.col("snapshot_month") < F.col("competencia")).alias("n_older_snapshot"),
         )
     )
 

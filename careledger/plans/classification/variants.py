@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +18,8 @@ from careledger.functions.care_level import (
 )
 from careledger.functions.measures import row_count, sums
 from careledger.operators.dedup import unique_entries
-from careledger.operators.joins import flag_members, stack, unmatched
-from careledger.plans.classification.cascade import LEVEL, with_level, with_rule
+from careledger.operators.joins import flag_members, matched, stack, unmatched
+from careledger.plans.classification.cascade import LEVEL, classify, with_level, with_rule
 from careledger.plans.cleaning.rules import draft_to_rules
 from careledger.schema import (
     CLAIMS,
@@ -33,7 +34,7 @@ from careledger.schema import (
 from careledger.sources.csv_files import write_csv
 from careledger.sources.tables import DataFolder, Tables
 from careledger.sources.versions import job_output, write_table
-from careledger.sources.workspace import checkpointed
+from careledger.sources.workspace import checkpointed, staged
 
 # The types of team that deliver primary care.
 PRIMARY_CARE_TEAMS = ("FAMILIA", "BUCAL", "MULTI")
@@ -53,16 +54,15 @@ def with_documented_level(tables: Tables, medical_specialties: DataFrame | None
     """
     if medical_specialties is None:
         medical_specialties = tables[OCCUPATIONS].where(F.col("descricao").startswith(DOCTOR_PREFIX))
-    ruled = with_rule(tables[CLAIMS], tables)
-    flagged = flag_members(ruled, medical_specialties, ["cod_cbo"], "is_medical")
+    classified = classify(tables, facility_values={"floor_or_review": floor_or_review()})
+    flagged = flag_members(classified, medical_specialties, ["cod_cbo"], "is_medical")
     documented = (
         F.when(F.col("rule_level").isNull(), UNCLASSIFIED)
         .when((F.col("rule_level") != CONTEXTUAL) | F.col("is_listed"), F.col("pair_level"))
         .when(F.col("is_medical"), SPECIALISED)
         .otherwise(F.col("floor_or_review"))
     )
-    classified = with_level(flagged, tables, {"floor_or_review": floor_or_review()})
-    return classified.withColumn("nivel_documentado", documented)
+    return flagged.withColumn("nivel_documentado", documented)
 
 
 def documented_care_level(
@@ -84,8 +84,11 @@ def manual_review_queue(
 
     The queue is also written as ``queue.csv``.
     """
+    tables = DataFolder(spark, data_dir)
+    contextual_rules = tables[RULES].where(F.col("nivel_atencao") == CONTEXTUAL)
+    candidates = {CLAIMS: matched(tables[CLAIMS], contextual_rules, PAIR)}
     queue = checkpointed(
-        with_documented_level(DataFolder(spark, data_dir), medical_specialties)
+        with_documented_level(ChainMap(candidates, tables), medical_specialties)
         .where(F.col("nivel_documentado") == MANUAL_REVIEW)
         .groupBy("cod_cnes", *PAIR)
         .agg(
@@ -123,10 +126,10 @@ def reclassify_by_monthly_list(
     """The claims whose level would change if each month's teams replaced the fixed list."""
     tables = DataFolder(spark, data_dir)
     contextual = with_rule(tables[CLAIMS], tables).where(F.col("rule_level") == CONTEXTUAL)
-    posts = _team_posts(tables, team_types)
-    changed = flag_members(contextual, posts, ["competencia", "cod_cbo"], "in_team").where(
-        "in_team <> is_listed"
-    )
+    key = ["competencia", "cod_cbo"]
+    # The list is tiny however large the roster is. Staging it shows Spark that before the join.
+    monthly_list = staged(_team_posts(tables, team_types).select(*key).distinct())
+    changed = flag_members(contextual, monthly_list, key, "in_team").where("in_team <> is_listed")
     monthly_level = F.when(F.col("in_team"), PRIMARY).otherwise(SPECIALISED).alias("nivel_mensal")
     return with_level(changed, tables).select(
         "id", *FACILITY_MONTH, "cod_cbo", "qtd_aprovada", LEVEL, monthly_level

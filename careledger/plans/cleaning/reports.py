@@ -24,7 +24,7 @@ from careledger.functions.parsing import (
 )
 from careledger.functions.status import denial_reason
 from careledger.operators.costly import spread, with_columns_once
-from careledger.operators.joins import matched, stack, unmatched
+from careledger.operators.joins import matched, splittable, stack, unmatched
 from careledger.schema import AMOUNTS, CLAIMS, FIGURES, QUANTITIES, REPORT_LINES
 from careledger.sources.csv_files import write_csv
 from careledger.sources.tables import read_table
@@ -35,7 +35,7 @@ _CELLS = ("cnes", "mes_ano", "procedimento", "cbo", *FIGURES, "situacao")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Each line with the typed columns of a claim and ``is_valid``. ``lines`` may be a stream.
+    """Each line with the typed columns of a claim and ``is_valid``.
 
     An invalid line keeps its cells as ``raw_NAME``, for the quarantine. Missing money is allowed.
     """
@@ -86,7 +86,7 @@ def rejected_batches(parsed: DataFrame) -> DataFrame:
 def consolidate(parsed: DataFrame, rejected: DataFrame) -> DataFrame:
     """One claim per accepted batch and key. A claim may be spread over lines, even equal ones."""
     accepted = unmatched(parsed.where("is_valid"), rejected, ["batch_id"])
-    return accepted.groupBy("batch_id", *CLAIMS.key).agg(*sums(*FIGURES))
+    return splittable(accepted).groupBy("batch_id", *CLAIMS.key).agg(*sums(*FIGURES))
 
 
 def write_rejects(parsed: DataFrame, folder: str) -> DataFrame:

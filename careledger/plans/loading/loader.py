@@ -42,7 +42,7 @@ from careledger.plans.loading.deliveries import (
 from careledger.schema import FACILITIES, WAREHOUSE_TABLES, Table
 from careledger.sources.versions import VersionedFolder, write_table
 from careledger.sources.warehouse import Warehouse, months_of
-from careledger.sources.workspace import checkpointed, staged
+from careledger.sources.workspace import staged
 
 REFUSALS = ("invalid", "orphan", "unknown_code")
 OFFENCE_COLUMNS = (*FILE, "line_no", "outcome", "column_name", "problem", "raw_value", "line")
@@ -62,6 +62,16 @@ class Submission:
     """The file, ``line_no``, ``line``, ``column_name``, ``problem`` and ``raw_value``."""
 
 
+@dataclass(frozen=True)
+class LoadPolicy:
+    """How strict a load is."""
+
+    stop_at_refusal: bool = True
+    """A refused file also keeps out its delivery's files for later tables, as ``not_run``."""
+    accept_earlier_snapshot: bool = False
+    """A snapshot of an earlier month is enough for a row, as it is for the views."""
+
+
 @dataclass(frozen=True)
 class LoadReport:
     """What a load did, as kept in its log."""
@@ -103,55 +113,22 @@ def load_log(warehouse: Warehouse) -> VersionedFolder:
 def load(
     warehouse: Warehouse,
     submission: Submission,
-    stop_at_refusal: bool = False,
+    policy: LoadPolicy = LoadPolicy(),
     log_folder: str | None = None,
 ) -> LoadReport:
     """Check the submitted files and append the new rows of the sound ones.
 
-    With ``stop_at_refusal``, a refused file also keeps out its delivery's files for later tables,
-    which are reported as ``not_run``. The report is written to ``log_folder``, by default a new
-    version of the warehouse's :func:`load_log`.
+    The report is written to ``log_folder``, by default a new version of the :func:`load_log`.
     """
     if log_folder is None:
         with load_log(warehouse).new_version() as folder:
-            return load(warehouse, submission, stop_at_refusal, folder)
-
-    spark, tables = warehouse.spark, submission.tables
-    scope = ["delivery_id"] if stop_at_refusal else list(FILE)
-    rows = {table: lines_for(submission.rows, [table]) for table in tables}
-    months, *last_ids = run_together(
-        spark, [partial(_months, submission), *(partial(warehouse.last_id, t) for t in tables)]
-    )
-    offences = [submission.bad_cells.withColumn("outcome", F.lit("invalid"))]
-
-    def insert(table: Table) -> DataFrame:
-        up_to_table = lines_for(stack(offences), tables[: tables.index(table) + 1])
-        accepted = unmatched(rows[table], up_to_table.select(*scope).distinct(), scope)
-        new = append_if_absent(warehouse, table, accepted, months, last_ids[tables.index(table)])
-        return new.select("delivery_id", F.lit(table.name).alias("target"))
+            return load(warehouse, submission, policy, folder)
 
-    inserted = []
-    for wave in _waves(tables):
-        parentless = [
-            _parent_offences(warehouse, table, parent, rows[table], months)
-            for table in wave
-            for parent in table.parents
-        ]
-        if parentless:
-            offences.append(checkpointed(stack(parentless)))
-        inserted += run_together(spark, (partial(insert, table) for table in wave))
-
-    all_offences = stack(offences).selectExpr(*OFFENCE_COLUMNS)
-    outcomes = _outcomes(submission, all_offences, stack(inserted), scope)
-    return LoadReport(
-        *run_together(
-            spark,
-            [
-                partial(write_table, outcomes, f"{log_folder}/files"),
-                partial(write_table, all_offences.hint("rebalance"), f"{log_folder}/offences"),
-            ],
-        )
-    )
+    run = _Load(warehouse, submission, policy)
+    for wave in _waves(submission.tables):
+        run.check(wave)
+        run.insert(wave)
+    return run.report(log_folder)
 
 
 def append_if_absent(
@@ -174,12 +151,108 @@ def append_if_absent(
     return numbered
 
 
-def _months(submission: Submission) -> list[date] | None:
-    return months_of(submission.rows) if "competencia" in submission.rows.columns else None
+class _Load:
+    """One run of the load, with the offences it has found and the rows it has inserted so far."""
+
+    def __init__(self, warehouse: Warehouse, submission: Submission, policy: LoadPolicy):
+        self.spark = warehouse.spark
+        self.warehouse = warehouse
+        self.submission = submission
+        self.policy = policy
+        self.tables = list(submission.tables)
+        self.refusal_scope = ["delivery_id"] if policy.stop_at_refusal else list(FILE)
+        lookups = [self._find_months, *(partial(warehouse.last_id, t) for t in self.tables)]
+        self.months, *self.last_ids = run_together(self.spark, lookups)
+        self.offences: list[DataFrame] = []
+        self.inserted: list[DataFrame] = []
+
+    def check(self, wave: Sequence[Table]) -> None:
+        """Find the offences in the files for tables whose parents are all written."""
+        found = [self._lacking(parent, table) for table in wave for parent in table.parents]
+        if not self.offences:
+            found.append(self.submission.bad_cells.withColumn("outcome", F.lit("invalid")))
+        # Once staged, their real size lets Spark keep refused files out without a shuffle.
+        self.offences.append(staged(stack(found).selectExpr(*OFFENCE_COLUMNS).hint("rebalance")))
+
+    def insert(self, wave: Sequence[Table]) -> None:
+        self.inserted += run_together(self.spark, (partial(self._insert, table) for table in wave))
+
+    def report(self, folder: str) -> LoadReport:
+        writes = [
+            partial(write_table, self._outcomes(), f"{folder}/files"),
+            partial(write_table, stack(self.offences), f"{folder}/offences"),
+        ]
+        return LoadReport(*run_together(self.spark, writes))
+
+    def _find_months(self) -> list[date] | None:
+        return months_of(self.submission.rows) if any(t.is_monthly for t in self.tables) else None
+
+    def _insert(self, table: Table) -> DataFrame:
+        step = self.tables.index(table)
+        refused = lines_for(stack(self.offences), self.tables[: step + 1])
+        scope = self.refusal_scope
+        rows = lines_for(self.submission.rows, [table])
+        accepted = unmatched(rows, refused.select(*scope).distinct(), scope)
+        new = append_if_absent(self.warehouse, table, accepted, self.months, self.last_ids[step])
+        return new.select("delivery_id", F.lit(table.name).alias("target"))
+
+    def _lacking(self, parent: Table, table: Table) -> DataFrame:
+        """The rows for ``table`` that get their file refused for lack of a row in ``parent``."""
+        rows = lines_for(self.submission.rows, [table]).dropna(subset=list(parent.key))
+        if parent == FACILITIES:
+            outcome, offenders = "orphan", self._orphans(rows)
+        else:
+            # A known key is skipped, so its code does no harm. The code is part of the key, which
+            # means that only the few stored rows that lack this parent too can match.
+            catalogue = self.warehouse.read(parent)
+            stored_alike = unmatched(self.warehouse.read(table, self.months), catalogue, parent.key)
+            unknown = unmatched(rows, catalogue, parent.key)
+            outcome, offenders = "unknown_code", unmatched(unknown, stored_alike, table.key)
+        return offenders.selectExpr(
+            *FILE,
+            "line_no",
+            "line",
+            f"'{outcome}' AS outcome",
+            f"'{', '.join(parent.key)}' AS column_name",
+            f"'not in {parent.name}' AS problem",
+            f"concat_ws(', ', {', '.join(parent.key)}) AS raw_value",
+        )
+
+    def _orphans(self, rows: DataFrame) -> DataFrame:
+        if not self.policy.accept_earlier_snapshot:
+            return unmatched(rows, self.warehouse.read(FACILITIES, self.months), FACILITIES.key)
+        first_month = F.min("competencia").alias("first_month")
+        registered = self.warehouse.read(FACILITIES).groupBy("cod_cnes").agg(first_month)
+        dated = lookup(rows, registered, ["cod_cnes"])
+        return dated.where("first_month IS NULL OR competencia < first_month")
+
+    def _outcomes(self) -> DataFrame:
+        """One row per file. The first refusal in its scope decides for that file and later ones."""
+        step = _place_in([table.name for table in self.tables], "target")
+        refusal = F.struct(step.alias("step"), _place_in(REFUSALS, "outcome"), "outcome")
+        scope = self.refusal_scope
+        first_refusals = stack(self.offences).groupBy(*scope).agg(F.min(refusal).alias("first"))
+        outcome = (
+            F.when(step > F.col("first.step"), "not_run")
+            .when(step == F.col("first.step"), F.col("first.outcome"))
+            .otherwise("loaded")
+        )
+        counts = stack(self.inserted).groupBy(*FILE).agg(row_count("n_inserted"))
+        return (
+            lookup(self.submission.files.join(counts, list(FILE), "left"), first_refusals, scope)
+            .withColumns({"outcome": outcome, "n_inserted": or_zero("n_inserted")})
+            .selectExpr(
+                *FILE,
+                "outcome",
+                "n_submitted",
+                "n_inserted",
+                "IF(outcome = 'loaded', n_submitted - n_inserted, 0) AS n_skipped",
+            )
+        )
 
 
 def _waves(tables: Sequence[Table]) -> list[list[Table]]:
-    """The tables in order, cut wherever one has to wait for a parent. A wave is written together."""
+    """The tables in order, cut wherever one must wait for a parent. A wave is written together."""
     waves: list[list[Table]] = [[]]
     for table in tables:
         if any(parent in waves[-1] for parent in table.parents):
@@ -188,60 +261,5 @@ def _waves(tables: Sequence[Table]) -> list[list[Table]]:
     return waves
 
 
-def _parent_offences(
-    warehouse: Warehouse,
-    table: Table,
-    parent: Table,
-    rows: DataFrame,
-    months: Sequence[date] | None,
-) -> DataFrame:
-    """The rows that get their file refused for lack of a row in ``parent``."""
-    parents = warehouse.read(parent, months)
-    offenders = unmatched(rows.dropna(subset=list(parent.key)), parents, parent.key)
-    if parent != FACILITIES:
-        # A known key is skipped, so its code does no harm. The code is part of the key, which means
-        # that only the few stored rows that lack this parent too can match.
-        stored_alike = unmatched(warehouse.read(table, months), parents, parent.key)
-        offenders = unmatched(offenders, stored_alike, table.key)
-    return offenders.select(
-        *FILE,
-        "line_no",
-        "line",
-        F.lit("orphan" if parent == FACILITIES else "unknown_code").alias("outcome"),
-        F.lit(", ".join(parent.key)).alias("column_name"),
-        F.lit(f"not in {parent.name}").alias("problem"),
-        F.concat_ws(", ", *parent.key).alias("raw_value"),
-    )
-
-
-def _outcomes(
-    submission: Submission, offences: DataFrame, inserted: DataFrame, scope: Sequence[str]
-) -> DataFrame:
-    """One row per file. The first refusal within ``scope`` decides for that file and later ones."""
-    step = _place_in([table.name for table in submission.tables], "target")
-    severity = _place_in(REFUSALS, "outcome")
-    first_refusals = offences.groupBy(*scope).agg(
-        F.min(step * len(REFUSALS) + severity).alias("refusal")
-    )
-    refused_step = F.floor(F.col("refusal") / len(REFUSALS))
-    outcome = (
-        F.when(step > refused_step, "not_run")
-        .when(step == refused_step, F.lit(list(REFUSALS))[F.col("refusal") % len(REFUSALS)])
-        .otherwise("loaded")
-    )
-    counts = inserted.groupBy(*FILE).agg(row_count("n_inserted"))
-    return (
-        lookup(submission.files.join(counts, list(FILE), "left"), first_refusals, scope)
-        .withColumns({"outcome": outcome, "n_inserted": or_zero("n_inserted")})
-        .selectExpr(
-            *FILE,
-            "outcome",
-            "n_submitted",
-            "n_inserted",
-            "IF(outcome = 'loaded', n_submitted - n_inserted, 0) AS n_skipped",
-        )
-    )
-
-
 def _place_in(values: Sequence[str], column: str) -> Column:
-    return (F.array_position(F.lit(list(values)), F.col(column)) - 1).cast("int")
+    return F.array_position(F.lit(list(values)), F.col(column))

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from careledger.operators.joins import stack
-from careledger.plans.loading.loader import LoadReport, load, submit_lines
+from careledger.plans.loading.loader import LoadPolicy, LoadReport, load, submit_lines
 from careledger.schema import (
     CLAIMS,
     FACILITIES,
@@ -34,16 +34,18 @@ def load_folder(
     warehouse: Warehouse,
     input_dir: str,
     tables: Sequence[Table] = WAREHOUSE_TABLES,
-    stop_at_refusal: bool = True,
+    policy: LoadPolicy = LoadPolicy(),
 ) -> LoadReport:
     """Load the files for ``tables`` that lie in ``input_dir``, and report on each."""
     lines = read_lines(warehouse.spark, input_dir, LOAD_LINES)
-    return load(warehouse, submit_lines(lines, tables), stop_at_refusal)
+    return load(warehouse, submit_lines(lines, tables), policy)
 
 
-def load_deliveries(spark: SparkSession, input_dir: str, warehouse_dir: str) -> LoadReport:
+def load_deliveries(
+    spark: SparkSession, input_dir: str, warehouse_dir: str, policy: LoadPolicy = LoadPolicy()
+) -> LoadReport:
     """Load all sound files into a warehouse, then raise ``FilesRefused`` if any was left out."""
-    report = load_folder(Warehouse(spark, warehouse_dir), input_dir)
+    report = load_folder(Warehouse(spark, warehouse_dir), input_dir, policy=policy)
     report.raise_if_refused()
     return report
 
@@ -62,7 +64,7 @@ def load_reference_tables(
     """
     tables = (OCCUPATIONS, PROCEDURES, SHORT_NAMES, PRIMARY_CARE)
     warehouse = Warehouse.branch(spark, data_dir, output_dir)
-    load_folder(warehouse, data_dir, tables, stop_at_refusal=False)
+    load_folder(warehouse, data_dir, tables, LoadPolicy(stop_at_refusal=False))
 
     def inserted(table: Table) -> DataFrame:
         code, label, *others = table.data_columns

@@ -48,8 +48,8 @@ def load_restart(spark: SparkSession, data_dir: str, output_dir: str | None = No
     submission = submit_lines(read_lines(spark, data_dir, LOAD_LINES))
     for faulty in (StopsAfterFacilities, StopsWithinClaims):
         with suppress(LoadStopped):
-            load(faulty(spark, warehouse.location, data_dir), submission, stop_at_refusal=True)
-    load(warehouse, submission, stop_at_refusal=True)
+            load(faulty(spark, warehouse.location, data_dir), submission)
+    load(warehouse, submission)
 
     def columns(table: Table) -> list:
         last_old_id = read_table(spark, data_dir, table).agg(F.max("id")).scalar()

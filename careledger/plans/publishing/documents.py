@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careledger.operators.dedup import unique_entries
-from careledger.operators.joins import splittable, stack
-from careledger.operators.nesting import child_pages, nest_parent
+from careledger.operators.joins import stack
+from careledger.operators.nesting import child_pages, nest_parent, pages_of_parents
 from careledger.schema import (
     AMOUNTS,
     CLAIMS,
@@ -65,10 +65,8 @@ def facility_with_children(
     claim_pages = child_pages(tables[CLAIMS], FACILITY_MONTH, claim, "claims", page_size)
     pages = staff_pages.join(claim_pages, [*FACILITY_MONTH, "page"], "full")
     snapshots = unique_entries(tables[FACILITIES], FACILITY_MONTH, "nome_fantasia")
-    return (
-        splittable(snapshots)
-        .join(pages, list(FACILITY_MONTH), "left")
-        .select(*FACILITY_MONTH, _page(), "nome_fantasia", _or_empty("staff"), _or_empty("claims"))
+    return pages_of_parents(pages, snapshots, FACILITY_MONTH).select(
+        *FACILITY_MONTH, "page", "nome_fantasia", "staff", "claims"
     )
 
 
@@ -88,23 +86,10 @@ def catalogue_children(spark: SparkSession, data_dir: str, page_size: int = PAGE
     entries = stack(codes(parent, number) for number, (parent, _) in enumerate(relations))
     children = stack(codes(child, number) for number, (_, child) in enumerate(relations))
     pages = child_pages(children, key, F.col("id"), "child_ids", page_size)
-    return (
-        splittable(entries.select(*key).distinct())
-        .join(pages, key, "left")
-        .select(
-            table_name(0).alias("parent_table"),
-            "code",
-            table_name(1).alias("child_table"),
-            _page(),
-            _or_empty("child_ids"),
-        )
+    return pages_of_parents(pages, entries.select(*key).distinct(), key).select(
+        table_name(0).alias("parent_table"),
+        "code",
+        table_name(1).alias("child_table"),
+        "page",
+        "child_ids",
     )
-
-
-def _page() -> Column:
-    """A parent without children still has its first page."""
-    return F.coalesce("page", F.lit(1)).alias("page")
-
-
-def _or_empty(name: str) -> Column:
-    return F.coalesce(name, F.array()).alias(name)

@@ -9,7 +9,8 @@ from careledger.functions.measures import or_zero, row_count
 from careledger.functions.parsing import iso_date
 from careledger.operators.asof import asof_join
 from careledger.operators.costly import with_columns_once
-from careledger.operators.joins import lookup, matched
+from careledger.operators.dedup import possible_repeats
+from careledger.operators.joins import lookup, splittable
 from careledger.plans.loading.deliveries import (
     ARRIVAL_ORDER,
     FILE,
@@ -64,11 +65,8 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
             key.alias("key"), "delivery_id", "line_no", version.alias("version")
         )
     )
-    # Most keys come once. A count by their hash rules those out before any row is shuffled whole.
-    hashed = keyed.withColumn("hash", F.xxhash64("key"))
-    repeated = staged(hashed.groupBy("hash").count().where("count > 1"))
     return (
-        matched(hashed, repeated, ["hash"])
+        possible_repeats(keyed, ["key"])
         .groupBy("key")
         .agg(
             F.min(F.struct("delivery_id", "line_no")).alias("first"),
@@ -88,6 +86,7 @@ def delivered_facility_months(lines: DataFrame, facilities: DataFrame) -> DataFr
     # A date has only one valid spelling, so it can be parsed after the rows are counted.
     pairs = (
         cells_as_columns(lines_for(lines, [ROSTER, CLAIMS]), FILE, headers)
+        .transform(splittable)
         .groupBy(*FILE, *FACILITY_MONTH)
         .agg(row_count("n_rows"))
         .transform(with_columns_once, {"competencia": iso_date(F.col("competencia"))})

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from careledger.functions.measures import or_zero, row_count, sums
 from careledger.functions.status import filled_status
-from careledger.operators.dedup import last_per_key
-from careledger.operators.joins import flag_members, lookup, matched, stack
+from careledger.operators.dedup import last_per_key, possible_repeats
+from careledger.operators.joins import flag_members, lookup, matched, splittable, stack
 from careledger.plans.cleaning.reports import consolidate, parse_lines, rejected_batches
 from careledger.plans.quality.delivered import KEY_COLUMNS
 from careledger.schema import (
@@ -103,18 +103,12 @@ def stored_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def double_counted_claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored claims that count twice because a null status let them slip past the unique key.
-
-    Keys are counted first, so ids are only ever gathered for the few that repeat.
-    """
+    """Stored claims that count twice because a null status let them slip past the unique key."""
     claims = read_table(spark, data_dir, CLAIMS).withColumn("situacao", filled_status())
-    repeated = (
-        claims.groupBy(*CLAIMS.key)
-        .agg(F.min("id").alias("kept_id"), row_count("n_rows"))
-        .where("n_rows > 1")
-    )
+    suspects = checkpointed(possible_repeats(claims, CLAIMS.key))
+    kept = suspects.groupBy(*CLAIMS.key).agg(F.min("id").alias("kept_id"))
     return (
-        lookup(claims, repeated, CLAIMS.key, "inner")
+        lookup(suspects, kept, CLAIMS.key, "inner")
         .where("id > kept_id")
         .groupBy(*CLAIMS.key, "kept_id")
         .agg(
@@ -130,6 +124,7 @@ def reconcile(reported: DataFrame, claims: DataFrame) -> DataFrame:
     """The keys whose quantities differ, within the facility months that both sides have."""
     stored = (
         matched(claims, reported.select(*FACILITY_MONTH).distinct(), FACILITY_MONTH)
+        .transform(splittable)
         .withColumn("situacao", filled_status())
         .groupBy(*CLAIMS.key)
         .agg(F.struct(*sums(*QUANTITIES)).alias("stored"))
@@ -159,7 +154,7 @@ def reconcile(reported: DataFrame, claims: DataFrame) -> DataFrame:
 def report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every difference in quantity between the payer's newest reports and the stored claims."""
     parsed = staged(parse_lines(read_table(spark, data_dir, REPORT_LINES)))
-    batches = consolidate(parsed, rejected_batches(parsed))
+    batches = consolidate(parsed, staged(rejected_batches(parsed)))
     quantities = batches.select("batch_id", *CLAIMS.key, *QUANTITIES)
     newest = checkpointed(last_per_key(quantities, CLAIMS.key, ["batch_id"]))
     claims = read_table(spark, data_dir, CLAIMS).where(F.col("competencia").isin(*months_of(newest)))

@@ -10,6 +10,7 @@ from careledger.operators.joins import lookup
 from careledger.operators.ranking import lower_medians
 from careledger.schema import CLAIMS, FACILITY_MONTH, MONEY
 from careledger.sources.tables import read_table
+from careledger.sources.workspace import staged
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 QUANTILE_RANK_ERROR = 0.001
@@ -29,7 +30,7 @@ def unit_price_outliers(
             "id", *FACILITY_MONTH, "cod_proced", "year(competencia) AS year", f"{cents} AS cents"
         )
     )
-    medians = lower_medians(priced, peers, "cents").where(F.col("n_all") >= min_compared)
+    medians = staged(lower_medians(priced, peers, "cents").where(F.col("n_all") >= min_compared))
     price, median = F.col("cents"), F.col("median")
     return (
         lookup(priced, medians, peers, "inner")

@@ -63,15 +63,17 @@ def production_cube(spark: SparkSession, data_dir: str, output_dir: str | None =
     that is really null. The totals are written as the table ``cube``.
     """
     totals = classified_totals(DataFolder(spark, data_dir), ["natureza"], ["tipo_estabelecimento"])
-    # With each facility's totals in one place, the sixteen-fold expansion needs no shuffle, and
-    # counting facilities is just counting rows. The calendar and the labels bound those totals.
-    per_facility = (
+    # With a facility's totals in one task, their sixteen-fold expansion collapses there, before it
+    # is shuffled. The calendar and the labels bound how many totals a facility has.
+    cube = (
         totals.repartition("cod_cnes")
-        .groupingSets(_subsets_with("cod_cnes"), "cod_cnes", *CUBE_DIMENSIONS)
-        .agg(F.grouping_id().cast("int").alias("rolled_up"), *sums("n_claims", *QUANTITIES))
-    )
-    cube = per_facility.groupBy("rolled_up", *CUBE_DIMENSIONS).agg(
-        *sums("n_claims"), F.count("*").alias("n_facilities"), *sums(*QUANTITIES)
+        .cube(*CUBE_DIMENSIONS)
+        .agg(
+            F.grouping_id().cast("int").alias("rolled_up"),
+            F.count_distinct("cod_cnes").alias("n_facilities"),
+            *sums("n_claims", *QUANTITIES),
+        )
+        .select("rolled_up", *CUBE_DIMENSIONS, "n_claims", "n_facilities", *QUANTITIES)
     )
     with job_output(spark, output_dir, "production_cube").new_version() as folder:
         return write_table(cube, f"{folder}/cube")
@@ -152,10 +154,3 @@ def specialty_trends(spark: SparkSession, data_dir: str) -> DataFrame:
             "trailing_12": F.sum("qtd_aprovada").over(in_time.rowsBetween(-11, 0)),
         }
     )
-
-
-def _subsets_with(column: str) -> list[list[str]]:
-    subsets = [[column]]
-    for dimension in CUBE_DIMENSIONS:
-        subsets += [[*subset, dimension] for subset in subsets]
-    return subsets

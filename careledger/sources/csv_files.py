@@ -54,14 +54,12 @@ def read_csv_folder(spark: SparkSession, folder: str, number: str, label: str) -
     Large files are read in splits. A line's number is its position in its split plus the lines of
     the splits before it.
     """
-    lines = (
-        spark.read.text(str(folder), lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.csv")
-        .select(
-            F.col("_metadata.file_path").alias("_path"),
-            F.col("_metadata.file_block_start").alias("_start"),
-            F.monotonically_increasing_id().alias("_place"),
-            F.regexp_replace("value", r"\r\z", "").alias("line"),
-        )
+    text = spark.read.text(str(folder), lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.csv")
+    lines = text.select(
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_place"),
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
     )
     splits = (
         lines.groupBy("_path", "_start")
@@ -70,16 +68,13 @@ def read_csv_folder(spark: SparkSession, folder: str, number: str, label: str) -
     )
     in_file = Window.partitionBy(number, label).orderBy("_path", "_start")
     clash = F.format_string("Sending %d has more than one %s.csv", number, label)
-    lines_before = F.when(
+    repeats_header = (F.col("_start") == 0) & (F.row_number().over(in_file) > 1)
+    kept_so_far = F.sum(F.col("_size") - F.col("_repeats_header").cast("int")).over(in_file)
+    shift = F.when(
         F.col("_file") == F.first("_file").over(in_file),
-        F.sum("_size").over(in_file) - F.col("_size"),
+        kept_so_far - F.col("_size") + 1 - F.col("_first_place"),
     ).otherwise(F.raise_error(clash))
-    placed = splits.withColumns(
-        {
-            "_shift": lines_before + 1 - F.col("_first_place"),
-            "_repeats_header": (F.col("_start") == 0) & (F.row_number().over(in_file) > 1),
-        }
-    )
+    placed = splits.withColumn("_repeats_header", repeats_header).withColumn("_shift", shift)
     return (
         lookup(lines, placed, ["_path", "_start"], "inner")
         .where("NOT (_repeats_header AND _place = _first_place)")

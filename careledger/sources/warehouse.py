@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,8 +49,17 @@ class Warehouse:
         return self._read_from([self.location], table)
 
     def last_id(self, table: Table) -> int:
-        """The highest id in the table, or 0 while it is empty."""
-        return self.read(table).agg(F.max("id")).first()[0] or 0
+        """The highest id in the table, or 0 while it has no positive one.
+
+        The answer is noted as an empty file. The next call looks only for ids above that note, so
+        Parquet's statistics skip all but the rows appended since.
+        """
+        notes = f"{self.location}/_last_ids/{table.name}"
+        noted = max((int(basename(note)) for note in files.find(self.spark, notes, "[0-9]*")), default=0)
+        higher = self.read(table).where(F.col("id") > noted).agg(F.max("id")).first()[0]
+        if higher:
+            files.touch(self.spark, f"{notes}/{higher}")
+        return higher or noted
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows that already have ids. Claims get their denial flag here.

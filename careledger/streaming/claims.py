@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from careledger.functions.measures import sums
 from careledger.operators.dedup import unique_entries
 from careledger.operators.joins import lookup, stack
 from careledger.plans.classification.cascade import LEVEL, claim_totals, with_level, with_rule
 from careledger.plans.loading.loader import load, submit_lines
-from careledger.schema import CLAIMS, FACILITIES, FACILITY_MONTH, LOAD_LINES
+from careledger.schema import CLAIMS, FACILITIES, FACILITY_MONTH, LOAD_LINES, QUANTITIES
 from careledger.sources.tables import DataFolder, read_table
 from careledger.sources.versions import VersionedFolder
 from careledger.sources.warehouse import Warehouse
@@ -42,24 +43,29 @@ class CareLevelTotals(StreamingJob):
     """Totals per facility, month and level of care, without money, against the tables in a folder.
 
     There is no watermark, because a late claim must update its own month however old that is. The
-    state is one small row per total, not per claim.
+    state is one small row per total, not per claim. As in the batch reports, claims are totalled by
+    their rule's level before they meet the facilities, so a large hospital cannot skew that join.
     """
 
     output_mode = "update"
-    key = (*FACILITY_MONTH, LEVEL)
+    key = (*FACILITY_MONTH, "pair_level")
 
     def __init__(self, spark: SparkSession, data_dir: str, folder: str | None = None):
         super().__init__(spark, folder)
         self.data_dir = data_dir
-        self.totals = UpsertTable(spark, f"{self.folder}/totals", self.key)
+        self._totals = UpsertTable(spark, f"{self.folder}/totals", self.key)
+
+    def totals(self) -> DataFrame:
+        """The totals so far. A level's care by rule and by facility floor is added up here."""
+        measures = sums("n_claims", "n_denied", *QUANTITIES)
+        return self._totals.read().groupBy(*FACILITY_MONTH, LEVEL).agg(*measures)
 
     def stream(self, landing_dir: str) -> DataFrame:
-        tables = DataFolder(self.spark, self.data_dir)
-        classified = with_level(with_rule(self.arrivals(landing_dir, CLAIMS), tables), tables)
-        return classified.groupBy(*self.key).agg(*claim_totals())
+        ruled = with_rule(self.arrivals(landing_dir, CLAIMS), DataFolder(self.spark, self.data_dir))
+        return ruled.groupBy(*self.key).agg(*claim_totals())
 
     def write(self, increment: DataFrame, number: int) -> None:
-        self.totals.upsert(increment, number)
+        self._totals.upsert(with_level(increment, DataFolder(self.spark, self.data_dir)), number)
 
 
 class OrphanHold(StreamingJob):
@@ -121,7 +127,7 @@ def stream_care_level_totals(
     """Replay the claims, out of order, through :class:`CareLevelTotals`; returns its totals."""
     job = CareLevelTotals(spark, data_dir, output_dir)
     job.replay({CLAIMS: scattered(read_table(spark, data_dir, CLAIMS), ["id"], increments)})
-    return job.totals.read()
+    return job.totals()
 
 
 def stream_orphan_hold(

@@ -9,16 +9,19 @@ ever without a watermark.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from careledger.concurrency import run_together
 from careledger.functions.measures import or_zero, row_count, sums
 from careledger.functions.months import month_index, month_label
-from careledger.operators.joins import matched
+from careledger.operators.joins import matched, splittable
 from careledger.plans.cleaning.reports import batch_verdicts, invalid_lines, parse_lines
 from careledger.schema import CLAIMS, QUANTITIES, REPORT_LINES
 from careledger.sources.tables import read_table
+from careledger.sources.workspace import checkpointed
 from careledger.streaming.runner import REPLAY_INCREMENTS, StreamingJob, ascending, scattered
 from careledger.streaming.sinks import AppendTable, UpsertTable
 
@@ -35,11 +38,18 @@ class BatchStatus(StreamingJob):
         self._tallies = AppendTable(spark, f"{self.folder}/tallies")
 
     def stream(self, landing_dir: str) -> DataFrame:
-        return parse_lines(self.arrivals(landing_dir, REPORT_LINES))
+        return self.arrivals(landing_dir, REPORT_LINES)
 
     def write(self, increment: DataFrame, number: int) -> None:
-        self.quarantine.append(invalid_lines(increment), number)
-        tallies = increment.groupBy("batch_id", "file_name", "is_valid", *CLAIMS.key).agg(
+        lines = checkpointed(parse_lines(increment))
+        updates = [
+            partial(self.quarantine.append, invalid_lines(lines), number),
+            partial(self._update_status, lines, number),
+        ]
+        run_together(self.spark, updates)
+
+    def _update_status(self, lines: DataFrame, number: int) -> None:
+        tallies = lines.groupBy("batch_id", "file_name", "is_valid", *CLAIMS.key).agg(
             *_line_counts(), *sums(*QUANTITIES)
         )
         touched = _add_tallies(self._tallies, tallies, number, ["batch_id"])
@@ -57,28 +67,24 @@ class ReportArrivals(StreamingJob):
         self._tallies = AppendTable(spark, f"{self.folder}/tallies")
 
     def stream(self, landing_dir: str) -> DataFrame:
-        day = F.col("received_at").cast("date")
-        is_late = month_index(day) - month_index() >= LATE_AFTER_MONTHS
-        return parse_lines(self.arrivals(landing_dir, REPORT_LINES)).select(
-            day.alias("day"),
-            F.coalesce(month_label(), F.lit("unknown")).alias("month"),
-            is_late.eqNullSafe(True).alias("is_late"),
-            "batch_id",
-            "file_name",
-            "is_valid",
-        )
+        return self.arrivals(landing_dir, REPORT_LINES)
 
     def write(self, increment: DataFrame, number: int) -> None:
-        tallies = increment.groupBy(*self.key, "is_late", "batch_id", "file_name").agg(
-            *_line_counts()
+        day = F.col("received_at").cast("date").alias("day")
+        tallies = (
+            parse_lines(increment)
+            .groupBy(day, "competencia", "batch_id", "file_name")
+            .agg(*_line_counts())
+            .withColumn("month", F.coalesce(month_label(), F.lit("unknown")))
         )
+        is_late = month_index("day") - month_index() >= LATE_AFTER_MONTHS
         days = (
             _add_tallies(self._tallies, tallies, number, self.key)
             .groupBy(*self.key)
             .agg(
                 *sums("n_lines", "n_invalid"),
                 F.count_distinct("batch_id", "file_name").alias("n_files"),
-                F.max("is_late").alias("is_late"),
+                F.bool_or(is_late.eqNullSafe(True)).alias("is_late"),
             )
         )
         self.days.upsert(days, number)
@@ -120,10 +126,11 @@ def _add_tallies(
 ) -> DataFrame:
     """Append an increment's tallies, and return all tallies of the groups that it touched."""
     table.append(tallies, number)
-    touched = table.read(number).select(*group)
+    touched = table.read(since=number).select(*group)
     # Arrivals are mostly recent, so this bound lets Parquet skip nearly all older increments.
     oldest = touched.agg(F.min(group[0])).first()[0]
-    return matched(table.read().where(F.col(group[0]) >= oldest), touched.distinct(), group)
+    recent = table.read().where(F.col(group[0]) >= oldest)
+    return splittable(matched(recent, touched.distinct(), group))
 
 
 def _status(tallies: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from careledger.operators.dedup import last_per_key
 from careledger.sources.versions import VersionedFolder
@@ -13,25 +14,39 @@ from careledger.sources.versions import VersionedFolder
 COMPACT_EVERY = 16
 
 
-class AppendTable:
-    """The rows of all increments."""
-
+class _IncrementTable:
     def __init__(self, spark: SparkSession, path: str):
         self._folder = VersionedFolder(spark, path)
+        self._schema: StructType | None = None
+
+    def _write_once(self, rows: DataFrame, number: int) -> None:
+        self._schema = rows.schema
+        if number in self._folder.versions():
+            # Spark saves a stream's state while it computes the rows, so even a repeat must run.
+            rows.write.format("noop").mode("append").save()
+            return
+        with self._folder.new_version(number) as folder:
+            rows.write.parquet(folder)
+
+    def _read_from(self, first: int) -> DataFrame:
+        folders = [folder for number, folder in self._folder.versions().items() if number >= first]
+        if not folders:
+            raise FileNotFoundError(f"Nothing has been written to {self._folder.path} yet")
+        return self._folder.spark.read.load(folders, "parquet", self._schema)
+
+
+class AppendTable(_IncrementTable):
+    """The rows of all increments."""
 
     def append(self, rows: DataFrame, number: int) -> None:
-        if number not in self._folder.versions():
-            with self._folder.new_version(number) as folder:
-                rows.write.parquet(folder)
+        self._write_once(rows, number)
 
-    def read(self, number: int | None = None) -> DataFrame:
-        """All rows, or those of one increment."""
-        versions = self._folder.versions()
-        folders = list(versions.values()) if number is None else [versions[number]]
-        return self._folder.spark.read.parquet(*(folders or [self._folder.current()]))
+    def read(self, since: int = 0) -> DataFrame:
+        """All rows, or those from the increment ``since`` on."""
+        return self._read_from(since)
 
 
-class UpsertTable:
+class UpsertTable(_IncrementTable):
     """One row per key: the one that was written last.
 
     An increment writes only its changed rows, and readers merge. Every ``compact_every``-th writes
@@ -41,25 +56,19 @@ class UpsertTable:
     def __init__(
         self, spark: SparkSession, path: str, key: Sequence[str], compact_every: int = COMPACT_EVERY
     ):
-        self._folder = VersionedFolder(spark, path)
+        super().__init__(spark, path)
         self._key = key
         self._compact_every = compact_every
 
     def upsert(self, changed: DataFrame, number: int) -> None:
-        versions = self._folder.versions()
-        if number in versions:
-            return
         rows = changed.withColumn("_increment", F.lit(number).cast("long"))
-        if versions and number % self._compact_every == 0:
+        if number % self._compact_every == 0 and self._folder.versions():
             rows = last_per_key(rows.unionByName(self._unmerged()), self._key, ["_increment"])
-        with self._folder.new_version(number) as folder:
-            rows.write.parquet(folder)
+        self._write_once(rows, number)
 
     def read(self) -> DataFrame:
         return last_per_key(self._unmerged(), self._key, ["_increment"]).drop("_increment")
 
     def _unmerged(self) -> DataFrame:
-        versions = self._folder.versions()
-        compacted = max((n for n in versions if n % self._compact_every == 0), default=0)
-        folders = [folder for number, folder in versions.items() if number >= compacted]
-        return self._folder.spark.read.parquet(*(folders or [self._folder.current()]))
+        compacted = (n for n in self._folder.versions() if n % self._compact_every == 0)
+        return self._read_from(max(compacted, default=0))
