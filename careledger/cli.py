@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 from careledger.jobs import JOBS
 from careledger.plans.loading.creation import create_warehouse
-from careledger.plans.loading.loader import FilesRefused
+from careledger.plans.loading.loader import FilesRefused, LoadPolicy
 from careledger.plans.loading.loads import load_deliveries
 from careledger.plans.loading.refresh import refresh
 from careledger.plans.publishing.database_sync import control_totals, sync
@@ -20,9 +20,22 @@ from careledger.session import build_session
 from careledger.sources.database import Database
 from careledger.sources.tables import DataFolder
 from careledger.sources.warehouse import Warehouse
+from careledger.streaming.claims import CareLevelTotals, ClaimLoader, OrphanHold
+from careledger.streaming.directory import LiveDirectory
+from careledger.streaming.report_batches import BatchStatus, ReportArrivals
 
 SHOWN_ROWS = 40
 
+# Each streaming job, given the warehouse that it serves and the folder that it may use.
+STREAMS = {
+    "load_claims": lambda store, folder: ClaimLoader(store, folder),
+    "care_level_totals": lambda store, folder: CareLevelTotals(store.spark, store.location, folder),
+    "facility_directory": lambda store, folder: LiveDirectory(store.spark, store.location, folder),
+    "orphan_hold": lambda store, folder: OrphanHold(store.spark, folder),
+    "batch_status": lambda store, folder: BatchStatus(store.spark, folder),
+    "report_arrivals": lambda store, folder: ReportArrivals(store.spark, folder),
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. The exit code is 1 if a load left files out."""
@@ -44,15 +57,16 @@ def _create(spark: SparkSession, history: str, warehouse: str) -> None:
     create_warehouse(spark, history, warehouse).show(SHOWN_ROWS)
 
 
-def _load(spark: SparkSession, deliveries: str, warehouse: str) -> None:
+def _load(spark: SparkSession, deliveries: str, warehouse: str, as_of: bool) -> None:
     """Check delivered files and append them to a warehouse."""
-    report = load_deliveries(spark, deliveries, warehouse)
+    policy = LoadPolicy(accept_earlier_snapshot=as_of)
+    report = load_deliveries(spark, deliveries, warehouse, policy)
     report.files.groupBy("target").sum("n_submitted", "n_inserted", "n_skipped").show()
 
 
 def _refresh(spark: SparkSession, raw_input: str, warehouse: str) -> None:
     """Clean and load a month's extracts and reports, and publish the totals."""
-    refresh(Warehouse(spark, warehouse), raw_input).show(SHOWN_ROWS)
+    refresh(Warehouse.existing(spark, warehouse), raw_input).show(SHOWN_ROWS)
 
 
 def _publish(spark: SparkSession, warehouse: str, database: str) -> None:
@@ -67,6 +81,12 @@ def _sync(spark: SparkSession, warehouse: str) -> None:
     control_totals(database).show(SHOWN_ROWS)
 
 
+def _stream(spark: SparkSession, landing: str, warehouse: str, job: str, every: str | None) -> None:
+    """Run a streaming job on the files that arrive in a landing folder."""
+    store = Warehouse.existing(spark, warehouse)
+    STREAMS[job](store, f"{warehouse}/streams/{job}").start(landing, every).awaitTermination()
+
+
 def _run(spark: SparkSession, job: str, data: str, output: str | None, result: str | None) -> None:
     """Run a job on a data folder, and show or save its result."""
     writes = "output_dir" in inspect.signature(JOBS[job]).parameters
@@ -96,10 +116,14 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     add(_create, "history", "warehouse")
-    add(_load, "deliveries", "warehouse")
+    load = add(_load, "deliveries", "warehouse")
+    load.add_argument("--as-of", action="store_true", help="accept a facility's earlier snapshot")
     add(_refresh, "raw_input", "warehouse")
     add(_publish, "warehouse", "database")
     add(_sync, "warehouse")
+    stream = add(_stream, "landing", "warehouse")
+    stream.add_argument("job", choices=STREAMS)
+    stream.add_argument("--every", help="keep running, and look for files this often: '1 minute'")
     add(_jobs)
     run = add(_run)
     run.add_argument("job", choices=JOBS, metavar="job")

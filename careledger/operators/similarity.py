@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careledger.operators.joins import lookup
@@ -30,7 +30,7 @@ def similar_sets(sets: DataFrame, threshold: float, tile_size: int = TILE_SIZE)
     members = checkpointed(ordered.withColumn("set", F.unhex(F.md5(F.to_json("items")))))
     distinct_sets = members.groupBy("set").agg(F.first("items").alias("items"))
 
-    banded = checkpointed(distinct_sets.select("set", F.explode(_bands(threshold)).alias("band")))
+    banded = checkpointed(_bands(distinct_sets, threshold))
     candidates = (
         tiled_join(_side(banded, "a", "band"), _side(banded, "b", "band"), ["band"], tile_size)
         .where("set_a <= set_b")
@@ -77,15 +77,19 @@ def tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str], tile_size:
     return visits.drop("_tiles").join(dealt.drop("_tiles"), [*key, "_tile"]).drop("_tile")
 
 
-def _bands(threshold: float) -> Column:
-    """One hash per band. Two sets share it when they agree in all of the band's minimum hashes."""
+def _bands(sets: DataFrame, threshold: float) -> DataFrame:
+    """Each ``set`` with one hash per ``band``, which is equal if all the band's minima are."""
     band_hit = min(threshold**HASHES_PER_BAND, 1 - MISS_RATE)
     n_bands = math.ceil(math.log(MISS_RATE) / math.log1p(-band_hit))
-    minima = ", ".join(
-        f"array_min(transform(items, item -> xxhash64(band * {HASHES_PER_BAND} + {i}, item)))"
-        for i in range(HASHES_PER_BAND)
+    minima = ", ".join(f"min(xxhash64(item, first_seed + {i}))" for i in range(HASHES_PER_BAND))
+    seeds = f"sequence(1, {n_bands * HASHES_PER_BAND}, {HASHES_PER_BAND})"
+    return (
+        sets.selectExpr("set", "explode(transform(items, item -> xxhash64(item))) AS item")
+        .selectExpr("*", f"explode({seeds}) AS first_seed")
+        .groupBy("set", "first_seed")
+        .agg(F.expr(f"xxhash64({minima}) AS band"))
+        .drop("first_seed")
     )
-    return F.expr(f"transform(sequence(1, {n_bands}), band -> xxhash64({minima}))")
 
 
 def _side(rows: DataFrame, side: str, *shared: str) -> DataFrame:

@@ -5,14 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careledger.functions.care_level import CONTEXTUAL, UNCLASSIFIED, facility_floor
+from careledger.functions.care_level import (
+    CONTEXTUAL,
+    UNCLASSIFIED,
+    facility_floor,
+    intrinsic_level,
+)
 from careledger.functions.measures import row_count, sums
 from careledger.functions.status import is_denied
 from careledger.operators.dedup import unique_entries
 from careledger.operators.joins import lookup, unmatched
 from careledger.plans.classification.cascade import with_facility, with_rule
 from careledger.plans.publishing.views import with_catalogue_names
-from careledger.schema import CLAIMS, FACILITY_MONTH, PAIR, RULES
+from careledger.schema import CLAIMS, FACILITY_MONTH, PAIR, PROCEDURES, RULES
 from careledger.sources.tables import DataFolder
 
 FREQUENT_SHARE = 0.0005
@@ -70,6 +75,24 @@ def unmapped_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stale_rule_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rules in use whose stored level is not the one that their kind, specialty and procedure give.
+
+    Levels are derived once, when a draft is cleaned, so a renamed procedure or a rule that was
+    loaded by hand keeps classifying claims by a level that no longer follows.
+    """
+    tables = DataFolder(spark, data_dir)
+    rules = unique_entries(tables[RULES], PAIR, "natureza", "especialidade", "nivel_atencao")
+    names = unique_entries(tables[PROCEDURES], PROCEDURES.key, "descricao")
+    stale = (
+        lookup(rules, names, PROCEDURES.key)
+        .select(*PAIR, "nivel_atencao", intrinsic_level().alias("derived_level"))
+        .where("nivel_atencao <> derived_level")
+    )
+    billed = tables[CLAIMS].groupBy(*PAIR).agg(row_count("n_claims"), *sums("qtd_aprovada"))
+    return stale.join(billed, list(PAIR))
+
+
 def frequent_pairs(spark: SparkSession, data_dir: str, share: float = FREQUENT_SHARE) -> DataFrame:
     """The pairs behind at least ``share`` of all claims, with their rule's level as stored.
 

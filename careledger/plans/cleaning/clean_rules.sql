@@ -6,20 +6,10 @@ WITH drafts AS (
             WHEN 'OPME' THEN 'Materiais e OPMEs'
             ELSE natureza
         END AS natureza
-    ), lower(strip_accents(descricao)) AS folded
+    )
     FROM rule_drafts
 )
-SELECT cod_proced, cod_cbo, natureza, especialidade,
-    CASE
-        WHEN natureza IN ('Exame Laboratorial', 'Exame de Imagem / Diagnóstico')
-            THEN 'APOIO_DIAGNOSTICO'
-        WHEN especialidade = 'Vigilância Sanitária' THEN 'VIGILANCIA'
-        WHEN especialidade = 'TFD' THEN 'TFD'
-        WHEN regexp_matches(folded, 'urgencia|pronto atend|(^|[^\pL\d])upa($|[^\pL\d])')
-            THEN 'URGENCIA'
-        WHEN nivel_atencao IN ('APS', 'ESPECIALIZADA', 'HOSPITALAR') THEN nivel_atencao
-        ELSE 'CONTEXTUAL'
-    END AS nivel_atencao
-FROM drafts
+SELECT cod_proced, cod_cbo, natureza, especialidade, derived_level AS nivel_atencao
+FROM ${derived_levels}
 WHERE cod_proced <> '' AND cod_cbo <> '' AND natureza IN ${service_kinds}
 QUALIFY line_no = min(line_no) OVER (PARTITION BY cod_proced, cod_cbo)

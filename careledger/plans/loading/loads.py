@@ -45,7 +45,7 @@ def load_deliveries(
     spark: SparkSession, input_dir: str, warehouse_dir: str, policy: LoadPolicy = LoadPolicy()
 ) -> LoadReport:
     """Load all sound files into a warehouse, then raise ``FilesRefused`` if any was left out."""
-    report = load_folder(Warehouse(spark, warehouse_dir), input_dir, policy=policy)
+    report = load_folder(Warehouse.existing(spark, warehouse_dir), input_dir, policy=policy)
     report.raise_if_refused()
     return report
 

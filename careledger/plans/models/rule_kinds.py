@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from careledger.operators.dedup import unique_entries
 from careledger.operators.joins import lookup
-from careledger.plans.publishing.views import with_catalogue_names
-from careledger.schema import CLAIMS, PAIR, RULES
+from careledger.schema import CLAIMS, PAIR, RULES, Table
 from careledger.sources.tables import DataFolder, Tables
 from careledger.sources.versions import job_output, write_table
 from careledger.sources.workspace import checkpointed
@@ -30,16 +29,19 @@ def pair_features(tables: Tables) -> DataFrame:
     """Every pair that is billed or has a rule, once per ``feature`` of its codes and names."""
     rules = unique_entries(tables[RULES], PAIR, "natureza")
     pairs = rules.join(tables[CLAIMS].select(*PAIR).distinct(), list(PAIR), "full")
-    features = F.array(
+    of_codes = F.array(
         F.lit(EVERY_PAIR),
         F.concat(F.lit("group "), F.substring("cod_proced", 1, 2)),
         F.concat(F.lit("subgroup "), F.substring("cod_proced", 1, 4)),
         F.concat(F.lit("family "), F.substring("cod_cbo", 1, 4)),
     )
-    words = F.concat(_words("desc_procedimento", "procedure "), _words("desc_cbo", "occupation "))
-    return with_catalogue_names(pairs, tables).select(
-        *PAIR, "natureza", F.explode(F.array_union(features, words)).alias("feature")
-    )
+    described = pairs.withColumn("features", of_codes)
+    for catalogue in RULES.parents:
+        names = unique_entries(tables[catalogue], catalogue.key, _words(catalogue).alias("words"))
+        with_words = F.concat("features", F.coalesce("words", F.array()))
+        described = lookup(described, names, catalogue.key).withColumn("features", with_words)
+        described = described.drop("words")
+    return described.select(*PAIR, "natureza", F.explode("features").alias("feature"))
 
 
 def suggest_rule_kinds(
@@ -53,7 +55,7 @@ def suggest_rule_kinds(
     kinds = sorted(row[0] for row in tables[RULES].select("natureza").distinct().collect())
     if not kinds:
         raise ValueError("There are no rules to learn from")
-    features = checkpointed(pair_features(tables))
+    features = checkpointed(pair_features(tables).repartition("cod_proced"))
 
     # A procedure has one vote per feature and kind, however many occupations it has rules for.
     shown = (F.max((F.col("natureza") == kind).cast("int")) for kind in kinds)
@@ -100,6 +102,6 @@ def _most_likely(evidence: DataFrame, kinds: list[str]) -> DataFrame:
     )
 
 
-def _words(name: str, tag: str) -> Column:
-    words = F.regexp_extract_all(F.lower(F.coalesce(name, F.lit(""))), F.lit(r"[\p{L}\p{M}]+"), 0)
-    return F.transform(words, lambda word: F.concat(F.lit(tag), word))
+def _words(catalogue: Table) -> Column:
+    words = F.regexp_extract_all(F.lower("descricao"), F.lit(r"[\p{L}\p{M}]{3,}"), 0)
+    return F.transform(F.array_distinct(words), lambda word: F.concat(F.lit(f"{catalogue.name} "), word))

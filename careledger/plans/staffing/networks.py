@@ -25,7 +25,7 @@ def shared_staff_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     posts = read_table(spark, data_dir, ROSTER).select(*person, "cod_cnes").distinct()
     homes = posts.groupBy(*person).agg(F.min("cod_cnes").alias("home"))
     ties = checkpointed(
-        lookup(posts, homes, person, "inner")
+        lookup(posts, homes, person)
         .groupBy("competencia", "cod_cnes", "home")
         .agg(row_count("n_people"))
     )

@@ -13,6 +13,7 @@ from careledger.operators.joins import lookup
 from careledger.schema import Table
 from careledger.sources import files
 from careledger.sources.tables import read_table, table_path
+from careledger.sources.workspace import staged
 
 # The loader's dialect: quotes are doubled, nulls are empty cells and text is never trimmed.
 CSV_OPTIONS = {
@@ -54,12 +55,17 @@ def read_csv_folder(spark: SparkSession, folder: str, number: str, label: str) -
     Large files are read in splits. A line's number is its position in its split plus the lines of
     the splits before it.
     """
-    text = spark.read.text(str(folder), lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.csv")
-    lines = text.select(
-        F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_block_start").alias("_start"),
-        F.monotonically_increasing_id().alias("_place"),
-        F.regexp_replace("value", r"\r\z", "").alias("line"),
+    text = spark.read.text(
+        str(folder), lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.csv"
+    )
+    # Staged, because a second scan need not cut the files into the same splits.
+    lines = staged(
+        text.select(
+            F.col("_metadata.file_path").alias("_path"),
+            F.col("_metadata.file_block_start").alias("_start"),
+            F.monotonically_increasing_id().alias("_place"),
+            F.regexp_replace("value", r"\r\z", "").alias("line"),
+        )
     )
     splits = (
         lines.groupBy("_path", "_start")
@@ -76,7 +82,7 @@ def read_csv_folder(spark: SparkSession, folder: str, number: str, label: str) -
     ).otherwise(F.raise_error(clash))
     placed = splits.withColumn("_repeats_header", repeats_header).withColumn("_shift", shift)
     return (
-        lookup(lines, placed, ["_path", "_start"], "inner")
+        lookup(lines, placed, ["_path", "_start"])
         .where("NOT (_repeats_header AND _place = _first_place)")
         .select(number, label, (F.col("_place") + F.col("_shift")).alias("line_no"), "line")
     )

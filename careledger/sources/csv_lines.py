@@ -66,5 +66,6 @@ def _data_rows(
         .withColumns(dict(layout))
         .drop("_header")
     )
-    data = lookup(visible, layouts, file_key, "inner").where("line_no > _header_no")
+    # As an outer join, this can only ever broadcast the layouts, and never the lines.
+    data = lookup(visible, layouts, file_key).where("line_no IS DISTINCT FROM _header_no")
     return with_columns_once(data, {"_cells": split_cells(F.col("line"))})

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -12,11 +13,15 @@ from pyspark.sql import functions as F
 
 from careledger.functions.status import is_denied
 from careledger.operators.joins import stack
-from careledger.schema import CLAIMS, Table
+from careledger.schema import CLAIMS, WAREHOUSE_TABLES, Table
 from careledger.sources import files
 from careledger.sources.tables import read_table, table_path
 from careledger.sources.workspace import new_folder
 
+# A write commits every finished task that it finds under its attempt number, which is 0 unless set.
+# With a number of its own, it cannot also commit the files that a killed write left behind.
+_ATTEMPT_OPTION = "mapreduce.job.application.attempt.id"
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -30,6 +35,15 @@ class Warehouse:
     location: str
     base: str | None = None
 
+    @classmethod
+    def existing(cls, spark: SparkSession, location: str) -> Warehouse:
+        """The warehouse at ``location``. A mistyped location must not start a second one."""
+        warehouse = cls(spark, location)
+        missing = [table.name for table in WAREHOUSE_TABLES if not warehouse.has_files(table)]
+        if missing:
+            raise FileNotFoundError(f"{location} is not a warehouse: no {', '.join(missing)}")
+        return warehouse
+
     @classmethod
     def branch(cls, spark: SparkSession, base: str, location: str | None = None) -> Warehouse:
         """A branch of ``base`` at ``location``, by default a new place in the shared folder."""
@@ -69,8 +83,10 @@ class Warehouse:
         """
         partitions = ["competencia"] if table.is_monthly else []
         order = dict.fromkeys([*partitions, *table.key])
-        laid_out = _as_stored(table, rows).hint("rebalance", *partitions).sortWithinPartitions(*order)
-        laid_out.write.parquet(self.path(table), mode="append", partitionBy=partitions)
+        balanced = _as_stored(table, rows).hint("rebalance", *partitions)
+        writer = balanced.sortWithinPartitions(*order).write
+        writer.option(_ATTEMPT_OPTION, secrets.randbelow(2**31))
+        writer.parquet(self.path(table), mode="append", partitionBy=partitions)
 
     def declare(self, table: Table) -> None:
         """Give a table without files an empty one, from which any reader can learn its columns."""

@@ -25,8 +25,8 @@ class ClaimLoader(StreamingJob):
     month is ever too old. ``log`` has one load report per increment.
     """
 
-    def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse.spark, f"{warehouse.location}/claim_stream")
+    def __init__(self, warehouse: Warehouse, folder: str | None = None):
+        super().__init__(warehouse.spark, folder or f"{warehouse.location}/streams/load_claims")
         self.warehouse = warehouse
         self.log = VersionedFolder(self.spark, f"{self.folder}/load_log")
 

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from careledger.concurrency import run_together
 from careledger.schema import Table
+from careledger.sources import files
 from careledger.sources.tables import table_path
 from careledger.sources.workspace import new_folder
 
@@ -51,16 +55,35 @@ class StreamingJob(ABC):
         )
 
     def arrivals(self, landing_dir: str, table: Table) -> DataFrame:
-        """The rows of the Parquet files that appear in the table's directory of ``landing_dir``."""
-        return self.spark.readStream.schema(table.schema).parquet(table_path(landing_dir, table))
+        """The rows of the Parquet files that appear below the table's directory in ``landing_dir``.
+
+        Files that belong together can be written to a folder whose name starts with ``_``, which
+        streams ignore, and then arrive at once when it is renamed.
+        """
+        reader = self.spark.readStream.schema(table.schema)
+        return reader.parquet(table_path(landing_dir, table), recursiveFileLookup=True)
 
     def replay(self, increments: Mapping[Table, Sequence[DataFrame]]) -> None:
-        """Land the tables' increments one at a time, resuming from the checkpoint for each."""
+        """Land the tables' increments one at a time, resuming from the checkpoint for each.
+
+        An increment that an earlier replay into the same folder has landed is not landed again.
+        """
         landing_dir = f"{self.folder}/landing"
-        for number, step in enumerate(zip(*increments.values())):
-            for table, rows in zip(increments, step):
-                # A second replay into the same folder would count every row twice, so it fails.
-                rows.write.parquet(table_path(landing_dir, table), "append" if number else "error")
+        hidden = f"_waiting-{uuid.uuid4().hex}"
+        unlanded = {
+            (number, table_path(landing_dir, table)): rows
+            for table, parts in increments.items()
+            for number, rows in enumerate(parts)
+            if not files.exists(self.spark, f"{table_path(landing_dir, table)}/{number}")
+        }
+        writes = (
+            partial(rows.write.parquet, f"{path}/{hidden}-{number}")
+            for (number, path), rows in unlanded.items()
+        )
+        run_together(self.spark, writes)
+        for step in range(max(map(len, increments.values()))):
+            for path in (path for number, path in unlanded if number == step):
+                files.move(self.spark, f"{path}/{hidden}-{step}", f"{path}/{step}")
             self.start(landing_dir).awaitTermination()
 
 

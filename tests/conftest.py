@@ -43,13 +43,12 @@ def large_dir() -> str:
 @pytest.fixture
 def configure(spark):
     """A function that changes session settings for the length of one test."""
-    changed = set()
+    before: dict[str, str] = {}
 
     def apply(settings: dict[str, str]) -> None:
-        changed.update(settings)
         for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name))
             spark.conf.set(name, value)
 
     yield apply
-    for name in changed:
-        spark.conf.unset(name)
+    apply(before)

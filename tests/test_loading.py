@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import shutil
 from decimal import Decimal
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -11,6 +13,7 @@ from pyspark.errors import PySparkException
 from careledger.cli import main
 from careledger.plans.loading.corrections import merge_claim_corrections
 from careledger.plans.loading.creation import create_warehouse
+from careledger.plans.loading.loader import LoadPolicy
 from careledger.plans.loading.loads import load_folder
 from careledger.plans.loading.refresh import refresh
 from careledger.plans.loading.restart import LoadStopped, StopsAfterFacilities, StopsWithinClaims
@@ -158,6 +161,32 @@ def test_a_branch_cannot_be_its_own_base(spark, data_dir):
         Warehouse.branch(spark, data_dir, f"{data_dir}/")
 
 
+def test_a_load_needs_an_existing_warehouse(spark, data_dir, tmp_path):
+    with pytest.raises(FileNotFoundError, match="is not a warehouse"):
+        main(["load", data_dir, str(tmp_path / "mistyped")])
+
+
+def test_an_earlier_snapshot_is_enough_only_on_request(spark, data_dir, tmp_path):
+    files = {(n, "claims"): [HEADER, f"007,{month(n)},p1,c1,1,1,,"] for n in (0, 3)}
+    report = load_folder(
+        Warehouse.branch(spark, data_dir),
+        write_csv_files(tmp_path, files),
+        [CLAIMS],
+        LoadPolicy(accept_earlier_snapshot=True),
+    )
+    assert rows_of(report.files, "delivery_id", "outcome") == [(0, "orphan"), (3, "loaded")]
+
+
+def test_files_that_a_killed_write_left_behind_never_enter_the_table(spark, data_dir):
+    warehouse = Warehouse.branch(spark, data_dir)
+    table_dir = Path(warehouse.path(PROCEDURES).removeprefix("file:"))
+    finished_task = table_dir / "_temporary" / "0" / "task_202501010000_0001_m_000000"
+    finished_task.mkdir(parents=True)
+    shutil.copy(f"{data_dir}/procedure_codes.parquet", finished_task / "part-00000.parquet")
+    warehouse.append(PROCEDURES, warehouse.read(PROCEDURES).where("id = 1"))
+    assert warehouse.read_appended(PROCEDURES).count() == 1
+
+
 def test_a_stopped_load_is_finished_by_running_it_again(spark, data_dir, tmp_path):
     warehouse = Warehouse.branch(spark, data_dir, str(tmp_path))
     with pytest.raises(LoadStopped):
