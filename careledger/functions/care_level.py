@@ -26,8 +26,13 @@ MEDIUM_COMPLEXITY_MARK = "02"
 HIGH_COMPLEXITY_MARK = "04"
 NOT_APPLICABLE_MARK = "NAO SE APLICA"
 
-# The kinds of service that are diagnostic support wherever they are done.
+# What fixes a rule's level wherever the care is given: its kind of service, its specialty, or words
+# in the procedure's name, in any case and with any accents.
 DIAGNOSTIC_KINDS = ("Exame Laboratorial", "Exame de Imagem / Diagnóstico")
+SURVEILLANCE_SPECIALTY = "Vigilância Sanitária"
+TRAVEL_SPECIALTY = "TFD"
+URGENT_PHRASES = ("urgencia", "pronto atend")
+URGENT_WORD = "upa"
 
 # The level that a rule gives, from ``rule_level`` and ``is_listed``; null without a rule.
 PAIR_LEVEL_SQL = f"""CASE
@@ -66,11 +71,11 @@ def intrinsic_level() -> Column:
     """A draft rule's level from its kind, specialty and description, then from a hand-set level."""
     specialty, description = F.col("especialidade"), F.col("descricao")
     hand_set = F.col("nivel_atencao")
-    urgent = mentions(description, "urgencia", "pronto atend") | mentions_word(description, "upa")
+    urgent = mentions(description, *URGENT_PHRASES) | mentions_word(description, URGENT_WORD)
     return (
         F.when(F.col("natureza").isin(*DIAGNOSTIC_KINDS), "APOIO_DIAGNOSTICO")
-        .when(specialty == "Vigilância Sanitária", "VIGILANCIA")
-        .when(specialty == "TFD", "TFD")
+        .when(specialty == SURVEILLANCE_SPECIALTY, "VIGILANCIA")
+        .when(specialty == TRAVEL_SPECIALTY, "TFD")
         .when(urgent, "URGENCIA")
         .when(hand_set.isin(PRIMARY, SPECIALISED, HOSPITAL), hand_set)
         .otherwise(CONTEXTUAL)

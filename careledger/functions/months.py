@@ -1,4 +1,4 @@
-"""Calendar months. A billing month is its first day by convention only, so these never assume it."""
+"""Calendar months. A billing month is its first day only by convention; these don't assume it."""
 
 from __future__ import annotations
 

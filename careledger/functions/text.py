@@ -17,7 +17,7 @@ _LAST_LATIN_CODE_POINT = 0x212B
 
 
 def empty_to_null(text: Column) -> Column:
-    return F.nullif(text, F.lit(""))
+    return F.when(text != "", text)
 
 
 def is_filled(text: Column) -> Column:

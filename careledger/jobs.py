@@ -59,7 +59,7 @@ _ALL = (
     database_sync.database_sync,
     coverage.classification_coverage,
     coverage.unmapped_pairs,
-    coverage.stale_rule_levels,
+    coverage.rule_level_audit,
     coverage.frequent_pairs,
     variants.documented_care_level,
     variants.manual_review_queue,

@@ -31,8 +31,9 @@ def unique_entries(table: DataFrame, key: Sequence[str], *columns: str | Column)
     Parquet enforces no unique keys. Should one repeat, the lowest ``id`` wins, as it would have in
     a load, so that a lookup can never multiply rows.
     """
-    chosen = table.select(*key, *columns, F.col("id").alias("_stored_id"))
-    return first_per_key(chosen, key, ["_stored_id"]).drop("_stored_id")
+    # Ordered by a record, because ``min_by`` would skip a row whose bare id is still null.
+    lowest = F.min_by(F.struct(*columns), F.struct("id")).alias("_entry")
+    return table.groupBy(*key).agg(lowest).select(*key, "_entry.*")
 
 
 def possible_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -82,7 +82,7 @@ def value_ranks(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
 
     Equal values are counted before they are ranked, so ties cost nothing however many there are.
     """
-    counts = rows.groupBy(*group, value).count()
+    counts = checkpointed(rows.groupBy(*group, value).count())
     ranked = running_totals(counts, group, [value], {"n": F.col("count")}, integer_block(value))
     return ranked.select(
         *group,

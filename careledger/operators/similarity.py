@@ -22,7 +22,7 @@ TILE_SIZE = 1000
 
 
 def similar_sets(sets: DataFrame, threshold: float, tile_size: int = TILE_SIZE) -> DataFrame:
-    """Pairs ``id_a < id_b`` with ``n_shared`` items and a Jaccard ``similarity`` of ``threshold`` up.
+    """Pairs ``id_a < id_b`` whose Jaccard ``similarity`` reaches the threshold, with ``n_shared``.
 
     ``sets`` has a unique ``id`` and ``items``, a non-empty array without repeats.
     """
@@ -70,10 +70,10 @@ def tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str], tile_size:
     crowded = right.groupBy(*key).agg(F.ceil(F.count("*") / tile_size).alias("_tiles"))
     crowded = crowded.where("_tiles > 1")
     tiles = F.coalesce("_tiles", F.lit(1))
-    dealt = lookup(right, crowded, key).withColumn("_tile", F.pmod(F.xxhash64(*right.columns), tiles))
-    visits = lookup(left, crowded, key).withColumn(
-        "_tile", F.explode(F.sequence(F.lit(0), tiles - 1))
-    )
+    own_tile = F.pmod(F.xxhash64(*right.columns), tiles)
+    every_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
+    dealt = lookup(right, crowded, key).withColumn("_tile", own_tile)
+    visits = lookup(left, crowded, key).withColumn("_tile", every_tile)
     return visits.drop("_tiles").join(dealt.drop("_tiles"), [*key, "_tile"]).drop("_tile")
 
 

@@ -35,7 +35,7 @@ LEVEL = "nivel_atencao_efetivo"
 
 
 def with_rule(rows: DataFrame, tables: Tables, *rule_columns: str) -> DataFrame:
-    """Add ``rule_level``, ``is_listed``, the ``pair_level`` that follows, and other rule columns."""
+    """Add ``rule_level``, ``is_listed``, the resulting ``pair_level``, and ``rule_columns``."""
     rule_level = F.col("nivel_atencao").alias("rule_level")
     ruled = lookup(rows, unique_entries(tables[RULES], PAIR, rule_level, *rule_columns), PAIR)
     listed = flag_members(ruled, tables[PRIMARY_CARE], ["cod_cbo"], "is_listed")

@@ -1,7 +1,8 @@
 SELECT c.competencia,
     CASE
         WHEN snapshot_month IS NULL THEN 'dropped'
-        WHEN rule_level = 'CONTEXTUAL' THEN if(is_listed, 'contextual_listed', 'contextual_unlisted')
+        WHEN rule_level = 'CONTEXTUAL'
+            THEN if(is_listed, 'contextual_listed', 'contextual_unlisted')
         WHEN rule_level IS NOT NULL THEN 'fixed_rule'
         WHEN floor_level IS NOT NULL THEN 'facility_floor'
         ELSE 'unclassified'

@@ -75,8 +75,8 @@ def unmapped_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stale_rule_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rules in use whose stored level is not the one that their kind, specialty and procedure give.
+def rule_level_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rule in use, beside the level that its kind, specialty and procedure name give today.
 
     Levels are derived once, when a draft is cleaned, so a renamed procedure or a rule that was
     loaded by hand keeps classifying claims by a level that no longer follows.
@@ -84,13 +84,13 @@ def stale_rule_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = DataFolder(spark, data_dir)
     rules = unique_entries(tables[RULES], PAIR, "natureza", "especialidade", "nivel_atencao")
     names = unique_entries(tables[PROCEDURES], PROCEDURES.key, "descricao")
-    stale = (
+    audited = (
         lookup(rules, names, PROCEDURES.key)
         .select(*PAIR, "nivel_atencao", intrinsic_level().alias("derived_level"))
-        .where("nivel_atencao <> derived_level")
+        .withColumn("is_stale", F.col("nivel_atencao") != F.col("derived_level"))
     )
     billed = tables[CLAIMS].groupBy(*PAIR).agg(row_count("n_claims"), *sums("qtd_aprovada"))
-    return stale.join(billed, list(PAIR))
+    return audited.join(billed, list(PAIR))
 
 
 def frequent_pairs(spark: SparkSession, data_dir: str, share: float = FREQUENT_SHARE) -> DataFrame:

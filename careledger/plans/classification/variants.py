@@ -1,4 +1,4 @@
-"""Other ways to classify, each compared with the published level. None changes what is published."""
+"""Other ways to classify, each compared with the published level. None of them replaces it."""
 
 from __future__ import annotations
 
@@ -43,7 +43,9 @@ PRIMARY_CARE_TEAMS = ("FAMILIA", "BUCAL", "MULTI")
 DOCTOR_PREFIX = "Médico"
 
 
-def with_documented_level(tables: Tables, medical_specialties: DataFrame | None = None) -> DataFrame:
+def with_documented_level(
+    tables: Tables, medical_specialties: DataFrame | None = None
+) -> DataFrame:
     """The published claims with ``nivel_documentado``, their level by the written procedure.
 
     It differs from the published cascade in two ways. Care without a rule stays unclassified. And
@@ -53,7 +55,8 @@ def with_documented_level(tables: Tables, medical_specialties: DataFrame | None
     ``medical_specialties`` holds their ``cod_cbo``; by default, the catalogue's doctors.
     """
     if medical_specialties is None:
-        medical_specialties = tables[OCCUPATIONS].where(F.col("descricao").startswith(DOCTOR_PREFIX))
+        is_doctor = F.col("descricao").startswith(DOCTOR_PREFIX)
+        medical_specialties = tables[OCCUPATIONS].where(is_doctor)
     classified = classify(tables, facility_values={"floor_or_review": floor_or_review()})
     flagged = flag_members(classified, medical_specialties, ["cod_cbo"], "is_medical")
     documented = (
@@ -137,7 +140,7 @@ def reclassify_by_monthly_list(
 
 
 def merge_rules(current: DataFrame, revised: DataFrame) -> DataFrame:
-    """The rule book after a revision, whose rows replace those of their pair. They have no id yet."""
+    """The rule book with ``revised`` rows, which have no id yet, replacing those of their pair."""
     others = [name for name in RULES.columns if name not in PAIR]
     kept = unmatched(unique_entries(current, PAIR, *others), revised, PAIR)
     return stack([kept, revised]).select(*RULES.columns)

@@ -105,7 +105,7 @@ def parse_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_batch_guards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What makes each unsafe batch unsafe: the facility or the months, and the files they are in."""
+    """What makes a batch unsafe: a doubled facility or mixed months, and the files they are in."""
     valid = parse_lines(read_table(spark, data_dir, REPORT_LINES)).where("is_valid")
     tallies = checkpointed(
         valid.groupBy("batch_id", "file_name", "cod_cnes", "competencia").agg(row_count("n_lines"))

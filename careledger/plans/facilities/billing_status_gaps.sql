@@ -13,6 +13,7 @@ SELECT c.*,
     earlier.competencia AS last_billed
 FROM calendar c
 ASOF JOIN facilities f ON c.cod_cnes = f.cod_cnes AND c.competencia >= f.competencia
-ASOF LEFT JOIN billed earlier ON c.cod_cnes = earlier.cod_cnes AND c.competencia > earlier.competencia
+ASOF LEFT JOIN billed earlier
+    ON c.cod_cnes = earlier.cod_cnes AND c.competencia > earlier.competencia
 LEFT JOIN billed now ON c.cod_cnes = now.cod_cnes AND c.competencia = now.competencia
 WHERE finding IS NOT NULL

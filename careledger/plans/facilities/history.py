@@ -72,16 +72,16 @@ def backfill_snapshots(
 
 
 def billing_status_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Active facilities that used to bill and sent nothing, and deactivated ones that still bill."""
+    """Active facilities whose monthly report is missing, and deactivated ones that still bill."""
     tables = DataFolder(spark, data_dir)
     claims = tables[CLAIMS]
     calendar = claims.select("competencia").distinct().agg(F.collect_list("competencia")).scalar()
     record = {"status": F.col("status"), "snapshot_month": F.col("competencia")}
-    months_in_force = "filter(calendar, m -> m >= valid_from AND (valid_to IS NULL OR m < valid_to))"
+    in_force = "filter(calendar, m -> m >= valid_from AND (valid_to IS NULL OR m < valid_to))"
     registered = (
         validity_periods(tables[FACILITIES], ["cod_cnes"], "competencia", record)
         .withColumn("calendar", calendar)
-        .selectExpr("cod_cnes", f"explode({months_in_force}) AS competencia", *record)
+        .selectExpr("cod_cnes", f"explode({in_force}) AS competencia", *record)
     )
     billed = claims.groupBy(*FACILITY_MONTH).agg(row_count("n_claims"))
 

@@ -55,7 +55,7 @@ def service_profiles(tables: Tables) -> tuple[list[str | None], DataFrame]:
 def facility_peer_groups(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, groups: int = 8
 ) -> DataFrame:
-    """Facilities clustered by their mix of services, with each one's distance from its group's mean.
+    """Facilities clustered by their mix of services, with the distance from their group's mean.
 
     The groups' mean profiles are written as the table ``group_profiles``.
     """
@@ -79,12 +79,14 @@ def facility_peer_groups(
 
 
 def _with_peer_group(profiles: DataFrame, groups: int) -> DataFrame:
-    count = profiles.count()
-    if count == 0:
+    count, different = profiles.agg(F.count("*"), F.count_distinct("profile")).first()
+    if min(groups, different) < 2:
         return profiles.withColumn("peer_group", F.lit(0))
-    # K-means draws its seeds per partition, so the layout must follow from the data alone.
+    # K-means fails if it finds fewer seeds than groups. Every seeding step finds a new one.
+    k = min(groups, different)
+    kmeans = KMeans(k=k, initSteps=k, seed=CLUSTERING_SEED, predictionCol="peer_group")
+    # Seeds are drawn per partition, so the layout must follow from the data alone.
     partitions = math.ceil(count / PROFILES_PER_PARTITION)
     vectors = profiles.withColumn("features", array_to_vector(F.col("profile")))
     laid_out = vectors.repartition(partitions, "cod_cnes").sortWithinPartitions("cod_cnes")
-    kmeans = KMeans(k=groups, seed=CLUSTERING_SEED, predictionCol="peer_group")
     return kmeans.fit(laid_out).transform(vectors)

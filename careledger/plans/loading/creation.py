@@ -41,7 +41,7 @@ def table_summary(
     columns: Callable[[Table], Sequence[str | Column]],
     measures: Sequence[Column],
 ) -> DataFrame:
-    """``measures`` over each table's ``columns``: per month, or under ``all`` if it has no months."""
+    """``measures`` over each table's ``columns``: per month, or ``all`` if it has none."""
     rows = stack(
         warehouse.read(table).select(
             F.lit(table.name).alias("table_name"),
@@ -54,7 +54,9 @@ def table_summary(
     return summary.withColumn("month", F.coalesce(month_label("month"), F.lit("all")))
 
 
-def create_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def create_warehouse(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Create a warehouse at ``output_dir`` from the stored tables, and describe what it holds."""
     warehouse = Warehouse(spark, output_dir or new_folder(spark, "warehouse"))
     move_in(warehouse, DataFolder(spark, data_dir))

@@ -110,5 +110,5 @@ def _explode(rows: DataFrame, findings: Sequence[tuple[str, str, str]]) -> DataF
         f"struct('{name}' AS column_name, {problem} AS problem, string({value}) AS raw_value)"
         for name, problem, value in findings
     )
-    exploded = rows.selectExpr(*FILE, "line_no", "line", f"inline(array({records}))")
-    return exploded.where("problem IS NOT NULL")
+    problems = f"inline(filter(array({records}), cell -> cell.problem IS NOT NULL))"
+    return rows.selectExpr(*FILE, "line_no", "line", problems)

@@ -35,7 +35,8 @@ WITH steps(step, target) AS (
     SELECT cod_cnes, competencia FROM facilities
     UNION
     SELECT cod_cnes, competencia FROM delivered d
-    ANTI JOIN (FROM invalid UNION FROM unknown_codes) f ON f.delivery_id = d.delivery_id AND f.step <= 5
+    ANTI JOIN (FROM invalid UNION FROM unknown_codes) f
+        ON f.delivery_id = d.delivery_id AND f.step <= 5
     WHERE d.step = 5
 ), orphans AS (
     SELECT delivery_id, step, 2 AS severity
@@ -47,7 +48,8 @@ WITH steps(step, target) AS (
     QUALIFY row_number() OVER (PARTITION BY delivery_id ORDER BY step, severity) = 1
 ), files AS (
     SELECT delivery_id, target,
-        CASE WHEN step > stop THEN 'not_run' WHEN step = stop THEN fault ELSE 'loaded' END AS outcome
+        CASE WHEN step > stop THEN 'not_run' WHEN step = stop
+            THEN fault ELSE 'loaded' END AS outcome
     FROM (SELECT DISTINCT delivery_id, target FROM load_lines)
     JOIN steps USING (target)
     LEFT JOIN first_faults USING (delivery_id)

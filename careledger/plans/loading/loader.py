@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 
 from careledger.concurrency import run_together
 from careledger.functions.measures import or_zero, row_count
-from careledger.functions.text import has_visible_text
 from careledger.operators.dedup import first_per_key
 from careledger.operators.ids import with_new_ids
 from careledger.operators.joins import lookup, stack, unmatched
@@ -98,8 +97,9 @@ class FilesRefused(Exception):
 def submit_lines(lines: DataFrame, tables: Sequence[Table] = WAREHOUSE_TABLES) -> Submission:
     """Parse the delivered files for ``tables``, once. Files for other targets are ignored."""
     rows = staged(typed_rows(lines, tables), partition_by=["target"])
-    data_rows = F.greatest(F.count_if(has_visible_text(F.col("line"))) - 1, F.lit(0))
-    files = lines_for(lines, tables).groupBy(*FILE).agg(data_rows.alias("n_submitted"))
+    # A file without data rows has lines all the same, and gets its place in the report.
+    seen = stack([lines_for(lines, tables).select(*FILE), rows.select(*FILE, "line_no")])
+    files = seen.groupBy(*FILE).agg(F.count("line_no").alias("n_submitted"))
     labelled = [table for table in tables if any(field.labels for field in table.fields)]
     bad_cells = [type_violations(rows, tables), *(label_violations(rows, t) for t in labelled)]
     return Submission(tables, files, rows, stack(bad_cells))

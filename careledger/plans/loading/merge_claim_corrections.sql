@@ -1,7 +1,8 @@
 WITH kept AS (
     SELECT cod_cnes, competencia, cod_proced, cod_cbo, coalesce(situacao, '') AS situacao,
         min(id) AS claim_id,
-        arg_min(struct_pack(qtd_apresentada, qtd_aprovada, val_apresentado, val_aprovado), id) AS was
+        arg_min(struct_pack(qtd_apresentada, qtd_aprovada, val_apresentado, val_aprovado), id)
+            AS was
     FROM claims
     GROUP BY ALL
 ), newest AS (

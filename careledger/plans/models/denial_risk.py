@@ -1,10 +1,10 @@
 """The risk that a claim is denied, from what is known before it is submitted.
 
 The model is a sum of effects on the log-odds, from the broadest to the narrowest: all claims, the
-claim's circumstances, the time of year, its facility, its occupation there, and its procedure
-there. Each effect compares the denials seen in its group with those that the broader effects
-expect, and is shrunk towards zero where the group is small. That takes one aggregate per effect,
-and leaves a model that grows with the facilities as a set of tables.
+claim's circumstances, its facility and its procedure. Each effect compares the denials seen in its
+group with those that the broader effects expect, and is shrunk towards zero where the group is
+small. That takes one aggregate per effect, and keeps the model, which grows with the facilities,
+in tables.
 
 How many rows share a claim's codes in its month is left out on purpose: a claim is split in two
 because part of it was denied, so that number would give the answer away.
@@ -42,11 +42,9 @@ class Effect:
 
 EFFECTS = (
     Effect("overall", ("is_claim",), prior=1),
-    Effect("circumstances", ("has_rule", "has_roster", "has_staff"), prior=5),
-    Effect("quarter", ("quarter",), prior=20),
+    Effect("circumstances", ("has_rule", "has_roster", "has_staff", "quarter"), prior=5),
     Effect("facility", ("cod_cnes",), prior=5),
-    Effect("occupation", ("cod_cnes", "cod_cbo"), prior=30),
-    Effect("procedure", ("cod_cnes", *PAIR), prior=10),
+    Effect("procedure", ("cod_proced",), prior=10),
 )
 
 

@@ -38,7 +38,7 @@ def predict(series: DataFrame) -> DataFrame:
             "age": F.row_number().over(facility.orderBy(F.desc("month"))),
         }
     )
-    # Ratios are clipped against outliers, and summed as decimals so that their order doesn't matter.
+    # Ratios are clipped against outliers, and summed as decimals so that order doesn't matter.
     clipped = F.expr("CAST(least(greatest(ratio, 0.5), 2) AS DECIMAL(7, 6))")
     season = (F.sum(clipped).cast("double") + SEASON_PRIOR) / (F.count("*") + SEASON_PRIOR)
     seasons = observed.groupBy("phase", "month_of_year").agg(season.alias("season"))

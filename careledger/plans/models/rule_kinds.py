@@ -86,7 +86,8 @@ def _most_likely(evidence: DataFrame, kinds: list[str]) -> DataFrame:
     # Logarithms are summed in millionths, so that the order of the rows cannot change a suggestion.
     logs = [f"CAST(ln(votes[{i}] + 0.5) * 1e6 AS BIGINT)" for i in range(len(kinds))]
     scores = (
-        F.expr(f"(sum({log}) - (count(*) - 1) * sum(IF({is_prior}, {log}, 0))) / 1e6") for log in logs
+        F.expr(f"(sum({log}) - (count(*) - 1) * sum(IF({is_prior}, {log}, 0))) / 1e6")
+        for log in logs
     )
     return (
         evidence.where(f"{is_prior} OR {n_votes} >= {MIN_VOTES}")
@@ -104,4 +105,6 @@ def _most_likely(evidence: DataFrame, kinds: list[str]) -> DataFrame:
 
 def _words(catalogue: Table) -> Column:
     words = F.regexp_extract_all(F.lower("descricao"), F.lit(r"[\p{L}\p{M}]{3,}"), 0)
-    return F.transform(F.array_distinct(words), lambda word: F.concat(F.lit(f"{catalogue.name} "), word))
+    return F.transform(
+        F.array_distinct(words), lambda word: F.concat(F.lit(f"{catalogue.name} "), word)
+    )

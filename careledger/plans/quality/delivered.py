@@ -98,7 +98,9 @@ def delivered_facility_months(lines: DataFrame, facilities: DataFrame) -> DataFr
     return dated.withColumn("is_orphan", F.expr("last_snapshot IS DISTINCT FROM competencia"))
 
 
-def orphan_preflight(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def orphan_preflight(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The delivered facility months that have no stored snapshot of exactly that month.
 
     It also writes ``files``: per file, the pairs checked, the orphans and whether it may load.

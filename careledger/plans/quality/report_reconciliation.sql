@@ -11,7 +11,8 @@ WITH reported AS (
     FROM claims
     GROUP BY ALL
 ), both_sides AS (
-    SELECT * FROM reported FULL JOIN kept USING (cod_cnes, competencia, cod_proced, cod_cbo, situacao)
+    SELECT * FROM reported FULL JOIN kept
+        USING (cod_cnes, competencia, cod_proced, cod_cbo, situacao)
     WINDOW facility_month AS (PARTITION BY cod_cnes, competencia)
     QUALIFY count(report_aprovada) OVER facility_month > 0
         AND count(stored_aprovada) OVER facility_month > 0

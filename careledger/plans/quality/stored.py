@@ -157,5 +157,7 @@ def report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     batches = consolidate(parsed, staged(rejected_batches(parsed)))
     quantities = batches.select("batch_id", *CLAIMS.key, *QUANTITIES)
     newest = checkpointed(last_per_key(quantities, CLAIMS.key, ["batch_id"]))
-    claims = read_table(spark, data_dir, CLAIMS).where(F.col("competencia").isin(*months_of(newest)))
+    claims = read_table(spark, data_dir, CLAIMS).where(
+        F.col("competencia").isin(*months_of(newest))
+    )
     return reconcile(newest, claims).withColumn("competencia", F.col("competencia").cast("string"))

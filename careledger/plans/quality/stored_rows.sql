@@ -1,5 +1,6 @@
 -- Every stored row with its natural key. Key columns that its table lacks are null.
-SELECT 'claims' AS table_name, id, cod_cnes, competencia, cod_proced, cod_cbo, situacao, qtd_aprovada
+SELECT 'claims' AS table_name, id, cod_cnes, competencia, cod_proced, cod_cbo, situacao,
+    qtd_aprovada
 FROM claims
 UNION ALL BY NAME SELECT 'roster' AS table_name, id, cod_cnes, competencia, cod_cbo, cns FROM roster
 UNION ALL BY NAME SELECT 'care_rules' AS table_name, id, cod_proced, cod_cbo FROM care_rules

@@ -19,7 +19,7 @@ QUANTILE_RANK_ERROR = 0.001
 def unit_price_outliers(
     spark: SparkSession, data_dir: str, factor: int = 3, min_compared: int = 5
 ) -> DataFrame:
-    """Claims whose price per unit is over ``factor`` times off their procedure's median that year."""
+    """Claims whose unit price is over ``factor`` times off their procedure's median that year."""
     peers = ["cod_proced", "year"]
     # Whole cents, rounded half up in integer arithmetic, so every comparison below is exact.
     cents = "(CAST(val_apresentado * 200 AS BIGINT) + qtd_apresentada) DIV (2L * qtd_apresentada)"
@@ -69,7 +69,7 @@ def volume_anomalies(
 
 
 def approx_quantity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each procedure's typical and extreme quantity per year, as plausibility limits for new claims.
+    """Each procedure's typical and extreme quantity per year, as limits for new claims.
 
     The quantiles come from mergeable summaries. Each is a quantity that was really claimed.
     """

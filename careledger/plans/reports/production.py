@@ -141,7 +141,7 @@ def top_procedures(spark: SparkSession, data_dir: str, top: int = 10) -> DataFra
 
 
 def specialty_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each facility's monthly care per specialty, against a month, a year and twelve months back."""
+    """Monthly care per facility and specialty, against last month, last year and twelve months."""
     tables = DataFolder(spark, data_dir)
     series = ["cod_cnes", "especialidade"]
     specialties = unique_entries(tables[RULES], PAIR, "especialidade")

@@ -3,7 +3,8 @@ WITH monthly AS (
     FROM claims
     GROUP BY ALL
 ), usual AS (
-    SELECT cod_cnes, median(qtd_apresentada::DOUBLE) AS median, mad(qtd_apresentada::DOUBLE) AS deviation
+    SELECT cod_cnes, median(qtd_apresentada::DOUBLE) AS median,
+        mad(qtd_apresentada::DOUBLE) AS deviation
     FROM monthly
     GROUP BY ALL
     HAVING count(*) >= 12

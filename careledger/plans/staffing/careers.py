@@ -62,7 +62,7 @@ def staff_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staff_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each person's unbroken spells in one occupation at one facility, and the gaps between them."""
+    """Each person's unbroken spells in one occupation at one facility, with the gaps between."""
     roster = read_table(spark, data_dir, ROSTER)
     post = ["cns", "cod_cnes", "cod_cbo"]
     previous_end = F.lag("last_month").over(Window.partitionBy(*post).orderBy("first_month"))

@@ -1,8 +1,11 @@
 WITH members AS (
     SELECT *,
-        count(equipe_nome) OVER (PARTITION BY cod_cnes, competencia, equipe_ine, equipe_nome) AS n_name,
-        count(equipe_tipo) OVER (PARTITION BY cod_cnes, competencia, equipe_ine, equipe_tipo) AS n_type,
-        count(DISTINCT cns) OVER (PARTITION BY cod_cnes, competencia, equipe_ine, cod_cbo) AS n_alike
+        count(equipe_nome) OVER (PARTITION BY cod_cnes, competencia, equipe_ine, equipe_nome)
+            AS n_name,
+        count(equipe_tipo) OVER (PARTITION BY cod_cnes, competencia, equipe_ine, equipe_tipo)
+            AS n_type,
+        count(DISTINCT cns) OVER (PARTITION BY cod_cnes, competencia, equipe_ine, cod_cbo)
+            AS n_alike
     FROM roster
     WHERE equipe_ine IS NOT NULL
 )

@@ -37,7 +37,7 @@ def same_month_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staff_productivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approved care per contracted hour, exposing billing without staff and staff without billing."""
+    """Approved care per contracted hour, exposing care without staff and staff without care."""
     tables = DataFolder(spark, data_dir)
     key = [*FACILITY_MONTH, "cod_cbo"]
     billed = tables[CLAIMS].groupBy(*key).agg(*sums("qtd_aprovada"))

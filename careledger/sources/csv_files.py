@@ -46,7 +46,7 @@ def read_lines(spark: SparkSession, folder: str, table: Table) -> DataFrame:
 
 
 def read_csv_folder(spark: SparkSession, folder: str, number: str, label: str) -> DataFrame:
-    """The CSV files below a folder as lines, with the columns ``number`` and ``label`` for the file.
+    """The CSV files below a folder as lines. The columns ``number`` and ``label`` name the file.
 
     The label is the file's name without ``.csv``. The number is that of the first folder on its
     path that is called like ``17`` or ``batch_id=17``, and 1 without such a folder. A ``NAME.csv``

@@ -24,9 +24,9 @@ def cells_by_name(lines: DataFrame, file_key: Sequence[str]) -> DataFrame:
     """Each data row with ``cells``, a map from every header name to its text; empty is null."""
     names = F.array_distinct("_header")
     layout = {"_names": names, "_positions": F.transform(names, _position)}
-    texts = F.transform("_positions", lambda position: empty_to_null(F.get("_cells", position)))
-    return _data_rows(lines, file_key, layout).select(
-        *file_key, "line_no", F.map_from_arrays("_names", texts).alias("cells")
+    texts = "transform(_positions, position -> get(_cells, position))"
+    return _data_rows(lines, file_key, layout).selectExpr(
+        *file_key, "line_no", f"map_from_arrays(_names, {texts}) AS cells"
     )
 
 
@@ -39,17 +39,13 @@ def cells_as_columns(
     Empty cells, missing cells and columns that a file lacks are null.
     """
     layout = {"_positions": F.transform(F.array(*headers.values()), _position)}
-    return _data_rows(lines, file_key, layout).selectExpr(
-        *file_key,
-        "line_no",
-        "line",
-        *(f"nullif(get(_cells, _positions[{i}]), '') AS {name}" for i, name in enumerate(headers)),
-    )
+    cells = (f"get(_cells, get(_positions, {i})) AS {name}" for i, name in enumerate(headers))
+    return _data_rows(lines, file_key, layout).selectExpr(*file_key, "line_no", "line", *cells)
 
 
 def _position(name: Column) -> Column:
     """Where the header last has this name, from 0; null if it does not have it."""
-    from_end = F.array_position(F.reverse("_header"), name)
+    from_end = F.array_position("_reversed", name)
     return F.when(from_end > 0, (F.size("_header") - from_end).cast("int"))
 
 
@@ -57,15 +53,17 @@ def _data_rows(
     lines: DataFrame, file_key: Sequence[str], layout: Mapping[str, Column]
 ) -> DataFrame:
     """The non-blank lines after each header, with ``_cells`` and their file's ``layout``."""
-    position = [*file_key, "line_no"]
-    visible = spread(lines.select(*position, "line"), position).where(has_visible_text(F.col("line")))
+    place = [*file_key, "line_no"]
+    visible = spread(lines.select(*place, "line"), place).where(has_visible_text(F.col("line")))
     layouts = (
         visible.groupBy(*file_key)
         .agg(F.min("line_no").alias("_header_no"), F.min_by("line", "line_no").alias("_header"))
-        .withColumn("_header", header_names(F.col("_header")))
+        .transform(with_columns_once, {"_header": header_names(F.col("_header"))})
+        .transform(with_columns_once, {"_reversed": F.reverse("_header")})
         .withColumns(dict(layout))
-        .drop("_header")
+        .drop("_header", "_reversed")
     )
     # As an outer join, this can only ever broadcast the layouts, and never the lines.
     data = lookup(visible, layouts, file_key).where("line_no IS DISTINCT FROM _header_no")
-    return with_columns_once(data, {"_cells": split_cells(F.col("line"))})
+    cells = F.transform(split_cells(F.col("line")), empty_to_null)
+    return with_columns_once(data, {"_cells": cells})

@@ -2,7 +2,8 @@
 -- Cut at its quotes, a line alternates between unquoted and quoted stretches. Only commas in the
 -- former separate cells, and an empty one between two of the latter is an escaped quote.
 WITH lines AS (
-    SELECT 'delivery' AS source, delivery_id AS number, target AS label, line_no, line FROM load_lines
+    SELECT 'delivery' AS source, delivery_id AS number, target AS label, line_no, line
+    FROM load_lines
     UNION ALL
     SELECT 'extract', extract_id, kind, line_no, line FROM extract_lines
 ), visible AS (
@@ -11,7 +12,8 @@ WITH lines AS (
     WHERE regexp_matches(line, '[^\t-\r\x{85}\p{Z}]')
 ), stretches AS (
     SELECT *, string_split(
-        CASE WHEN is_header THEN regexp_replace(line, '^[\t-\r\x{85}\p{Z}\x{FEFF}]+', '') ELSE line END,
+        CASE WHEN is_header
+            THEN regexp_replace(line, '^[\t-\r\x{85}\p{Z}\x{FEFF}]+', '') ELSE line END,
         '"'
     ) AS parts
     FROM visible
@@ -31,6 +33,7 @@ WITH lines AS (
     WHERE NOT d.is_header
     QUALIFY position = max(position) OVER (PARTITION BY source, number, label, d.line_no, name)
 )
-SELECT source, number, label, line_no, map_from_entries(list((name, text) ORDER BY position)) AS cells
+SELECT source, number, label, line_no,
+    map_from_entries(list((name, text) ORDER BY position)) AS cells
 FROM cells
 GROUP BY ALL

@@ -62,7 +62,7 @@ class VersionedFolder:
 
 
 def job_output(spark: SparkSession, output_dir: str | None, job: str) -> VersionedFolder:
-    """Where a job writes: its own folder in ``output_dir``, or else a new place in the shared one."""
+    """Where a job writes: its own folder in ``output_dir``, or a new one in the shared folder."""
     path = f"{str(output_dir).rstrip('/')}/{job}" if output_dir else new_folder(spark, job)
     return VersionedFolder(spark, path)
 

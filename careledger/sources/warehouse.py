@@ -69,7 +69,8 @@ class Warehouse:
         Parquet's statistics skip all but the rows appended since.
         """
         notes = f"{self.location}/_last_ids/{table.name}"
-        noted = max((int(basename(note)) for note in files.find(self.spark, notes, "[0-9]*")), default=0)
+        earlier_answers = map(basename, files.find(self.spark, notes, "[0-9]*"))
+        noted = max(map(int, earlier_answers), default=0)
         higher = self.read(table).where(F.col("id") > noted).agg(F.max("id")).first()[0]
         if higher:
             files.touch(self.spark, f"{notes}/{higher}")

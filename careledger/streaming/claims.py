@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from careledger.concurrency import run_together
 from careledger.functions.measures import sums
 from careledger.operators.dedup import unique_entries
 from careledger.operators.joins import lookup, stack
@@ -91,18 +94,22 @@ class OrphanHold(StreamingJob):
         return stack([claims, snapshots.withColumn("is_claim", F.lit(False))])
 
     def write(self, increment: DataFrame, number: int) -> None:
-        # The waiting claims are written last, so until then a repeat starts from the same ones.
+        # The waiting claims are committed last, so until then a repeat starts from the same ones.
         finished = self._waiting.versions()
         if number in finished:
             return
-        self._snapshots.append(increment.where("NOT is_claim").select("id", *FACILITY_MONTH), number)
+        snapshots = increment.where("NOT is_claim").select("id", *FACILITY_MONTH)
+        self._snapshots.append(snapshots, number)
         known = unique_entries(self._snapshots.read(), FACILITY_MONTH, F.expr("id AS snapshot_id"))
 
         arrived = increment.where("is_claim").select(*CLAIMS.columns)
-        claims = lookup(stack([self.held(), arrived]) if finished else arrived, known, FACILITY_MONTH)
-        self.released.append(claims.where("snapshot_id IS NOT NULL"), number)
+        undecided = stack([self.held(), arrived]) if finished else arrived
+        claims = lookup(undecided, known, FACILITY_MONTH)
+        released = claims.where("snapshot_id IS NOT NULL")
+        held = claims.where("snapshot_id IS NULL").drop("snapshot_id")
         with self._waiting.new_version(number) as folder:
-            claims.where("snapshot_id IS NULL").drop("snapshot_id").write.parquet(folder)
+            release = partial(self.released.append, released, number)
+            run_together(self.spark, [release, partial(held.write.parquet, folder)])
 
 
 def stream_load_claims(

@@ -43,7 +43,7 @@ class StreamingJob(ABC):
         """Bring the job's tables up to date with one increment of :meth:`stream`."""
 
     def start(self, landing_dir: str, every: str | None = None) -> StreamingQuery:
-        """Process what has arrived and stop, or keep looking ``every`` interval, like ``1 minute``."""
+        """Process what has arrived and stop, or look again ``every`` so often: ``1 minute``."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.stream(str(landing_dir))

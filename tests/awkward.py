@@ -56,14 +56,14 @@ STORED = {
     "cod_proced": [*PROCEDURE_CODES, ""],
     "cod_cbo": [*OCCUPATION_CODES, ""],
     "cns": ["1", "01", "", "2", "3", "4", "5", "6", "7", "8", "9"],
-    "descricao": ["Médico geral", "Médico", "médico", 'a, "b"', ""],
+    "descricao": ["Médico geral", "Me\u0301dico", "médico", 'a, "b"', ""],
     "natureza": [*SERVICE_KINDS[:3], "Outra"],
     "especialidade": [None, "", "TFD", "SEM ESPECIALIDADE", "Cardiologia"],
     "status": ["ATIVO", "ATIVO", "ATIVO", "DESATIVADO", "ativo", None],
     "equipe_tipo": ["FAMILIA", "BUCAL", "familia", "OUTRA", None],
     "equipe_ine": ["1", "", None],
     "situacao": [
-        *("", "", None, None, " ", "APROVADO TOTALMENTE", "TETO FÍSICO", "teto físico"),
+        *("", "", None, None, " ", "APROVADO TOTALMENTE", "TETO FÍSICO", "teto fi\u0301sico"),
         *("Teto Financeiro, teto fisico", "TETO FINANCEIRO", "teto  fisico", ' "a", \\"b\\ '),
         *("two\nlines", "two\r\nlines", "#1", "null", '""', "\ttab"),
     ],
@@ -79,7 +79,7 @@ FACILITY_LEVELS = [
 ]
 GOOD_CELLS = {
     DATE: ["2023-01-01", "2023-05-17", "2024-08-01"],
-    INTEGER: ["1", "1h", " +1.9", "-0", "0000000000002", str(BIGGEST), str(-BIGGEST - 1)],
+    INTEGER: ["1", "1h", "\u00a0+1.9", "-0", "0000000000002", str(BIGGEST), str(-BIGGEST - 1)],
     MONEY: ["1", " 1.005 ", "-1.005", ".5", "+5.", "9999999999.994", "1.00"],
 }
 BAD_CELLS = {
@@ -119,7 +119,9 @@ def _stored_value(rng: random.Random, table: Table, field: Field):
 
 def _stored_rows(rng: random.Random, table: Table, size: int) -> list[dict]:
     ids = rng.sample(range(-(2**22), 2**23), size)
-    rows = ({"id": n, **{f.name: _stored_value(rng, table, f) for f in table.data_fields}} for n in ids)
+    rows = (
+        {"id": n, **{f.name: _stored_value(rng, table, f) for f in table.data_fields}} for n in ids
+    )
     return list({tuple(row[name] for name in table.key): row for row in rows}.values())
 
 
@@ -140,10 +142,16 @@ def _cell(rng: random.Random, field: Field, fault_rate: float, good=GOOD_CELLS)
 def _csv(rng: random.Random, headers: dict[Field, str], fault_rate: float, good=GOOD_CELLS) -> list:
     fields = [field for field in headers if field.required or rng.random() < 0.9]
     rng.shuffle(fields)
-    names = [headers[fields[0]], "", *(rng.choice(["{}", '"{}"']).format(headers[f]) for f in fields)]
-    lines = [None, " 　"][: rng.randint(0, 2)] + [rng.choice(["", "﻿", " "]) + ",".join(names)]
+    names = [
+        headers[fields[0]], "", *(rng.choice(["{}", '"{}"']).format(headers[f]) for f in fields)
+    ]
+    lines = [None, " \u3000"][: rng.randint(0, 2)] + [
+        rng.choice(["", "\ufeff", " "]) + ",".join(names)
+    ]
     for _ in range(rng.randint(0, 4)):
-        cells = ["overridden", "unnamed", *(_cell(rng, field, fault_rate, good) for field in fields)]
+        cells = [
+            "overridden", "unnamed", *(_cell(rng, field, fault_rate, good) for field in fields)
+        ]
         lines += [",".join(cells) + rng.choice(["", "", ',extra,"open,'])] * rng.randint(1, 2)
         lines += ["\t\u0085"] * (rng.random() < 0.2) + ["short"] * (rng.random() < fault_rate)
     return lines
@@ -200,12 +208,18 @@ def _report_lines(rng: random.Random) -> list[dict]:
                         "line_no": line_no,
                         "received_at": RECEIVED + timedelta(hours=batch * 30 + line_no * 5),
                         "cnes": mostly([facility], [None, "  "]),
-                        "mes_ano": mostly(months, ["8/2025", "13/2025", "7/0000", "\t7/2025", None]),
-                        "procedimento": mostly(["00.00.00.001-9", "000000001"], ["12", "1" * 11, ""]),
+                        "mes_ano": mostly(
+                            months, ["8/2025", "13/2025", "7/0000", "\t7/2025", None]
+                        ),
+                        "procedimento": mostly(
+                            ["00.00.00.001-9", "000000001"], ["12", "1" * 11, ""]
+                        ),
                         "cbo": mostly(OCCUPATION_CODES[:2], [None, "unknown"]),
                         **{name: mostly(quantities, numbers) for name in QUANTITIES},
                         **{name: mostly(money, numbers) for name in AMOUNTS},
-                        "situacao": rng.choice([None, " APROVADO TOTALMENTE", "Aprovado totalmente"]),
+                        "situacao": rng.choice(
+                            [None, " APROVADO TOTALMENTE", "Aprovado totalmente"]
+                        ),
                     }
                 )
     return [*lines, {"batch_id": 70, "file_name": "footer only", "line_no": 1}]
@@ -216,10 +230,13 @@ def _rule_drafts(rng: random.Random) -> list[dict]:
         "cod_proced": [*PROCEDURE_CODES, "", " ", None],
         "cod_cbo": [*OCCUPATION_CODES, "", None],
         "descricao": [
-            *("URGÊNCIA", "urgências", "Pronto Atend.", "pronto  atend", "OCUPACIONAL", "UPA"),
-            *("em ÚPA-24h", "upa24", "_upa_", "éupa", "upá", "upaç", "ßupa", None),
+            *("URGÊNCIA", "urge\u0302ncias", "Pronto Atend.", "pronto  atend"),
+            *("OCUPACIONAL", "UPA"),
+            *("em ÚPA-24h", "upa24", "_upa_", "e\u0301upa", "upa\u0301", "upaç", "ßupa", None),
+        ],
+        "natureza": [
+            *["Consulta"] * 6, "Exame de Imagem", "OPME", "Teste Rápido", "consulta", None
         ],
-        "natureza": [*["Consulta"] * 6, "Exame de Imagem", "OPME", "Teste Rápido", "consulta", None],
         "especialidade": [*[None] * 6, "", "TFD", "tfd", "Vigilância Sanitária"],
         "nivel_atencao": [None, "APS", "HOSPITALAR", "URGENCIA", "aps"],
     }

@@ -48,7 +48,7 @@ def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
 
 
 def write_folder(folder: Path, tables: Mapping[Table, Sequence[Mapping]]) -> str:
-    """A data folder with all tables. Ids count from 1, and unimportant required cells are filled."""
+    """A data folder with all tables. Ids count from 1; required cells get default values."""
     folder.mkdir(parents=True, exist_ok=True)
     for table in ALL_TABLES:
         filled = {f.name: _DEFAULTS.get(f.name) for f in table.fields if f.required}

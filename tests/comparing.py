@@ -24,7 +24,7 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
 
 
 def assert_same_rows(actual: DataFrame, expected: pa.Table | DataFrame) -> None:
-    """Equal column names and equal rows, as often. Only floating-point numbers may differ a little."""
+    """The same columns and the same rows, each as often. Only floats may differ a little."""
     if isinstance(expected, DataFrame):
         expected = expected.toArrow()
     assert actual.columns == expected.column_names

@@ -1,4 +1,4 @@
-"""Every job whose result can be stated in SQL returns exactly that, on sample and on awkward data."""
+"""Every job whose result can be stated in SQL returns just that, on sample and awkward data."""
 
 from __future__ import annotations
 
@@ -25,7 +25,7 @@ STATED_JOBS = [name for name in JOBS if name in spec_files() or name in INSERTED
 JOBS_AT_ONCE = 6
 
 
-def compare(spark, name: str, data_dir: str) -> None:
+def compare(name: str, spark, data_dir: str) -> None:
     result = JOBS[name](spark, data_dir)
     expected = run_sql(data_dir, spec_sql(INSERTED_ROWS.get(name, name)))
     assert expected.num_rows > 0
@@ -36,13 +36,12 @@ def compare(spark, name: str, data_dir: str) -> None:
 def comparisons(request, spark, sample_dir, tmp_path_factory):
     """The selected comparisons, running side by side: one alone would leave most cores idle."""
     awkward_dir = write_folder(tmp_path_factory.mktemp("awkward"), awkward_tables())
-    folders = {"sample": sample_dir, "awkward": awkward_dir}
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    # Each data set has its own session, as the published views have the same names for both.
+    places = {"sample": (spark, sample_dir), "awkward": (spark.newSession(), awkward_dir)}
+    items = (item for item in request.session.items if item.module is request.module)
+    selected = [(item.callspec.params["job"], item.callspec.params["data"]) for item in items]
     pool = ThreadPoolExecutor(JOBS_AT_ONCE)
-    yield {
-        (case["job"], case["data"]): pool.submit(compare, spark, case["job"], folders[case["data"]])
-        for case in selected
-    }
+    yield {(job, data): pool.submit(compare, job, *places[data]) for job, data in selected}
     pool.shutdown(cancel_futures=True)
 
 

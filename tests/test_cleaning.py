@@ -46,7 +46,9 @@ def as_the_loader_reads(spark, output_dir, job, table):
 )
 def test_the_loader_reads_back_the_cleaned_rows(spark, small_dir, tmp_path, job, table):
     cleaned = job(spark, small_dir, tmp_path).select(*table.data_columns)
-    assert_same_rows(as_the_loader_reads(spark, tmp_path, job, table).select(*cleaned.columns), cleaned)
+    assert_same_rows(
+        as_the_loader_reads(spark, tmp_path, job, table).select(*cleaned.columns), cleaned
+    )
 
 
 def test_cleaned_snapshots_stay_in_the_order_they_came_in(spark, small_dir, tmp_path):
@@ -56,11 +58,15 @@ def test_cleaned_snapshots_stay_in_the_order_they_came_in(spark, small_dir, tmp_
     assert [row[2:] for row in written] == [row[2:] for row in cleaned]
 
 
-def test_each_accepted_batch_becomes_one_delivery_and_a_rerun_replaces_them(spark, small_dir, tmp_path):
+def test_each_accepted_batch_becomes_one_delivery_and_a_rerun_replaces_them(
+    spark, small_dir, tmp_path
+):
     consolidate_reports(spark, small_dir, tmp_path)
     claims = consolidate_reports(spark, small_dir, tmp_path)
     written = as_the_loader_reads(spark, tmp_path, consolidate_reports, CLAIMS)
-    assert_same_rows(written.withColumnRenamed("delivery_id", "batch_id").select(*claims.columns), claims)
+    assert_same_rows(
+        written.withColumnRenamed("delivery_id", "batch_id").select(*claims.columns), claims
+    )
 
 
 def test_every_dropped_draft_line_has_a_reason(spark, tmp_path):
@@ -75,7 +81,9 @@ def test_every_dropped_draft_line_has_a_reason(spark, tmp_path):
     data_dir = write_folder(tmp_path / "in", {RULE_DRAFTS: drafts})
     rules = clean_rules(spark, data_dir, tmp_path, renamed_kinds={"Visit": "Consulta"})
     assert rows_of(rules) == [("p", "c", "Consulta", None, "CONTEXTUAL")]
-    quarantine = spark.read.parquet(job_output(spark, tmp_path, "clean_rules").current() + "/quarantine")
+    quarantine = spark.read.parquet(
+        job_output(spark, tmp_path, "clean_rules").current() + "/quarantine"
+    )
     assert rows_of(quarantine, "line_no", "reason") == [
         (1, "unknown natureza"),
         (3, "repeated pair"),
@@ -87,7 +95,9 @@ def test_every_dropped_draft_line_has_a_reason(spark, tmp_path):
 def test_loading_the_backfill_changes_no_classification(spark, small_dir, tmp_path):
     proposals = backfill_snapshots(spark, small_dir, tmp_path).where("copied_from IS NOT NULL")
     warehouse = Warehouse.branch(spark, small_dir)
-    load_folder(warehouse, job_output(spark, tmp_path, "backfill_snapshots").current(), [FACILITIES])
+    load_folder(
+        warehouse, job_output(spark, tmp_path, "backfill_snapshots").current(), [FACILITIES]
+    )
     assert warehouse.read_appended(FACILITIES).count() == proposals.count() > 0
     tables = {table: warehouse.read(table) for table in WAREHOUSE_TABLES}
     assert_same_rows(classified_view(tables), classified_claims(spark, small_dir))

@@ -24,7 +24,8 @@ from tests.awkward import awkward_tables
 from tests.building import month, records, rows_of, write_folder
 from tests.comparing import ALL_TABLES, assert_same_rows, run_sql
 
-LAST_QUARTER = "competencia >= (SELECT date_trunc('month', max(competencia)) FROM claims) - INTERVAL 2 MONTH"
+LAST_MONTH = "(SELECT date_trunc('month', max(competencia)) FROM claims)"
+LAST_QUARTER = f"competencia >= {LAST_MONTH} - INTERVAL 2 MONTH"
 
 
 @pytest.fixture(scope="module")
@@ -55,7 +56,7 @@ def test_headcounts_are_close_to_the_exact_ones(spark, data_dir):
         """SELECT period, coalesce(cod_cbo, 'all') AS occupation, count(*) AS n_posts,
             count(DISTINCT cns) AS people
         FROM (
-            SELECT *, unnest([strftime(competencia, '%Y-%m'), year(competencia)::TEXT, 'all']) period
+            SELECT *, competencia::TEXT AS iso, unnest([iso[:7], iso[:4], 'all']) AS period
             FROM roster
         ) GROUP BY period, ROLLUP (cod_cbo)""",
     )
@@ -70,7 +71,9 @@ def test_quantiles_are_real_quantities_of_nearly_the_right_rank(spark, data_dir)
     exact = table_of(data_dir, f"{sql} GROUP BY ALL")
     both = approx_quantity_quantiles(spark, data_dir).toPandas().merge(exact, how="outer")
     for row in both.itertuples():
-        assert (row.n_claims, row.min_qtd, row.max_qtd) == (len(row.qtd), min(row.qtd), max(row.qtd))
+        assert (row.n_claims, row.min_qtd, row.max_qtd) == (
+            len(row.qtd), min(row.qtd), max(row.qtd)
+        )
         for name, share in QUANTILES.items():
             value = getattr(row, name)
             assert value in row.qtd
@@ -165,7 +168,8 @@ def test_the_backtest_beats_repeating_the_last_month(spark, sample_dir):
 
 
 def test_the_backtest_sees_nothing_of_its_own_months(spark, awkward_dir, tmp_path):
-    claims = f"SELECT * REPLACE (if({LAST_QUARTER}, 0, qtd_apresentada) AS qtd_apresentada) FROM claims"
+    silenced = f"if({LAST_QUARTER}, 0, qtd_apresentada) AS qtd_apresentada"
+    claims = f"SELECT * REPLACE ({silenced}) FROM claims"
     before, after = (
         rows_of(production_forecast(spark, folder).where("phase = 'backtest'").drop("actual"))
         for folder in (awkward_dir, altered(awkward_dir, tmp_path, claims=claims))
@@ -188,3 +192,8 @@ def test_peer_groups_are_tight_saved_and_repeatable(spark, sample_dir, tmp_path,
     configure({"spark.sql.adaptive.enabled": "false"})
     again = facility_peer_groups(spark, sample_dir).select("cod_cnes", "peer_group")
     assert dict(again.collect()) == groups.peer_group.to_dict()
+
+
+def test_fewer_facilities_than_groups_each_get_their_own(spark, small_dir):
+    groups = facility_peer_groups(spark, small_dir, groups=20).toPandas()
+    assert len(groups) == groups.peer_group.nunique() < 20 and not groups.distance.any()

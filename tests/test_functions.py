@@ -59,7 +59,7 @@ CASES = {
         denial_reason,
         {"APROVADO TOTALMENTE": "", None: "", "Aprovado totalmente": "Aprovado totalmente"},
     ),
-    "has_visible_text": (has_visible_text, {" \t 　\u0085": False, "": False, "﻿": True}),
+    "has_visible_text": (has_visible_text, {" \t \u3000\u0085": False, "": False, "\ufeff": True}),
     "mentions": (
         lambda text: mentions(text, "teto fisico"),
         {"(TETO FÍSICO)": True, "teto físico": True, "teto  fisico": False, None: None},
@@ -78,7 +78,7 @@ CASES = {
             'a,"never closed, b': ["a", "never closed, b"],
         },
     ),
-    "header_names": (header_names, {' ﻿"a", b': ["a", " b"]}),
+    "header_names": (header_names, {' \ufeff"a", b': ["a", " b"]}),
     "exact_degrees": (
         lambda text: F.floor(exact_degrees(text) * 100),
         {"-22.37": -2237, "0.29": 29, "-22.37" + "0" * 60 + "1": -2238, "22.36" + "9" * 60: 2236},

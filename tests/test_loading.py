@@ -41,7 +41,9 @@ from tests.building import (
     write_folder,
 )
 
-HEADER = "cod_cnes,competencia,cod_proced,cod_cbo,qtd_apresentada,qtd_aprovada,val_aprovado,situacao"
+HEADER = (
+    "cod_cnes,competencia,cod_proced,cod_cbo,qtd_apresentada,qtd_aprovada,val_aprovado,situacao"
+)
 STORED = {
     OCCUPATIONS: records("cod_cbo", ("c1",)),
     PROCEDURES: records("cod_proced", ("p1",), ("000000001",)),
@@ -126,7 +128,9 @@ def test_the_log_names_each_offending_line_and_reason(loaded):
         (5, 2, "qtd_apresentada", "missing", None),
         (5, 2, "val_aprovado", "unreadable", "1,50"),
     ]
-    assert loaded.report.offences.where("delivery_id = 4").first().line == DELIVERIES[4, "claims"][1]
+    assert loaded.report.offences.where(
+        "delivery_id = 4"
+    ).first().line == DELIVERIES[4, "claims"][1]
 
 
 def test_the_first_row_of_a_new_key_is_added_and_nothing_stored_changes(loaded):
@@ -149,7 +153,9 @@ def test_running_again_changes_nothing_and_the_command_signals_refusals(loaded,
 
 
 def test_creation_refuses_a_null_in_a_required_column(spark, tmp_path):
-    history = write_folder(tmp_path / "history", {OCCUPATIONS: records("cod_cbo", ("c1",), (None,))})
+    history = write_folder(
+        tmp_path / "history", {OCCUPATIONS: records("cod_cbo", ("c1",), (None,))}
+    )
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     with pytest.raises(PySparkException, match="occupation_codes.cod_cbo is required"):
         create_warehouse(spark, history, warehouse.location)
@@ -212,7 +218,9 @@ def test_the_preflight_tells_for_each_file_whether_it_may_load(spark, data_dir,
         (1, "claims", "007", month(2), 3, month(1)),
         (3, "claims", "007", month(3), 1, month(1)),
     ]
-    verdicts = spark.read.parquet(job_output(spark, tmp_path, "orphan_preflight").current() + "/files")
+    verdicts = spark.read.parquet(
+        job_output(spark, tmp_path, "orphan_preflight").current() + "/files"
+    )
     assert rows_of(verdicts, "delivery_id", "n_pairs_checked", "may_load") == [
         *[(1, 2, False), (2, 1, True), (3, 2, False)],
         *[(4, 1, True), (5, 1, True), (6, 0, True)],
@@ -228,7 +236,9 @@ def test_corrections_rewrite_only_delivered_months_and_can_be_merged_again(spark
         (2, "claims"): [HEADER, "007,2025-02-01,p1,c1,8,8,,", "007,2025-03-01,p1,c1,9,9,,"],
     }
     data_dir = write_folder(tmp_path, {CLAIMS: claims, LOAD_LINES: line_records(LOAD_LINES, files)})
-    expected = [(month(1), 1, 1, "kept"), (month(2), 8, 2, "updated"), (month(3), 9, None, "inserted")]
+    expected = [
+        (month(1), 1, 1, "kept"), (month(2), 8, 2, "updated"), (month(3), 9, None, "inserted")
+    ]
     for _ in range(2):
         merged = merge_claim_corrections(spark, data_dir, tmp_path / "out")
         assert rows_of(merged, "competencia", "qtd_aprovada", "claim_id", "action") == expected

@@ -66,7 +66,9 @@ def data_dir(tmp_path_factory) -> str:
             ("F", month(1), "F-jan", "hospitalar"),
             ("B", month(4), "repeat", None),
         ),
-        SHORT_NAMES: records("cod_cnes nome_curto", ("A", "Alfa"), ("Y", "unused"), ("A", "repeat")),
+        SHORT_NAMES: records(
+            "cod_cnes nome_curto", ("A", "Alfa"), ("Y", "unused"), ("A", "repeat")
+        ),
         OCCUPATIONS: records("cod_cbo descricao", ("c1", "nurse"), ("c1", "repeat")),
         PRIMARY_CARE: records("cod_cbo", ("c1",), ("c1",)),
         RULES: records(
@@ -76,7 +78,9 @@ def data_dir(tmp_path_factory) -> str:
             ("p2", "c2", "CONTEXTUAL"),
             ("p1", "c1", "TFD"),
         ),
-        ROSTER: records("cod_cnes competencia cns cod_cbo equipe_tipo", ("A", month(1), "1", "c2", "RUA")),
+        ROSTER: records(
+            "cod_cnes competencia cns cod_cbo equipe_tipo", ("A", month(1), "1", "c2", "RUA")
+        ),
         CLAIMS: records(
             "cod_cnes competencia cod_proced cod_cbo situacao",
             *((case[0], month(case[1]), *case[2:5]) for case in CASCADE.values()),
@@ -138,7 +142,9 @@ def test_exporting_a_month_again_replaces_only_that_month(spark, data_dir, tmp_p
     export_claims(claims, export)
     export_claims(claims.where("id = 9").withColumn("qtd_aprovada", F.lit(77)), export)
     months = read_export(export).groupBy("month").agg(F.sum("qtd_aprovada"))
-    assert dict(months.collect()) == {"2025-01": 2, "2025-02": 2, "2025-03": 3, "2025-04": 1, "2025-05": 77}
+    assert dict(months.collect()) == {
+        "2025-01": 2, "2025-02": 2, "2025-03": 3, "2025-04": 1, "2025-05": 77
+    }
 
 
 def test_the_loader_reads_an_export_without_loss(spark, small_dir, tmp_path):

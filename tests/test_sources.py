@@ -24,7 +24,7 @@ FILE = ["number", "label"]
 
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     files = {
-        (1, "t"): ["", "﻿a,b", "007, x ", "  ", '"",y,extra', "short"],
+        (1, "t"): ["", "\ufeffa,b", "007, x ", "  ", '"",y,extra', "short"],
         (2, "t"): ["b,a,b", "1,2,3"],
         (3, "header only"): ["a,b"],
     }
@@ -51,7 +51,9 @@ def test_the_parts_that_spark_wrote_are_one_file(spark, tmp_path):
     in_parts = rows.repartitionByRange(4, "cod_cnes").sortWithinPartitions("cod_cnes")
     write_load_file(in_parts, str(tmp_path), SHORT_NAMES)
     read = rows_of(cells_by_name(read_csv_folder(spark, tmp_path, *FILE), FILE))
-    assert read == [(1, "short_names", n, dict(zip(rows.columns, row))) for n, row in enumerate(names, 2)]
+    assert read == [
+        (1, "short_names", n, dict(zip(rows.columns, row))) for n, row in enumerate(names, 2)
+    ]
 
 
 def test_two_files_of_one_name_in_one_sending_are_an_error(spark, tmp_path):
