@@ -9,7 +9,7 @@ from careledger.functions.logic import any_of, names_where
 from careledger.functions.months import month_label
 from careledger.functions.status import filled_status
 from careledger.operators.dedup import last_per_key, unique_entries
-from careledger.operators.joins import lookup
+from careledger.operators.joins import lookup, stack
 from careledger.plans.loading.deliveries import ARRIVAL_ORDER, well_typed_rows
 from careledger.schema import CLAIMS, FIGURES, LOAD_LINES
 from careledger.sources.csv_files import read_lines
@@ -43,24 +43,24 @@ def lost_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def apply_corrections(current: DataFrame, newest: DataFrame) -> DataFrame:
-    """Upsert one delivered row per key into rows of the corrected copy.
+def apply_corrections(claims: DataFrame, delivered: DataFrame) -> DataFrame:
+    """One row per stored or delivered key, with the figures that were delivered last, if any.
 
-    ``action`` records what has become of a key since the copy was made: ``inserted``, ``updated``
-    or ``kept``. Figures that are delivered again unchanged leave it as it is.
+    ``action`` compares it with the stored claim: ``inserted``, ``updated`` or ``kept``. A delivered
+    row keeps its ``delivery_id`` and ``line_no``.
     """
-    old = current.select(*CLAIMS.key, "claim_id", "action", _figures("old"))
-    new = newest.select(*CLAIMS.key, _figures("new"))
+    stored = _stored_per_key(claims.withColumn("situacao", filled_status()))
+    offered = delivered.select(*CLAIMS.key, *ARRIVAL_ORDER, _figures("newest"))
     action = (
         F.when(F.col("claim_id").isNull(), "inserted")
-        .when(F.col("new") != F.col("old"), "updated")
-        .otherwise(F.col("action"))
+        .when(F.col("newest") != F.col("stored"), "updated")
+        .otherwise("kept")
     )
     return (
-        old.join(new, list(CLAIMS.key), "full")
-        .withColumns({"action": action, "figures": F.coalesce("new", "old")})
+        stored.join(last_per_key(offered, CLAIMS.key, ARRIVAL_ORDER), list(CLAIMS.key), "full")
+        .withColumns({"action": action, "figures": F.coalesce("newest", "stored")})
         .select("*", "figures.*")
-        .selectExpr(*CORRECTED_COLUMNS)
+        .selectExpr(*CORRECTED_COLUMNS, *ARRIVAL_ORDER)
     )
 
 
@@ -68,24 +68,21 @@ def merge_corrections(claims: DataFrame, delivered: DataFrame, copy: VersionedFo
     """Bring the corrected ``copy`` up to date with the delivered rows, and return all of it.
 
     The copy is stored by month. A month is written when it first appears in ``claims``, and after
-    that only when rows are delivered for it.
+    that only when rows are delivered for it. These compete with the corrections that the month has
+    already, so deliveries may be merged again and in any order.
     """
-    spark = claims.sparkSession
-    newest = checkpointed(last_per_key(delivered, CLAIMS.key, ARRIVAL_ORDER))
-    copied = copy.current_partitions("month=*")
-    delivered_months = {month.isoformat()[:7] for month in months_of(newest)} if copied else set()
-
-    uncopied = claims.where(~month_label().isin(*copied)).withColumn("situacao", filled_status())
-    fresh = _stored_per_key(uncopied).select("*", "stored.*", F.lit("kept").alias("action"))
-    fresh = fresh.selectExpr(*CORRECTED_COLUMNS)
-    reader = spark.read.schema(fresh.schema)
-    touched = [folder for month, folder in copied.items() if month in delivered_months]
-    current = fresh.union(reader.parquet(*touched)) if touched else fresh
-
-    merged = apply_corrections(current, newest).withColumn("month", month_label())
+    reader = claims.sparkSession.read.schema(apply_corrections(claims, delivered).schema)
+    if copied := copy.current_partitions("month=*"):
+        delivered = checkpointed(delivered)
+        touched = {month.isoformat()[:7] for month in months_of(delivered)} & copied.keys()
+        earlier = reader.parquet(*(copied[month] for month in touched))
+        delivered = stack([delivered, earlier.where("delivery_id IS NOT NULL")])
+        claims = claims.where(~month_label().isin(*(copied.keys() - touched)))
+
+    merged = apply_corrections(claims, delivered).withColumn("month", month_label())
     with copy.new_version() as folder:
         merged.hint("rebalance", "month").write.parquet(folder, partitionBy="month")
-    return reader.parquet(*copy.current_partitions("month=*").values())
+    return reader.parquet(*copy.current_partitions("month=*").values()).drop(*ARRIVAL_ORDER)
 
 
 def merge_claim_corrections(

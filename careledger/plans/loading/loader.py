@@ -144,7 +144,8 @@ def append_if_absent(
     """
     candidates = rows.selectExpr(*ARRIVAL_ORDER, *table.data_columns)
     first_rows = first_per_key(candidates, table.key, ARRIVAL_ORDER)
-    new_rows = first_rows.join(warehouse.read(table, months), list(table.key), "left_anti")
+    stored_keys = warehouse.read(table, months).select(*table.key).distinct()
+    new_rows = first_rows.join(stored_keys, list(table.key), "left_anti")
     numbered = with_new_ids(new_rows, above=last_id)
     if not numbered.isEmpty():
         warehouse.append(table, numbered)
@@ -206,8 +207,9 @@ class _Load:
             # means that only the few stored rows that lack this parent too can match.
             catalogue = self.warehouse.read(parent)
             stored_alike = unmatched(self.warehouse.read(table, self.months), catalogue, parent.key)
+            known_keys = stored_alike.select(*table.key).distinct()
             unknown = unmatched(rows, catalogue, parent.key)
-            outcome, offenders = "unknown_code", unmatched(unknown, stored_alike, table.key)
+            outcome, offenders = "unknown_code", unmatched(unknown, known_keys, table.key)
         return offenders.selectExpr(
             *FILE,
             "line_no",

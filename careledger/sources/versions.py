@@ -2,7 +2,7 @@
 
 Each write goes to a new numbered folder and counts only once its marker file exists. Readers take
 the newest version, so they never see half an output, a failed run leaves the last good one in
-place, and no job has to delete files. Expiring old versions is left to the storage's own policy.
+place, and no job has to delete files.
 """
 
 from __future__ import annotations

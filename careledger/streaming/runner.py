@@ -20,6 +20,9 @@ from careledger.sources.workspace import new_folder
 
 REPLAY_INCREMENTS = 3
 
+# By default a stream silently ignores a file that is a week older than the newest it has seen.
+_ANY_AGE = "10000d"
+
 
 class StreamingJob(ABC):
     """A stream with its checkpoint and its tables, all kept in ``folder``.
@@ -60,7 +63,7 @@ class StreamingJob(ABC):
         Files that belong together can be written to a folder whose name starts with ``_``, which
         streams ignore, and then arrive at once when it is renamed.
         """
-        reader = self.spark.readStream.schema(table.schema)
+        reader = self.spark.readStream.schema(table.schema).option("maxFileAge", _ANY_AGE)
         return reader.parquet(table_path(landing_dir, table), recursiveFileLookup=True)
 
     def replay(self, increments: Mapping[Table, Sequence[DataFrame]]) -> None:

@@ -239,8 +239,10 @@ def test_corrections_rewrite_only_delivered_months_and_can_be_merged_again(spark
     expected = [
         (month(1), 1, 1, "kept"), (month(2), 8, 2, "updated"), (month(3), 9, None, "inserted")
     ]
-    for _ in range(2):
-        merged = merge_claim_corrections(spark, data_dir, tmp_path / "out")
+    older_only = line_records(LOAD_LINES, {(1, "claims"): files[1, "claims"]})
+    resent_dir = write_folder(tmp_path / "resent", {CLAIMS: claims, LOAD_LINES: older_only})
+    for folder in (data_dir, data_dir, resent_dir):
+        merged = merge_claim_corrections(spark, folder, tmp_path / "out")
         assert rows_of(merged, "competencia", "qtd_aprovada", "claim_id", "action") == expected
     assert len(list(tmp_path.glob("out/*/*/month=2025-01"))) == 1
 

@@ -110,6 +110,7 @@ def test_sql_views_show_later_rows_but_no_later_columns(spark, data_dir, tmp_pat
     create_warehouse(spark, write_folder(tmp_path / "empty", {}), warehouse.location)
     spark.sql(f"CREATE DATABASE published LOCATION '{tmp_path}/published'")
     identifiers = create_views(spark, warehouse.location, "published")
+    assert create_views(spark, warehouse.location, "published") == identifiers
     assert spark.table(identifiers["classified_claims"]).count() == 0
 
     create_warehouse(spark, data_dir, warehouse.location)
