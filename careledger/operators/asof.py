@@ -17,7 +17,8 @@ def validity_periods(
     """The periods ``[valid_from, valid_to)`` in which a key's ``values`` stayed the same.
 
     The last period is open: its ``valid_to`` is null. Of several snapshots with the same key and
-    time, the one with the lowest ``id`` holds.
+    time, the one with the lowest ``id`` holds. The window is as long as a key's history, which the
+    calendar bounds however many rows refer to that key.
     """
     in_order = Window.partitionBy(*key).orderBy("valid_from", F.desc("id"))
     state = F.struct(*(value.alias(name) for name, value in values.items()))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careledger.operators.joins import lookup
-from careledger.sources.workspace import staged
+from careledger.workspace import staged
 
 CHUNK_EDGES = 1_000_000
 

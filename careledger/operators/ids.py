@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from careledger.sources.workspace import checkpointed
+from careledger.workspace import checkpointed
 
 # ``monotonically_increasing_id`` keeps a row's position within its partition in this many low bits.
 _POSITION_BITS = 33

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from careledger.functions.measures import sums
 from careledger.operators.joins import lookup, stack
-from careledger.sources.workspace import checkpointed, checkpointed_with, staged
+from careledger.workspace import checkpointed, checkpointed_with, staged
 
 STEPS_PER_PASS = 4
 PASSES_MIXED = 8

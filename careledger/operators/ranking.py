@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from careledger.sources.workspace import checkpointed
+from careledger.workspace import checkpointed
 
 INTEGER_BLOCK_BITS = 16
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careledger.operators.joins import lookup
-from careledger.sources.workspace import checkpointed
+from careledger.workspace import checkpointed
 
 HASHES_PER_BAND = 6
 MISS_RATE = 1e-4

@@ -34,7 +34,7 @@ from careledger.schema import (
 from careledger.sources.csv_files import write_csv
 from careledger.sources.tables import DataFolder, Tables
 from careledger.sources.versions import job_output, write_table
-from careledger.sources.workspace import checkpointed, staged
+from careledger.workspace import checkpointed, staged
 
 # The types of team that deliver primary care.
 PRIMARY_CARE_TEAMS = ("FAMILIA", "BUCAL", "MULTI")

@@ -30,7 +30,7 @@ from careledger.schema import (
 from careledger.sources.csv_files import read_lines
 from careledger.sources.csv_lines import cells_as_columns
 from careledger.sources.versions import job_output
-from careledger.sources.workspace import checkpointed
+from careledger.workspace import checkpointed
 
 EXTRACT_ORDER = ("extract_id", "line_no")
 

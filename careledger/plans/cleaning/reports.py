@@ -29,7 +29,7 @@ from careledger.schema import AMOUNTS, CLAIMS, FIGURES, QUANTITIES, REPORT_LINES
 from careledger.sources.csv_files import write_csv
 from careledger.sources.tables import read_table
 from careledger.sources.versions import job_output, write_table
-from careledger.sources.workspace import checkpointed, staged
+from careledger.workspace import checkpointed, staged
 
 _CELLS = ("cnes", "mes_ano", "procedimento", "cbo", *FIGURES, "situacao")
 

@@ -15,7 +15,7 @@ from careledger.schema import CLAIMS, FACILITIES, FACILITY_DETAILS, FACILITY_MON
 from careledger.sources.csv_files import write_load_file
 from careledger.sources.tables import DataFolder, read_table
 from careledger.sources.versions import job_output
-from careledger.sources.workspace import checkpointed
+from careledger.workspace import checkpointed
 
 # The registry's two statuses.
 ACTIVE = "ATIVO"

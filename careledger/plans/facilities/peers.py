@@ -16,7 +16,7 @@ from careledger.operators.similarity import similar_sets
 from careledger.schema import CLAIMS, PAIR, RULES
 from careledger.sources.tables import DataFolder, Tables, read_table
 from careledger.sources.versions import job_output, write_table
-from careledger.sources.workspace import checkpointed
+from careledger.workspace import checkpointed
 
 PROFILES_PER_PARTITION = 200_000
 CLUSTERING_SEED = 7

@@ -13,10 +13,10 @@ from careledger.operators.joins import lookup, stack
 from careledger.plans.loading.deliveries import ARRIVAL_ORDER, well_typed_rows
 from careledger.schema import CLAIMS, FIGURES, LOAD_LINES
 from careledger.sources.csv_files import read_lines
+from careledger.sources.pruning import in_months, months_of
 from careledger.sources.tables import read_table
 from careledger.sources.versions import VersionedFolder, job_output
-from careledger.sources.warehouse import months_of
-from careledger.sources.workspace import checkpointed
+from careledger.workspace import checkpointed
 
 CORRECTED_COLUMNS = (*CLAIMS.data_columns, "claim_id", "action")
 
@@ -37,10 +37,8 @@ def find_lost_corrections(delivered: DataFrame, claims: DataFrame) -> DataFrame:
 def lost_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered claims that the load would skip although their figures differ from the stored."""
     delivered = checkpointed(well_typed_rows(read_lines(spark, data_dir, LOAD_LINES), CLAIMS))
-    in_delivered_months = F.col("competencia").isin(*months_of(delivered))
-    return find_lost_corrections(
-        delivered, read_table(spark, data_dir, CLAIMS).where(in_delivered_months)
-    )
+    claims = in_months(read_table(spark, data_dir, CLAIMS), months_of(delivered))
+    return find_lost_corrections(delivered, claims)
 
 
 def apply_corrections(claims: DataFrame, delivered: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from careledger.operators.joins import stack, unmatched
 from careledger.schema import CLAIMS, WAREHOUSE_TABLES, Table
 from careledger.sources.tables import DataFolder, Tables
 from careledger.sources.warehouse import Warehouse
-from careledger.sources.workspace import new_folder
+from careledger.workspace import new_folder
 
 
 def move_in(warehouse: Warehouse, history: Tables) -> None:

@@ -21,7 +21,8 @@ _PARSERS = {DATE: iso_date, INTEGER: leading_integer, MONEY: plain_money}
 
 
 def lines_for(lines: DataFrame, tables: Sequence[Table]) -> DataFrame:
-    return lines.where(F.col("target").isin([table.name for table in tables]))
+    """The lines, or rows made from them, of the files for these tables."""
+    return lines.where(_is_one_of("target", [table.name for table in tables]))
 
 
 def typed_rows(lines: DataFrame, tables: Sequence[Table]) -> DataFrame:
@@ -64,10 +65,10 @@ def type_violations(rows: DataFrame, tables: Sequence[Table]) -> DataFrame:
 
 def label_violations(rows: DataFrame, table: Table) -> DataFrame:
     """One row per cell of :func:`typed_rows` with a label that its column has ``not_allowed``."""
-    allowed = {f.name: ", ".join(map(repr, f.labels)) for f in table.fields if f.labels}
     findings = [
-        (name, f"IF({name} NOT IN ({labels}), 'not_allowed', NULL)", name)
-        for name, labels in allowed.items()
+        (f.name, f"IF(NOT {_is_one_of(f.name, f.labels)}, 'not_allowed', NULL)", f.name)
+        for f in table.fields
+        if f.labels
     ]
     return _explode(lines_for(rows, [table]), findings)
 
@@ -82,15 +83,19 @@ def _fields(tables: Sequence[Table]) -> dict[str, Field]:
     return {field.name: field for table in tables for field in table.data_fields}
 
 
+def _is_one_of(column: str, texts: Sequence[str]) -> str:
+    return f"{column} IN ({', '.join(map(repr, texts))})"
+
+
 def _is_for(tables: Sequence[Table], column: str, required: bool = False) -> str:
     """SQL for whether the row is for one of the tables that have, or even require, the column."""
     names = [
-        repr(table.name)
+        table.name
         for table in tables
         if any(f.name == column and (f.required or not required) for f in table.fields)
     ]
     if 0 < len(names) < len(tables):
-        return f"target IN ({', '.join(names)})"
+        return _is_one_of("target", names)
     return "TRUE" if names else "FALSE"
 
 

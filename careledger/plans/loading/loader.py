@@ -39,9 +39,10 @@ from careledger.plans.loading.deliveries import (
     typed_rows,
 )
 from careledger.schema import FACILITIES, WAREHOUSE_TABLES, Table
+from careledger.sources.pruning import months_of
 from careledger.sources.versions import VersionedFolder, write_table
-from careledger.sources.warehouse import Warehouse, months_of
-from careledger.sources.workspace import staged
+from careledger.sources.warehouse import Warehouse
+from careledger.workspace import staged
 
 REFUSALS = ("invalid", "orphan", "unknown_code")
 OFFENCE_COLUMNS = (*FILE, "line_no", "outcome", "column_name", "problem", "raw_value", "line")

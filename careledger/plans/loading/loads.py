@@ -36,7 +36,7 @@ def load_folder(
     tables: Sequence[Table] = WAREHOUSE_TABLES,
     policy: LoadPolicy = LoadPolicy(),
 ) -> LoadReport:
-    """Load the files for ``tables`` that lie in ``input_dir``, and report on each."""
+    """Load the files in ``input_dir`` that are named after one of ``tables``; report on each."""
     lines = read_lines(warehouse.spark, input_dir, LOAD_LINES)
     return load(warehouse, submit_lines(lines, tables), policy)
 

@@ -25,10 +25,11 @@ from careledger.schema import (
     RULES,
 )
 from careledger.sources.csv_files import read_lines
+from careledger.sources.pruning import months_of
 from careledger.sources.tables import read_table
 from careledger.sources.versions import job_output, write_table
-from careledger.sources.warehouse import Warehouse, months_of
-from careledger.sources.workspace import checkpointed, staged
+from careledger.sources.warehouse import Warehouse
+from careledger.workspace import checkpointed, staged
 
 
 def submit_batches(claims: DataFrame) -> Submission:

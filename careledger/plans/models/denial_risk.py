@@ -25,7 +25,7 @@ from careledger.operators.joins import flag_members, lookup
 from careledger.schema import CLAIMS, FACILITY_MONTH, PAIR, ROSTER, RULES
 from careledger.sources.tables import DataFolder, Tables
 from careledger.sources.versions import job_output
-from careledger.sources.workspace import staged
+from careledger.workspace import staged
 
 SCORED_MONTHS = 3
 MAX_LOG_ODDS = 12

@@ -14,7 +14,7 @@ from careledger.functions.months import month_at, month_index
 from careledger.operators.joins import lookup
 from careledger.schema import CLAIMS
 from careledger.sources.tables import read_table
-from careledger.sources.workspace import checkpointed
+from careledger.workspace import checkpointed
 
 HORIZON = 3
 MIN_HISTORY = 12

@@ -16,7 +16,7 @@ from careledger.operators.joins import lookup
 from careledger.schema import CLAIMS, PAIR, RULES, Table
 from careledger.sources.tables import DataFolder, Tables
 from careledger.sources.versions import job_output, write_table
-from careledger.sources.workspace import checkpointed
+from careledger.workspace import checkpointed
 
 # The feature that every pair has. Its counts are the prior.
 EVERY_PAIR = "*"

@@ -33,7 +33,7 @@ from careledger.sources.csv_files import read_lines
 from careledger.sources.csv_lines import cells_as_columns
 from careledger.sources.tables import read_table
 from careledger.sources.versions import job_output
-from careledger.sources.workspace import checkpointed, staged
+from careledger.workspace import checkpointed, staged
 
 # Every column that is part of some table's key. In a table that has it, it always is.
 KEY_COLUMNS = (*FACILITY_MONTH, *PAIR, "cns", "situacao")

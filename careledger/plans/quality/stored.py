@@ -26,9 +26,9 @@ from careledger.schema import (
     Table,
     children_of,
 )
+from careledger.sources.pruning import in_months, months_of
 from careledger.sources.tables import DataFolder, Tables, read_table
-from careledger.sources.warehouse import months_of
-from careledger.sources.workspace import checkpointed, staged
+from careledger.workspace import checkpointed, staged
 
 _CHILD_COUNTS = {PRIMARY_CARE: "n_listed", RULES: "n_rules", ROSTER: "n_roster", CLAIMS: "n_claims"}
 
@@ -157,7 +157,5 @@ def report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     batches = consolidate(parsed, staged(rejected_batches(parsed)))
     quantities = batches.select("batch_id", *CLAIMS.key, *QUANTITIES)
     newest = checkpointed(last_per_key(quantities, CLAIMS.key, ["batch_id"]))
-    claims = read_table(spark, data_dir, CLAIMS).where(
-        F.col("competencia").isin(*months_of(newest))
-    )
+    claims = in_months(read_table(spark, data_dir, CLAIMS), months_of(newest))
     return reconcile(newest, claims).withColumn("competencia", F.col("competencia").cast("string"))

@@ -10,7 +10,7 @@ from careledger.operators.joins import lookup
 from careledger.operators.ranking import lower_medians
 from careledger.schema import CLAIMS, FACILITY_MONTH, MONEY
 from careledger.sources.tables import read_table
-from careledger.sources.workspace import staged
+from careledger.workspace import staged
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 QUANTILE_RANK_ERROR = 0.001

@@ -30,7 +30,7 @@ from careledger.schema import (
 )
 from careledger.sources.tables import DataFolder
 from careledger.sources.versions import job_output, write_table
-from careledger.sources.workspace import checkpointed
+from careledger.workspace import checkpointed
 
 CUBE_DIMENSIONS = ("competencia", "tipo_estabelecimento", LEVEL, "natureza")
 NO_SPECIALTY = "SEM ESPECIALIDADE"

@@ -12,7 +12,7 @@ from careledger.operators.pagerank import pagerank
 from careledger.plans.staffing.careers import presence
 from careledger.schema import ROSTER
 from careledger.sources.tables import read_table
-from careledger.sources.workspace import checkpointed
+from careledger.workspace import checkpointed
 
 
 def shared_staff_networks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from careledger.operators.joins import lookup
 from careledger.schema import Table
 from careledger.sources import files
 from careledger.sources.tables import read_table, table_path
-from careledger.sources.workspace import staged
+from careledger.workspace import staged
 
 # The loader's dialect: quotes are doubled, nulls are empty cells and text is never trimmed.
 CSV_OPTIONS = {
@@ -53,7 +53,7 @@ def read_csv_folder(spark: SparkSession, folder: str, number: str, label: str) -
     folder that Spark wrote counts as one file: its parts in name order, under their common header.
 
     Large files are read in splits. A line's number is its position in its split plus the lines of
-    the splits before it.
+    the splits before it. A file of zero bytes has no lines, and so leaves no trace.
     """
     text = spark.read.text(
         str(folder), lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.csv"

@@ -10,7 +10,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from careledger.schema import Table
-from careledger.sources.workspace import new_folder
+from careledger.workspace import new_folder
 
 URL_SETTING = "spark.careledger.database.url"
 USER_SETTING = "spark.careledger.database.user"

@@ -16,7 +16,7 @@ from posixpath import basename, dirname
 from pyspark.sql import DataFrame, SparkSession
 
 from careledger.sources import files
-from careledger.sources.workspace import new_folder
+from careledger.workspace import new_folder
 
 _MARKER = "_COMPLETE"
 

@@ -15,8 +15,9 @@ from careledger.functions.status import is_denied
 from careledger.operators.joins import stack
 from careledger.schema import CLAIMS, WAREHOUSE_TABLES, Table
 from careledger.sources import files
+from careledger.sources.pruning import in_months
 from careledger.sources.tables import read_table, table_path
-from careledger.sources.workspace import new_folder
+from careledger.workspace import new_folder
 
 # A write commits every finished task that it finds under its attempt number, which is 0 unless set.
 # With a number of its own, it cannot also commit the files that a killed write left behind.
@@ -53,14 +54,13 @@ class Warehouse:
 
     def read(self, table: Table, months: Sequence[date] | None = None) -> DataFrame:
         """The table as it stands now; of a monthly table only the given ``months``, if any."""
-        rows = self._read_from([self.base, self.location], table)
-        if months is not None and table.is_monthly:
-            rows = rows.where(F.col("competencia").isin(*months))
-        return rows
+        inherited = [read_table(self.spark, self.base, table)] if self.base else []
+        rows = self._combine(table, [*inherited, *self._own_rows(table)])
+        return in_months(rows, months) if table.is_monthly and months is not None else rows
 
     def read_appended(self, table: Table) -> DataFrame:
         """The rows at this location itself: for a branch, those that its base lacks."""
-        return self._read_from([self.location], table)
+        return self._combine(table, self._own_rows(table))
 
     def last_id(self, table: Table) -> int:
         """The highest id in the table, or 0 while it has no positive one.
@@ -100,13 +100,11 @@ class Warehouse:
     def path(self, table: Table) -> str:
         return table_path(self.location, table)
 
-    def _read_from(self, folders: Sequence[str | None], table: Table) -> DataFrame:
-        # A missing base table is an error; a table that nothing was appended to yet is just empty.
-        parts = [
-            read_table(self.spark, folder, table)
-            for folder in folders
-            if folder and (folder == self.base or files.exists(self.spark, self.path(table)))
-        ]
+    def _own_rows(self, table: Table) -> list[DataFrame]:
+        was_written = files.exists(self.spark, self.path(table))
+        return [read_table(self.spark, self.location, table)] if was_written else []
+
+    def _combine(self, table: Table, parts: Sequence[DataFrame]) -> DataFrame:
         return _as_stored(table, stack(parts)) if parts else self._empty(table)
 
     def _empty(self, table: Table) -> DataFrame:
@@ -114,11 +112,6 @@ class Warehouse:
         return _as_stored(table, self.spark.range(0).select(*nulls))
 
 
-def months_of(rows: DataFrame) -> list[date]:
-    """The distinct billing months of the rows, a list that the calendar keeps short."""
-    return sorted(row[0] for row in rows.select("competencia").dropna().distinct().collect())
-
-
 def _as_stored(table: Table, rows: DataFrame) -> DataFrame:
     declared = rows.selectExpr(*table.columns)
     return declared.withColumn("is_glosada", is_denied()) if table == CLAIMS else declared

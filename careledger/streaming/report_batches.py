@@ -21,9 +21,9 @@ from careledger.operators.joins import matched, splittable
 from careledger.plans.cleaning.reports import batch_verdicts, invalid_lines, parse_lines
 from careledger.schema import CLAIMS, QUANTITIES, REPORT_LINES
 from careledger.sources.tables import read_table
-from careledger.sources.workspace import checkpointed
 from careledger.streaming.runner import REPLAY_INCREMENTS, StreamingJob, ascending, scattered
 from careledger.streaming.sinks import AppendTable, UpsertTable
+from careledger.workspace import checkpointed
 
 LATE_AFTER_MONTHS = 3
 

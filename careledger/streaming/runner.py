@@ -16,7 +16,7 @@ from careledger.concurrency import run_together
 from careledger.schema import Table
 from careledger.sources import files
 from careledger.sources.tables import table_path
-from careledger.sources.workspace import new_folder
+from careledger.workspace import new_folder
 
 REPLAY_INCREMENTS = 3
 

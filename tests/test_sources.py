@@ -16,7 +16,7 @@ from careledger.sources.csv_lines import cells_by_name
 from careledger.sources.database import URL_SETTING, Database
 from careledger.sources.tables import read_table
 from careledger.sources.versions import VersionedFolder
-from careledger.sources.workspace import CHECKPOINT_SETTING, shared_folder
+from careledger.workspace import CHECKPOINT_SETTING, shared_folder
 from tests.building import frame, month, records, rows_of, write_csv_files, write_folder
 
 FILE = ["number", "label"]
