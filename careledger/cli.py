@@ -89,8 +89,9 @@ def _stream(spark: SparkSession, landing: str, warehouse: str, job: str, every:
 
 def _run(spark: SparkSession, job: str, data: str, output: str | None, result: str | None) -> None:
     """Run a job on a data folder, and show or save its result."""
-    writes = "output_dir" in inspect.signature(JOBS[job]).parameters
-    rows = JOBS[job](spark, data, output_dir=output) if writes else JOBS[job](spark, data)
+    if output and "output_dir" not in inspect.signature(JOBS[job]).parameters:
+        sys.exit(f"{job} writes no files of its own; use --result to save what it returns")
+    rows = JOBS[job](spark, data, output_dir=output) if output else JOBS[job](spark, data)
     if result:
         rows.write.parquet(result)
     else:

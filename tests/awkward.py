@@ -98,6 +98,8 @@ def awkward_tables(seed: int = 1) -> dict[Table, list[dict]]:
         {**claim, "id": 2**41 + n, "situacao": claim["situacao"] or None}
         for n, claim in enumerate(rng.choices(tables[CLAIMS][:20], k=30))
     ]
+    posts_again = rng.choices(tables[ROSTER][:20], k=30)
+    tables[ROSTER] += [{**post, "id": 2**41 + n} for n, post in enumerate(posts_again)]
     return tables | {
         LOAD_LINES: line_records(LOAD_LINES, _deliveries(rng, tables)),
         EXTRACT_LINES: line_records(EXTRACT_LINES, _extracts(rng)),
