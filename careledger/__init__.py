@@ -1,3 +1 @@
 """A warehouse and analytics library for monthly outpatient health-care claims, on Spark."""
-
-__version__ = "0.1.0"

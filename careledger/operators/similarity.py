@@ -74,7 +74,10 @@ def tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str], tile_size:
     every_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
     dealt = lookup(right, crowded, key).withColumn("_tile", own_tile)
     visits = lookup(left, crowded, key).withColumn("_tile", every_tile)
-    return visits.drop("_tiles").join(dealt.drop("_tiles"), [*key, "_tile"]).drop("_tile")
+    # A stated number of partitions keeps Spark from merging the tiles again because they are small.
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    visits = visits.drop("_tiles").repartition(partitions, *key, "_tile")
+    return visits.join(dealt.drop("_tiles").hint("merge"), [*key, "_tile"]).drop("_tile")
 
 
 def _bands(sets: DataFrame, threshold: float) -> DataFrame:

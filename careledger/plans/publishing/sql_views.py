@@ -7,7 +7,7 @@ later. They share their column lists and the cascade's expressions with the Data
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,65 +42,10 @@ from careledger.sources.tables import table_path
 
 def view_definitions(folder: str) -> dict[str, str]:
     """The query behind each view, over the tables in ``folder``."""
-
-    def stored(table: Table) -> str:
-        return "parquet.`" + table_path(folder, table).replace("`", "``") + "`"
-
-    def entries(table: Table, **columns: str) -> str:
-        key = ", ".join(table.key)
-        values = ", ".join(f"min_by({value}, id) AS {name}" for name, value in columns.items())
-        return f"(SELECT {key}, {values} FROM {stored(table)} GROUP BY {key}) USING ({key})"
-
-    short_names = entries(SHORT_NAMES, short_name="nome_curto")
-    named_claims = f"""
-        WITH records AS (
-            SELECT cod_cnes, competencia, id, struct(
-                nome_fantasia, tipo_estabelecimento, {FACILITY_FLOOR_SQL} AS facility_floor
-            ) AS record
-            FROM {stored(FACILITIES)}
-        ), changes AS (
-            SELECT *, record IS DISTINCT FROM lag(record) OVER in_order AS is_change
-            FROM records
-            WINDOW in_order AS (PARTITION BY cod_cnes ORDER BY competencia, id DESC)
-        ), periods AS (
-            SELECT /*+ REBALANCE */ cod_cnes AS facility, record.*,
-                coalesce(short_name, record.nome_fantasia) AS nome_estabelecimento,
-                competencia AS valid_from, lead(competencia) OVER in_order AS valid_to
-            FROM changes LEFT JOIN {short_names}
-            WHERE is_change
-            WINDOW in_order AS (PARTITION BY cod_cnes ORDER BY competencia, id DESC)
-        )
-        SELECT *, {IS_DENIED_SQL} AS is_glosada
-        FROM (SELECT {", ".join(PUBLIC_CLAIM_COLUMNS)} FROM {stored(CLAIMS)})
-        JOIN periods ON cod_cnes = facility
-            AND valid_from <= competencia AND (valid_to IS NULL OR competencia < valid_to)
-        LEFT JOIN {entries(PROCEDURES, desc_procedimento="descricao")}
-        LEFT JOIN {entries(OCCUPATIONS, desc_cbo="descricao")}"""
-    rules = entries(
-        RULES, natureza="natureza", especialidade="especialidade", rule_level="nivel_atencao"
-    )
-    classified = f"""
-        SELECT *, coalesce({PAIR_LEVEL_SQL}, facility_floor) AS {LEVEL}
-        FROM ({named_claims})
-        LEFT JOIN {rules}
-        LEFT JOIN {entries(PRIMARY_CARE, is_listed="true")}"""
-    directory = f"""
-        SELECT cod_cnes, newest.*, coalesce(short_name, newest.nome_fantasia) AS nome_exibicao
-        FROM (
-            SELECT cod_cnes, max_by(
-                struct({", ".join(FACILITY_DETAILS)}, competencia AS competencia_referencia),
-                struct(competencia, ~id)
-            ) AS newest
-            FROM {stored(FACILITIES)} GROUP BY cod_cnes
-        ) LEFT JOIN {short_names}"""
     return {
-        "facility_directory": (
-            f"SELECT {', '.join(DIRECTORY_COLUMNS)} FROM ({directory}) ORDER BY cod_cnes"
-        ),
-        "classified_claims": f"SELECT {', '.join(CLASSIFIED_COLUMNS)} FROM ({classified})",
-        "denied_claims": (
-            f"SELECT {', '.join(DENIED_COLUMNS)} FROM ({named_claims}) WHERE is_glosada"
-        ),
+        "facility_directory": _select(DIRECTORY_COLUMNS, _directory(folder), "ORDER BY cod_cnes"),
+        "classified_claims": _select(CLASSIFIED_COLUMNS, _classified_claims(folder)),
+        "denied_claims": _select(DENIED_COLUMNS, _named_claims(folder), "WHERE is_glosada"),
     }
 
 
@@ -142,3 +87,70 @@ def _describe(name: str, view: DataFrame) -> DataFrame:
             (F.col("n_rows") - F.col("value")).alias("n_nulls"),
         )
     )
+
+
+def _select(columns: Sequence[str], query: str, clause: str = "") -> str:
+    return f"SELECT {', '.join(columns)} FROM ({query}) {clause}"
+
+
+def _stored(folder: str, table: Table) -> str:
+    return "parquet.`" + table_path(folder, table).replace("`", "``") + "`"
+
+
+def _lookup(folder: str, table: Table, **columns: str) -> str:
+    """A join that adds ``columns`` of the table's entry. Of a repeated key, the lowest id wins."""
+    key = ", ".join(table.key)
+    values = ", ".join(f"min_by({value}, id) AS {name}" for name, value in columns.items())
+    entries = f"SELECT {key}, {values} FROM {_stored(folder, table)} GROUP BY {key}"
+    return f"LEFT JOIN ({entries}) USING ({key})"
+
+
+def _directory(folder: str) -> str:
+    return f"""
+        SELECT cod_cnes, newest.*, coalesce(short_name, newest.nome_fantasia) AS nome_exibicao
+        FROM (
+            SELECT cod_cnes, max_by(
+                struct({", ".join(FACILITY_DETAILS)}, competencia AS competencia_referencia),
+                struct(competencia, ~id)
+            ) AS newest
+            FROM {_stored(folder, FACILITIES)}
+            GROUP BY cod_cnes
+        )
+        {_lookup(folder, SHORT_NAMES, short_name="nome_curto")}"""
+
+
+def _periods(folder: str) -> str:
+    """The periods in which a record held. The hint lets Spark split a hot facility's join."""
+    in_order = "OVER (PARTITION BY cod_cnes ORDER BY competencia, id DESC)"
+    return f"""
+        WITH records AS (
+            SELECT cod_cnes, competencia, id, struct(
+                nome_fantasia, tipo_estabelecimento, {FACILITY_FLOOR_SQL} AS facility_floor
+            ) AS record
+            FROM {_stored(folder, FACILITIES)}
+        )
+        SELECT /*+ REBALANCE */ cod_cnes AS facility, record.*,
+            coalesce(short_name, record.nome_fantasia) AS nome_estabelecimento,
+            competencia AS valid_from, lead(competencia) {in_order} AS valid_to
+        FROM (SELECT *, lag(record) {in_order} AS record_before FROM records)
+        {_lookup(folder, SHORT_NAMES, short_name="nome_curto")}
+        WHERE record IS DISTINCT FROM record_before"""
+
+
+def _named_claims(folder: str) -> str:
+    return f"""
+        SELECT *, {IS_DENIED_SQL} AS is_glosada
+        FROM (SELECT {", ".join(PUBLIC_CLAIM_COLUMNS)} FROM {_stored(folder, CLAIMS)})
+        JOIN ({_periods(folder)}) ON cod_cnes = facility
+            AND valid_from <= competencia AND (valid_to IS NULL OR competencia < valid_to)
+        {_lookup(folder, PROCEDURES, desc_procedimento="descricao")}
+        {_lookup(folder, OCCUPATIONS, desc_cbo="descricao")}"""
+
+
+def _classified_claims(folder: str) -> str:
+    rule = {"natureza": "natureza", "especialidade": "especialidade", "rule_level": "nivel_atencao"}
+    return f"""
+        SELECT *, coalesce({PAIR_LEVEL_SQL}, facility_floor) AS {LEVEL}
+        FROM ({_named_claims(folder)})
+        {_lookup(folder, RULES, **rule)}
+        {_lookup(folder, PRIMARY_CARE, is_listed="true")}"""
