@@ -20,7 +20,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +29,7 @@ from careledger.concurrency import run_together
 from careledger.functions.measures import or_zero, row_count
 from careledger.operators.dedup import first_per_key
 from careledger.operators.ids import with_new_ids
-from careledger.operators.joins import lookup, stack, unmatched
+from careledger.operators.joins import lookup, matched, stack, unmatched
 from careledger.plans.loading.deliveries import (
     ARRIVAL_ORDER,
     FILE,
@@ -38,7 +38,7 @@ from careledger.plans.loading.deliveries import (
     type_violations,
     typed_rows,
 )
-from careledger.schema import FACILITIES, WAREHOUSE_TABLES, Table
+from careledger.schema import FACILITIES, WAREHOUSE_TABLES, Table, children_of
 from careledger.sources.pruning import months_of
 from careledger.sources.versions import VersionedFolder, write_table
 from careledger.sources.warehouse import Warehouse
@@ -202,7 +202,7 @@ class _Load:
         """The rows for ``table`` that get their file refused for lack of a row in ``parent``."""
         rows = lines_for(self.submission.rows, [table]).dropna(subset=list(parent.key))
         if parent == FACILITIES:
-            outcome, offenders = "orphan", self._orphans(rows)
+            outcome, offenders = "orphan", matched(rows, self._orphan_months, parent.key)
         else:
             # A known key is skipped, so its code does no harm. The code is part of the key, which
             # means that only the few stored rows that lack this parent too can match.
@@ -221,13 +221,21 @@ class _Load:
             f"concat_ws(', ', {', '.join(parent.key)}) AS raw_value",
         )
 
-    def _orphans(self, rows: DataFrame) -> DataFrame:
-        if not self.policy.accept_earlier_snapshot:
-            return unmatched(rows, self.warehouse.read(FACILITIES, self.months), FACILITIES.key)
-        first_month = F.min("competencia").alias("first_month")
-        registered = self.warehouse.read(FACILITIES).groupBy("cod_cnes").agg(first_month)
-        dated = lookup(rows, registered, ["cod_cnes"])
-        return dated.where("first_month IS NULL OR competencia < first_month")
+    @cached_property
+    def _orphan_months(self) -> DataFrame:
+        """The delivered facility months without a snapshot, once the facilities are written.
+
+        Only distinct months meet the snapshots, and few remain, which spares the rows a shuffle.
+        """
+        delivered = lines_for(self.submission.rows, children_of(FACILITIES))
+        months = delivered.select(*FACILITIES.key).distinct()
+        if self.policy.accept_earlier_snapshot:
+            first_month = F.min("competencia").alias("first_month")
+            registered = self.warehouse.read(FACILITIES).groupBy("cod_cnes").agg(first_month)
+            dated = months.join(registered, "cod_cnes", "left")
+            return staged(dated.where("first_month IS NULL OR competencia < first_month"))
+        snapshots = self.warehouse.read(FACILITIES, self.months)
+        return staged(unmatched(months, snapshots, FACILITIES.key))
 
     def _outcomes(self) -> DataFrame:
         """One row per file. The first refusal in its scope decides for that file and later ones."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from contextlib import closing
 from dataclasses import dataclass, field
+from urllib.parse import urlsplit
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -44,15 +45,16 @@ class Database:
 
     @classmethod
     def in_process(cls, spark: SparkSession) -> Database:
-        """A new, empty Derby database in this process's memory, for trials in a local session."""
+        """A new, empty Derby database inside this process, for trials in a local session."""
         if spark.sparkContext.master.split("[")[0] != "local":
             raise ValueError(f"Executors cannot see an in-process database: set {URL_SETTING}")
-        name = new_folder(spark, "database").rsplit("/", 1)[1]
+        folder = urlsplit(new_folder(spark, "database"))
+        storage = "directory" if folder.scheme == "file" else "memory"
         # Derby would otherwise leave a log file in the working directory.
         spark._jvm.System.setProperty(
             "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
         )
-        return cls(spark, f"jdbc:derby:memory:{name};create=true")
+        return cls(spark, f"jdbc:derby:{storage}:{folder.path};create=true")
 
     def create_if_missing(self, table: Table) -> None:
         """Create the table in the database's own types, with a unique index on ``id``."""

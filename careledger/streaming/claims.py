@@ -25,7 +25,8 @@ class ClaimLoader(StreamingJob):
     """Loads arriving claim files with the batch load's checks. A delivery must land whole.
 
     The claims table itself remembers which keys are known, so the stream holds no state and no
-    month is ever too old. ``log`` has one load report per increment.
+    month is ever too old. ``log`` has one load report per increment; rows that were written just
+    before a stop count as skipped there.
     """
 
     def __init__(self, warehouse: Warehouse, folder: str | None = None):

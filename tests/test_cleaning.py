@@ -26,7 +26,7 @@ from careledger.schema import (
 from careledger.sources.csv_files import read_lines
 from careledger.sources.versions import job_output
 from careledger.sources.warehouse import Warehouse
-from tests.building import month, records, rows_of, write_folder
+from tests.building import month, records, rows_of, write_csv_files, write_folder
 from tests.comparing import assert_same_rows
 
 
@@ -58,6 +58,21 @@ def test_cleaned_snapshots_stay_in_the_order_they_came_in(spark, small_dir, tmp_
     assert [row[2:] for row in written] == [row[2:] for row in cleaned]
 
 
+def test_extracts_can_come_as_csv_files_and_bad_rows_are_quarantined(spark, tmp_path):
+    # The people and the corrupted cells are made up for the test.
+    lines = [
+        "dt_comp,cnes,profissional_nome,profissional_cns,profissional_cbo,carga_horaria_outros",
+        "7/2025,007,A,01,c1,40h",
+        "7/2025,007,B,,c1,many",
+    ]
+    inbox = write_csv_files(tmp_path / "inbox", {(3, "roster"): lines})
+    posts = extracts.clean_roster_extract(spark, inbox, tmp_path)
+    assert rows_of(posts, "extract_id", "competencia", "ch_outros") == [(3, month(7), 40)]
+    folder = job_output(spark, tmp_path, "clean_roster_extract").current()
+    quarantined = rows_of(spark.read.parquet(f"{folder}/quarantine"))
+    assert quarantined == [(3, 3, "missing cns; unreadable ch_outros", lines[2])]
+
+
 def test_each_accepted_batch_becomes_one_delivery_and_a_rerun_replaces_them(
     spark, small_dir, tmp_path
 ):
