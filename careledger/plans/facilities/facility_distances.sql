@@ -1,6 +1,7 @@
 -- Haversine distances, in whole metres, of located facilities up to a degree of latitude apart.
-WITH points AS (SELECT * REPLACE (lat::DOUBLE AS lat, lon::DOUBLE AS lon)
-FROM ${located_facilities})
+WITH points AS (
+    SELECT * REPLACE (lat::DOUBLE AS lat, lon::DOUBLE AS lon) FROM ${located_facilities}
+)
 SELECT a.cod_cnes, b.cod_cnes AS other, b.status AS other_status, b.nivel_atencao AS other_levels,
     round(2 * 6371000 * asin(least(1, sqrt(
         sin(radians(b.lat - a.lat) / 2) ** 2

@@ -48,8 +48,9 @@ WITH steps(step, target) AS (
     QUALIFY row_number() OVER (PARTITION BY delivery_id ORDER BY step, severity) = 1
 ), files AS (
     SELECT delivery_id, target,
-        CASE WHEN step > stop THEN 'not_run' WHEN step = stop
-            THEN fault ELSE 'loaded' END AS outcome
+        CASE
+            WHEN step > stop THEN 'not_run' WHEN step = stop THEN fault ELSE 'loaded'
+        END AS outcome
     FROM (SELECT DISTINCT delivery_id, target FROM load_lines)
     JOIN steps USING (target)
     LEFT JOIN first_faults USING (delivery_id)

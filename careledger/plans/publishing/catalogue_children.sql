@@ -8,8 +8,7 @@ WITH entries AS (
     SELECT parent_table, code, child_table, page, list(child_id ORDER BY child_id) AS ids
     FROM (
         SELECT *, ceil(
-            row_number() OVER (PARTITION BY parent_table, code,
-                child_table ORDER BY child_id)
+            row_number() OVER (PARTITION BY parent_table, code, child_table ORDER BY child_id)
             / 1000
         ) AS page
         FROM ${child_links}

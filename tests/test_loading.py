@@ -128,9 +128,8 @@ def test_the_log_names_each_offending_line_and_reason(loaded):
         (5, 2, "qtd_apresentada", "missing", None),
         (5, 2, "val_aprovado", "unreadable", "1,50"),
     ]
-    assert loaded.report.offences.where(
-        "delivery_id = 4"
-    ).first().line == DELIVERIES[4, "claims"][1]
+    offence = loaded.report.offences.where("delivery_id = 4").first()
+    assert offence.line == DELIVERIES[4, "claims"][1]
 
 
 def test_the_first_row_of_a_new_key_is_added_and_nothing_stored_changes(loaded):
