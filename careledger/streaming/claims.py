@@ -29,6 +29,9 @@ class ClaimLoader(StreamingJob):
     before a stop count as skipped there.
     """
 
+    # A limit could cut a delivery in two, and a file has to be checked whole.
+    max_increment_bytes = None
+
     def __init__(self, warehouse: Warehouse, folder: str | None = None):
         super().__init__(warehouse.spark, folder or f"{warehouse.location}/streams/load_claims")
         self.warehouse = warehouse
@@ -76,7 +79,8 @@ class OrphanHold(StreamingJob):
     """Releases a claim once the snapshot of exactly its facility and month has arrived.
 
     A join of two streams without a time limit would keep every claim in its state for ever. Here
-    only the waiting claims are carried from one increment to the next.
+    only the waiting claims are carried from one increment to the next. A release is final: if a
+    facility month arrives again, its claims keep the snapshot that released them.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):

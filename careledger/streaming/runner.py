@@ -32,6 +32,8 @@ class StreamingJob(ABC):
     """
 
     output_mode = "append"
+    max_increment_bytes: int | None = 64 * 1024**3
+    """A larger backlog is worked off in several increments, so that a stop loses little work."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
@@ -64,6 +66,8 @@ class StreamingJob(ABC):
         streams ignore, and then arrive at once when it is renamed.
         """
         reader = self.spark.readStream.schema(table.schema).option("maxFileAge", _ANY_AGE)
+        if self.max_increment_bytes:
+            reader = reader.option("maxBytesPerTrigger", self.max_increment_bytes)
         return reader.parquet(table_path(landing_dir, table), recursiveFileLookup=True)
 
     def replay(self, increments: Mapping[Table, Sequence[DataFrame]]) -> None:
