@@ -67,20 +67,7 @@ def read_csv_folder(spark: SparkSession, folder: str, number: str, label: str) -
             F.regexp_replace("value", r"\r\z", "").alias("line"),
         )
     )
-    splits = (
-        lines.groupBy("_path", "_start")
-        .agg(F.min("_place").alias("_first_place"), F.count("*").alias("_size"))
-        .withColumns(_file_identity(_relative_path(spark, folder), number, label))
-    )
-    in_file = Window.partitionBy(number, label).orderBy("_path", "_start")
-    clash = F.format_string("Sending %d has more than one %s.csv", number, label)
-    repeats_header = (F.col("_start") == 0) & (F.row_number().over(in_file) > 1)
-    kept_so_far = F.sum(F.col("_size") - F.col("_repeats_header").cast("int")).over(in_file)
-    shift = F.when(
-        F.col("_file") == F.first("_file").over(in_file),
-        kept_so_far - F.col("_size") + 1 - F.col("_first_place"),
-    ).otherwise(F.raise_error(clash))
-    placed = splits.withColumn("_repeats_header", repeats_header).withColumn("_shift", shift)
+    placed = _placed_splits(lines, _relative_path(spark, folder), number, label)
     return (
         lookup(lines, placed, ["_path", "_start"])
         .where("NOT (_repeats_header AND _place = _first_place)")
@@ -88,6 +75,36 @@ def read_csv_folder(spark: SparkSession, folder: str, number: str, label: str) -
     )
 
 
+def _placed_splits(lines: DataFrame, path: Column, number: str, label: str) -> DataFrame:
+    """Each split with its file, and the ``_shift`` that turns its places into line numbers."""
+    splits = lines.groupBy("_path", "_start").agg(
+        F.min("_place").alias("_first_place"),
+        F.min_by(F.xxhash64("line"), "_place").alias("_first_line"),
+        F.count("*").alias("_size"),
+    )
+    # Shorter names come first, so that part-99999 precedes part-100000.
+    in_file = Window.partitionBy(number, label).orderBy(F.length("_path"), "_path", "_start")
+
+    def differs(column: str) -> Column:
+        return F.col(column) != F.first(column).over(in_file)
+
+    def fail(problem: str) -> Column:
+        return F.raise_error(F.format_string(f"Sending %d has {problem} %s.csv", number, label))
+
+    repeats_header = F.col("_repeats_header")
+    kept_so_far = F.sum(F.col("_size") - repeats_header.cast("int")).over(in_file)
+    shift = (
+        F.when(differs("_file"), fail("more than one"))
+        .when(repeats_header & differs("_first_line"), fail("different headers in"))
+        .otherwise(kept_so_far - F.col("_size") + 1 - F.col("_first_place"))
+    )
+    return (
+        splits.withColumns(_file_identity(path, number, label))
+        .withColumn("_repeats_header", (F.col("_start") == 0) & (F.row_number().over(in_file) > 1))
+        .withColumn("_shift", shift)
+    )
+
+
 def _relative_path(spark: SparkSession, folder: str) -> Column:
     """``_path`` from the slash after ``folder`` on."""
     depth = urlsplit(files.qualified(spark, str(folder))).path.rstrip("/").count("/")

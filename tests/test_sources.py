@@ -63,6 +63,18 @@ def test_two_files_of_one_name_in_one_sending_are_an_error(spark, tmp_path):
         read_csv_folder(spark, tmp_path, *FILE).collect()
 
 
+def test_parts_with_different_headers_are_an_error(spark, tmp_path):
+    (tmp_path / "t.csv").mkdir()
+    (tmp_path / "t.csv" / "part-0.csv").write_text("a,b\n1,2\n")
+    (tmp_path / "t.csv" / "part-1.csv").write_text("b,a\n2,1\n")
+    with pytest.raises(PySparkException, match="Sending 1 has different headers in t.csv"):
+        read_csv_folder(spark, tmp_path, *FILE).collect()
+
+
+def test_a_folder_without_files_has_no_lines(spark, tmp_path):
+    assert read_csv_folder(spark, tmp_path, *FILE).isEmpty()
+
+
 def test_a_failed_write_leaves_the_last_version_current(spark, tmp_path):
     output = VersionedFolder(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
