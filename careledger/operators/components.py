@@ -28,7 +28,7 @@ CHUNK_EDGES = 1_000_000
 def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> DataFrame:
     """Each ``node`` of the undirected edges ``src``, ``dst`` with its ``component``.
 
-    Nodes are strings. A component is named after one of its nodes; which one is not defined.
+    Nodes are strings or integers. A component is named after one of them; which is not defined.
     """
     passes = []
     for seed in count():
@@ -61,7 +61,8 @@ def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
 
 def _leaders(edges: DataFrame, seed: int, chunk_edges: int) -> DataFrame:
     ranked = edges.selectExpr("src", "dst", f"xxhash64({seed}, src)", f"xxhash64({seed}, dst)")
-    proposals = ranked.mapInArrow(_proposer(chunk_edges), "node string, leader string, rank long")
+    kind = edges.schema["src"].dataType.simpleString()
+    proposals = ranked.mapInArrow(_proposer(chunk_edges), f"node {kind}, leader {kind}, rank long")
     return proposals.groupBy("node").agg(F.min_by("leader", "rank").alias("leader"))
 
 
