@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 CHUNK_SIZE = 1 << 20
-MEMO_ENTRIES = 600_000
+MEMO_ENTRIES = 300_000
 
 Kernel = Callable[[pa.Array], Sequence]
 """Turns a chunk of values into result columns, each with one entry per value."""
@@ -45,7 +45,11 @@ def with_fields(rows: DataFrame, record: Column, names: Sequence[str]) -> DataFr
 
 
 def with_results(
-    rows: DataFrame, values: Column, start: Callable[[], Kernel], columns: str
+    rows: DataFrame,
+    values: Column,
+    start: Callable[[], Kernel],
+    columns: str,
+    chunk_size: int = CHUNK_SIZE,
 ) -> DataFrame:
     """Append the ``columns`` (in DDL) that a kernel computes from ``values``, without a shuffle.
 
@@ -58,7 +62,7 @@ def with_results(
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kernel = start()
         for batch in batches:
-            for chunk in chunks(batch):
+            for chunk in chunks(batch, chunk_size):
                 results = zip(kernel(batch[chunk]), fields, strict=True)
                 arrays = [pa.array(result, field.type) for result, field in results]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
@@ -100,13 +104,38 @@ def split_words(texts: pa.Array) -> pa.ListArray:
     return as_lists(parts.values.filter(is_word), bounds_of(is_word)[parts.offsets.to_numpy()])
 
 
+class Memo:
+    """Applies one function of text arrays, working out each distinct value only once.
+
+    It keeps the first ``entries`` results for later calls, since frequent values are met early.
+    """
+
+    def __init__(self, entries: int = MEMO_ENTRIES):
+        self._entries = entries
+        self._known = pa.array([], pa.string())
+        self._results: list[pa.Array] = []
+
+    def apply(self, compute: Callable[[pa.Array], pa.Array], values: pa.Array) -> pa.Array:
+        n_known = len(self._known)
+        coded = pa.concat_arrays([self._known, values.cast(pa.string())]).dictionary_encode()
+        new = pa.concat_arrays([coded.dictionary[n_known:]])
+        results = pa.concat_arrays([*self._results, compute(new)])
+        self._known, self._results = coded.dictionary[: self._entries], [results[: self._entries]]
+        return results.take(coded.indices[n_known:])
+
+
+def joined_lists(lists: pa.ListArray, bounds: pa.Array | np.ndarray) -> pa.ListArray:
+    """One list for each run ``lists[bounds[i] : bounds[i + 1]]``, without copying a value."""
+    return as_lists(lists.values, lists.offsets.take(bounds))
+
+
 class SegmentMemo:
     """Encodes texts segment by segment, and a segment that comes again only once.
 
     A full memo forgets its newer half, since frequent segments tend to be met early.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], entries: int = MEMO_ENTRIES):
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], entries: int = 600_000):
         self._encode = encode
         self._entries = entries
         self._known: dict[str, bytes] = {}

@@ -5,15 +5,15 @@ ordered by score and then by position, and the best pair is merged until none is
 
 No merge can cross two characters that stand side by side in no piece. Texts are cut there, and the
 agenda runs once for each distinct segment. The ``sentencepiece`` library supplies the vocabulary
-and the normalisation, and every Arrow batch is checked against it: a difference fails the job.
+and the normalisation. In every Arrow batch it also encodes all those segments and decodes all
+texts, and any difference fails the job.
 """
 
 from __future__ import annotations
 
 import re
-from array import array
 from collections.abc import Callable
-from heapq import heapify, heappop, heappush
+from itertools import count, pairwise
 from operator import add
 from pathlib import Path
 
@@ -24,12 +24,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from careledger.llm.batches import SegmentMemo, as_lists, bounds_of, text_or_empty, with_results
+from careledger.llm.batches import (
+    Memo,
+    as_lists,
+    bounds_of,
+    chunks,
+    joined_lists,
+    text_or_empty,
+    with_results,
+)
+from careledger.llm.pair_agenda import PairAgenda
 
 SPACE = "▁"
 
-_PLACE_BITS = 32
-_PLACE_MASK = (1 << _PLACE_BITS) - 1
+# The larger a chunk, the more of its segments are repeats.
+_CHUNK_SIZE = 4 << 20
+_SEGMENTS_PER_CHECK = 256
+_CODE_POINTS = 0x110000
+_PRIVATE_USE = 0xE000
 _ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
 
 
@@ -75,7 +87,7 @@ def _apply(
         codec = PieceCodec(shipped.value)
         return lambda batch: work(codec, batch)
 
-    return with_results(rows, values, start, columns)
+    return with_results(rows, values, start, columns, _CHUNK_SIZE)
 
 
 class PieceCodec:
@@ -83,111 +95,103 @@ class PieceCodec:
 
     def __init__(self, model: bytes):
         self._library = library = SentencePieceProcessor(model_proto=model)
-        self._byte_ids = [library.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
-        if not all(map(library.is_byte, self._byte_ids)):
+        byte_ids = [library.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
+        if not all(map(library.is_byte, byte_ids)):
             raise ValueError("The SentencePiece model has no byte fallback")
         pieces = library.id_to_piece(list(range(library.get_piece_size())))
-        self._ids = {
-            piece: i
-            for i, piece in enumerate(pieces)
-            if not (library.is_byte(i) or library.is_control(i) or library.is_unknown(i))
-        }
-        # An agenda entry is one integer: the rank of the pair's score, then the pair's place.
-        costs = [-library.get_score(i) for i in self._ids.values()]
-        ranks = np.unique(costs, return_inverse=True)[1] + 1
-        self._priorities = dict(zip(self._ids, (ranks << _PLACE_BITS).tolist()))
-        self._letters, self._adjacent = _adjacency(list(self._ids))
-        self._memo = SegmentMemo(lambda segments: map(self._merge, segments))
-
-        surfaces = [piece.replace(SPACE, " ").encode() for piece in pieces]
-        for i in set(range(len(pieces))).difference(self._ids.values(), self._byte_ids):
-            surfaces[i] = library.decode([i]).encode()
-        for byte, i in enumerate(self._byte_ids):
-            surfaces[i] = bytes([byte])
-        self._surfaces = pa.array(surfaces, pa.binary())
-        self._silent = {i for i, surface in enumerate(surfaces) if not surface}
+        special = {i for i in range(len(pieces)) if library.is_control(i) or library.is_unknown(i)}
+        reserved = special.union(byte_ids)
+        ids = {piece: i for i, piece in enumerate(pieces) if i not in reserved}
+
+        ranks = np.unique([-library.get_score(i) for i in ids.values()], return_inverse=True)[1]
+        merges = [
+            (rank, ids[piece[:cut]], ids[piece[cut:]], ids[piece])
+            for piece, rank in zip(ids, ranks.tolist())
+            for cut in range(1, len(piece))
+            if piece[:cut] in ids and piece[cut:] in ids
+        ]
+        self._agenda, self._memo = PairAgenda(merges), Memo()
+        self._letters, self._adjacent = _adjacency(list(ids))
+        characters = [piece for piece in ids if len(piece) == 1]
+        self._character_ids = np.full(_CODE_POINTS, -1, dtype=np.int32)
+        self._character_ids[_code_points("".join(characters))] = [ids[c] for c in characters]
+        self._byte_ids = np.array(byte_ids, dtype=np.int32)
+        used = set("".join(ids))
+        self._separator = next(c for c in map(chr, count(_PRIVATE_USE)) if c not in used)
+
+        surfaces = {i: piece.replace(SPACE, " ").encode() for piece, i in ids.items()}
+        surfaces |= {i: library.decode([i]).encode() for i in special}
+        surfaces |= {i: bytes([byte]) for byte, i in enumerate(byte_ids)}
+        self._surfaces = pa.array([surfaces[i] for i in range(len(pieces))], pa.binary())
+        self._silent = {i for i in special if not surfaces[i]}
         adds_space = library.normalize("a").startswith(SPACE)
-        self._opening = {i for piece, i in self._ids.items() if adds_space and piece[0] == SPACE}
+        self._opening = {i for piece, i in ids.items() if adds_space and piece[0] == SPACE}
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        plain = texts.to_pylist()
-        segments = self._segments([self._library.normalize(text) for text in plain])
-        encoded = self._memo.encode(segments).to_pylist()
-        expected = [array("i", self._library.encode(text)).tobytes() for text in plain]
-        _check(encoded == expected, "Encoding")
-        bounds = bounds_of(list(map(len, encoded))) // array("i").itemsize
-        return as_lists(np.frombuffer(b"".join(encoded), np.intc), bounds)
+        segments = pa.concat_arrays([self._segments(texts[chunk]) for chunk in chunks(texts)])
+        return joined_lists(self._memo.apply(self._merge, segments.values), segments.offsets)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
-        bounds = bounds_of(ids.value_lengths().to_numpy())
-        lists = [part.tolist() for part in np.split(ids.flatten().to_numpy(), bounds[1:-1])]
-        surfaces = pc.binary_join(as_lists(self._surfaces.take(ids.flatten()), bounds), b"")
+        """A control id stands for no text, but the bytes on its two sides form no character."""
+        flat, bounds = ids.flatten().to_numpy(), bounds_of(ids.value_lengths().to_numpy())
+        surfaces = self._surfaces.take(flat)
+        cuts = np.union1d(bounds, np.flatnonzero(np.isin(flat, list(self._silent))))
+        runs = list(map(_lenient_text, pc.binary_join(as_lists(surfaces, cuts), b"").to_pylist()))
+        texts = ("".join(runs[start:end]) for start, end in pairwise(cuts.searchsorted(bounds)))
         decoded = []
-        for own_ids, surface in zip(lists, surfaces.to_pylist()):
-            first = next((i for i in own_ids if i not in self._silent), None)
-            decoded.append(_lenient_text(surface[1:] if first in self._opening else surface))
-        _check(decoded == [self._library.decode(own_ids) for own_ids in lists], "Decoding")
+        for own, text in zip(np.split(flat, bounds[1:-1]), texts):
+            first = next((i for i in own if i not in self._silent), None)
+            decoded.append(text[1:] if first in self._opening else text)
+            _check(decoded[-1] == self._library.decode(own.tolist()), "Decoding")
         return pa.array(decoded, pa.string())
 
-    def _segments(self, texts: list[str]) -> pa.ListArray:
-        joined = "".join(texts)
+    def _segments(self, texts: pa.Array) -> pa.ListArray:
+        normalised = [self._library.normalize(text) for text in texts.to_pylist()]
+        joined = "".join(normalised)
         letters = self._letters[_code_points(joined)]
-        text_bounds = bounds_of(list(map(len, texts)))
+        text_bounds = bounds_of(list(map(len, normalised)))
         is_cut = np.ones(len(letters) + 1, dtype=bool)
         is_cut[1:-1] = ~self._adjacent[letters[:-1], letters[1:]]
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
 
         data = (joined + " ").encode()
-        first_bytes = np.flatnonzero(np.frombuffer(data, np.uint8) >> 6 != 0b10)
+        first_bytes = np.flatnonzero(_opens_character(np.frombuffer(data, np.uint8)))
         offsets = pa.py_buffer(first_bytes[cuts].astype(np.int32))
         segments = pa.StringArray.from_buffers(len(cuts) - 1, offsets, pa.py_buffer(data))
         return as_lists(segments, np.searchsorted(cuts, text_bounds))
 
-    def _merge(self, segment: str) -> bytes:
-        """Work off the agenda. ``offers`` tells a place's current entry from outdated ones."""
-        priority, end = self._priorities.get, len(segment)
-        symbols = list(segment)
-        ranked = enumerate(map(priority, map(add, segment, segment[1:])))
-        offers = [rank and rank + place for place, rank in ranked]
-        agenda = list(filter(None, offers))
-        offers.append(None)
-        heapify(agenda)
-        while agenda:
-            entry = heappop(agenda)
-            left = entry & _PLACE_MASK
-            if offers[left] != entry:
-                continue
-            right = left + len(symbols[left])
-            merged = symbols[left] = symbols[left] + symbols[right]
-            symbols[right] = offers[left] = offers[right] = None
-            after = left + len(merged)
-            if after < end and (rank := priority(merged + symbols[after])):
-                offers[left] = entry = rank + left
-                heappush(agenda, entry)
-            if left:
-                before = left - 1
-                while symbols[before] is None:
-                    before -= 1
-                offers[before] = None
-                if rank := priority(symbols[before] + merged):
-                    offers[before] = entry = rank + before
-                    heappush(agenda, entry)
-
-        ids, known = array("i"), self._ids
-        for symbol in filter(None, symbols):
-            if symbol in known:
-                ids.append(known[symbol])
-            else:
-                ids.extend(self._byte_ids[byte] for byte in symbol.encode())
-        return ids.tobytes()
+    def _merge(self, segments: pa.Array) -> pa.ListArray:
+        """A character that is no piece starts out as its bytes, which merge with nothing."""
+        plain = segments.to_numpy(zero_copy_only=False).tolist()
+        joined = "".join(plain)
+        data = np.frombuffer(joined.encode(), np.uint8)
+        opens = _opens_character(data)
+        character = self._character_ids[_code_points(joined)][np.cumsum(opens) - 1]
+        is_symbol = opens | (character < 0)
+        symbols = np.where(character < 0, self._byte_ids[data], character)[is_symbol]
+        bounds = bounds_of(is_symbol)[bounds_of(pc.binary_length(segments).to_numpy())]
+
+        ids = self._agenda.merge(symbols, bounds)
+        for start in range(0, len(ids), _SEGMENTS_PER_CHECK):
+            some = slice(start, start + _SEGMENTS_PER_CHECK)
+            self._check_segments(plain[some], ids[some])
+        return ids
+
+    def _check_segments(self, segments: list[str], ids: pa.ListArray) -> None:
+        """The library gets them as one text, kept apart by a character that is in no piece."""
+        expected = self._library.encode(self._separator.join(["", *segments, ""]))
+        separator = self._byte_ids[list(self._separator.encode())]
+        ends = np.repeat(np.cumsum(ids.value_lengths().to_numpy()), len(separator))
+        ours = np.insert(ids.flatten().to_numpy(), ends, np.tile(separator, len(segments)))
+        _check(self._library.encode(self._separator) + ours.tolist() == expected, "Encoding")
 
 
 def _adjacency(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """A small number for every code point, and which two of them stand side by side in a piece."""
     pairs = {pair for piece in pieces for pair in map(add, piece, piece[1:])}
     alphabet, numbers = np.unique(_code_points("".join(pairs)), return_inverse=True)
-    letters = np.full(0x110000, len(alphabet), dtype=np.int32)
+    letters = np.full(_CODE_POINTS, len(alphabet), dtype=np.int32)
     letters[alphabet] = np.arange(len(alphabet))
     adjacent = np.zeros((len(alphabet) + 1,) * 2, dtype=bool)
     adjacent[numbers[0::2], numbers[1::2]] = True
@@ -198,6 +202,10 @@ def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4")
 
 
+def _opens_character(utf8: np.ndarray) -> np.ndarray:
+    return utf8 >> 6 != 0b10
+
+
 def _lenient_text(data: bytes) -> str:
     """Every byte that belongs to no character becomes a replacement character of its own."""
     try:
