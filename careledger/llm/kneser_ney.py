@@ -66,7 +66,7 @@ def estimate(counts: Counts, folds: list[int]) -> BigramModels:
     predecessors = _totals(second, seen > 0, size) + rare_before
     all_predecessors = _totals(second, _pooled(seen) > 0, size) + _pooled(rare_before)
     mass = _blend(predecessors, all_predecessors, word_trust, share)
-    freed = (all_predecessors - _discounted(all_predecessors)).sum() + DISCOUNT
+    freed = max(np.minimum(all_predecessors, DISCOUNT).sum(), DISCOUNT)
     unigram = (mass + freed / size) / (mass.sum(axis=0) + freed)
 
     mass = _blend(seen, _pooled(seen), np.maximum(_trust(seen, share), word_trust[second]), share)
