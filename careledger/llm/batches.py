@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import string
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import islice
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -127,27 +126,3 @@ class Memo:
 def joined_lists(lists: pa.ListArray, bounds: pa.Array | np.ndarray) -> pa.ListArray:
     """One list for each run ``lists[bounds[i] : bounds[i + 1]]``, without copying a value."""
     return as_lists(lists.values, lists.offsets.take(bounds))
-
-
-class SegmentMemo:
-    """Encodes texts segment by segment, and a segment that comes again only once.
-
-    A full memo forgets its newer half, since frequent segments tend to be met early.
-    """
-
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], entries: int = 600_000):
-        self._encode = encode
-        self._entries = entries
-        self._known: dict[str, bytes] = {}
-
-    def encode(self, segments: pa.ListArray) -> pa.BinaryArray:
-        """The encodings of each list's segments, joined."""
-        if len(self._known) > self._entries:
-            self._known = dict(islice(self._known.items(), self._entries // 2))
-        known = self._known
-        coded = segments.values.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        new = [segment for segment in distinct if segment not in known]
-        known.update(zip(new, self._encode(new), strict=True))
-        encodings = pa.array([known[segment] for segment in distinct], pa.binary())
-        return pc.binary_join(as_lists(encodings.take(coded.indices), segments.offsets), b"")

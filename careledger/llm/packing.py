@@ -10,25 +10,22 @@ Token ids are kept as little-endian unsigned 32-bit integers: ``numpy.frombuffer
 
 from __future__ import annotations
 
-from itertools import pairwise
-from pathlib import Path
-
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from careledger.llm.batches import SegmentMemo, bounds_of, split_words, text_or_empty, with_results
+from careledger.llm.batches import bounds_of, text_or_empty, with_results
+from careledger.llm.text_encoders import Encoder, TokenizerFile
 from careledger.operators.joins import lookup
 from careledger.workspace import staged
 
 SEQUENCE_LENGTH = 4096
 ID_BYTES = 4
 
-_WORDS_PER_CALL = 128
+# The larger a chunk, the more of its words are repeats.
+_CHUNK_BYTES = 4 << 20
 
 
 def pack_documents(
@@ -36,7 +33,6 @@ def pack_documents(
     tokenizer_path: str,
     end_id: int,
     sequence_length: int = SEQUENCE_LENGTH,
-    by_word: bool = False,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -47,27 +43,22 @@ def pack_documents(
     ``doc_tokens``, ``sequence_id``, ``offset`` in that sequence, and the ``ids`` themselves.
     Documents keep the order of the input's partitions and rows.
 
-    Set ``by_word`` for a tokenizer that drops white space: each distinct word is then encoded
-    once. One that keeps white space is refused.
-
     Texts of any length are packed whole, and a null or empty one is ``end_id`` alone. Every row is
     packed, whether its id is null or repeated, and no rows give none. Other columns are ignored,
     whatever their names.
     """
     if sequence_length < 1:
         raise ValueError("sequence_length must be at least 1")
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    if by_word and not _PartitionTokenizer(definition, end_id, by_word).drops_white_space():
-        raise ValueError(f"{tokenizer_path} keeps white space, so it cannot encode word by word")
-    shipped = docs.sparkSession.sparkContext.broadcast(definition)
+    shipped = docs.sparkSession.sparkContext.broadcast(tuple(TokenizerFile.read(tokenizer_path)))
 
     # Stored, so that both passes see the same offsets even if an executor is lost between them.
     tokenised = staged(
         with_results(
             docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")),
             text_or_empty("text"),
-            lambda: _PartitionTokenizer(shipped.value, end_id, by_word),
+            lambda: _PartitionTokenizer(TokenizerFile(*shipped.value).encoder(), end_id),
             "ids binary, doc_tokens long, part long, before_in_part long",
+            _CHUNK_BYTES,
         ).drop("text")
     )
     totals = tokenised.groupBy("part").agg(F.sum("doc_tokens").alias("total"))
@@ -119,38 +110,17 @@ def assemble_sequences(
 class _PartitionTokenizer:
     """Tokenises the texts of one partition in order, and counts the tokens so far."""
 
-    def __init__(self, definition: str, end_id: int, by_word: bool):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._end = end_id.to_bytes(ID_BYTES, "little")
-        self._memo = SegmentMemo(self._encode_words) if by_word else None
+    def __init__(self, encode: Encoder, end_id: int):
+        self._encode = encode
+        self._end_id = end_id
         self._so_far = 0
 
     def __call__(self, texts: pa.Array) -> list:
-        if self._memo:
-            bodies = self._memo.encode(split_words(texts))
-        else:
-            bodies = pa.array(map(self._encode_text, texts.to_pylist()), pa.binary())
-        ids = pc.binary_join_element_wise(bodies, self._end, b"")
-        lengths = pc.binary_length(ids).to_numpy() // ID_BYTES
-        bounds = self._so_far + bounds_of(lengths)
-        self._so_far = bounds[-1]
-        return [ids, lengths, np.full(len(ids), TaskContext.get().partitionId()), bounds[:-1]]
-
-    def drops_white_space(self) -> bool:
-        probe = " It's  one\ttext,\r\n\nof 12 words\v\f(or so) "
-        return self._encode_text(probe) == b"".join(self._encode_words(probe.split()))
-
-    def _encode_text(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        encoded = []
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL]
-            result = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(result.ids, "<u4").tobytes()
-            bounds = np.searchsorted(result.word_ids, np.arange(len(some) + 1)) * ID_BYTES
-            encoded += [ids[begin:end] for begin, end in pairwise(bounds.tolist())]
-        return encoded
+        bodies = self._encode(texts)
+        lengths = bodies.value_lengths().to_numpy() + 1
+        bounds = bounds_of(lengths)
+        stream = np.insert(bodies.flatten().to_numpy(), np.cumsum(lengths - 1), self._end_id)
+        ids = [own.tobytes() for own in np.split(stream.astype("<u4"), bounds[1:-1])]
+        before = self._so_far + bounds[:-1]
+        self._so_far += bounds[-1]
+        return [ids, lengths, np.full(len(ids), TaskContext.get().partitionId()), before]

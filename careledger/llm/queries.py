@@ -142,18 +142,22 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The documents cut into sequences of 4,096 tokens: each piece with its ids and their CRC."""
     tokenizer = _tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
-    pieces = pack_documents(docs, tokenizer, END_OF_DOCUMENT, by_word=True)
+    pieces = pack_documents(docs, tokenizer, END_OF_DOCUMENT)
     checksum, place = F.crc32("ids").alias("ids_crc32"), ["sequence_id", "offset"]
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", *place, "ids")
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where every piece of every document lies in the training sequences."""
     docs = read_corpus_table(spark, data_dir, "documents")
     return training_pieces(docs, tokenizer_dir).drop("ids")
 
 
-def piece_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def piece_digests(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """The number and digest of every document's SentencePiece ids, and that of their decoding."""
     docs = read_corpus_table(spark, data_dir, "documents")
     return round_trip_pieces(docs, _tokenizer_file(PIECE_MODEL, tokenizer_dir)).select(
