@@ -58,7 +58,7 @@ class Page:
         self.runs: list[tuple[Element | None, str]] = []
         self._open = self.elements[:1]
         self._depths: dict[str, list[int]] = defaultdict(list)
-        position = 1 if html.startswith("﻿") else 0
+        position = 1 if html.startswith("\ufeff") else 0
         for markup in _MARKUP.finditer(html):
             self._add_text(html[position : markup.start()])
             position = markup.end()

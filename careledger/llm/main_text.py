@@ -256,6 +256,8 @@ def _furniture(page: Page) -> set[Element]:
 
     furniture, article_headers = set(), set()
     for element in page.elements:
+        if element in spared:
+            continue
         words = _name_words(element)
         is_header = element.tag == "header" or not words.isdisjoint(HEADER_WORDS)
         suspect = (
@@ -266,11 +268,10 @@ def _furniture(page: Page) -> set[Element]:
         )
         if element.tag != "header" and element in headed and 2 * chars[element] > chars[None]:
             suspect = is_header = False
-        if element.parent in furniture or (suspect or _is_marked(element)) and element not in spared:
+        if element.parent in furniture or suspect or _is_marked(element):
             furniture.add(element)
-        elif element.tag not in HEADINGS and element not in spared:
-            if is_header or element.parent in article_headers:
-                article_headers.add(element)
+        elif element.tag not in HEADINGS and (is_header or element.parent in article_headers):
+            article_headers.add(element)
     return furniture | article_headers
 
 

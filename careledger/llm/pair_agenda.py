@@ -17,7 +17,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from careledger.llm.batches import as_lists, bounds_of
+from careledger.llm.batches import as_lists
 
 LONG_SEGMENT = 48
 
@@ -32,7 +32,7 @@ _GONE = -1
 
 
 class PairAgenda:
-    """Applies ``merges``, each given as (rank, left, right, merged). Symbols are integers from 0."""
+    """Applies ``merges``, each (rank, left, right, merged). Symbols are integers from 0."""
 
     def __init__(self, merges: Sequence[Sequence[int]], long_segment: int = LONG_SEGMENT):
         rank, left, right, merged = np.array(merges, np.int64).reshape(-1, 4).T

@@ -211,7 +211,7 @@ def _lenient_text(data: bytes) -> str:
     try:
         return data.decode()
     except UnicodeDecodeError:
-        return _ESCAPED_BYTE.sub("�", data.decode(errors="surrogateescape"))
+        return _ESCAPED_BYTE.sub("\ufffd", data.decode(errors="surrogateescape"))
 
 
 def _check(agrees: bool, step: str) -> None:

@@ -69,8 +69,9 @@ def top_k_inner_products(
     def search_tile(block: pa.Table, shard: pa.Table) -> pa.Table:
         return _search(block, shard, wanted) if len(block) and len(shard) else nothing
 
-    by_tile = _deal(asked, "block", blocks, "shard", shards).groupBy("block", "shard")
-    tiles = by_tile.cogroup(_deal(stored, "shard", shards, "block", blocks).groupBy("block", "shard"))
+    blocks_by_tile = _deal(asked, "block", blocks, "shard", shards).groupBy("block", "shard")
+    shards_by_tile = _deal(stored, "shard", shards, "block", blocks).groupBy("block", "shard")
+    tiles = blocks_by_tile.cogroup(shards_by_tile)
     lists = _merge(tiles.applyInArrow(search_tile, schema), shards, fan_in, wanted)
 
     best = F.expr("filter(best, hit -> hit.id <> query_id)" if skip_own_id else "best")

@@ -160,7 +160,8 @@ def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """
     tokenised = urls.select("url", tokens_of(F.col("url")).alias("own"))
     probes = tokenised.withColumn("anchor", F.explode("own"))
-    fitting = lookup(probes, rules, ["anchor"], "inner").where("size(array_except(tokens, own)) = 0")
+    candidates = lookup(probes, rules, ["anchor"], "inner")
+    fitting = candidates.where("size(array_except(tokens, own)) = 0")
     best = F.max(F.struct("confidence", "support", "verdict", "tokens")).alias("best")
     return (
         fitting.groupBy("url")
