@@ -14,9 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from careledger.session import set_defaults
+
 CHUNK_SIZE = 1 << 20
 MEMO_ENTRIES = 300_000
 
+# A batch is held several times over on its way to Python, and Spark's default is 64 MB.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 Kernel = Callable[[pa.Array], Sequence]
 """Turns a chunk of values into result columns, each with one entry per value."""
 
@@ -52,8 +57,10 @@ def with_results(
 ) -> DataFrame:
     """Append the ``columns`` (in DDL) that a kernel computes from ``values``, without a shuffle.
 
-    Each task calls ``start`` once for its kernel. Only ``values`` leaves the JVM.
+    Each task calls ``start`` once for its kernel. Only ``values`` leaves the JVM, in batches
+    of 4 MB unless the session sets another size.
     """
+    set_defaults(rows.sparkSession, _SMALL_BATCHES)
     schema = StructType.fromDDL(columns)
     fields = list(to_arrow_type(schema))
 
