@@ -41,6 +41,9 @@ FURNITURE_WORDS = frozenset(
 )
 HEADER_WORDS = frozenset(["header", "masthead"])
 
+# Text beside the headline counts this many times, so that a short article outweighs long comments.
+HEADLINE_WEIGHT = 4
+
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # Class names that describe a layout or a topic, such as "has-sidebar" or "tag-cookies".
 _DESCRIPTIVE_NAME = re.compile(r"(?<![a-z])(?:has|with|without|no|tag|category)[-_]\S*")
@@ -155,26 +158,32 @@ def measure(page: Page, furniture: set[Element]) -> dict[Element, Figures]:
 
 
 def _path_to_densest(page: Page, figures: dict[Element, Figures]) -> list[Element]:
-    """From the element with the highest density sum up to the body.
+    """From the body of text with the highest density sum up to the page's body.
 
-    A mere wrapper around a short article has that sum too, and a little more. It gives way to a
-    child that has most of the sum, unless it holds text itself.
+    Where the markup says which part of the page is the main one, the search stays in there.
     """
+    filled = [element for element in page.elements if figures[element].density]
+    marked = _with_descendants(page, {e for e in _main_landmarks(page) if figures[e].density})
+    headed = _with_descendants(page, {element.parent for element in filled if element.tag == "h1"})
 
-    def density_sum(element: Element) -> float:
-        return figures[element].density_sum
+    def standing(element: Element) -> tuple:
+        total = figures[element].density_sum * (HEADLINE_WEIGHT if element in headed else 1)
+        return total > 0, element in marked, total > 0 and _is_text(element, figures), total
 
-    path = [max(page.elements, key=density_sum)]
-    while path[0].children and not (figures[path[0]].loose_chars or _prose(path[0], figures)):
-        inner = max(path[0].children, key=density_sum)
-        if 3 * density_sum(inner) <= 2 * density_sum(path[0]):
-            break
-        path = [inner]
+    path = [max(page.elements, key=standing)]
     while path[-1].parent is not None:
         path.append(path[-1].parent)
     return path
 
 
+def _is_text(element: Element, figures: dict[Element, Figures]) -> bool:
+    """Whether it holds prose itself or a series of like parts, and does not just lay out others."""
+    if figures[element].loose_chars or _prose(element, figures):
+        return True
+    looks = [_look(child, figures) for child in element.children if figures[child].density]
+    return len(looks) > 1 and 3 * max(Counter(looks).values()) > 2 * len(looks)
+
+
 def _regions(
     path: list[Element], figures: dict[Element, Figures], threshold: float
 ) -> set[Element]:
@@ -185,12 +194,11 @@ def _regions(
     regions = {path[0]}
     lacks_opening = not any(child.tag == "h1" for child in path[0].children)
     for inner, outer in pairwise(path):
+        look = _look(inner, figures)
         for sibling in outer.children:
-            if _look(sibling) == _look(inner) and (
-                sibling.tag == "section"
-                or figures[sibling].density >= threshold
-                and 5 * figures[sibling].density_sum >= figures[inner].density_sum
-            ):
+            own = figures[sibling]
+            dense = own.density >= threshold and 5 * own.density_sum >= figures[inner].density_sum
+            if sibling.tag == inner.tag == "section" or (dense and _look(sibling, figures) == look):
                 regions.add(sibling)
         if lacks_opening and (prose := _prose(outer, figures)):
             lacks_opening = False
@@ -211,8 +219,9 @@ def _prose(element: Element, figures: dict[Element, Figures]) -> list[Element]:
     return blocks if any(block.tag in PARAGRAPHS for block in blocks) else []
 
 
-def _look(element: Element) -> tuple:
-    return element.tag, element.attributes.get("class"), "id" in element.attributes
+def _look(element: Element, figures: dict[Element, Figures]) -> tuple:
+    build = figures[element].holds_blocks, any(child.tag == "p" for child in element.children)
+    return element.tag, element.attributes.get("class"), "id" in element.attributes, *build
 
 
 def _is_link(element: Element) -> bool:
@@ -236,6 +245,16 @@ def _with_ancestors(elements: list[Element]) -> set[Element]:
     return members
 
 
+def _around_headlines(page: Page) -> set[Element]:
+    return _with_ancestors([element for element in page.elements if element.tag == "h1"])
+
+
+def _main_landmarks(page: Page) -> list[Element]:
+    """The ``main`` element, and ``article`` elements with a headline."""
+    headed = _around_headlines(page)
+    return [e for e in page.elements if e.tag == "main" or (e.tag == "article" and e in headed)]
+
+
 def _furniture(page: Page) -> set[Element]:
     """The elements whose own text is furniture.
 
@@ -243,9 +262,8 @@ def _furniture(page: Page) -> set[Element]:
     class name or a form also does not count around the headline and most of the text. Of an
     article's own header, the headings stay. Articles within an article are comments.
     """
-    headed = _with_ancestors([element for element in page.elements if element.tag == "h1"])
+    headed, spared = _around_headlines(page), _with_ancestors(_main_landmarks(page))
     landmarks = [element for element in page.elements if element.tag in ("article", "main")]
-    spared = _with_ancestors([mark for mark in landmarks if mark.tag == "main" or mark in headed])
     in_landmark = _with_descendants(page, set(landmarks))
     in_article = _with_descendants(page, {mark for mark in landmarks if mark.tag == "article"})
     chars: Counter[Element | None] = Counter()
