@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,9 +16,10 @@ T = TypeVar("T")
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """The actions' results, in order. A failure is raised only after all of them have ended.
 
-    The actions keep the caller's job group and tags, so cancelling the caller cancels them too.
+    The actions keep the caller's scratch space, job group and tags, so cancelling the caller
+    cancels them too.
     """
     tasks = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(max_workers=max(len(tasks), 1)) as pool:
-        futures = [pool.submit(task) for task in tasks]
+        futures = [pool.submit(copy_context().run, task) for task in tasks]
     return [future.result() for future in futures]

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import re
+import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -31,6 +34,19 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def write_json(spark: SparkSession, path: str, value) -> None:
+    """Save a small value in a file that must not exist yet."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(bytearray(json.dumps(value), "utf-8"))
+
+
+def read_json(spark: SparkSession, path: str):
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return json.loads(bytes(stream.readAllBytes()))
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a path that does not exist yet."""
     file_system, location = _resolve(spark, source)
@@ -38,6 +54,18 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
+class ScratchFolder:
+    """A new folder with a random name below ``parent``. It can remove itself, and nothing else."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/scratch-{uuid.uuid4().hex}"
+        self._file_system, self._location = _resolve(spark, self.path)
+        self._file_system.mkdirs(self._location)
+
+    def close(self) -> None:
+        self._file_system.delete(self._location, True)
+
+
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

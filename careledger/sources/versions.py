@@ -19,6 +19,7 @@ from careledger.sources import files
 from careledger.workspace import new_folder
 
 _MARKER = "_COMPLETE"
+_NOTE = "_NOTE.json"
 
 
 @dataclass(frozen=True)
@@ -33,6 +34,10 @@ class VersionedFolder:
         folders = map(dirname, files.find(self.spark, self.path, f"v[0-9]*-*/{_MARKER}"))
         return dict(sorted((int(basename(f)[1:].split("-")[0]), f) for f in folders))
 
+    def has(self, number: int) -> bool:
+        """Whether this version is complete, without a look into any other."""
+        return bool(files.find(self.spark, self.path, f"v{number:06d}-*/{_MARKER}"))
+
     def current(self) -> str:
         """The folder of the newest complete version."""
         versions = self.versions()
@@ -51,6 +56,16 @@ class VersionedFolder:
             for folder in files.find(self.spark, version, pattern)
         }
 
+    def note(self, folder: str | None = None) -> dict:
+        """What a version, by default the newest, noted for the next one. Empty without a note."""
+        folders = [folder] if folder else list(self.versions().values())
+        has_note = folders and files.exists(self.spark, f"{folders[-1]}/{_NOTE}")
+        return files.read_json(self.spark, f"{folders[-1]}/{_NOTE}") if has_note else {}
+
+    def leave_note(self, folder: str, **values) -> None:
+        """Keep a few values with a version that is being written."""
+        files.write_json(self.spark, f"{folder}/{_NOTE}", values)
+
     @contextmanager
     def new_version(self, number: int | None = None) -> Iterator[str]:
         """A folder to write to, which becomes a version if the block ends without an error."""

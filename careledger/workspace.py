@@ -5,13 +5,18 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from careledger.sources.files import ScratchFolder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _choosing_folder = threading.Lock()
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,10 +47,8 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 def checkpointed_with(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
     """:func:`checkpointed` rows, and the values of aggregates over them from the same pass."""
-    observation = Observation()
-    named = [aggregate.alias(f"value_{i}") for i, aggregate in enumerate(aggregates)]
-    saved = checkpointed(rows.observe(observation, *named))
-    return saved, list(observation.get.values())
+    observed, observation = _observed(rows, aggregates)
+    return checkpointed(observed), list(observation.get.values())
 
 
 def staged(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -55,6 +58,31 @@ def staged(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     and Spark plans their joins from the table's real size.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, "staged")
+    folder = f"{_scratch_folder.get() or shared_folder(spark)}/staged-{uuid.uuid4().hex}"
     rows.write.parquet(folder, partitionBy=list(partition_by))
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def staged_with(
+    rows: DataFrame, *aggregates: Column, partition_by: Sequence[str] = ()
+) -> tuple[DataFrame, list]:
+    """:func:`staged` rows, and the values of aggregates over them from the same pass."""
+    observed, observation = _observed(rows, aggregates)
+    return staged(observed, partition_by), list(observation.get.values())
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Tables that are staged within the block are freed when it ends, so none may outlive it."""
+    with closing(ScratchFolder(spark, shared_folder(spark))) as folder:
+        outer = _scratch_folder.set(folder.path)
+        try:
+            yield
+        finally:
+            _scratch_folder.reset(outer)
+
+
+def _observed(rows: DataFrame, aggregates: Sequence[Column]) -> tuple[DataFrame, Observation]:
+    observation = Observation()
+    named = [aggregate.alias(f"value_{i}") for i, aggregate in enumerate(aggregates)]
+    return rows.observe(observation, *named), observation
