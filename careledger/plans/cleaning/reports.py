@@ -23,7 +23,7 @@ from careledger.functions.parsing import (
     procedure_code,
 )
 from careledger.functions.status import denial_reason
-from careledger.operators.costly import spread, with_columns_once
+from careledger.operators.costly import with_columns_once
 from careledger.operators.joins import matched, splittable, stack, unmatched
 from careledger.schema import AMOUNTS, CLAIMS, FIGURES, QUANTITIES, REPORT_LINES
 from careledger.sources.csv_files import write_csv
@@ -40,7 +40,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     An invalid line keeps its cells as ``raw_NAME``, for the quarantine. Missing money is allowed.
     """
     cells = (f"nullif(trim({name}), '') AS raw_{name}" for name in _CELLS)
-    trimmed = spread(lines, REPORT_LINES.key).selectExpr(*REPORT_LINES.key, "received_at", *cells)
+    trimmed = lines.selectExpr(*REPORT_LINES.key, "received_at", *cells)
     typed = with_columns_once(
         trimmed,
         {

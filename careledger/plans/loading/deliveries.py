@@ -25,7 +25,9 @@ def lines_for(lines: DataFrame, tables: Sequence[Table]) -> DataFrame:
     return lines.where(_is_one_of("target", [table.name for table in tables]))
 
 
-def typed_rows(lines: DataFrame, tables: Sequence[Table]) -> DataFrame:
+def typed_rows(
+    lines: DataFrame, tables: Sequence[Table], headers: DataFrame | None = None
+) -> DataFrame:
     """The data rows of all files for ``tables``, parsed in one pass.
 
     There is one column for each name that the tables declare, null in the rows of a table that
@@ -33,8 +35,8 @@ def typed_rows(lines: DataFrame, tables: Sequence[Table]) -> DataFrame:
     true if the row has no such cell and misses no required one. A null status becomes empty.
     """
     fields = _fields(tables)
-    headers = {name: F.expr(f"IF({_is_for(tables, name)}, '{name}', NULL)") for name in fields}
-    cells = cells_as_columns(lines_for(lines, tables), FILE, headers)
+    columns = {name: F.expr(f"IF({_is_for(tables, name)}, '{name}', NULL)") for name in fields}
+    cells = cells_as_columns(lines_for(lines, tables), FILE, columns, headers)
 
     raw = {name: f"raw_{name}" for name, field in fields.items() if field.type != TEXT}
     typed = cells.withColumnsRenamed(raw)

@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from urllib.parse import urlsplit
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from careledger.functions.text import empty_to_null
-from careledger.operators.joins import lookup
+from careledger.operators.joins import lookup, stack, unmatched
 from careledger.schema import Table
 from careledger.sources import files
 from careledger.sources.tables import read_table, table_path
@@ -48,15 +49,16 @@ def read_lines(spark: SparkSession, folder: str, table: Table) -> DataFrame:
 def read_csv_folder(spark: SparkSession, folder: str, number: str, label: str) -> DataFrame:
     """The CSV files below a folder as lines. The columns ``number`` and ``label`` name the file.
 
-    The label is the file's name without ``.csv``. The number is that of the first folder on its
-    path that is called like ``17`` or ``batch_id=17``, and 1 without such a folder. A ``NAME.csv``
-    folder that Spark wrote counts as one file: its parts in name order, under their common header.
+    The label is the file's name without ``.csv``, which may be in any case. The number is that of
+    the first folder on its path that is called like ``17`` or ``batch_id=17``, and 1 without such a
+    folder. A ``NAME.csv`` folder that Spark wrote counts as one file: its parts in name order,
+    under their common header.
 
     Large files are read in splits. A line's number is its position in its split plus the lines of
-    the splits before it. A file of zero bytes has no lines, and so leaves no trace.
+    the splits before it. A file of zero bytes has one blank line, so that it is reported too.
     """
     text = spark.read.text(
-        str(folder), lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.csv"
+        str(folder), lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]"
     )
     # Staged, because a second scan need not cut the files into the same splits.
     lines = staged(
@@ -67,12 +69,17 @@ def read_csv_folder(spark: SparkSession, folder: str, number: str, label: str) -
             F.regexp_replace("value", r"\r\z", "").alias("line"),
         )
     )
-    placed = _placed_splits(lines, _relative_path(spark, folder), number, label)
-    return (
+    path = _relative_path(spark, folder)
+    placed = staged(_placed_splits(lines, path, number, label))
+    numbered = (
         lookup(lines, placed, ["_path", "_start"])
         .where("NOT (_repeats_header AND _place = _first_place)")
         .select(number, label, (F.col("_place") + F.col("_shift")).alias("line_no"), "line")
     )
+    listing = spark.createDataFrame(pa.table({"_path": pa.array(text.inputFiles(), pa.string())}))
+    listed = listing.withColumns(_file_identity(path, number, label)).select(number, label)
+    empty = unmatched(listed.distinct(), placed, [number, label])
+    return stack([numbered, empty.withColumn("line_no", F.lit(1))])
 
 
 def _placed_splits(lines: DataFrame, path: Column, number: str, label: str) -> DataFrame:
@@ -115,6 +122,6 @@ def _file_identity(path: Column, number: str, label: str) -> dict[str, Column]:
     digits = empty_to_null(F.regexp_extract(path, r"/(?:\w+_id=)?([0-9]+)/", 1))
     return {
         number: F.coalesce(digits.cast("long"), F.lit(1)),
-        label: F.regexp_extract(path, r"/([^/]+)\.csv(?:/|\z)", 1),
-        "_file": F.regexp_extract(path, r"^(.*?\.csv)(?:/|\z)", 1),
+        label: F.regexp_extract(path, r"(?i)/([^/]+)\.csv(?:/|\z)", 1),
+        "_file": F.regexp_extract(path, r"(?i)^(.*?\.csv)(?:/|\z)", 1),
     }

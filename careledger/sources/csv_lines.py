@@ -1,7 +1,8 @@
 """CSV files as tables of lines, and their cells bound by header name.
 
 Senders order their columns as they like, so every file is read by its own header. The headers are
-found by one aggregate and joined back to the lines; no file has to fit in one task.
+found by a hash aggregate and staged, so that Spark knows their size when it plans the join back to
+the lines. The lines are never sorted, and no file has to fit in one task.
 
 A table of lines has two columns that name the file (the sending's number and a label), then
 ``line_no`` and ``line``.
@@ -16,31 +17,70 @@ from pyspark.sql import functions as F
 
 from careledger.functions.csv_cells import header_names, split_cells
 from careledger.functions.text import empty_to_null, has_visible_text
-from careledger.operators.costly import spread, with_columns_once
-from careledger.operators.joins import lookup
+from careledger.operators.costly import with_columns_once
+from careledger.operators.joins import lookup, matched
+from careledger.workspace import staged, staged_with
+
+# The text of so many leading lines rides along in the search for the headers. A header that comes
+# later, after that many blank lines, is fetched by a scan of its own.
+_OPENING_LINES = 8
+
+
+def file_headers(lines: DataFrame, file_key: Sequence[str]) -> DataFrame:
+    """Every file with its first non-blank line, ``header`` at ``header_no``, and its ``n_rows``.
+
+    A file of blank lines has no header and no rows.
+    """
+    marked = with_columns_once(lines, {"_visible": has_visible_text(F.col("line"))})
+    opening = F.expr(f"IF(_visible AND line_no BETWEEN 0 AND {_OPENING_LINES}, line, NULL)")
+    per_file = (
+        marked.groupBy(*file_key, opening.alias("text"))
+        .agg(F.expr("min(IF(_visible, line_no, NULL)) AS first"), F.expr("count_if(_visible) AS n"))
+        .groupBy(*file_key)
+        .agg(
+            F.min("first").alias("header_no"),
+            F.min_by("text", "first").alias("header"),
+            F.expr("greatest(sum(n) - 1, 0) AS n_rows"),
+        )
+    )
+    comes_late = F.expr("header IS NULL AND header_no IS NOT NULL")
+    headers, (n_late,) = staged_with(per_file, F.count_if(comes_late))
+    if not n_late:
+        return headers
+    wanted = headers.where(comes_late).withColumnRenamed("header_no", "line_no")
+    late = matched(lines, wanted, [*file_key, "line_no"]).select(*file_key, "line").distinct()
+    completed = lookup(headers, late, file_key).withColumn("header", F.coalesce("header", "line"))
+    return staged(completed.drop("line"))
 
 
 def cells_by_name(lines: DataFrame, file_key: Sequence[str]) -> DataFrame:
     """Each data row with ``cells``, a map from every header name to its text; empty is null."""
     names = F.array_distinct("_header")
     layout = {"_names": names, "_positions": F.transform(names, _position)}
-    texts = "transform(_positions, position -> get(_cells, position))"
-    return _data_rows(lines, file_key, layout).selectExpr(
-        *file_key, "line_no", f"map_from_arrays(_names, {texts}) AS cells"
+    texts = F.transform("_positions", lambda position: empty_to_null(F.get("_cells", position)))
+    return _data_rows(lines, file_key, file_headers(lines, file_key), layout).select(
+        *file_key, "line_no", F.map_from_arrays("_names", texts).alias("cells")
     )
 
 
 def cells_as_columns(
-    lines: DataFrame, file_key: Sequence[str], headers: Mapping[str, Column]
+    lines: DataFrame,
+    file_key: Sequence[str],
+    columns: Mapping[str, Column],
+    headers: DataFrame | None = None,
 ) -> DataFrame:
-    """Each data row with its ``line`` and one text column per entry of ``headers``.
+    """Each data row with its ``line`` and one text column per entry of ``columns``.
 
-    ``headers`` gives the header name to take each column from, and may depend on the file's key.
-    Empty cells, missing cells and columns that a file lacks are null.
+    ``columns`` gives the header name to take each column from, and may depend on the file's key.
+    Empty cells, missing cells and columns that a file lacks are null. A caller that has the
+    :func:`file_headers` already can pass them in.
     """
-    layout = {"_positions": F.transform(F.array(*headers.values()), _position)}
-    cells = (f"get(_cells, get(_positions, {i})) AS {name}" for i, name in enumerate(headers))
-    return _data_rows(lines, file_key, layout).selectExpr(*file_key, "line_no", "line", *cells)
+    if headers is None:
+        headers = file_headers(lines, file_key)
+    layout = {"_positions": F.transform(F.array(*columns.values()), _position)}
+    cells = (f"nullif(get(_cells, _positions[{i}]), '') AS {n}" for i, n in enumerate(columns))
+    rows = _data_rows(lines, file_key, headers, layout)
+    return rows.selectExpr(*file_key, "line_no", "line", *cells)
 
 
 def _position(name: Column) -> Column:
@@ -50,20 +90,15 @@ def _position(name: Column) -> Column:
 
 
 def _data_rows(
-    lines: DataFrame, file_key: Sequence[str], layout: Mapping[str, Column]
+    lines: DataFrame, file_key: Sequence[str], headers: DataFrame, layout: Mapping[str, Column]
 ) -> DataFrame:
     """The non-blank lines after each header, with ``_cells`` and their file's ``layout``."""
-    place = [*file_key, "line_no"]
-    visible = spread(lines.select(*place, "line"), place).where(has_visible_text(F.col("line")))
+    visible = lines.select(*file_key, "line_no", "line").where(has_visible_text(F.col("line")))
     layouts = (
-        visible.groupBy(*file_key)
-        .agg(F.min("line_no").alias("_header_no"), F.min_by("line", "line_no").alias("_header"))
-        .transform(with_columns_once, {"_header": header_names(F.col("_header"))})
+        headers.transform(with_columns_once, {"_header": header_names(F.col("header"))})
         .transform(with_columns_once, {"_reversed": F.reverse("_header")})
-        .withColumns(dict(layout))
-        .drop("_header", "_reversed")
+        .select(*file_key, "header_no", *(value.alias(name) for name, value in layout.items()))
     )
     # As an outer join, this can only ever broadcast the layouts, and never the lines.
-    data = lookup(visible, layouts, file_key).where("line_no IS DISTINCT FROM _header_no")
-    cells = F.transform(split_cells(F.col("line")), empty_to_null)
-    return with_columns_once(data, {"_cells": cells})
+    data = lookup(visible, layouts, file_key).where("line_no IS DISTINCT FROM header_no")
+    return with_columns_once(data, {"_cells": split_cells(F.col("line"))})

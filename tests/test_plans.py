@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 
 import pytest
@@ -12,12 +13,14 @@ from careledger.jobs import JOBS
 from careledger.operators.asof import asof_join
 from careledger.operators.dedup import unique_entries
 from careledger.operators.joins import lookup
-from careledger.schema import CLAIMS
-from careledger.sources.tables import read_table
+from careledger.schema import CLAIMS, LOAD_LINES
+from careledger.sources import csv_lines
+from careledger.sources.tables import read_table, table_path
 from careledger.sources.warehouse import Warehouse
+from careledger.workspace import staged_with
 from tests.building import month
 
-# The jobs that run nothing until their result is asked for, so that one plan shows all their work.
+# The jobs that stage at most a small side table, so that one plan shows all their heavy work.
 LAZY_JOBS = """
     approx_quantity_quantiles billing_status_gaps blocked_deletes care_level_by_month
     catalogue_children ceiling_streaks claims_with_parents classification_coverage classified_claims
@@ -85,3 +88,22 @@ def test_the_hot_key_of_a_lookup_or_as_of_join_is_split(spark):
     ):
         assert joined.toArrow().num_rows == 60_000
         assert "skew=true" in plan_of(joined)
+
+
+def test_raw_lines_meet_their_headers_without_a_sort_or_a_shuffle(
+    spark, sample_dir, configure, monkeypatch
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "200k"})
+    assert os.path.getsize(table_path(sample_dir, LOAD_LINES)) > 200 * 1024
+    searches = []
+
+    def noting(rows, *aggregates):
+        searches.append(plan_of(rows))
+        return staged_with(rows, *aggregates)
+
+    monkeypatch.setattr(csv_lines, "staged_with", noting)
+    plan = plan_of(JOBS["csv_scan"](spark, sample_dir))
+    assert "BroadcastHashJoin" in plan and not re.search("Sort|Exchange hash", plan)
+    (search,) = searches
+    on_raw_lines = search.rpartition("Exchange")[2]
+    assert "HashAggregate" in on_raw_lines and "Sort" not in on_raw_lines
