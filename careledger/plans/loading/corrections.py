@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Collection
+from itertools import chain
+from posixpath import basename
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from careledger.functions.logic import any_of, names_where
 from careledger.functions.months import month_label
 from careledger.functions.status import filled_status
 from careledger.operators.dedup import last_per_key, unique_entries
-from careledger.operators.joins import lookup, stack
+from careledger.operators.joins import lookup, matched, stack, unmatched
 from careledger.plans.loading.deliveries import ARRIVAL_ORDER, well_typed_rows
 from careledger.schema import CLAIMS, FIGURES, LOAD_LINES
+from careledger.sources import files
 from careledger.sources.csv_files import read_lines
 from careledger.sources.pruning import in_months, months_of
 from careledger.sources.tables import read_table
@@ -63,24 +70,32 @@ def apply_corrections(claims: DataFrame, delivered: DataFrame) -> DataFrame:
 
 
 def merge_corrections(claims: DataFrame, delivered: DataFrame, copy: VersionedFolder) -> DataFrame:
-    """Bring the corrected ``copy`` up to date with the delivered rows, and return all of it.
+    """Bring the corrected ``copy`` up to date with the stored and delivered rows; return all of it.
 
     The copy is stored by month. A month is written when it first appears in ``claims``, and after
     that only when rows are delivered for it. These compete with the corrections that the month has
-    already, so deliveries may be merged again and in any order.
+    already, so deliveries may be merged again and in any order. Claims that were stored since, for
+    any other month, are added beside it as ``late`` files. Their ids tell them from the older ones.
     """
-    reader = claims.sparkSession.read.schema(apply_corrections(claims, delivered).schema)
-    if copied := copy.current_partitions("month=*"):
+    schema = apply_corrections(claims, delivered).schema
+    last_id, late = claims.agg(F.max("id")).first()[0], None
+    if copied := copy.current_partitions("month=*").keys():
         delivered = checkpointed(delivered)
-        touched = {month.isoformat()[:7] for month in months_of(delivered)} & copied.keys()
-        earlier = reader.parquet(*(copied[month] for month in touched))
-        delivered = stack([delivered, earlier.where("delivery_id IS NOT NULL")])
-        claims = claims.where(~month_label().isin(*(copied.keys() - touched)))
+        touched = _labels_of(delivered) & copied
+        earlier = _read_copy(copy, schema, touched).where("delivery_id IS NOT NULL")
+        delivered = stack([delivered, earlier])
+        is_untouched, covered = month_label().isin(*(copied - touched)), copy.note().get("last_id")
+        newer = claims.where(is_untouched & (covered is None or F.col("id") > covered))
+        late = _late_rows(newer, _read_copy(copy, schema, _labels_of(newer)))
+        claims = claims.where(~is_untouched)
 
-    merged = apply_corrections(claims, delivered).withColumn("month", month_label())
     with copy.new_version() as folder:
-        merged.hint("rebalance", "month").write.parquet(folder, partitionBy="month")
-    return reader.parquet(*copy.current_partitions("month=*").values()).drop(*ARRIVAL_ORDER)
+        for kind, rows in (("month", apply_corrections(claims, delivered)), ("late", late)):
+            if rows is not None:
+                labelled = rows.withColumn(kind, month_label()).hint("rebalance", kind)
+                labelled.write.parquet(folder, mode="append", partitionBy=kind)
+        copy.leave_note(folder, last_id=last_id)
+    return _read_copy(copy, schema).drop(*ARRIVAL_ORDER)
 
 
 def merge_claim_corrections(
@@ -94,6 +109,37 @@ def merge_claim_corrections(
     )
 
 
+def _late_rows(newer: DataFrame, copied: DataFrame) -> DataFrame:
+    """Rows for the keys that had no stored claim yet. One that was delivered keeps its figures."""
+    filled = newer.withColumn("situacao", filled_status())
+    first_of_key = unmatched(filled, copied.where("claim_id IS NOT NULL"), CLAIMS.key)
+    corrections = matched(copied.where("claim_id IS NULL"), filled, CLAIMS.key)
+    return apply_corrections(first_of_key, corrections)
+
+
+def _read_copy(
+    copy: VersionedFolder, schema: StructType, months: Collection[str] | None = None
+) -> DataFrame:
+    """Each month as it was last written whole, overlaid with the late rows added since."""
+    whole, late = {}, defaultdict(list)
+    for version in copy.versions().values():
+        for folder in files.find(copy.spark, version, "*=*"):
+            kind, month = basename(folder).split("=")
+            if months is not None and month not in months:
+                continue
+            if kind == "late":
+                late[month].append(folder)
+            else:
+                whole[month], late[month] = folder, []
+    reader = copy.spark.read.schema(schema)
+    additions = reader.parquet(*chain(*late.values()))
+    return stack([additions, unmatched(reader.parquet(*whole.values()), additions, CLAIMS.key)])
+
+
+def _labels_of(rows: DataFrame) -> set[str]:
+    return {month.isoformat()[:7] for month in months_of(rows)}
+
+
 def _figures(name: str) -> Column:
     return F.struct(*FIGURES).alias(name)
 
