@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from careledger.workspace import checkpointed
+from careledger.workspace import staged_with
 
 # ``monotonically_increasing_id`` keeps a row's position within its partition in this many low bits.
 _POSITION_BITS = 33
@@ -14,11 +14,12 @@ _POSITION_BITS = 33
 def with_new_ids(rows: DataFrame, above: int) -> DataFrame:
     """Add a unique ``id`` greater than ``above``, without a sort or a shuffle. Ids may have gaps.
 
-    The rows are checkpointed with their partition and position, so a retried task and every later
+    The rows are staged with their partition and position, so a retried task and every later
     use of the result see the same ids. Partitions take ids in turn, which keeps them nearly dense.
     """
-    placed = checkpointed(rows.withColumn("_place", F.monotonically_increasing_id()))
     partition = F.shiftright("_place", _POSITION_BITS)
+    marked = rows.withColumn("_place", F.monotonically_increasing_id())
+    placed, (last_partition,) = staged_with(marked, F.max(partition))
     position = F.col("_place").bitwiseAND((1 << _POSITION_BITS) - 1)
-    new_id = position * placed.rdd.getNumPartitions() + partition + (above + 1)
+    new_id = position * ((last_partition or 0) + 1) + partition + (above + 1)
     return placed.select(new_id.alias("id"), *rows.columns)

@@ -17,7 +17,7 @@ jobs depends on the number of tables alone.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property, partial
@@ -39,10 +39,10 @@ from careledger.plans.loading.deliveries import (
     typed_rows,
 )
 from careledger.schema import FACILITIES, WAREHOUSE_TABLES, Table, children_of
-from careledger.sources.pruning import months_of
+from careledger.sources.csv_lines import file_headers
 from careledger.sources.versions import VersionedFolder, write_table
 from careledger.sources.warehouse import Warehouse
-from careledger.workspace import staged
+from careledger.workspace import scratch_space, staged, staged_with
 
 REFUSALS = ("invalid", "orphan", "unknown_code")
 OFFENCE_COLUMNS = (*FILE, "line_no", "outcome", "column_name", "problem", "raw_value", "line")
@@ -60,6 +60,8 @@ class Submission:
     """The file, ``line_no``, ``line`` and the tables' columns. They are read several times."""
     bad_cells: DataFrame
     """The file, ``line_no``, ``line``, ``column_name``, ``problem`` and ``raw_value``."""
+    months: Sequence[date]
+    """The billing months that the rows fall in. No other stored month is read."""
 
 
 @dataclass(frozen=True)
@@ -80,6 +82,8 @@ class LoadReport:
     """Per file: ``outcome``, ``n_submitted``, ``n_inserted`` and ``n_skipped``."""
     offences: DataFrame
     """Each offending line with the reason. It includes those of files that were ``not_run``."""
+    last_old_ids: Mapping[Table, int]
+    """Per table, the id above which this run's rows lie."""
 
     def raise_if_refused(self) -> None:
         refused = self.files.where("outcome <> 'loaded'").count()
@@ -97,13 +101,16 @@ class FilesRefused(Exception):
 
 def submit_lines(lines: DataFrame, tables: Sequence[Table] = WAREHOUSE_TABLES) -> Submission:
     """Parse the delivered files for ``tables``, once. Files for other targets are ignored."""
-    rows = staged(typed_rows(lines, tables), partition_by=["target"])
-    # A file without data rows has lines all the same, and gets its place in the report.
-    seen = stack([lines_for(lines, tables).select(*FILE), rows.select(*FILE, "line_no")])
-    files = seen.groupBy(*FILE).agg(F.count("line_no").alias("n_submitted"))
+    # A file without data rows is listed all the same, and gets its place in the report.
+    headers = file_headers(lines_for(lines, tables), FILE)
+    files = headers.selectExpr(*FILE, "n_rows AS n_submitted")
+    month = F.col("competencia") if any(table.is_monthly for table in tables) else F.lit(None)
+    typed, seen = typed_rows(lines, tables, headers), F.collect_set(month.cast("string"))
+    rows, (labels,) = staged_with(typed, F.array_join(seen, " "), partition_by=["target"])
+    months = sorted(map(date.fromisoformat, labels.split()))
     labelled = [table for table in tables if any(field.labels for field in table.fields)]
     bad_cells = [type_violations(rows, tables), *(label_violations(rows, t) for t in labelled)]
-    return Submission(tables, files, rows, stack(bad_cells))
+    return Submission(tables, files, rows, stack(bad_cells), months)
 
 
 def load_log(warehouse: Warehouse) -> VersionedFolder:
@@ -125,11 +132,12 @@ def load(
         with load_log(warehouse).new_version() as folder:
             return load(warehouse, submission, policy, folder)
 
-    run = _Load(warehouse, submission, policy)
-    for wave in _waves(submission.tables):
-        run.check(wave)
-        run.insert(wave)
-    return run.report(log_folder)
+    with scratch_space(warehouse.spark):
+        run = _Load(warehouse, submission, policy)
+        for wave in _waves(submission.tables):
+            run.check(wave)
+            run.insert(wave)
+        return run.report(log_folder)
 
 
 def append_if_absent(
@@ -163,8 +171,9 @@ class _Load:
         self.policy = policy
         self.tables = list(submission.tables)
         self.refusal_scope = ["delivery_id"] if policy.stop_at_refusal else list(FILE)
-        lookups = [self._find_months, *(partial(warehouse.last_id, t) for t in self.tables)]
-        self.months, *self.last_ids = run_together(self.spark, lookups)
+        self.months = submission.months
+        lookups = [partial(warehouse.last_id, table) for table in self.tables]
+        self.last_ids = dict(zip(self.tables, run_together(self.spark, lookups)))
         self.offences: list[DataFrame] = []
         self.inserted: list[DataFrame] = []
 
@@ -184,10 +193,7 @@ class _Load:
             partial(write_table, self._outcomes(), f"{folder}/files"),
             partial(write_table, stack(self.offences), f"{folder}/offences"),
         ]
-        return LoadReport(*run_together(self.spark, writes))
-
-    def _find_months(self) -> list[date] | None:
-        return months_of(self.submission.rows) if any(t.is_monthly for t in self.tables) else None
+        return LoadReport(*run_together(self.spark, writes), self.last_ids)
 
     def _insert(self, table: Table) -> DataFrame:
         step = self.tables.index(table)
@@ -195,7 +201,7 @@ class _Load:
         scope = self.refusal_scope
         rows = lines_for(self.submission.rows, [table])
         accepted = unmatched(rows, refused.select(*scope).distinct(), scope)
-        new = append_if_absent(self.warehouse, table, accepted, self.months, self.last_ids[step])
+        new = append_if_absent(self.warehouse, table, accepted, self.months, self.last_ids[table])
         return new.select("delivery_id", F.lit(table.name).alias("target"))
 
     def _lacking(self, parent: Table, table: Table) -> DataFrame:

@@ -28,6 +28,7 @@ from careledger.schema import (
 )
 from careledger.sources.csv_files import read_lines
 from careledger.sources.warehouse import Warehouse
+from careledger.workspace import scratch_space
 
 
 def load_folder(
@@ -37,8 +38,9 @@ def load_folder(
     policy: LoadPolicy = LoadPolicy(),
 ) -> LoadReport:
     """Load the files in ``input_dir`` that are named after one of ``tables``; report on each."""
-    lines = read_lines(warehouse.spark, input_dir, LOAD_LINES)
-    return load(warehouse, submit_lines(lines, tables), policy)
+    with scratch_space(warehouse.spark):
+        lines = read_lines(warehouse.spark, input_dir, LOAD_LINES)
+        return load(warehouse, submit_lines(lines, tables), policy)
 
 
 def load_deliveries(
@@ -64,11 +66,11 @@ def load_reference_tables(
     """
     tables = (OCCUPATIONS, PROCEDURES, SHORT_NAMES, PRIMARY_CARE)
     warehouse = Warehouse.branch(spark, data_dir, output_dir)
-    load_folder(warehouse, data_dir, tables, LoadPolicy(stop_at_refusal=False))
+    report = load_folder(warehouse, data_dir, tables, LoadPolicy(stop_at_refusal=False))
 
     def inserted(table: Table) -> DataFrame:
         code, label, *others = table.data_columns
-        return warehouse.read_appended(table).selectExpr(
+        return _inserted(warehouse, report, table).selectExpr(
             f"'{table.name}' AS table_name", "id", f"{code} AS code", f"{label} AS label", *others
         )
 
@@ -99,5 +101,8 @@ def _load_table(
     spark: SparkSession, data_dir: str, output_dir: str | None, table: Table
 ) -> DataFrame:
     warehouse = Warehouse.branch(spark, data_dir, output_dir)
-    load_folder(warehouse, data_dir, [table])
-    return warehouse.read_appended(table)
+    return _inserted(warehouse, load_folder(warehouse, data_dir, [table]), table)
+
+
+def _inserted(warehouse: Warehouse, report: LoadReport, table: Table) -> DataFrame:
+    return warehouse.read_appended(table).where(f"id > {report.last_old_ids[table]:d}")

@@ -4,25 +4,7 @@ WITH all_snapshots AS (
     SELECT * EXCLUDE (extract_id, line_no)
     FROM ${clean_facility_extract} ANTI JOIN facilities USING (cod_cnes, competencia)
     QUALIFY row_number() OVER (PARTITION BY cod_cnes, competencia ORDER BY extract_id, line_no) = 1
-), batches AS ${consolidate_reports},
-unstored AS (
-    SELECT *
-    FROM batches ANTI JOIN claims USING (cod_cnes, competencia, cod_proced, cod_cbo, situacao)
-), refused AS (
-    SELECT batch_id FROM batches
-    WHERE try_cast(qtd_apresentada AS INTEGER) IS NULL OR try_cast(qtd_aprovada AS INTEGER) IS NULL
-        OR greatest(abs(val_apresentado), abs(val_aprovado)) >= 10000000000
-    UNION SELECT batch_id FROM batches ANTI JOIN all_snapshots USING (cod_cnes, competencia)
-    UNION SELECT batch_id FROM unstored ANTI JOIN procedure_codes USING (cod_proced)
-    UNION SELECT batch_id FROM unstored ANTI JOIN occupation_codes USING (cod_cbo)
-), all_claims AS (
-    SELECT * FROM claims
-    UNION ALL BY NAME
-    SELECT * FROM unstored ANTI JOIN refused USING (batch_id)
-    QUALIFY batch_id = min(batch_id) OVER (
-        PARTITION BY cod_cnes, competencia, cod_proced, cod_cbo, situacao
-    )
-)
+), all_claims AS ${claims_after_reports}
 SELECT competencia, nivel_atencao_efetivo, count(*) AS n_claims, count(batch_id) AS n_new,
     sum(qtd_apresentada)::BIGINT AS qtd_apresentada, sum(qtd_aprovada)::BIGINT AS qtd_aprovada
 FROM (WITH claims AS (FROM all_claims), facilities AS (FROM all_snapshots) FROM ${claim_levels})

@@ -1,39 +1,88 @@
-"""The monthly run, from raw extracts and payer reports to the published totals."""
+"""The monthly runs, from raw extracts and payer reports to published figures.
+
+A run loads all that it can accept and publishes its figures. Its quarantines, rejected batches,
+load reports and figures become one new version in a folder of the warehouse named after the run.
+A rerun after a stop appends only what is missing.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careledger.concurrency import run_together
-from careledger.functions.measures import row_count, sums
+from careledger.functions.measures import or_zero, row_count, sums
+from careledger.operators.dedup import unique_entries
+from careledger.operators.joins import lookup, stack
 from careledger.plans.classification.cascade import LEVEL, classified_totals
-from careledger.plans.cleaning.extracts import FACILITY_EXTRACT, clean_extract
+from careledger.plans.cleaning.extracts import (
+    FACILITY_EXTRACT,
+    NAME_SHEET,
+    ROSTER_EXTRACT,
+    ExtractLayout,
+    clean_extract,
+)
 from careledger.plans.cleaning.reports import consolidate, parse_lines, write_rejects
 from careledger.plans.loading.deliveries import FILE
-from careledger.plans.loading.loader import Submission, append_if_absent, load
+from careledger.plans.loading.loader import (
+    LoadPolicy,
+    LoadReport,
+    Submission,
+    append_if_absent,
+    load,
+)
 from careledger.schema import (
     CLAIMS,
     EXTRACT_LINES,
     FACILITIES,
+    FACILITY_MONTH,
     FIGURES,
     PRIMARY_CARE,
     QUANTITIES,
     REPORT_LINES,
+    ROSTER,
     RULES,
+    SHORT_NAMES,
+    Table,
 )
 from careledger.sources.csv_files import read_lines
 from careledger.sources.pruning import months_of
 from careledger.sources.tables import read_table
 from careledger.sources.versions import job_output, write_table
 from careledger.sources.warehouse import Warehouse
-from careledger.workspace import checkpointed, staged
+from careledger.workspace import scratch_space, staged
+
+
+@dataclass(frozen=True)
+class MonthlyRun:
+    """What a run published, and what it did not load."""
+
+    figures: DataFrame
+    turned_away: DataFrame
+    """The ``delivery_id``, ``target`` and ``outcome`` of each refused or rejected input."""
+
+    def raise_if_incomplete(self) -> None:
+        if count := self.turned_away.count():
+            raise InputTurnedAway(count, self.turned_away)
 
 
-def submit_batches(claims: DataFrame) -> Submission:
-    """Consolidated report batches as claim files. A sum too large for its column is a bad cell."""
+class InputTurnedAway(Exception):
+    """Some extracts or batches were not loaded. All others were, and the figures are published."""
+
+    def __init__(self, count: int, details: DataFrame):
+        super().__init__(f"{count} extract(s) or batch(es) were not loaded")
+        self.details = details
+
+
+def submit_cleaned(claims: DataFrame, posts: DataFrame | None = None) -> Submission:
+    """Consolidated report batches as claim files, and cleaned staff extracts as roster files.
+
+    A sum too large for its column is a bad cell.
+    """
     summed = claims.select(
         F.col("batch_id").alias("delivery_id"),
         F.lit(CLAIMS.name).alias("target"),
@@ -51,51 +100,113 @@ def submit_batches(claims: DataFrame) -> Submission:
         .where("raw_value IS NOT NULL")
         .withColumn("problem", F.lit("too_large"))
     )
-    files = summed.groupBy(*FILE).agg(row_count("n_submitted"))
-    return Submission([CLAIMS], files, summed.withColumns(narrowed), bad_cells)
+    rows, tables = summed.withColumns(narrowed), [CLAIMS]
+    if posts is not None:
+        as_lines = {"target": F.lit(ROSTER.name), "line": F.concat_ws(",", *ROSTER.key)}
+        rows, tables = stack([rows, posts.withColumns(as_lines)]), [ROSTER, CLAIMS]
+    files = rows.groupBy(*FILE).agg(row_count("n_submitted"))
+    return Submission(tables, files, rows, bad_cells, months_of(rows))
 
 
-def refresh(warehouse: Warehouse, input_dir: str) -> DataFrame:
+def refresh(warehouse: Warehouse, input_dir: str) -> MonthlyRun:
     """Clean and load the facility extracts and payer reports in ``input_dir``, then publish totals.
 
-    The run's quarantines, rejected batches, load report and ``totals`` become one new version in
-    the warehouse's ``monthly_refresh`` folder. A rerun after a stop appends only what is missing.
-    Returns the totals per month and level of care, where ``n_new`` counts this run's claims.
+    The figures are ``totals`` per month and level of care. ``n_new`` counts this run's claims.
     """
-    spark = warehouse.spark
-    with job_output(spark, warehouse.location, "monthly_refresh").new_version() as folder:
-        _, batches, last_old_id = run_together(
-            spark,
-            [
-                partial(_append_facilities, warehouse, input_dir, folder),
-                partial(_accepted_batches, spark, input_dir, folder),
-                partial(warehouse.last_id, CLAIMS),
-            ],
-        )
-        load(warehouse, submit_batches(batches), log_folder=f"{folder}/load")
-
+    output = job_output(warehouse.spark, warehouse.location, "monthly_refresh")
+    with output.new_version() as folder:
+        report, turned_away = _take_in(warehouse, input_dir, folder, [FACILITY_EXTRACT])
         tables = {t: warehouse.read(t) for t in (CLAIMS, FACILITIES, RULES, PRIMARY_CARE)}
-        n_new = F.count_if(F.col("id") > last_old_id).alias("n_new")
+        n_new = _count_new(report.last_old_ids[CLAIMS]).alias("n_new")
         totals = (
             classified_totals(tables, more_measures=[n_new])
             .groupBy("competencia", LEVEL)
             .agg(*sums("n_claims", "n_new", *QUANTITIES))
         )
-        return write_table(totals, f"{folder}/totals")
+        return MonthlyRun(write_table(totals, f"{folder}/totals"), turned_away)
+
+
+def close_month(warehouse: Warehouse, input_dir: str) -> MonthlyRun:
+    """Like :func:`refresh`, but short names and staff are loaded too.
+
+    The figures are ``staffing``: each facility month's posts and hours beside its claims.
+    """
+    output = job_output(warehouse.spark, warehouse.location, "month_end_run")
+    with output.new_version() as folder:
+        extracts = [NAME_SHEET, FACILITY_EXTRACT, ROSTER_EXTRACT]
+        report, turned_away = _take_in(warehouse, input_dir, folder, extracts)
+        staffing = _staff_beside_claims(warehouse, report.last_old_ids)
+        return MonthlyRun(write_table(staffing, f"{folder}/staffing"), turned_away)
 
 
 def monthly_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the monthly cleaning, loading and publishing on a branch of the data folder."""
-    return refresh(Warehouse.branch(spark, data_dir, output_dir), data_dir)
+    return refresh(Warehouse.branch(spark, data_dir, output_dir), data_dir).figures
 
 
-def _append_facilities(warehouse: Warehouse, input_dir: str, folder: str) -> None:
-    cleaned = clean_extract(read_lines(warehouse.spark, input_dir, EXTRACT_LINES), FACILITY_EXTRACT)
-    cleaned.dropped.write.parquet(f"{folder}/extract_quarantine")
-    rows = cleaned.rows.withColumnRenamed("extract_id", "delivery_id")
-    append_if_absent(warehouse, FACILITIES, rows, months_of(rows), warehouse.last_id(FACILITIES))
+def month_end_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load names, facilities, staff and claims into a branch, and set staff beside claims."""
+    return close_month(Warehouse.branch(spark, data_dir, output_dir), data_dir).figures
 
 
-def _accepted_batches(spark: SparkSession, input_dir: str, folder: str) -> DataFrame:
+def _take_in(
+    warehouse: Warehouse, input_dir: str, folder: str, extracts: Sequence[ExtractLayout]
+) -> tuple[LoadReport, DataFrame]:
+    """Clean everything side by side, and load the children once their parents are in."""
+    spark = warehouse.spark
+    with scratch_space(spark):
+        steps = [partial(_clean_extracts, warehouse, input_dir, folder, kind) for kind in extracts]
+        *cleaned, (batches, rejected) = run_together(
+            spark, [*steps, partial(_clean_reports, spark, input_dir, folder)]
+        )
+        posts = cleaned[extracts.index(ROSTER_EXTRACT)] if ROSTER_EXTRACT in extracts else None
+        # Extracts and batches are numbered apart, so a refusal must not reach the same number.
+        policy = LoadPolicy(stop_at_refusal=False)
+        report = load(warehouse, submit_cleaned(batches, posts), policy, f"{folder}/load")
+    refused = report.files.where("outcome <> 'loaded'").select(*FILE, "outcome")
+    return report, refused.union(rejected.select("batch_id", F.lit(CLAIMS.name), F.lit("rejected")))
+
+
+def _clean_extracts(
+    warehouse: Warehouse, input_dir: str, folder: str, layout: ExtractLayout
+) -> DataFrame:
+    """The usable rows. Those for a table without parents need no check and are appended at once."""
+    cleaned = clean_extract(read_lines(warehouse.spark, input_dir, EXTRACT_LINES), layout)
+    cleaned.dropped.write.parquet(f"{folder}/extract_quarantine/kind={layout.kind}")
+    rows, table = cleaned.rows.withColumnRenamed("extract_id", "delivery_id"), layout.table
+    if not table.parents:
+        months = months_of(rows) if table.is_monthly else None
+        append_if_absent(warehouse, table, rows, months, warehouse.last_id(table))
+    return rows
+
+
+def _clean_reports(spark: SparkSession, input_dir: str, folder: str) -> tuple[DataFrame, DataFrame]:
     lines = staged(parse_lines(read_table(spark, input_dir, REPORT_LINES)))
-    return checkpointed(consolidate(lines, write_rejects(lines, folder)))
+    rejected = write_rejects(lines, folder)
+    return staged(consolidate(lines, rejected)), rejected
+
+
+def _count_new(last_old_id: int) -> Column:
+    return F.count_if(F.col("id") > last_old_id)
+
+
+def _staff_beside_claims(warehouse: Warehouse, last_old_ids: Mapping[Table, int]) -> DataFrame:
+    """``n_unstaffed`` counts the claims of occupations that hold no post there that month."""
+    posts = warehouse.read(ROSTER).groupBy(*FACILITY_MONTH, "cod_cbo").agg(
+        row_count("n_posts"),
+        _count_new(last_old_ids[ROSTER]).alias("n_new_posts"),
+        F.sum("ch_ambulatorial_sus").alias("outpatient_hours"),
+    )
+    claims = warehouse.read(CLAIMS).groupBy(*FACILITY_MONTH, "cod_cbo").agg(
+        row_count("n_claims"), _count_new(last_old_ids[CLAIMS]).alias("n_new_claims")
+    )
+    occupations = posts.join(claims, [*FACILITY_MONTH, "cod_cbo"], "full").drop("cod_cbo")
+    counted = occupations.withColumn("n_unstaffed", F.expr("IF(n_posts IS NULL, n_claims, 0)"))
+    figures = [name for name in counted.columns if name not in FACILITY_MONTH]
+    months = (
+        stack([counted, warehouse.read(FACILITIES).select(*FACILITY_MONTH)])
+        .groupBy(*FACILITY_MONTH)
+        .agg(*(or_zero(F.sum(name)).alias(name) for name in figures))
+    )
+    names = unique_entries(warehouse.read(SHORT_NAMES), SHORT_NAMES.key, "nome_curto")
+    return lookup(months, names, SHORT_NAMES.key).select(*FACILITY_MONTH, "nome_curto", *figures)

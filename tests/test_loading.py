@@ -14,7 +14,7 @@ from careledger.cli import main
 from careledger.plans.loading.corrections import merge_claim_corrections
 from careledger.plans.loading.creation import create_warehouse
 from careledger.plans.loading.loader import LoadPolicy
-from careledger.plans.loading.loads import load_folder
+from careledger.plans.loading.loads import load_facilities, load_folder, load_reference_tables
 from careledger.plans.loading.refresh import refresh
 from careledger.plans.loading.restart import LoadStopped, StopsAfterFacilities, StopsWithinClaims
 from careledger.plans.quality.delivered import orphan_preflight
@@ -246,6 +246,44 @@ def test_corrections_rewrite_only_delivered_months_and_can_be_merged_again(spark
     assert len(list(tmp_path.glob("out/*/*/month=2025-01"))) == 1
 
 
+def test_claims_stored_after_a_merge_reach_the_copy_without_rewriting_their_month(spark, tmp_path):
+    def merged(name: str, statuses: list[str | None], *lines: str) -> list[tuple]:
+        claims = records(
+            "cod_cnes competencia cod_proced cod_cbo situacao",
+            *(("007", month(1), "p1", "c1", status) for status in statuses),
+        )
+        delivered = line_records(LOAD_LINES, {(len(statuses), "claims"): [HEADER, *lines]})
+        data_dir = write_folder(tmp_path / name, {CLAIMS: claims, LOAD_LINES: delivered})
+        copy = merge_claim_corrections(spark, data_dir, tmp_path / "out")
+        return rows_of(copy, "situacao", "qtd_aprovada", "claim_id", "action")
+
+    first = merged("first", [""], "007,2025-01-01,p1,c1,5,5,,sent")
+    assert first == [("", 1, 1, "kept"), ("sent", 5, None, "inserted")]
+    stored = ["", "late", None, "sent", "late"]
+    expected = [("", 1, 1, "kept"), ("late", 1, 2, "kept"), ("sent", 5, 4, "updated")]
+    assert merged("second", stored[:4]) == merged("third", stored) == expected
+    assert len(list(tmp_path.glob("out/*/*/month=2025-01"))) == 1
+    expected[1] = ("late", 9, 2, "updated")
+    assert merged("fourth", stored, "007,2025-01-01,p1,c1,9,9,,late") == expected
+
+
+def test_an_empty_file_and_an_upper_case_extension_are_reported(spark, data_dir, tmp_path):
+    inbox = tmp_path / "in box" / "7"
+    inbox.mkdir(parents=True)
+    (inbox / "short_names.csv").touch()
+    (inbox / "occupation_codes.CSV").write_text("cod_cbo,descricao\nc7,new")
+    report = load_folder(Warehouse.branch(spark, data_dir), inbox.parent, WAREHOUSE_TABLES[:3])
+    assert rows_of(report.files) == [
+        (7, "occupation_codes", "loaded", 1, 1, 0),
+        (7, "short_names", "loaded", 0, 0, 0),
+    ]
+
+
+@pytest.mark.parametrize("job", [load_reference_tables, load_facilities])
+def test_a_second_load_returns_no_rows(spark, data_dir, tmp_path, job):
+    assert [job(spark, data_dir, str(tmp_path)).count() for _ in range(2)] == [1, 0]
+
+
 def test_the_monthly_run_records_what_it_left_out_and_doubles_nothing(spark, tmp_path):
     extract = ["CNES,COMPETÊNCIA,NOME FANTASIA", "007,7/2025,July", "007,13/2025,no such month"]
     reports = records(
@@ -263,7 +301,7 @@ def test_the_monthly_run_records_what_it_left_out_and_doubles_nothing(spark, tmp
     warehouse = Warehouse.branch(spark, data_dir, str(tmp_path / "warehouse"))
 
     for n_new in (1, 0):
-        totals = refresh(warehouse, data_dir).drop("nivel_atencao_efetivo")
+        totals = refresh(warehouse, data_dir).figures.drop("nivel_atencao_efetivo")
         assert rows_of(totals) == [(month(1), 2, 0, 2, 2), (month(7), 1, n_new, 2000, 4)]
     run = job_output(spark, warehouse.location, "monthly_refresh").current()
 
