@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from careledger.concurrency import run_together
 from careledger.functions.measures import sums
-from careledger.operators.dedup import unique_entries
+from careledger.functions.months import month_label
 from careledger.operators.joins import lookup, stack
 from careledger.plans.classification.cascade import LEVEL, claim_totals, with_level, with_rule
 from careledger.plans.loading.loader import load, submit_lines
@@ -19,6 +19,7 @@ from careledger.sources.versions import VersionedFolder
 from careledger.sources.warehouse import Warehouse
 from careledger.streaming.runner import REPLAY_INCREMENTS, StreamingJob, ascending, scattered
 from careledger.streaming.sinks import AppendTable, UpsertTable
+from careledger.workspace import scratch_space
 
 
 class ClaimLoader(StreamingJob):
@@ -41,8 +42,8 @@ class ClaimLoader(StreamingJob):
         return self.arrivals(landing_dir, LOAD_LINES).where(F.col("target") == CLAIMS.name)
 
     def write(self, increment: DataFrame, number: int) -> None:
-        if number not in self.log.versions():
-            with self.log.new_version(number) as folder:
+        if not self.log.has(number):
+            with self.log.new_version(number) as folder, scratch_space(self.spark):
                 load(self.warehouse, submit_lines(increment, [CLAIMS]), log_folder=folder)
 
 
@@ -79,19 +80,30 @@ class OrphanHold(StreamingJob):
     """Releases a claim once the snapshot of exactly its facility and month has arrived.
 
     A join of two streams without a time limit would keep every claim in its state for ever. Here
-    only the waiting claims are carried from one increment to the next. A release is final: if a
-    facility month arrives again, its claims keep the snapshot that released them.
+    only the waiting claims are carried from one increment to the next. All tables are stored by
+    month, and an increment touches only the months that it brings. A release is final.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        self.released = AppendTable(spark, f"{self.folder}/released")
-        self._snapshots = AppendTable(spark, f"{self.folder}/snapshots")
-        self._waiting = VersionedFolder(spark, f"{self.folder}/held")
+        month = F.coalesce(month_label(), F.lit("unknown"))
+        self.released, self._snapshots, self._waiting = (
+            AppendTable(spark, f"{self.folder}/{name}", month)
+            for name in ("released", "snapshots", "held")
+        )
 
     def held(self) -> DataFrame:
         """The claims that are waiting now."""
-        return self.spark.read.schema(CLAIMS.schema).parquet(self._waiting.current())
+        return self._waiting.read()
+
+    def states(self) -> DataFrame:
+        """Every claim's ``state`` and ``snapshot_id``.
+
+        Of a facility month that has arrived twice, the lowest id counts, whichever came first.
+        """
+        claims = stack([self.released.read(), self.held()]).select("id", *FACILITY_MONTH)
+        state = "IF(snapshot_id IS NULL, 'held', 'released') AS state"
+        return self._with_snapshot(claims).selectExpr(*claims.columns, state, "snapshot_id")
 
     def stream(self, landing_dir: str) -> DataFrame:
         claims = self.arrivals(landing_dir, CLAIMS).withColumn("is_claim", F.lit(True))
@@ -100,21 +112,26 @@ class OrphanHold(StreamingJob):
 
     def write(self, increment: DataFrame, number: int) -> None:
         # The waiting claims are committed last, so until then a repeat starts from the same ones.
-        finished = self._waiting.versions()
-        if number in finished:
+        if self._waiting.has(number):
             return
         snapshots = increment.where("NOT is_claim").select("id", *FACILITY_MONTH)
-        self._snapshots.append(snapshots, number)
-        known = unique_entries(self._snapshots.read(), FACILITY_MONTH, F.expr("id AS snapshot_id"))
+        steps = [
+            partial(self._waiting.partitions_of, increment),
+            partial(self._snapshots.append, snapshots, number),
+        ]
+        months, _ = run_together(self.spark, steps)
 
         arrived = increment.where("is_claim").select(*CLAIMS.columns)
-        undecided = stack([self.held(), arrived]) if finished else arrived
-        claims = lookup(undecided, known, FACILITY_MONTH)
-        released = claims.where("snapshot_id IS NOT NULL")
-        held = claims.where("snapshot_id IS NULL").drop("snapshot_id")
-        with self._waiting.new_version(number) as folder:
-            release = partial(self.released.append, released, number)
-            run_together(self.spark, [release, partial(held.write.parquet, folder)])
+        undecided = stack([arrived, self._waiting.read(months)]) if number else arrived
+        claims = self._with_snapshot(undecided, months)
+        self.released.append(claims.where("snapshot_id IS NOT NULL"), number)
+        held = claims.where("snapshot_id IS NULL").select(*CLAIMS.columns)
+        self._waiting.append(held, number, replacing=months)
+
+    def _with_snapshot(self, claims: DataFrame, months: list[str] | None = None) -> DataFrame:
+        snapshots = self._snapshots.read(months)
+        lowest = snapshots.groupBy(*FACILITY_MONTH).agg(F.min("id").alias("snapshot_id"))
+        return lookup(claims, lowest, FACILITY_MONTH)
 
 
 def stream_load_claims(
@@ -152,6 +169,4 @@ def stream_orphan_hold(
     tables = DataFolder(spark, data_dir)
     job = OrphanHold(spark, output_dir)
     job.replay({t: scattered(tables[t], ["id"], increments) for t in (CLAIMS, FACILITIES)})
-    state = "IF(snapshot_id IS NULL, 'held', 'released') AS state"
-    claims = stack([job.released.read(), job.held()])
-    return claims.selectExpr("id", *FACILITY_MONTH, state, "snapshot_id")
+    return job.states()

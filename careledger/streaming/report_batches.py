@@ -3,7 +3,8 @@
 Both jobs need exact distinct counts, which cannot be added up across increments. So each increment
 appends its tallies at the grain of those counts, and only the groups that it touched are worked out
 again from all their tallies. Those lie in a table rather than in stream state, which would grow for
-ever without a watermark.
+ever without a watermark. It is stored by range of batches or of days, and only the ranges that an
+increment touches are read.
 """
 
 from __future__ import annotations
@@ -23,9 +24,10 @@ from careledger.schema import CLAIMS, QUANTITIES, REPORT_LINES
 from careledger.sources.tables import read_table
 from careledger.streaming.runner import REPLAY_INCREMENTS, StreamingJob, ascending, scattered
 from careledger.streaming.sinks import AppendTable, UpsertTable
-from careledger.workspace import checkpointed
+from careledger.workspace import scratch_space, staged
 
 LATE_AFTER_MONTHS = 3
+BATCHES_PER_PARTITION = 64
 
 
 class BatchStatus(StreamingJob):
@@ -35,18 +37,20 @@ class BatchStatus(StreamingJob):
         super().__init__(spark, folder)
         self.status = UpsertTable(spark, f"{self.folder}/status", ["batch_id"])
         self.quarantine = AppendTable(spark, f"{self.folder}/quarantine")
-        self._tallies = AppendTable(spark, f"{self.folder}/tallies")
+        batch_range = F.expr(f"batch_id DIV {BATCHES_PER_PARTITION}")
+        self._tallies = AppendTable(spark, f"{self.folder}/tallies", batch_range)
 
     def stream(self, landing_dir: str) -> DataFrame:
         return self.arrivals(landing_dir, REPORT_LINES)
 
     def write(self, increment: DataFrame, number: int) -> None:
-        lines = checkpointed(parse_lines(increment))
-        updates = [
-            partial(self.quarantine.append, invalid_lines(lines), number),
-            partial(self._update_status, lines, number),
-        ]
-        run_together(self.spark, updates)
+        with scratch_space(self.spark):
+            lines = staged(parse_lines(increment))
+            updates = [
+                partial(self.quarantine.append, invalid_lines(lines), number),
+                partial(self._update_status, lines, number),
+            ]
+            run_together(self.spark, updates)
 
     def _update_status(self, lines: DataFrame, number: int) -> None:
         tallies = lines.groupBy("batch_id", "file_name", "is_valid", *CLAIMS.key).agg(
@@ -64,7 +68,7 @@ class ReportArrivals(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
         self.days = UpsertTable(spark, f"{self.folder}/days", self.key)
-        self._tallies = AppendTable(spark, f"{self.folder}/tallies")
+        self._tallies = AppendTable(spark, f"{self.folder}/tallies", month_label("day"))
 
     def stream(self, landing_dir: str) -> DataFrame:
         return self.arrivals(landing_dir, REPORT_LINES)
@@ -126,11 +130,8 @@ def _add_tallies(
 ) -> DataFrame:
     """Append an increment's tallies, and return all tallies of the groups that it touched."""
     table.append(tallies, number)
-    touched = table.read(since=number).select(*group)
-    # Arrivals are mostly recent, so this bound lets Parquet skip nearly all older increments.
-    oldest = touched.agg(F.min(group[0])).first()[0]
-    recent = table.read().where(F.col(group[0]) >= oldest)
-    return splittable(matched(recent, touched.distinct(), group))
+    added, partitions = table.read_newest()
+    return splittable(matched(table.read(partitions), added.select(*group).distinct(), group))
 
 
 def _status(tallies: DataFrame) -> DataFrame:

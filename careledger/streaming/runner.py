@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from careledger.concurrency import run_together
 from careledger.schema import Table
+from careledger.session import set_defaults
 from careledger.sources import files
 from careledger.sources.tables import table_path
 from careledger.workspace import new_folder
@@ -21,7 +22,16 @@ from careledger.workspace import new_folder
 REPLAY_INCREMENTS = 3
 
 # By default a stream silently ignores a file that is a week older than the newest it has seen.
-_ANY_AGE = "10000d"
+# Unpacked archives can be dated 1970 or earlier, so this is a hundred thousand years.
+_ANY_AGE = "36500000d"
+
+# State without a watermark grows for ever, so it is kept on disk and not on the executors' heaps.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class StreamingJob(ABC):
@@ -49,6 +59,7 @@ class StreamingJob(ABC):
 
     def start(self, landing_dir: str, every: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or look again ``every`` so often: ``1 minute``."""
+        set_defaults(self.spark, _STATE_DEFAULTS)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.stream(str(landing_dir))

@@ -1,74 +1,142 @@
-"""Tables that a stream writes exactly once: one version for each increment, under its number."""
+"""Tables that a stream writes exactly once: one version for each increment, under its number.
+
+Rows are stored by partition, and every version notes which folders then make up each partition.
+An increment therefore reads and writes only the partitions that it touches, and the writer never
+lists the table's history again.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Iterable, Sequence
+from posixpath import basename
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from careledger.operators.dedup import last_per_key
+from careledger.sources import files
 from careledger.sources.versions import VersionedFolder
 
 COMPACT_EVERY = 16
 
 
-class _IncrementTable:
-    def __init__(self, spark: SparkSession, path: str):
-        self._folder = VersionedFolder(spark, path)
-        self._schema: StructType | None = None
-
-    def _write_once(self, rows: DataFrame, number: int) -> None:
-        self._schema = rows.schema
-        if number in self._folder.versions():
-            # Spark saves a stream's state while it computes the rows, so even a repeat must run.
-            rows.write.format("noop").mode("append").save()
-            return
-        with self._folder.new_version(number) as folder:
-            rows.write.parquet(folder)
-
-    def _read_from(self, first: int) -> DataFrame:
-        folders = [folder for number, folder in self._folder.versions().items() if number >= first]
-        if not folders:
-            raise FileNotFoundError(f"Nothing has been written to {self._folder.path} yet")
-        return self._folder.spark.read.load(folders, "parquet", self._schema)
-
-
-class AppendTable(_IncrementTable):
-    """The rows of all increments."""
+class AppendTable:
+    """The rows of all increments, stored by the never-null text or number ``partition``.
 
-    def append(self, rows: DataFrame, number: int) -> None:
-        self._write_once(rows, number)
+    Whenever a partition has ``compact_every`` folders of one generation, they are merged into one
+    of the next. Both its folders and the times a row is rewritten grow only logarithmically.
+    """
 
-    def read(self, since: int = 0) -> DataFrame:
-        """All rows, or those from the increment ``since`` on."""
-        return self._read_from(since)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition: Column | None = None,
+        compact_every: int = COMPACT_EVERY,
+    ):
+        self._versions = VersionedFolder(spark, path)
+        self._partition = F.lit("all") if partition is None else partition.cast("string")
+        self._compact_every = compact_every
+        self._last_written: dict = {}
 
+    def has(self, number: int) -> bool:
+        """Whether this increment is in the table already."""
+        return self._state_at(number).get("number", -1) >= number
 
-class UpsertTable(_IncrementTable):
+    def append(self, rows: DataFrame, number: int, replacing: Collection[str] = ()) -> None:
+        """Add an increment, after emptying the partitions that it is ``replacing``."""
+        if self.has(number):
+            # Spark saves a stream's state while it computes the rows, so even a repeat must run.
+            rows.write.format("noop").mode("append").save()
+            return
+        earlier = self._state_at(number).get("partitions", {})
+        partitions = {name: list(parts) for name, parts in earlier.items() if name not in replacing}
+        with self._versions.new_version(number) as folder:
+            added = self._write(rows, folder, "added")
+            for name, path in added.items():
+                partitions.setdefault(name, []).append([0, path])
+            self._compact(partitions, rows.schema, folder)
+            state = {"number": number, "schema": rows.schema.jsonValue()}
+            state |= {"partitions": partitions, "added": added}
+            self._versions.leave_note(folder, **state)
+        self._last_written = state
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """All rows, or those of the named partitions."""
+        state = self._current()
+        stored = state["partitions"]
+        names = stored if partitions is None else stored.keys() & set(partitions)
+        paths = (path for name in names for _, path in stored[name])
+        return self._merged(self._read(paths, StructType.fromJson(state["schema"])))
+
+    def read_newest(self) -> tuple[DataFrame, list[str]]:
+        """The rows of the newest increment, and the partitions that they are in."""
+        state = self._current()
+        rows = self._read(state["added"].values(), StructType.fromJson(state["schema"]))
+        return rows, list(state["added"])
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that these rows would be stored in."""
+        return [name for (name,) in rows.select(self._partition).distinct().collect()]
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _compact(self, partitions: dict[str, list], schema: StructType, folder: str) -> None:
+        size, due, generations = self._compact_every, [], {}
+        for name, parts in partitions.items():
+            count = size
+            while len(parts) >= count and parts[-count][0] == generations.get(name, 0):
+                due += [path for _, path in parts[-count:]]
+                del parts[-count:]
+                generations[name], count = generations.get(name, 0) + 1, size - 1
+        if due:
+            merged = self._write(self._merged(self._read(due, schema)), folder, "merged")
+            for name, path in merged.items():
+                partitions[name].append([generations[name], path])
+
+    def _write(self, rows: DataFrame, folder: str, kind: str) -> dict[str, str]:
+        """The new folder of each partition, relative to the table."""
+        placed = rows.withColumn("partition", self._partition).hint("rebalance", "partition")
+        placed.write.parquet(f"{folder}/{kind}", partitionBy="partition")
+        names = map(basename, files.find(self._versions.spark, f"{folder}/{kind}", "partition=*"))
+        return {name.split("=")[1]: f"{basename(folder)}/{kind}/{name}" for name in names}
+
+    def _read(self, paths: Iterable[str], schema: StructType) -> DataFrame:
+        folders = [f"{self._versions.path}/{path}" for path in paths]
+        return self._versions.spark.read.schema(schema).parquet(*folders)
+
+    def _state_at(self, number: int) -> dict:
+        is_known = self._last_written.get("number") in (number - 1, number)
+        if not is_known:
+            self._last_written = self._versions.note()
+        return self._last_written
+
+    def _current(self) -> dict:
+        state = self._last_written or self._versions.note()
+        if not state:
+            raise FileNotFoundError(f"Nothing has been written to {self._versions.path} yet")
+        return state
+
+
+class UpsertTable(AppendTable):
     """One row per key: the one that was written last.
 
-    An increment writes only its changed rows, and readers merge. Every ``compact_every``-th writes
-    the whole table, which bounds the versions that a reader has to merge.
+    An increment writes only its changed rows. Readers and compactions drop the outdated ones.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, key: Sequence[str], compact_every: int = COMPACT_EVERY
     ):
-        super().__init__(spark, path)
+        super().__init__(spark, path, compact_every=compact_every)
         self._key = key
-        self._compact_every = compact_every
 
     def upsert(self, changed: DataFrame, number: int) -> None:
-        rows = changed.withColumn("_increment", F.lit(number).cast("long"))
-        if number % self._compact_every == 0 and self._folder.versions():
-            rows = last_per_key(rows.unionByName(self._unmerged()), self._key, ["_increment"])
-        self._write_once(rows, number)
+        self.append(changed.withColumn("_increment", F.lit(number).cast("long")), number)
 
-    def read(self) -> DataFrame:
-        return last_per_key(self._unmerged(), self._key, ["_increment"]).drop("_increment")
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        return super().read(partitions).drop("_increment")
 
-    def _unmerged(self) -> DataFrame:
-        compacted = (n for n in self._folder.versions() if n % self._compact_every == 0)
-        return self._read_from(max(compacted, default=0))
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return last_per_key(rows, self._key, ["_increment"])
