@@ -4,6 +4,9 @@ For an unmapped pair the suggestion drafts its rule. For a pair that has a rule
 opinion, and a confident disagreement marks a doubtful rule. That opinion has to be independent, so
 it leaves out every rule of the same procedure. The model is nothing but counts, which makes this
 exact and cheap: the procedure's own counts are subtracted, and nothing is trained twice.
+
+An unmapped pair is judged by the saved model as it is. If its procedure has rules for other
+occupations, the choice is among their kinds.
 """
 
 from __future__ import annotations
@@ -21,6 +24,9 @@ from careledger.workspace import checkpointed
 # The feature that every pair has. Its counts are the prior.
 EVERY_PAIR = "*"
 
+# Starts the feature that names a pair's procedure, whose votes are the kinds of its own rules.
+OWN_PROCEDURE = "procedure "
+
 # A feature says nothing until this many other procedures have shown it.
 MIN_VOTES = 5
 
@@ -31,6 +37,7 @@ def pair_features(tables: Tables) -> DataFrame:
     pairs = rules.join(tables[CLAIMS].select(*PAIR).distinct(), list(PAIR), "full")
     of_codes = F.array(
         F.lit(EVERY_PAIR),
+        F.concat(F.lit(OWN_PROCEDURE), "cod_proced"),
         F.concat(F.lit("group "), F.substring("cod_proced", 1, 2)),
         F.concat(F.lit("subgroup "), F.substring("cod_proced", 1, 4)),
         F.concat(F.lit("family "), F.substring("cod_cbo", 1, 4)),
@@ -71,26 +78,40 @@ def suggest_rule_kinds(
     with job_output(spark, output_dir, "suggest_rule_kinds").new_version() as folder:
         votes = write_table(votes, f"{folder}/votes")
 
-    evidence = (
-        lookup(features, votes.drop("kinds"), ["feature"], "inner")
-        .join(own_votes, ["cod_proced", "feature"], "left")
-        .withColumn("votes", F.expr("coalesce(zip_with(votes, own, (v, o) -> v - o), votes)"))
+    of_others = (
+        _evidence(features.where("natureza IS NOT NULL"), votes)
+        .join(own_votes, ["cod_proced", "feature"])
+        .withColumn("votes", F.expr("zip_with(votes, own, (v, o) -> v - o)"))
     )
-    return _most_likely(evidence, kinds)
+    unmapped = apply_model(features.where("natureza IS NULL"), votes)
+    return _most_likely(of_others, kinds).union(unmapped)
+
+
+def apply_model(features: DataFrame, votes: DataFrame) -> DataFrame:
+    """What a saved ``votes`` table suggests for the pairs in :func:`pair_features`."""
+    return _most_likely(_evidence(features, votes), votes.first().kinds)
+
+
+def _evidence(features: DataFrame, votes: DataFrame) -> DataFrame:
+    return lookup(features, votes.drop("kinds"), ["feature"], "inner")
 
 
 def _most_likely(evidence: DataFrame, kinds: list[str]) -> DataFrame:
     """A kind's score is the log of its prior times each other feature's share of its votes."""
     is_prior = f"feature = '{EVERY_PAIR}'"
     n_votes = " + ".join(f"votes[{i}]" for i in range(len(kinds)))
-    # Logarithms are summed in millionths, so that the order of the rows cannot change a suggestion.
-    logs = [f"CAST(ln(votes[{i}] + 0.5) * 1e6 AS BIGINT)" for i in range(len(kinds))]
-    scores = (
-        F.expr(f"(sum({log}) - (count(*) - 1) * sum(IF({is_prior}, {log}, 0))) / 1e6")
-        for log in logs
-    )
+    is_own = f"startswith(feature, '{OWN_PROCEDURE}')"
+
+    def score(i: int) -> Column:
+        # Logarithms are summed in millionths, so that the order of the rows changes nothing.
+        log = f"IF({is_own}, NULL, CAST(ln(votes[{i}] + 0.5) * 1e6 AS BIGINT))"
+        total = f"sum({log}) - (count({log}) - 1) * sum(IF({is_prior}, {log}, 0))"
+        is_excluded = F.expr(f"bool_or({is_own} AND votes[{i}] = 0)")
+        return F.when(is_excluded, float("-inf")).otherwise(F.expr(total) / 1e6)
+
+    scores = map(score, range(len(kinds)))
     return (
-        evidence.where(f"{is_prior} OR {n_votes} >= {MIN_VOTES}")
+        evidence.where(f"{is_prior} OR {n_votes} >= IF({is_own}, 1, {MIN_VOTES})")
         .groupBy(*PAIR, "natureza")
         .agg(F.array(*scores).alias("scores"))
         .withColumns({"kinds": F.lit(kinds), "best": F.array_max("scores")})

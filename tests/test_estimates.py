@@ -13,12 +13,12 @@ import pytest
 from careledger.plans.facilities.peers import facility_peer_groups
 from careledger.plans.models.denial_risk import denial_risk
 from careledger.plans.models.forecast import production_forecast
-from careledger.plans.models.rule_kinds import suggest_rule_kinds
+from careledger.plans.models.rule_kinds import apply_model, pair_features, suggest_rule_kinds
 from careledger.plans.reports.anomalies import QUANTILES, approx_quantity_quantiles
 from careledger.plans.staffing.careers import approx_distinct_staff
 from careledger.plans.staffing.networks import staff_flow_rank
 from careledger.schema import ROSTER
-from careledger.sources.tables import table_path
+from careledger.sources.tables import DataFolder, table_path
 from careledger.sources.versions import job_output
 from tests.awkward import awkward_tables
 from tests.building import month, records, rows_of, write_folder
@@ -113,6 +113,22 @@ def test_suggested_kinds_are_mostly_right_and_surer_when_right(spark, sample_dir
     assert ruled.confidence[right].mean() > ruled.confidence[~right].mean()
 
 
+def test_the_saved_model_gives_every_unmapped_suggestion(spark, sample_dir, tmp_path):
+    pairs = suggest_rule_kinds(spark, sample_dir, tmp_path)
+    saved = spark.read.parquet(
+        job_output(spark, tmp_path, "suggest_rule_kinds").current() + "/votes"
+    )
+    features = pair_features(DataFolder(spark, sample_dir)).where("natureza IS NULL")
+    assert_same_rows(pairs.where("natureza IS NULL"), apply_model(features, saved))
+
+    pairs = pairs.toPandas()
+    own_kinds = pairs.dropna(subset="natureza").groupby("cod_proced").natureza.agg(set)
+    unmapped = pairs[pairs.natureza.isna() & pairs.cod_proced.isin(own_kinds.index)]
+    assert len(unmapped) and all(
+        p.suggested in own_kinds[p.cod_proced] for p in unmapped.itertuples()
+    )
+
+
 def test_a_suggestion_ignores_the_rules_of_its_own_procedure(spark, awkward_dir, tmp_path):
     own = "cod_proced = '000000003'"
     relabelled = f"SELECT * REPLACE (if({own}, 'Outra', natureza) AS natureza) FROM care_rules"
