@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careledger.operators.dedup import unique_entries
-from careledger.operators.joins import lookup
-from careledger.operators.ranking import integer_block, with_position
+from careledger.operators.joins import lookup, stack
+from careledger.operators.ranking import with_position
 
 
 def nest_parent(rows: DataFrame, parents: DataFrame, key: Sequence[str], name: str) -> DataFrame:
@@ -18,27 +18,25 @@ def nest_parent(rows: DataFrame, parents: DataFrame, key: Sequence[str], name: s
 
 
 def child_pages(
-    children: DataFrame, key: Sequence[str], item: Column, name: str, page_size: int
+    parents: DataFrame, children: Mapping[str, DataFrame], key: Sequence[str], page_size: int
 ) -> DataFrame:
-    """Each parent key's children in ``id`` order, as one list ``name`` per ``page``, from 1.
+    """Each parent once per ``page``, from 1, with a list for every named kind of ``children``.
 
-    ``item`` is the ``id`` or a record that starts with it. Neither the numbering nor the lists
-    ever hold all children of one parent, so a parent may have any number of them.
+    The key must be unique in ``parents``. Children have the key, an ``id`` and the ``item`` to
+    list, which is that id or a record that starts with it. Lists are in id order and never null,
+    a childless parent has one page, and children without a parent appear nowhere. Neither the
+    numbering nor the lists ever hold all children of one parent, so it may have any number.
     """
-    items = children.select(*key, "id", item.alias("_item"))
-    numbered = with_position(items, key, ["id"], integer_block("id"))
-    page = F.expr(f"CAST((position - 1) DIV {page_size:d} + 1 AS INT)")
-    return numbered.groupBy(*key, page.alias("page")).agg(
-        F.sort_array(F.collect_list("_item")).alias(name)
+    items = stack(
+        rows.select(*key, "id", F.lit(kind).alias("_kind"), F.col("item").alias(name))
+        for kind, (name, rows) in enumerate(children.items())
     )
-
-
-def pages_of_parents(pages: DataFrame, parents: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The pages that have a parent, with its columns. Its key must be unique in ``parents``.
-
-    A childless parent gets a first page. Lists with nothing on a page are empty, never null.
-    """
-    lists = [name for name in pages.columns if name not in (*key, "page")]
-    first_pages = parents.select(*key, F.lit(1).alias("page"))
-    owned = lookup(pages.join(first_pages, [*key, "page"], "full"), parents, key, "inner")
-    return owned.withColumns({name: F.coalesce(name, F.array()) for name in lists})
+    numbered = with_position(items, [*key, "_kind"], "id").selectExpr(
+        *key, *children, f"CAST((position - 1) DIV {page_size:d} + 1 AS INT) AS page"
+    )
+    pages = (
+        stack([numbered, parents.select(*key, F.lit(1).alias("page"))])
+        .groupBy(*key, "page")
+        .agg(*(F.sort_array(F.collect_list(name)).alias(name) for name in children))
+    )
+    return lookup(pages, parents, key, "inner")

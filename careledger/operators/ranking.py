@@ -8,12 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from careledger.workspace import checkpointed
+from careledger.functions.measures import or_zero, row_count
+from careledger.operators.joins import lookup
+from careledger.workspace import checkpointed, staged_with
 
 INTEGER_BLOCK_BITS = 16
+BLOCK_ROWS = 1 << INTEGER_BLOCK_BITS
 
 
 def integer_block(value: Column | str) -> Column:
@@ -41,7 +44,6 @@ def running_totals(
         blocked = rows.withColumn("_block", block)
 
     along_group = Window.partitionBy(*group).orderBy("_block")
-    whole_group = along_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = (
         blocked.groupBy(*group, "_block")
         .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
@@ -49,7 +51,7 @@ def running_totals(
             *group,
             "_block",
             *((F.sum(n).over(along_group) - F.col(n)).alias(f"_{n}_before") for n in amounts),
-            *(F.sum(n).over(whole_group).alias(f"{n}_total") for n in amounts),
+            *(F.sum(n).over(_whole(along_group)).alias(f"{n}_total") for n in amounts),
         )
     )
     along_block = (
@@ -70,11 +72,56 @@ def running_totals(
 def with_position(
     rows: DataFrame,
     group: Sequence[str],
-    order: Sequence[str | Column],
-    block: Column | None = None,
+    value: str,
+    ties: Sequence[str] = (),
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
-    """Add ``position``, counted from 1 in each group, and the group's size ``position_total``."""
-    return running_totals(rows, group, order, {"position": F.lit(1)}, block)
+    """Add ``position``, from 1 along an integer ``value``, and the group's size ``position_total``.
+
+    Every group starts as one block. A block of over twice ``block_rows`` is cut by its own count
+    and range of values, and again wherever the values turn out to bunch. Offsets exist only for
+    the blocks of groups that were cut, however dense or sparse the values are. ``rows`` is read
+    once for each round of cuts, but only its group and value, and then once in full.
+    """
+    blocked, sizes = even_blocks(rows, group, value, block_rows)
+    along_group = Window.partitionBy(*group).orderBy("_block")
+    offsets = sizes.select(
+        *group,
+        "_block",
+        (F.sum("_n").over(along_group) - F.col("_n")).alias("_before"),
+        F.sum("_n").over(_whole(along_group)).alias("_total"),
+    )
+    along_block = Window.partitionBy(*group, "_block").orderBy(value, *ties)
+    return lookup(blocked, offsets, [*group, "_block"]).select(
+        *rows.columns,
+        (or_zero("_before") + F.row_number().over(along_block)).alias("position"),
+        F.coalesce("_total", F.count("*").over(_whole(along_block))).alias("position_total"),
+    )
+
+
+def even_blocks(
+    rows: DataFrame, group: Sequence[str], value: str, block_rows: int = BLOCK_ROWS
+) -> tuple[DataFrame, DataFrame]:
+    """The rows with their ``_block``, and the size ``_n`` of each block of a group that was cut."""
+    block = [*group, "_block"]
+    blocked = rows.withColumns({"_block": F.lit(0).cast("long"), "_is_cut": F.lit(False)})
+    crowded = F.expr(f"_n > {2 * block_rows:d} AND _low < _high")
+    span = "CAST(_high AS DECIMAL(20)) - _low"
+    bits = F.expr(f"greatest(0, int(log2(({span}) * {block_rows:d}D / _n)))")
+    while True:
+        counted = blocked.groupBy(*block, "_is_cut").agg(
+            row_count("_n"), F.min(value).alias("_low"), F.max(value).alias("_high")
+        )
+        relevant = counted.where(crowded | F.col("_is_cut"))
+        sizes, (n_crowded,) = staged_with(relevant, F.count_if(crowded))
+        if not n_crowded:
+            return blocked, sizes
+        cuts = sizes.where(crowded).select(*block, bits.alias("_bits"))
+        blocked = lookup(blocked, cuts, block).select(
+            *rows.columns,
+            F.expr(f"coalesce(shiftleft(shiftright({value}, _bits), _bits), _block) AS _block"),
+            F.expr("_is_cut OR _bits IS NOT NULL AS _is_cut"),
+        )
 
 
 def value_ranks(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
@@ -100,3 +147,7 @@ def lower_medians(rows: DataFrame, group: Sequence[str], value: str) -> DataFram
         .where("2 * n_below < n_all AND 2 * n_above <= n_all")
         .select(*group, F.col(value).alias("median"), "n_all")
     )
+
+
+def _whole(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

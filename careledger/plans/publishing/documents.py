@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from careledger.operators.dedup import unique_entries
 from careledger.operators.joins import stack
-from careledger.operators.nesting import child_pages, nest_parent, pages_of_parents
+from careledger.operators.nesting import child_pages, nest_parent
 from careledger.schema import (
     AMOUNTS,
     CLAIMS,
@@ -61,11 +61,12 @@ def facility_with_children(
     tables = DataFolder(spark, data_dir)
     post = F.struct("id", "cns", "profissional_nome", "cod_cbo", "equipe_nome")
     claim = F.struct("id", *PAIR, *QUANTITIES, "situacao")
-    staff_pages = child_pages(tables[ROSTER], FACILITY_MONTH, post, "staff", page_size)
-    claim_pages = child_pages(tables[CLAIMS], FACILITY_MONTH, claim, "claims", page_size)
-    pages = staff_pages.join(claim_pages, [*FACILITY_MONTH, "page"], "full")
+    children = {
+        "staff": tables[ROSTER].withColumn("item", post),
+        "claims": tables[CLAIMS].withColumn("item", claim),
+    }
     snapshots = unique_entries(tables[FACILITIES], FACILITY_MONTH, "nome_fantasia")
-    return pages_of_parents(pages, snapshots, FACILITY_MONTH).select(
+    return child_pages(snapshots, children, FACILITY_MONTH, page_size).select(
         *FACILITY_MONTH, "page", "nome_fantasia", "staff", "claims"
     )
 
@@ -85,8 +86,8 @@ def catalogue_children(spark: SparkSession, data_dir: str, page_size: int = PAGE
     key = ["relation", "code"]
     entries = stack(codes(parent, number) for number, (parent, _) in enumerate(relations))
     children = stack(codes(child, number) for number, (_, child) in enumerate(relations))
-    pages = child_pages(children, key, F.col("id"), "child_ids", page_size)
-    return pages_of_parents(pages, entries.select(*key).distinct(), key).select(
+    ids = {"child_ids": children.withColumn("item", F.col("id"))}
+    return child_pages(entries.select(*key).distinct(), ids, key, page_size).select(
         table_name(0).alias("parent_table"),
         "code",
         table_name(1).alias("child_table"),

@@ -78,16 +78,17 @@ def denial_audit_sample(spark: SparkSession, data_dir: str, one_in: int = 20) ->
     The weights add up to the number of denied claims.
     """
     columns = ("id", *FACILITY_MONTH, *PAIR, "situacao")
-    digest = F.unhex(F.sha2(F.concat(F.lit(AUDIT_SALT), F.col("id").cast("string")), 256))
+    digest = F.sha2(F.concat(F.lit(AUDIT_SALT), F.col("id").cast("string")), 256)
     denied = (
         read_table(spark, data_dir, CLAIMS)
         .where(is_denied())
         .select(*columns, F.year("competencia").alias("year"), digest.alias("digest"))
+        .withColumn("draw", F.expr("bigint(conv(left(digest, 15), 16, 10))"))
+        .withColumn("digest", F.unhex("digest"))
     )
-    leading_bytes = F.substring("digest", 1, 2)
     quota = F.expr(f"(position_total + {one_in - 1:d}) DIV {one_in:d}")
     return (
-        with_position(denied, ["cod_cnes", "year"], ["digest"], block=leading_bytes)
+        with_position(denied, ["cod_cnes", "year"], "draw", ties=["digest"])
         .where(F.col("position") <= quota)
         .select(
             *columns,
