@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass, field
 from urllib.parse import urlsplit
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from careledger.operators.joins import matched, unmatched
 from careledger.schema import Table
-from careledger.workspace import new_folder
+from careledger.workspace import new_folder, scratch_space, staged
 
 URL_SETTING = "spark.careledger.database.url"
 USER_SETTING = "spark.careledger.database.user"
@@ -21,6 +23,8 @@ CONNECTIONS_SETTING = "spark.careledger.database.connections"
 DEFAULT_CONNECTIONS = 8
 WRITE_ATTEMPTS = 3
 ROWS_PER_TRIP = "10000"
+IDS_PER_RANGE = 65_536
+MAX_FETCHED_SPANS = 256
 
 
 @dataclass(frozen=True)
@@ -85,21 +89,56 @@ class Database:
     def append_missing(self, table: Table, rows: DataFrame) -> None:
         """Insert the rows whose ``id`` the table lacks. Rows already there are never updated.
 
+        Both sides first sum up their ids by range. Only where those figures differ are the
+        database's ids fetched, and only if it has any there.
+
         Each task commits on its own. One that is lost just after its commit cannot double its rows,
         because the index refuses them; the write then starts over with what is still missing.
         """
         self.create_if_missing(table)
         properties = {**self.credentials, "batchsize": ROWS_PER_TRIP}
         for attempts_left in reversed(range(WRITE_ATTEMPTS)):
-            missing = rows.select(*table.columns).join(self.read(table), "id", "left_anti")
-            in_ranges = missing.repartitionByRange(self.connections, "id")
             try:
-                in_ranges.write.jdbc(self.url, table.name, "append", properties)
+                with scratch_space(self.spark):
+                    missing = staged(self._missing(table, rows.select(*table.columns)))
+                    in_ranges = missing.repartitionByRange(self.connections, "id")
+                    in_ranges.write.jdbc(self.url, table.name, "append", properties)
                 return
             except Py4JJavaError:
                 if not attempts_left:
                     raise
 
+    def read_ids(self, table: Table, spans: Sequence[tuple[int, int]]) -> DataFrame:
+        """The table's ids within the given bounds, which are inclusive."""
+        with closing(self._connect()) as connection:
+            tests = [f"{_id(connection)} BETWEEN {low} AND {high}" for low, high in spans]
+        shares = [" OR ".join(tests[i :: self.connections]) for i in range(self.connections)]
+        properties = {**self.credentials, "fetchsize": ROWS_PER_TRIP}
+        return self.spark.read.jdbc(
+            self.url, table.name, predicates=list(filter(None, shares)), properties=properties
+        ).select("id")
+
+    def _missing(self, table: Table, rows: DataFrame) -> DataFrame:
+        with closing(self._connect()) as connection:
+            query = f"({_range_figures(table.name, _id(connection))}) figures"
+        ours = self.spark.sql(_range_figures("{rows}", "id"), rows=rows)
+        theirs = self.spark.read.jdbc(self.url, query, properties=dict(self.credentials))
+        theirs = theirs.toDF("id_range", *(f"their_{name}" for name in ours.columns[1:]))
+        compared = ours.join(theirs, "id_range", "left")
+        differing = staged(compared.where("NOT (n_ids <=> their_n_ids AND mixed <=> their_mixed)"))
+
+        ranged = rows.withColumn("id_range", F.expr(f"id - MOD(id, {IDS_PER_RANGE})"))
+        candidates = matched(ranged, differing, ["id_range"]).select(*table.columns)
+        spans = (
+            differing.where("their_n_ids > 0")
+            .repartitionByRange(MAX_FETCHED_SPANS, "id_range")
+            .groupBy(F.spark_partition_id().alias("span"))
+            .agg(F.min("their_lowest"), F.max("their_highest"))
+            .drop("span")
+            .collect()
+        )
+        return unmatched(candidates, self.read_ids(table, spans), ["id"]) if spans else candidates
+
     def _connect(self):
         java = self.spark._jvm.java
         properties = java.util.Properties()
@@ -108,6 +147,23 @@ class Database:
         return java.sql.DriverManager.getConnection(self.url, properties)
 
 
+def _range_figures(table: str, id_column: str) -> str:
+    """SQL, alike for Spark and the database, that sums up the ids of each range.
+
+    ``mixed`` is a checksum, which tells apart two sets of ids of the same size.
+    """
+    offset = f"MOD({id_column}, {IDS_PER_RANGE})"
+    return f"""
+        SELECT id_range, COUNT(*) AS n_ids, SUM(MOD(scrambled * scrambled, 2147483629)) AS mixed,
+            MIN(row_id) AS lowest, MAX(row_id) AS highest
+        FROM (
+            SELECT {id_column} AS row_id, {id_column} - {offset} AS id_range,
+                MOD({offset} * 1103515245 + 12345, 2147483647) AS scrambled
+            FROM {table}
+        ) ids
+        GROUP BY id_range"""
+
+
 def _id(connection) -> str:
     """The column ``id`` as Spark created it: quoted, and so in lower case."""
     quote = connection.getMetaData().getIdentifierQuoteString()

@@ -37,6 +37,13 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     ]
 
 
+def test_a_header_is_found_after_any_number_of_blank_lines(spark, tmp_path):
+    files = {(1, "t"): [" "] * 30 + ["a", "late"], (2, "t"): ["b", "early"], (3, "t"): [" ", ""]}
+    lines = read_csv_folder(spark, write_csv_files(tmp_path, files), *FILE)
+    expected = [(1, "t", 32, {"a": "late"}), (2, "t", 2, {"b": "early"})]
+    assert rows_of(cells_by_name(lines, FILE)) == expected
+
+
 def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "0"})
     folder = write_csv_files(tmp_path, {(4, "t"): [f"line {n}" for n in range(1, 501)]})
@@ -116,3 +123,20 @@ def test_the_database_gets_only_missing_rows_and_gives_back_exact_values(spark,
     assert rows_of(database.read(CLAIMS)) == rows_of(claims)
     with pytest.raises(Py4JJavaError, match="duplicate key"):
         claims.write.jdbc(database.url, CLAIMS.name, "append")
+
+
+def test_a_sync_fetches_ids_only_from_ranges_that_differ(spark, monkeypatch):
+    def names(*ids: int):
+        return frame(spark, [(n, "A", "x", None) for n in ids], SHORT_NAMES.schema.toDDL())
+
+    database, fetched, read_ids = Database.in_process(spark), [], Database.read_ids
+
+    def noting(self, table, spans):
+        fetched.extend(map(tuple, spans))
+        return read_ids(self, table, spans)
+
+    monkeypatch.setattr(Database, "read_ids", noting)
+    database.append_missing(SHORT_NAMES, names(1, 5, 6, 10**6))
+    database.append_missing(SHORT_NAMES, names(2, 3, 7, 10**6, 10**9))
+    assert fetched == [(1, 6)]
+    assert [n for n, *_ in rows_of(database.read(SHORT_NAMES))] == [1, 2, 3, 5, 6, 7, 10**6, 10**9]
