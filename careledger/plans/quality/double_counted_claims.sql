@@ -1,4 +1,4 @@
-SELECT cod_cnes, competencia::VARCHAR AS competencia, cod_proced, cod_cbo,
+SELECT cod_cnes, competencia, cod_proced, cod_cbo,
     coalesce(situacao, '') AS situacao, kept_id, list(id ORDER BY id) AS extra_ids,
     sum(qtd_aprovada)::BIGINT AS extra_qtd_aprovada,
     sum(val_aprovado)::DECIMAL(22, 2) AS extra_val_aprovado

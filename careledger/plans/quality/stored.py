@@ -116,7 +116,6 @@ def double_counted_claims(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum("qtd_aprovada").alias("extra_qtd_aprovada"),
             F.sum("val_aprovado").alias("extra_val_aprovado"),
         )
-        .withColumn("competencia", F.col("competencia").cast("string"))
     )
 
 
@@ -158,4 +157,4 @@ def report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     quantities = batches.select("batch_id", *CLAIMS.key, *QUANTITIES)
     newest = checkpointed(last_per_key(quantities, CLAIMS.key, ["batch_id"]))
     claims = in_months(read_table(spark, data_dir, CLAIMS), months_of(newest))
-    return reconcile(newest, claims).withColumn("competencia", F.col("competencia").cast("string"))
+    return reconcile(newest, claims)
