@@ -10,11 +10,14 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from careledger.jobs import JOBS
+from careledger.plans.classification.adoption import adopt
 from careledger.plans.loading.creation import create_warehouse
 from careledger.plans.loading.loader import FilesRefused, LoadPolicy
 from careledger.plans.loading.loads import load_deliveries
-from careledger.plans.loading.refresh import refresh
+from careledger.plans.loading.refresh import InputTurnedAway, MonthlyRun, close_month, refresh
+from careledger.plans.publishing.classified_table import classified_copy, update_classified
 from careledger.plans.publishing.database_sync import control_totals, sync
+from careledger.plans.publishing.sql_tables import register
 from careledger.plans.publishing.sql_views import publish_views
 from careledger.session import build_session
 from careledger.sources.database import Database
@@ -38,7 +41,7 @@ STREAMS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit code is 1 if a load left files out."""
+    """Run one command. The exit code is 1 if files, extracts or batches were left out."""
     options = vars(_parser().parse_args(arguments))
     command = options.pop("command")
     if command is _jobs:
@@ -49,6 +52,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
         refusal.report.offences.show(SHOWN_ROWS)
         print(refusal, file=sys.stderr)
         return 1
+    except InputTurnedAway as refusal:
+        refusal.details.show(SHOWN_ROWS)
+        print(refusal, file=sys.stderr)
+        return 1
     return 0
 
 
@@ -66,7 +73,34 @@ def _load(spark: SparkSession, deliveries: str, warehouse: str, as_of: bool) ->
 
 def _refresh(spark: SparkSession, raw_input: str, warehouse: str) -> None:
     """Clean and load a month's extracts and reports, and publish the totals."""
-    refresh(Warehouse.existing(spark, warehouse), raw_input).show(SHOWN_ROWS)
+    _show_run(refresh(Warehouse.existing(spark, warehouse), raw_input))
+
+
+def _month_end(spark: SparkSession, raw_input: str, warehouse: str) -> None:
+    """Like refresh, but load short names and staff too, and set staff beside claims."""
+    _show_run(close_month(Warehouse.existing(spark, warehouse), raw_input))
+
+
+def _show_run(run: MonthlyRun) -> None:
+    run.figures.show(SHOWN_ROWS)
+    run.raise_if_incomplete()
+
+
+def _adopt(spark: SparkSession, raw_input: str, warehouse: str) -> None:
+    """Put the rule draft and the team sheets into force."""
+    decisions = adopt(Warehouse.existing(spark, warehouse), raw_input)
+    decisions.groupBy("table_name", "action").count().show()
+
+
+def _store_classified(spark: SparkSession, warehouse: str) -> None:
+    """Create or update the stored copy of the classified claims."""
+    store = Warehouse.existing(spark, warehouse)
+    update_classified(store.tables(), classified_copy(store)).groupBy("change").count().show()
+
+
+def _register(spark: SparkSession, warehouse: str, database: str) -> None:
+    """Name the eight tables, money included, in a database apart from the public views."""
+    register(spark, warehouse, database)
 
 
 def _publish(spark: SparkSession, warehouse: str, database: str) -> None:
@@ -110,7 +144,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(command, *arguments: str) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(command.__name__.lstrip("_"), help=command.__doc__)
+        name = command.__name__.lstrip("_").replace("_", "-")
+        subparser = commands.add_parser(name, help=command.__doc__)
         subparser.set_defaults(command=command)
         for argument in arguments:
             subparser.add_argument(argument)
@@ -120,6 +155,10 @@ def _parser() -> argparse.ArgumentParser:
     load = add(_load, "deliveries", "warehouse")
     load.add_argument("--as-of", action="store_true", help="accept a facility's earlier snapshot")
     add(_refresh, "raw_input", "warehouse")
+    add(_month_end, "raw_input", "warehouse")
+    add(_adopt, "raw_input", "warehouse")
+    add(_store_classified, "warehouse")
+    add(_register, "warehouse", "database")
     add(_publish, "warehouse", "database")
     add(_sync, "warehouse")
     stream = add(_stream, "landing", "warehouse")

@@ -6,13 +6,21 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from careledger.plans.classification import coverage, variants
+from careledger.plans.classification import adoption, coverage, variants
 from careledger.plans.cleaning import extracts, reports, rules
 from careledger.plans.facilities import history, maps, peers
 from careledger.plans.loading import corrections, creation, deliveries, loads, refresh, restart
 from careledger.plans.models import denial_risk, forecast, rule_kinds
-from careledger.plans.publishing import csv_export, database_sync, documents, sql_views, views
-from careledger.plans.quality import delivered, stored
+from careledger.plans.publishing import (
+    classified_table,
+    csv_export,
+    database_sync,
+    documents,
+    sql_tables,
+    sql_views,
+    views,
+)
+from careledger.plans.quality import delivered, repair, stored
 from careledger.plans.reports import anomalies, denials, production
 from careledger.plans.staffing import careers, networks, workload
 from careledger.streaming import claims, directory, report_batches
@@ -27,6 +35,7 @@ _ALL = (
     loads.load_claims,
     restart.load_restart,
     refresh.monthly_refresh,
+    refresh.month_end_run,
     corrections.lost_corrections,
     corrections.merge_claim_corrections,
     deliveries.csv_scan,
@@ -47,10 +56,13 @@ _ALL = (
     stored.stored_key_conflicts,
     stored.double_counted_claims,
     stored.report_reconciliation,
+    repair.repair_warehouse,
     views.classified_claims,
     views.denied_claims,
     views.facility_directory,
     sql_views.publish_views,
+    sql_tables.register_tables,
+    classified_table.refresh_classified_table,
     documents.claims_with_parents,
     documents.roster_with_parents,
     documents.facility_with_children,
@@ -66,6 +78,7 @@ _ALL = (
     variants.monthly_primary_care_list,
     variants.reclassify_by_monthly_list,
     variants.rule_change_impact,
+    adoption.adopt_classification,
     production.care_level_by_month,
     production.production_cube,
     production.facility_scorecard,

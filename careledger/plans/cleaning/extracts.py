@@ -110,6 +110,11 @@ def clean_extract(lines: DataFrame, layout: ExtractLayout) -> Cleaned:
     )
 
 
+def listed_occupations(team_rows: DataFrame) -> DataFrame:
+    """The distinct occupations of cleaned team sheets, each under its smallest label."""
+    return team_rows.groupBy("cod_cbo").agg(F.min("descricao").alias("descricao"))
+
+
 def clean_facility_extract(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -143,7 +148,7 @@ def derive_primary_care_list(
 ) -> DataFrame:
     """The occupations on the primary-care team sheets, each under its smallest label."""
     sheets = clean_extract(read_lines(spark, data_dir, EXTRACT_LINES), TEAM_SHEET)
-    listed = sheets.rows.groupBy("cod_cbo").agg(F.min("descricao").alias("descricao"))
+    listed = listed_occupations(sheets.rows)
     replace(sheets, rows=listed).save(job_output(spark, output_dir, "derive_primary_care_list"))
     return listed
 

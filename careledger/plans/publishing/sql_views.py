@@ -39,6 +39,20 @@ from careledger.schema import (
 from careledger.sources import files
 from careledger.sources.tables import table_path
 
+VIEW_NAMES = ("facility_directory", "classified_claims", "denied_claims")
+
+
+def stored_files(folder: str, table: Table) -> str:
+    """How SQL names the table's files."""
+    return "parquet.`" + table_path(folder, table).replace("`", "``") + "`"
+
+
+def refuse_to_mix(spark: SparkSession, database: str, names: Sequence[str]) -> None:
+    """Access is granted by database, so the claims' money must not lie beside the public views."""
+    for name in names:
+        if spark.catalog.tableExists(f"{database}.{name}"):
+            raise ValueError(f"{database} holds {name}: keep the public views and the tables apart")
+
 
 def view_definitions(folder: str) -> dict[str, str]:
     """The query behind each view, over the tables in ``folder``."""
@@ -54,6 +68,8 @@ def create_views(spark: SparkSession, folder: str, database: str | None = None)
 
     They are stored in ``database`` for all its users, or are temporary to this session without one.
     """
+    if database:
+        refuse_to_mix(spark, database, [CLAIMS.name])
     definitions = view_definitions(files.qualified(spark, str(folder)))
     kind, prefix = ("VIEW", f"{database}.") if database else ("TEMPORARY VIEW", "")
     statements = [
@@ -93,15 +109,11 @@ def _select(columns: Sequence[str], query: str, clause: str = "") -> str:
     return f"SELECT {', '.join(columns)} FROM ({query}) {clause}"
 
 
-def _stored(folder: str, table: Table) -> str:
-    return "parquet.`" + table_path(folder, table).replace("`", "``") + "`"
-
-
 def _lookup(folder: str, table: Table, **columns: str) -> str:
     """A join that adds ``columns`` of the table's entry. Of a repeated key, the lowest id wins."""
     key = ", ".join(table.key)
     values = ", ".join(f"min_by({value}, id) AS {name}" for name, value in columns.items())
-    entries = f"SELECT {key}, {values} FROM {_stored(folder, table)} GROUP BY {key}"
+    entries = f"SELECT {key}, {values} FROM {stored_files(folder, table)} GROUP BY {key}"
     return f"LEFT JOIN ({entries}) USING ({key})"
 
 
@@ -113,7 +125,7 @@ def _directory(folder: str) -> str:
                 struct({", ".join(FACILITY_DETAILS)}, competencia AS competencia_referencia),
                 struct(competencia, ~id)
             ) AS newest
-            FROM {_stored(folder, FACILITIES)}
+            FROM {stored_files(folder, FACILITIES)}
             GROUP BY cod_cnes
         )
         {_lookup(folder, SHORT_NAMES, short_name="nome_curto")}"""
@@ -127,7 +139,7 @@ def _periods(folder: str) -> str:
             SELECT cod_cnes, competencia, id, struct(
                 nome_fantasia, tipo_estabelecimento, {FACILITY_FLOOR_SQL} AS facility_floor
             ) AS record
-            FROM {_stored(folder, FACILITIES)}
+            FROM {stored_files(folder, FACILITIES)}
         )
         SELECT /*+ REBALANCE */ cod_cnes AS facility, record.*,
             coalesce(short_name, record.nome_fantasia) AS nome_estabelecimento,
@@ -140,7 +152,7 @@ def _periods(folder: str) -> str:
 def _named_claims(folder: str) -> str:
     return f"""
         SELECT *, {IS_DENIED_SQL} AS is_glosada
-        FROM (SELECT {", ".join(PUBLIC_CLAIM_COLUMNS)} FROM {_stored(folder, CLAIMS)})
+        FROM (SELECT {", ".join(PUBLIC_CLAIM_COLUMNS)} FROM {stored_files(folder, CLAIMS)})
         JOIN ({_periods(folder)}) ON cod_cnes = facility
             AND valid_from <= competencia AND (valid_to IS NULL OR competencia < valid_to)
         {_lookup(folder, PROCEDURES, desc_procedimento="descricao")}

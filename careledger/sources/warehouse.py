@@ -1,4 +1,4 @@
-"""The warehouse on storage: eight append-only Parquet tables in one data folder."""
+"""The warehouse on storage: eight Parquet tables in one data folder."""
 
 from __future__ import annotations
 
@@ -16,13 +16,17 @@ from careledger.operators.joins import stack
 from careledger.schema import CLAIMS, WAREHOUSE_TABLES, Table
 from careledger.sources import files
 from careledger.sources.pruning import in_months
-from careledger.sources.tables import read_table, table_path
+from careledger.sources.tables import Tables, read_table, table_path
+from careledger.sources.versions import VersionedFolder
 from careledger.workspace import new_folder
 
 # A write commits every finished task that it finds under its attempt number, which is 0 unless set.
 # With a number of its own, it cannot also commit the files that a killed write left behind.
 _ATTEMPT_OPTION = "mapreduce.job.application.attempt.id"
 
+# Marks a table that was replaced, so that a branch no longer adds its base's rows to it.
+_REPLACED = "_REPLACED"
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -40,6 +44,8 @@ class Warehouse:
     def existing(cls, spark: SparkSession, location: str) -> Warehouse:
         """The warehouse at ``location``. A mistyped location must not start a second one."""
         warehouse = cls(spark, location)
+        for table in WAREHOUSE_TABLES:
+            warehouse._install_edition(table)
         missing = [table.name for table in WAREHOUSE_TABLES if not warehouse.has_files(table)]
         if missing:
             raise FileNotFoundError(f"{location} is not a warehouse: no {', '.join(missing)}")
@@ -54,10 +60,15 @@ class Warehouse:
 
     def read(self, table: Table, months: Sequence[date] | None = None) -> DataFrame:
         """The table as it stands now; of a monthly table only the given ``months``, if any."""
-        inherited = [read_table(self.spark, self.base, table)] if self.base else []
+        inherits = self.base and not files.exists(self.spark, f"{self.path(table)}/{_REPLACED}")
+        inherited = [read_table(self.spark, self.base, table)] if inherits else []
         rows = self._combine(table, [*inherited, *self._own_rows(table)])
         return in_months(rows, months) if table.is_monthly and months is not None else rows
 
+    def tables(self) -> Tables:
+        """All eight tables as they stand now."""
+        return {table: self.read(table) for table in WAREHOUSE_TABLES}
+
     def read_appended(self, table: Table) -> DataFrame:
         """The rows at this location itself: for a branch, those that its base lacks."""
         return self._combine(table, self._own_rows(table))
@@ -89,6 +100,19 @@ class Warehouse:
         writer.option(_ATTEMPT_OPTION, secrets.randbelow(2**31))
         writer.parquet(self.path(table), mode="append", partitionBy=partitions)
 
+    def replace(self, table: Table, rows: DataFrame) -> None:
+        """Make these rows all that a table without months holds.
+
+        The new edition is written in full and then trades places with the old one, which is kept
+        in ``_editions``. After a stop between those two steps, :meth:`existing` takes the second.
+        """
+        with self._editions(table).new_version() as edition:
+            _as_stored(table, rows).hint("rebalance").write.parquet(f"{edition}/next")
+            files.touch(self.spark, f"{edition}/next/{_REPLACED}")
+        if files.exists(self.spark, self.path(table)):
+            files.move(self.spark, self.path(table), f"{edition}/previous")
+        self._install_edition(table)
+
     def declare(self, table: Table) -> None:
         """Give a table without files an empty one, from which any reader can learn its columns."""
         if not self.has_files(table):
@@ -100,6 +124,14 @@ class Warehouse:
     def path(self, table: Table) -> str:
         return table_path(self.location, table)
 
+    def _editions(self, table: Table) -> VersionedFolder:
+        return VersionedFolder(self.spark, f"{self.location}/_editions/{table.name}")
+
+    def _install_edition(self, table: Table) -> None:
+        editions = self._editions(table)
+        if not files.exists(self.spark, self.path(table)) and editions.versions():
+            files.move(self.spark, f"{editions.current()}/next", self.path(table))
+
     def _own_rows(self, table: Table) -> list[DataFrame]:
         was_written = files.exists(self.spark, self.path(table))
         return [read_table(self.spark, self.location, table)] if was_written else []
