@@ -34,11 +34,14 @@ def month(number: int, year: int = 2025) -> date:
     return date(year + (number - 1) // 12, (number - 1) % 12 + 1, 1)
 
 
+def table_of(rows: Sequence[tuple], schema: str) -> pa.Table:
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    return pa.Table.from_pylist([dict(zip(arrow_schema.names, row)) for row in rows], arrow_schema)
+
+
 def frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A DataFrame that goes through Arrow, and so needs no Python workers."""
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-    records = [dict(zip(arrow_schema.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema))
+    return spark.createDataFrame(table_of(rows, schema))
 
 
 def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:

@@ -8,6 +8,7 @@ import os
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from careledger.schema import EXTRACT_LINES, LOAD_LINES, REPORT_LINES, RULE_DRAFTS, WAREHOUSE_TABLES
 from careledger.sources.tables import table_path
@@ -24,10 +25,12 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
 
 
 def assert_same_rows(actual: DataFrame, expected: pa.Table | DataFrame) -> None:
-    """The same columns and the same rows, each as often. Only floats may differ a little."""
+    """The same columns, types and rows, each row as often. Only floats may differ a little."""
     if isinstance(expected, DataFrame):
         expected = expected.toArrow()
-    assert actual.columns == expected.column_names
+    types = actual.schema.simpleString()
+    wanted_types = from_arrow_schema(expected.schema).simpleString()
+    assert types == wanted_types, f"\n{types} is not\n{wanted_types}"
     got, wanted = _sorted_rows(actual.toArrow()), _sorted_rows(expected)
     for row, wanted_row in zip(got, wanted):
         assert all(map(_same, row, wanted_row)), f"\n{row} is not\n{wanted_row}"

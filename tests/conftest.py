@@ -6,7 +6,10 @@ import os
 
 import pytest
 
+from careledger.jobs import JOBS
 from careledger.session import build_session
+from tests.building import table_of, write_folder
+from tests.comparing import assert_same_rows
 
 
 @pytest.fixture(scope="session")
@@ -28,19 +31,35 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return sample_folder("sf0.1")
+
+
+@pytest.fixture
+def check_job(spark, tmp_path):
+    """A function that runs a job on a few rows and compares its columns, types and rows."""
+
+    def check(job: str, tables: dict, columns: str, *rows: tuple) -> None:
+        assert_same_rows(JOBS[job](spark, write_folder(tmp_path, tables)), table_of(rows, columns))
+
+    return check
 
 
 @pytest.fixture

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -33,13 +34,16 @@ def compare(name: str, spark, data_dir: str) -> None:
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, sample_dir, tmp_path_factory):
+def comparisons(request, spark, tmp_path_factory):
     """The selected comparisons, running side by side: one alone would leave most cores idle."""
     awkward_dir = write_folder(tmp_path_factory.mktemp("awkward"), awkward_tables())
     # Each data set has its own session, as the published views have the same names for both.
-    places = {"sample": (spark, sample_dir), "awkward": (spark.newSession(), awkward_dir)}
+    places = {"awkward": (spark.newSession(), awkward_dir)}
+    if "TEST_DATA_DIR" in os.environ:
+        places["sample"] = spark, request.getfixturevalue("sample_dir")
     items = (item for item in request.session.items if item.module is request.module)
     selected = [(item.callspec.params["job"], item.callspec.params["data"]) for item in items]
+    selected = [(job, data) for job, data in selected if data in places]
     pool = ThreadPoolExecutor(JOBS_AT_ONCE)
     yield {(job, data): pool.submit(compare, job, *places[data]) for job, data in selected}
     pool.shutdown(cancel_futures=True)
@@ -47,5 +51,7 @@ def comparisons(request, spark, sample_dir, tmp_path_factory):
 
 @pytest.mark.parametrize("data", ["sample", "awkward"])
 @pytest.mark.parametrize("job", STATED_JOBS)
-def test_job_returns_what_its_sql_states(comparisons, job, data):
+def test_job_returns_what_its_sql_states(request, comparisons, job, data):
+    if data == "sample":
+        request.getfixturevalue("sample_dir")
     comparisons[job, data].result()
