@@ -1,9 +1,9 @@
 """A pair of interpolated Kneser-Ney bigram models, one per class, that share their backoff.
 
 Two models fitted apart disagree on every rare expression by chance, and that noise drowns the few
-expressions that matter. Here an n-gram keeps its class's own count only as far as the data show
-that the classes use it differently; otherwise both models take the pooled count. The mass that
-discounting frees for backing off is pooled as well.
+expressions that matter. Here an n-gram keeps its class's own count only as far as the data show it
+to be a mark of class 1; otherwise both models take the pooled count. The mass that discounting
+frees for backing off is pooled as well. Class 0 has no marks, so no harmless words can hide one.
 
 Arrays have the class, 0 or 1, as their last axis.
 """
@@ -15,18 +15,20 @@ from typing import NamedTuple
 import numpy as np
 
 DISCOUNT = 0.75
-# Log odds against an n-gram being used differently by the classes, before it has been seen.
-SCEPTICISM = 8.0
+# A mark of class 1 is over this many times as frequent there.
+MARK_RATIO = 4
+# Log odds against being a mark, before any evidence. There are far more pairs than words.
+WORD_SCEPTICISM = 3.0
+PAIR_SCEPTICISM = 8.0
 
 
 class Counts(NamedTuple):
-    """In how many documents n-grams stand, indexed by n-gram, fold and class.
+    """In how many documents word pairs stand, indexed by pair or word, fold and class.
 
-    ``pairs`` lists the frequent word pairs in order, as ``first * len(words) + second``. The rest
+    ``pairs`` lists the frequent word pairs in order, as ``first * n_words + second``. The rest
     survive as totals: how often they follow a word, and how many different ones end in a word.
     """
 
-    words: np.ndarray
     pairs: np.ndarray
     pair_counts: np.ndarray
     rare_after: np.ndarray
@@ -34,12 +36,16 @@ class Counts(NamedTuple):
 
 
 class BigramModels(NamedTuple):
-    """Log probabilities in backoff form: of listed pairs, else backoff weight times unigram."""
+    """Log probabilities in backoff form: of listed pairs, else backoff weight times unigram.
+
+    ``usual_gap`` is by how much model 1 exceeds model 0 on an average word of class 0.
+    """
 
     pairs: np.ndarray
     listed: np.ndarray
     backoff: np.ndarray
     unigram: np.ndarray
+    usual_gap: float
 
     def log_probabilities(self, pairs: np.ndarray) -> np.ndarray:
         """Of each pair's second word after its first, under both models."""
@@ -54,35 +60,47 @@ class BigramModels(NamedTuple):
 
 def estimate(counts: Counts, folds: list[int]) -> BigramModels:
     """The two models that the documents of the given folds support."""
-    words, seen, rare_after, rare_before = (
+    seen, rare_after, rare_before = (
         table[:, folds].sum(axis=1)
-        for table in (counts.words, counts.pair_counts, counts.rare_after, counts.rare_before)
+        for table in (counts.pair_counts, counts.rare_after, counts.rare_before)
     )
-    size = len(words)
+    size = len(rare_after)
     first, second = np.divmod(counts.pairs, size)
-    share = (words.sum(axis=0) + 1) / (words.sum() + 2)
-    word_trust = _trust(words, share)
 
+    # A word is judged by its different predecessors too, so one much-quoted line makes no marks.
     predecessors = _totals(second, seen > 0, size) + rare_before
     all_predecessors = _totals(second, _pooled(seen) > 0, size) + _pooled(rare_before)
+    share = _shares(predecessors)
+    word_trust = _trust(predecessors, share, WORD_SCEPTICISM)
     mass = _blend(predecessors, all_predecessors, word_trust, share)
     freed = max(np.minimum(all_predecessors, DISCOUNT).sum(), DISCOUNT)
     unigram = (mass + freed / size) / (mass.sum(axis=0) + freed)
 
-    mass = _blend(seen, _pooled(seen), np.maximum(_trust(seen, share), word_trust[second]), share)
+    share = _shares(np.concatenate([seen, rare_after]))
+    trust = np.maximum(_trust(seen, share, PAIR_SCEPTICISM), word_trust[second])
+    mass = _blend(seen, _pooled(seen), trust, share)
     freed = _totals(first, np.minimum(_pooled(seen), DISCOUNT), size) + _pooled(rare_after)
     freed = np.maximum(freed, DISCOUNT)
     total = _totals(first, mass, size) + freed
     listed = (mass + freed[first] * unigram[second]) / total[first]
-    logs = (np.log(table).astype(np.float32) for table in (listed, freed / total, unigram))
-    return BigramModels(counts.pairs, *logs)
+
+    logs = [np.log(table).astype(np.float32) for table in (listed, freed / total, unigram)]
+    uses = [table[:, 0] for table in (seen, rare_after, rare_before)]
+    gap = sum(used @ (log[:, 1] - log[:, 0]) for used, log in zip(uses, logs))
+    return BigramModels(counts.pairs, *logs, gap / max(uses[0].sum() + uses[1].sum(), 1))
+
+
+def _shares(counts: np.ndarray) -> np.ndarray:
+    return (counts.sum(axis=0) + 1) / (counts.sum() + 2)
 
 
-def _trust(counts: np.ndarray, share: np.ndarray) -> np.ndarray:
-    """The probability that the classes use each n-gram differently, by Schwarz's criterion."""
+def _trust(counts: np.ndarray, share: np.ndarray, scepticism: float) -> np.ndarray:
+    """The probability that each n-gram is a mark, by Schwarz's criterion."""
+    borderline = share * [1, MARK_RATIO] / (share @ [1, MARK_RATIO])
     pooled = np.maximum(_pooled(counts), 1)
-    gain = _pooled(counts * np.log(np.maximum(counts, 1) / (pooled * share)))
-    return 1 / (1 + np.exp(SCEPTICISM + np.log(pooled) / 2 - gain))
+    gain = _pooled(counts * np.log(np.maximum(counts, 1) / (pooled * borderline)))
+    is_beyond = counts[:, 1:] > pooled * borderline[1]
+    return is_beyond / (1 + np.exp(scepticism + np.log(pooled) / 2 - gain))
 
 
 def _blend(own: np.ndarray, pooled: np.ndarray, trust: np.ndarray, share: np.ndarray) -> np.ndarray:
