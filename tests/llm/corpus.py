@@ -10,6 +10,7 @@ from pathlib import Path
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -77,6 +78,8 @@ def in_order(rows) -> list[tuple]:
 
 
 def tokenizer_file(name: str) -> str:
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("Set TOKENIZER_DIR to the folder that holds the tokenizer files")
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 

@@ -103,11 +103,33 @@ def test_the_sample_is_bounded_repeatable_and_skips_doubtful_labels(spark):
     first, second = (
         labelled_sample(rows, labels, 20, "doc_id", "text") for rows in (docs, docs.repartition(5))
     )
-    assert first.class_sizes == (1, 197)
+    assert first.weights == [1, 197 / 20]
     assert rows_of(first.examples.groupBy("label").count()) == [(0, 1), (1, 20)]
     assert rows_of(first.examples) == rows_of(second.examples)
 
 
+def test_toxic_words_and_phrases_are_learnt_beside_a_large_group_of_near_copies(spark):
+    rng = random.Random(12)
+
+    def with_phrase(phrase: str) -> str:
+        return f" {phrase} ".join(prose(rng, 40) for _ in range(4))
+
+    original = with_phrase("glorp").split()
+    copies = [
+        " ".join([*original[: n % 160], prose(rng, 1), *original[n % 160 :]]) for n in range(400)
+    ]
+    toxic = [with_phrase(phrase) for phrase in ["glorp", "go melt"] * 40]
+    ordinary = [with_phrase(rng.choice(["go", "melt"])) for _ in range(700)]
+    docs = list(enumerate([*copies, *toxic, *ordinary]))
+    labels = frame(spark, [(n, int(n < len(copies) + len(toxic))) for n, _ in docs], LABELS)
+    model = fit_toxicity_model(docs_frame(spark, docs), labels)
+
+    cleaned = " ".join(word for word in original if word != "glorp")
+    unseen = [with_phrase("glorp"), with_phrase("go melt"), with_phrase("melt go"), cleaned, ""]
+    scored = score_toxicity(docs_frame(spark, list(enumerate(unseen))), model)
+    assert rows_of(scored.where("score >= 0.3"), "doc_id") == [(0,), (1,)]
+
+
 def test_a_pruned_model_keeps_its_bounds_and_sums_to_one(spark):
     docs = docs_frame(spark, [(n, text) for n, text, _ in mixed_corpus()])
     labels = frame(spark, [(n, int(bad)) for n, _, bad in mixed_corpus()], LABELS)
@@ -122,7 +144,7 @@ def test_expressions_that_tell_nothing_get_the_textbook_estimate_of_the_pooled_c
     pooled = np.array([[0, 4, 2], [2, 0, 0], [6, 2, 0]])
     pairs, nothing = np.flatnonzero(pooled), np.zeros((3, 1, 2))
     halves = np.repeat(pooled.ravel()[pairs] // 2, 2).reshape(-1, 1, 2)
-    models = estimate(Counts(nothing + 50, pairs, halves, nothing, nothing), [0])
+    models = estimate(Counts(pairs, halves, nothing, nothing), [0])
 
     predecessors = (pooled > 0).sum(axis=0)
     continuation = predecessors / predecessors.sum()
