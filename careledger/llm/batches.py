@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from careledger.session import set_defaults
 
 CHUNK_SIZE = 1 << 20
-MEMO_ENTRIES = 300_000
+MEMO_BYTES = 3 << 20
 
 # A batch is held several times over on its way to Python, and Spark's default is 64 MB.
 _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
@@ -113,11 +113,11 @@ def split_words(texts: pa.Array) -> pa.ListArray:
 class Memo:
     """Applies one function of text arrays, working out each distinct value only once.
 
-    It keeps the first ``entries`` results for later calls, since frequent values are met early.
+    It keeps the first ``max_bytes`` of values for later calls, since frequent ones are met early.
     """
 
-    def __init__(self, entries: int = MEMO_ENTRIES):
-        self._entries = entries
+    def __init__(self, max_bytes: int = MEMO_BYTES):
+        self._max_bytes = max_bytes
         self._known = pa.array([], pa.string())
         self._results: list[pa.Array] = []
 
@@ -126,7 +126,9 @@ class Memo:
         coded = pa.concat_arrays([self._known, values.cast(pa.string())]).dictionary_encode()
         new = pa.concat_arrays([coded.dictionary[n_known:]])
         results = pa.concat_arrays([*self._results, compute(new)])
-        self._known, self._results = coded.dictionary[: self._entries], [results[: self._entries]]
+        sizes = np.cumsum(pc.binary_length(coded.dictionary).to_numpy())
+        n_kept = np.count_nonzero(sizes <= self._max_bytes)
+        self._known, self._results = coded.dictionary[:n_kept], [results[:n_kept]]
         return results.take(coded.indices[n_known:])
 
 

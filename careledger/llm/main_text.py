@@ -12,11 +12,11 @@ page furniture therefore counts as link text, and is never returned.
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from dataclasses import dataclass
 from itertools import pairwise
-from math import e, log
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -113,8 +113,8 @@ def composite_density(chars: int, tags: int, link_chars: int, links: int, share:
     if chars == link_chars:
         return 0.0
     plain, tags, links, link_chars = chars - link_chars, tags or 1, links or 1, link_chars or 1
-    base = log(chars / plain * link_chars + share * chars + e)
-    return chars / tags * log(chars / link_chars * tags / links, base)
+    base = math.log(chars / plain * link_chars + share * chars + math.e)
+    return chars / tags * math.log(chars / link_chars * tags / links, base)
 
 
 def measure(page: Page, furniture: set[Element]) -> dict[Element, Figures]:

@@ -64,7 +64,7 @@ def test_a_difference_from_the_library_fails_the_batch(monkeypatch):
 
 
 def test_a_full_memo_takes_no_more_and_changes_no_result():
-    asked, memo = [], Memo(entries=2)
+    asked, memo = [], Memo(max_bytes=2)
 
     def upper(values: pa.Array) -> pa.Array:
         asked.append("".join(values.to_pylist()))
