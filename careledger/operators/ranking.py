@@ -81,7 +81,7 @@ def with_position(
     Every group starts as one block. A block of over twice ``block_rows`` is cut by its own count
     and range of values, and again wherever the values turn out to bunch. Offsets exist only for
     the blocks of groups that were cut, however dense or sparse the values are. ``rows`` is read
-    once for each round of cuts, but only its group and value, and then once in full.
+    once for each level of cuts, but only its group and value, and then once in full.
     """
     blocked, sizes = even_blocks(rows, group, value, block_rows)
     along_group = Window.partitionBy(*group).orderBy("_block")

@@ -20,7 +20,8 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property, partial
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ from careledger.concurrency import run_together
 from careledger.functions.measures import or_zero, row_count
 from careledger.operators.dedup import first_per_key
 from careledger.operators.ids import with_new_ids
-from careledger.operators.joins import lookup, matched, stack, unmatched
+from careledger.operators.joins import lookup, matched, splittable, stack, unmatched
 from careledger.plans.loading.deliveries import (
     ARRIVAL_ORDER,
     FILE,
@@ -38,7 +39,7 @@ from careledger.plans.loading.deliveries import (
     type_violations,
     typed_rows,
 )
-from careledger.schema import FACILITIES, WAREHOUSE_TABLES, Table, children_of
+from careledger.schema import FACILITIES, WAREHOUSE_TABLES, Table
 from careledger.sources.csv_lines import file_headers
 from careledger.sources.versions import VersionedFolder, write_table
 from careledger.sources.warehouse import Warehouse
@@ -106,7 +107,8 @@ def submit_lines(lines: DataFrame, tables: Sequence[Table] = WAREHOUSE_TABLES) -
     files = headers.selectExpr(*FILE, "n_rows AS n_submitted")
     month = F.col("competencia") if any(table.is_monthly for table in tables) else F.lit(None)
     typed, seen = typed_rows(lines, tables, headers), F.collect_set(month.cast("string"))
-    rows, (labels,) = staged_with(typed, F.array_join(seen, " "), partition_by=["target"])
+    layout = ["target"] if len(tables) > 1 else []
+    rows, (labels,) = staged_with(typed, F.array_join(seen, " "), partition_by=layout)
     months = sorted(map(date.fromisoformat, labels.split()))
     labelled = [table for table in tables if any(field.labels for field in table.fields)]
     bad_cells = [type_violations(rows, tables), *(label_violations(rows, t) for t in labelled)]
@@ -151,11 +153,15 @@ def append_if_absent(
 
     Only the stored ``months`` that the rows fall in are read, not the table's whole history.
     """
-    candidates = rows.selectExpr(*ARRIVAL_ORDER, *table.data_columns)
-    first_rows = first_per_key(candidates, table.key, ARRIVAL_ORDER)
-    stored_keys = warehouse.read(table, months).select(*table.key).distinct()
-    new_rows = first_rows.join(stored_keys, list(table.key), "left_anti")
-    numbered = with_new_ids(new_rows, above=last_id)
+    unstored = unmatched(rows, warehouse.read(table, months), table.key)
+    return _append_first_rows(warehouse, table, unstored, last_id)
+
+
+def _append_first_rows(
+    warehouse: Warehouse, table: Table, unstored: DataFrame, last_id: int
+) -> DataFrame:
+    candidates = splittable(unstored.selectExpr(*ARRIVAL_ORDER, *table.data_columns))
+    numbered = with_new_ids(first_per_key(candidates, table.key, ARRIVAL_ORDER), above=last_id)
     if not numbered.isEmpty():
         warehouse.append(table, numbered)
     return numbered
@@ -172,14 +178,19 @@ class _Load:
         self.tables = list(submission.tables)
         self.refusal_scope = ["delivery_id"] if policy.stop_at_refusal else list(FILE)
         self.months = submission.months
-        lookups = [partial(warehouse.last_id, table) for table in self.tables]
-        self.last_ids = dict(zip(self.tables, run_together(self.spark, lookups)))
+        self.last_ids: dict[Table, int] = {}
+        self.unstored: dict[Table, DataFrame] = {}
         self.offences: list[DataFrame] = []
         self.inserted: list[DataFrame] = []
 
     def check(self, wave: Sequence[Table]) -> None:
         """Find the offences in the files for tables whose parents are all written."""
-        found = [self._lacking(parent, table) for table in wave for parent in table.parents]
+        searches = [partial(self._orphans, wave)]
+        searches += [partial(self._unknown_codes, table) for table in wave]
+        lookups = [partial(self.warehouse.last_id, table) for table in wave]
+        results = run_together(self.spark, [*lookups, *searches])
+        self.last_ids.update(zip(wave, results))
+        found = list(chain(*results[len(wave) :]))
         if not self.offences:
             found.append(self.submission.bad_cells.withColumn("outcome", F.lit("invalid")))
         # Once staged, their real size lets Spark keep refused files out without a shuffle.
@@ -199,49 +210,45 @@ class _Load:
         step = self.tables.index(table)
         refused = lines_for(stack(self.offences), self.tables[: step + 1])
         scope = self.refusal_scope
-        rows = lines_for(self.submission.rows, [table])
-        accepted = unmatched(rows, refused.select(*scope).distinct(), scope)
-        new = append_if_absent(self.warehouse, table, accepted, self.months, self.last_ids[table])
+        accepted = unmatched(self.unstored[table], refused.select(*scope).distinct(), scope)
+        new = _append_first_rows(self.warehouse, table, accepted, self.last_ids[table])
         return new.select("delivery_id", F.lit(table.name).alias("target"))
 
-    def _lacking(self, parent: Table, table: Table) -> DataFrame:
-        """The rows for ``table`` that get their file refused for lack of a row in ``parent``."""
-        rows = lines_for(self.submission.rows, [table]).dropna(subset=list(parent.key))
-        if parent == FACILITIES:
-            outcome, offenders = "orphan", matched(rows, self._orphan_months, parent.key)
-        else:
-            # A known key is skipped, so its code does no harm. The code is part of the key, which
-            # means that only the few stored rows that lack this parent too can match.
-            catalogue = self.warehouse.read(parent)
-            stored_alike = unmatched(self.warehouse.read(table, self.months), catalogue, parent.key)
-            known_keys = stored_alike.select(*table.key).distinct()
-            unknown = unmatched(rows, catalogue, parent.key)
-            outcome, offenders = "unknown_code", unmatched(unknown, known_keys, table.key)
-        return offenders.selectExpr(
-            *FILE,
-            "line_no",
-            "line",
-            f"'{outcome}' AS outcome",
-            f"'{', '.join(parent.key)}' AS column_name",
-            f"'not in {parent.name}' AS problem",
-            f"concat_ws(', ', {', '.join(parent.key)}) AS raw_value",
-        )
+    def _unknown_codes(self, table: Table) -> list[DataFrame]:
+        """Per catalogue, the rows with a new key whose code it lacks. A known key does no harm.
 
-    @cached_property
-    def _orphan_months(self) -> DataFrame:
-        """The delivered facility months without a snapshot, once the facilities are written.
+        The rows with new keys are kept for the insert, so the stored table is read only once.
+        """
+        rows = lines_for(self.submission.rows, [table])
+        unstored = unmatched(rows, self.warehouse.read(table, self.months), table.key)
+        catalogues = [parent for parent in table.parents if parent != FACILITIES]
+        if catalogues:
+            unstored = staged(unstored.selectExpr(*FILE, "line_no", "line", *table.data_columns))
+        self.unstored[table] = unstored
+        return [
+            _offences(unmatched(unstored, self.warehouse.read(c), c.key), c, "unknown_code")
+            for c in catalogues
+        ]
+
+    def _orphans(self, wave: Sequence[Table]) -> list[DataFrame]:
+        """The rows whose facility month has no snapshot.
 
         Only distinct months meet the snapshots, and few remain, which spares the rows a shuffle.
         """
-        delivered = lines_for(self.submission.rows, children_of(FACILITIES))
-        months = delivered.select(*FACILITIES.key).distinct()
+        children = [table for table in wave if FACILITIES in table.parents]
+        if not children:
+            return []
+        rows = lines_for(self.submission.rows, children)
+        months = rows.select(*FACILITIES.key).distinct()
         if self.policy.accept_earlier_snapshot:
             first_month = F.min("competencia").alias("first_month")
             registered = self.warehouse.read(FACILITIES).groupBy("cod_cnes").agg(first_month)
             dated = months.join(registered, "cod_cnes", "left")
-            return staged(dated.where("first_month IS NULL OR competencia < first_month"))
-        snapshots = self.warehouse.read(FACILITIES, self.months)
-        return staged(unmatched(months, snapshots, FACILITIES.key))
+            lacking = dated.where("first_month IS NULL OR competencia < first_month")
+        else:
+            snapshots = self.warehouse.read(FACILITIES, self.months)
+            lacking = unmatched(months, snapshots, FACILITIES.key)
+        return [_offences(matched(rows, staged(lacking), FACILITIES.key), FACILITIES, "orphan")]
 
     def _outcomes(self) -> DataFrame:
         """One row per file. The first refusal in its scope decides for that file and later ones."""
@@ -268,6 +275,20 @@ class _Load:
         )
 
 
+def _offences(rows: DataFrame, parent: Table, outcome: str) -> DataFrame:
+    """Rows that lack a ``parent``, as offences. A missing code counts as a bad cell instead."""
+    key = ", ".join(parent.key)
+    return rows.dropna(subset=list(parent.key)).selectExpr(
+        *FILE,
+        "line_no",
+        "line",
+        f"'{outcome}' AS outcome",
+        f"'{key}' AS column_name",
+        f"'not in {parent.name}' AS problem",
+        f"concat_ws(', ', {key}) AS raw_value",
+    )
+
+
 def _waves(tables: Sequence[Table]) -> list[list[Table]]:
     """The tables in order, cut wherever one must wait for a parent. A wave is written together."""
     waves: list[list[Table]] = [[]]
