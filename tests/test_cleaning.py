@@ -79,9 +79,8 @@ def test_each_accepted_batch_becomes_one_delivery_and_a_rerun_replaces_them(
     consolidate_reports(spark, small_dir, tmp_path)
     claims = consolidate_reports(spark, small_dir, tmp_path)
     written = as_the_loader_reads(spark, tmp_path, consolidate_reports, CLAIMS)
-    assert_same_rows(
-        written.withColumnRenamed("delivery_id", "batch_id").select(*claims.columns), claims
-    )
+    as_sums = written.withColumnRenamed("delivery_id", "batch_id").to(claims.schema.toNullable())
+    assert_same_rows(as_sums, claims)
 
 
 def test_every_dropped_draft_line_has_a_reason(spark, tmp_path):

@@ -129,14 +129,15 @@ def test_the_saved_model_gives_every_unmapped_suggestion(spark, sample_dir, tmp_
     )
 
 
-def test_a_suggestion_ignores_the_rules_of_its_own_procedure(spark, awkward_dir, tmp_path):
+def test_only_unmapped_pairs_see_the_rules_of_their_own_procedure(spark, awkward_dir, tmp_path):
     own = "cod_proced = '000000003'"
     relabelled = f"SELECT * REPLACE (if({own}, 'Outra', natureza) AS natureza) FROM care_rules"
     before, after = (
-        suggest_rule_kinds(spark, folder).where(own).drop("natureza")
+        suggest_rule_kinds(spark, folder).where(own)
         for folder in (awkward_dir, altered(awkward_dir, tmp_path, care_rules=relabelled))
     )
-    assert_same_rows(after, before)
+    assert_same_rows(*(rows.dropna(subset="natureza").drop("natureza") for rows in (after, before)))
+    assert rows_of(after.where("natureza IS NULL").select("suggested").distinct()) == [("Outra",)]
 
 
 @pytest.mark.parametrize(("folder", "least_area"), [("sample_dir", 0.6), ("large_dir", 0.65)])
