@@ -91,9 +91,13 @@ def _tiles(fingerprints: DataFrame, ring: Ring, part_size: int) -> DataFrame:
         "pmod(xxhash64(fingerprint), parts) AS part",
         "explode_outer(sequence(0, parts - 1)) AS partner",
     )
+    # Gathering lists shrinks nothing, so it is left to the many tasks after the shuffle.
+    tile = [*bucket, "low", "high"]
     tiles = (
         dealt.where("parts IS NULL OR part <> partner")
-        .groupBy(*bucket, F.least("part", "partner"), F.greatest("part", "partner"))
+        .withColumns({"low": F.least("part", "partner"), "high": F.greatest("part", "partner")})
+        .repartition(*tile)
+        .groupBy(*tile)
         .agg(F.collect_list("fingerprint").alias("members"))
     )
     return tiles.where("size(members) > 1").select("probe", "members")
