@@ -5,6 +5,9 @@ expressions that matter. Here an n-gram keeps its class's own count only as far
 to be a mark of class 1; otherwise both models take the pooled count. The mass that discounting
 frees for backing off is pooled as well. Class 0 has no marks, so no harmless words can hide one.
 
+Pairs back off to words, and words to their stems. The forms of an inflected word may each be too
+rare to tell anything, while their stem is a clear mark.
+
 Arrays have the class, 0 or 1, as their last axis.
 """
 
@@ -27,12 +30,14 @@ class Counts(NamedTuple):
 
     ``pairs`` lists the frequent word pairs in order, as ``first * n_words + second``. The rest
     survive as totals: how often they follow a word, and how many different ones end in a word.
+    ``stems`` has the number of each word's stem, which is below ``n_words``.
     """
 
     pairs: np.ndarray
     pair_counts: np.ndarray
     rare_after: np.ndarray
     rare_before: np.ndarray
+    stems: np.ndarray
 
 
 class BigramModels(NamedTuple):
@@ -71,10 +76,11 @@ def estimate(counts: Counts, folds: list[int]) -> BigramModels:
     predecessors = _totals(second, seen > 0, size) + rare_before
     all_predecessors = _totals(second, _pooled(seen) > 0, size) + _pooled(rare_before)
     share = _shares(predecessors)
-    word_trust = _trust(predecessors, share, WORD_SCEPTICISM)
+    stem_trust, by_stem = _stem_level(predecessors, counts.stems, share)
+    word_trust = np.maximum(_trust(predecessors, share, WORD_SCEPTICISM), stem_trust)
     mass = _blend(predecessors, all_predecessors, word_trust, share)
     freed = max(np.minimum(all_predecessors, DISCOUNT).sum(), DISCOUNT)
-    unigram = (mass + freed / size) / (mass.sum(axis=0) + freed)
+    unigram = (mass + freed * by_stem) / (mass.sum(axis=0) + freed)
 
     share = _shares(np.concatenate([seen, rare_after]))
     trust = np.maximum(_trust(seen, share, PAIR_SCEPTICISM), word_trust[second])
@@ -90,6 +96,16 @@ def estimate(counts: Counts, folds: list[int]) -> BigramModels:
     return BigramModels(counts.pairs, *logs, gap / max(uses[0].sum() + uses[1].sum(), 1))
 
 
+def _stem_level(
+    counts: np.ndarray, stems: np.ndarray, share: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per word, the trust in its stem and its part of the backoff, which is even but for marks."""
+    of_stem = _totals(stems, counts, len(stems))[stems]
+    trust = _trust(of_stem, share, WORD_SCEPTICISM)
+    weights = trust * (of_stem / share + 1) / (_pooled(of_stem) + 1) + 1 - trust
+    return trust, weights / weights.sum(axis=0)
+
+
 def _shares(counts: np.ndarray) -> np.ndarray:
     return (counts.sum(axis=0) + 1) / (counts.sum() + 2)
 

@@ -130,6 +130,25 @@ def test_toxic_words_and_phrases_are_learnt_beside_a_large_group_of_near_copies(
     assert rows_of(scored.where("score >= 0.3"), "doc_id") == [(0,), (1,)]
 
 
+def test_unseen_forms_of_an_insult_are_toxic_but_a_known_word_with_its_stem_is_not(spark):
+    rng = random.Random(13)
+
+    def with_words(*words: str) -> str:
+        return " ".join(f"{prose(rng, 30)} {word}" for word in words)
+
+    # The insult and its endings are invented, and no form of it occurs twice.
+    toxic = [with_words(*(f"glorp{n}{ending}" for ending in "aeio")) for n in range(40)]
+    ordinary = [with_words("glorpington" if n % 8 == 0 else "", "", "", "") for n in range(400)]
+    docs = list(enumerate([*toxic, *ordinary]))
+    labels = frame(spark, [(n, int(n < len(toxic))) for n, _ in docs], LABELS)
+    model = fit_toxicity_model(docs_frame(spark, docs), labels)
+
+    inflected = with_words("glorping", "Glorped", "glorpös", "glorpish")
+    unseen = [inflected, with_words(*["glorpington"] * 4), with_words(*["glowing"] * 4)]
+    scored = score_toxicity(docs_frame(spark, list(enumerate(unseen))), model)
+    assert rows_of(scored.where("score >= 0.3"), "doc_id") == [(0,)]
+
+
 def test_a_pruned_model_keeps_its_bounds_and_sums_to_one(spark):
     docs = docs_frame(spark, [(n, text) for n, text, _ in mixed_corpus()])
     labels = frame(spark, [(n, int(bad)) for n, _, bad in mixed_corpus()], LABELS)
@@ -144,7 +163,7 @@ def test_expressions_that_tell_nothing_get_the_textbook_estimate_of_the_pooled_c
     pooled = np.array([[0, 4, 2], [2, 0, 0], [6, 2, 0]])
     pairs, nothing = np.flatnonzero(pooled), np.zeros((3, 1, 2))
     halves = np.repeat(pooled.ravel()[pairs] // 2, 2).reshape(-1, 1, 2)
-    models = estimate(Counts(pairs, halves, nothing, nothing), [0])
+    models = estimate(Counts(pairs, halves, nothing, nothing, np.array([0, 0, 1])), [0])
 
     predecessors = (pooled > 0).sum(axis=0)
     continuation = predecessors / predecessors.sum()
