@@ -19,9 +19,11 @@ from careledger.plans.publishing.classified_table import classified_copy, update
 from careledger.plans.publishing.database_sync import control_totals, sync
 from careledger.plans.publishing.sql_tables import register
 from careledger.plans.publishing.sql_views import publish_views
+from careledger.plans.quality.unchecked import IS_SET_ASIDE, admit
+from careledger.schema import UNCHECKED_ROWS
 from careledger.session import build_session
 from careledger.sources.database import Database
-from careledger.sources.tables import DataFolder
+from careledger.sources.tables import DataFolder, read_table
 from careledger.sources.warehouse import Warehouse
 from careledger.streaming.claims import CareLevelTotals, ClaimLoader, OrphanHold
 from careledger.streaming.directory import LiveDirectory
@@ -41,7 +43,7 @@ STREAMS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit code is 1 if files, extracts or batches were left out."""
+    """Run one command. The exit code is 1 if files, extracts, batches or rows were left out."""
     options = vars(_parser().parse_args(arguments))
     command = options.pop("command")
     if command is _jobs:
@@ -92,6 +94,15 @@ def _adopt(spark: SparkSession, raw_input: str, warehouse: str) -> None:
     decisions.groupBy("table_name", "action").count().show()
 
 
+def _admit(spark: SparkSession, raw_input: str, warehouse: str) -> None:
+    """Check rows that bypassed the loader, and append the sound ones."""
+    unchecked = read_table(spark, raw_input, UNCHECKED_ROWS)
+    outcomes = admit(Warehouse.existing(spark, warehouse), unchecked)
+    outcomes.groupBy("table_name", "outcome").count().show(SHOWN_ROWS)
+    if count := outcomes.where(IS_SET_ASIDE).count():
+        sys.exit(f"{count} row(s) were set aside")
+
+
 def _store_classified(spark: SparkSession, warehouse: str) -> None:
     """Create or update the stored copy of the classified claims."""
     store = Warehouse.existing(spark, warehouse)
@@ -157,6 +168,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_refresh, "raw_input", "warehouse")
     add(_month_end, "raw_input", "warehouse")
     add(_adopt, "raw_input", "warehouse")
+    add(_admit, "raw_input", "warehouse")
     add(_store_classified, "warehouse")
     add(_register, "warehouse", "database")
     add(_publish, "warehouse", "database")

@@ -20,7 +20,7 @@ from careledger.plans.publishing import (
     sql_views,
     views,
 )
-from careledger.plans.quality import delivered, repair, stored
+from careledger.plans.quality import delivered, repair, stored, unchecked
 from careledger.plans.reports import anomalies, denials, production
 from careledger.plans.staffing import careers, networks, workload
 from careledger.streaming import claims, directory, report_batches
@@ -57,6 +57,8 @@ _ALL = (
     stored.double_counted_claims,
     stored.report_reconciliation,
     repair.repair_warehouse,
+    unchecked.admit_unchecked_rows,
+    unchecked.unchecked_rule_audit,
     views.classified_claims,
     views.denied_claims,
     views.facility_directory,

@@ -136,7 +136,7 @@ def load(
 
     with scratch_space(warehouse.spark):
         run = _Load(warehouse, submission, policy)
-        for wave in _waves(submission.tables):
+        for wave in in_waves(submission.tables):
             run.check(wave)
             run.insert(wave)
         return run.report(log_folder)
@@ -289,7 +289,7 @@ def _offences(rows: DataFrame, parent: Table, outcome: str) -> DataFrame:
     )
 
 
-def _waves(tables: Sequence[Table]) -> list[list[Table]]:
+def in_waves(tables: Sequence[Table]) -> list[list[Table]]:
     """The tables in order, cut wherever one must wait for a parent. A wave is written together."""
     waves: list[list[Table]] = [[]]
     for table in tables:

@@ -60,7 +60,7 @@ def validate(warehouse: Warehouse) -> None:
         "keys": stored_key_conflicts(spark, folder),
         "references": foreign_key_violations(spark, folder),
         "labels": stack(
-            warehouse.read(table).where(_has_bad_label(table)).select("id")
+            warehouse.read(table).where(has_bad_label(table)).select("id")
             for table in WAREHOUSE_TABLES
         ),
     }
@@ -93,7 +93,7 @@ def _rejects(tables: Tables, table: Table) -> DataFrame:
     ids = rows.groupBy("key").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
     rows = lookup(rows, staged(ids.where("first_id < last_id")), ["key"])
 
-    outcome = F.when(F.expr("id > first_id"), "duplicate").when(_has_bad_label(table), "invalid")
+    outcome = F.when(F.expr("id > first_id"), "duplicate").when(has_bad_label(table), "invalid")
     for catalogue in (parent for parent in table.parents if parent != FACILITIES):
         rows = flag_members(rows, tables[catalogue], catalogue.key, f"in_{catalogue.name}")
         outcome = outcome.when(~F.col(f"in_{catalogue.name}"), "unknown_code")
@@ -118,7 +118,8 @@ def _fill_snapshots(tables: Tables, copy: Warehouse) -> DataFrame:
     return _described(sources, FACILITIES)
 
 
-def _has_bad_label(table: Table) -> Column:
+def has_bad_label(table: Table) -> Column:
+    """Whether a row of the table holds a value that its column's labels do not allow."""
     tests = (~F.col(field.name).isin(*field.labels) for field in table.fields if field.labels)
     return any_of([F.lit(False), *tests])
 

@@ -260,6 +260,16 @@ RULE_DRAFTS = Table(
     ),
     key=("line_no",),
 )
+# Rows written past the loader have every warehouse column, null where their own table lacks it.
+UNCHECKED_ROWS = Table(
+    "unchecked_rows",
+    (
+        ID,
+        Field("table_name", required=True),
+        *dict.fromkeys(Field(f.name, f.type) for t in WAREHOUSE_TABLES for f in t.data_fields),
+    ),
+    key=("id",),
+)
 
 
 def children_of(parent: Table) -> list[Table]:

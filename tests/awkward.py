@@ -38,6 +38,7 @@ from careledger.schema import (
     RULES,
     SERVICE_KINDS,
     SHORT_NAMES,
+    UNCHECKED_ROWS,
     WAREHOUSE_TABLES,
     Field,
     Table,
@@ -105,6 +106,7 @@ def awkward_tables(seed: int = 1) -> dict[Table, list[dict]]:
         EXTRACT_LINES: line_records(EXTRACT_LINES, _extracts(rng)),
         REPORT_LINES: _report_lines(rng),
         RULE_DRAFTS: _rule_drafts(rng),
+        UNCHECKED_ROWS: _unchecked_rows(rng, tables),
     }
 
 
@@ -127,6 +129,18 @@ def _stored_rows(rng: random.Random, table: Table, size: int) -> list[dict]:
     return list({tuple(row[name] for name in table.key): row for row in rows}.values())
 
 
+def _unchecked_rows(rng: random.Random, stored: dict[Table, list[dict]]) -> list[dict]:
+    """Stored rows again, each with one cell drawn anew, emptied or given an unknown value."""
+    rows = [{"table_name": "unknown"}]
+    for table in WAREHOUSE_TABLES:
+        for row in rng.choices(stored[table][:8], k=80):
+            field = rng.choice(table.data_fields)
+            unknown = ["new", "new "] if isinstance(row[field.name], str) else []
+            value = rng.choice([None, *unknown, *[_stored_value(rng, table, field)] * 4])
+            rows.append({**row, "table_name": table.name, field.name: value})
+    return [{**row, "id": n} for n, row in enumerate(rng.sample(rows, len(rows)), -5)]
+
+
 def _cell(rng: random.Random, field: Field, fault_rate: float, good=GOOD_CELLS) -> str:
     if rng.random() < fault_rate:
         return rng.choice(["", '""', *BAD_CELLS.get(field.type, ["unknown"])])

@@ -10,10 +10,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from careledger.schema import EXTRACT_LINES, LOAD_LINES, REPORT_LINES, RULE_DRAFTS, WAREHOUSE_TABLES
+from careledger.schema import (
+    EXTRACT_LINES,
+    LOAD_LINES,
+    REPORT_LINES,
+    RULE_DRAFTS,
+    UNCHECKED_ROWS,
+    WAREHOUSE_TABLES,
+)
 from careledger.sources.tables import table_path
 
-ALL_TABLES = (*WAREHOUSE_TABLES, LOAD_LINES, EXTRACT_LINES, REPORT_LINES, RULE_DRAFTS)
+ALL_TABLES = (*WAREHOUSE_TABLES, LOAD_LINES, EXTRACT_LINES, REPORT_LINES, RULE_DRAFTS, UNCHECKED_ROWS)
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
