@@ -7,10 +7,10 @@ index. All of it runs in the JVM, on distinct URLs, so a hot host or a repeated
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,18 +23,11 @@ ALLOW, BLOCK = "allow", "block"
 
 @dataclass(frozen=True)
 class Mining:
-    """What a mined rule must reach.
-
-    FP-growth lists every subset of a frequent combination, so one long and common URL could make
-    billions. An example therefore enters it with its ``tokens_per_example`` most telling tokens,
-    which bounds the itemsets at ``2 ** (tokens_per_example + 1) / min_support``. Matching always
-    uses all of a URL's tokens.
-    """
+    """What a mined rule must reach."""
 
     min_support: float = 0.005
     min_examples: int = 10
     min_confidence: float = 0.9
-    tokens_per_example: int = 10
 
 
 def url_list(spark: SparkSession, entries: Sequence[tuple[str, str]]) -> DataFrame:
@@ -114,42 +107,31 @@ def mine_rules(examples: DataFrame, mining: Mining = Mining()) -> DataFrame:
     """Rules from ``url`` and ``verdict``: ``tokens``, ``verdict``, ``confidence`` and ``support``.
 
     ``anchor`` is a rule's rarest token. A rule is left out if it is no more confident than it
-    would be with one token less.
+    would be with one token less. Every token of every example counts, and rules have any length.
     """
     usable = examples.where(F.col("url").isNotNull() & F.col("verdict").isin(ALLOW, BLOCK))
     distinct = usable.select("url", "verdict").distinct()
     tokenised = staged(distinct.withColumn("tokens", tokens_of(F.col("url"))))
-    blocked = F.avg((F.col("verdict") == BLOCK).cast("double"))
-    total, usually_blocked = tokenised.select(F.count("*"), F.coalesce(blocked, F.lit(0))).first()
-    needed = max(mining.min_examples, mining.min_support * total)
+    total = tokenised.count()
+    # A rounding error in the product must not ask for one more URL.
+    needed = max(mining.min_examples, mining.min_support * total - 1e-6, 1)
 
     postings = tokenised.select("url", "verdict", F.explode("tokens").alias("token"))
-    telling = F.count("*") * (blocked - usually_blocked) ** 2
-    statistics = postings.groupBy("token").agg(F.count("*").alias("urls"), telling.alias("telling"))
-    frequent = staged(statistics.where(F.col("urls") >= needed))
-    ranked = F.sort_array(F.collect_list(F.struct("telling", "token")), asc=False)["token"]
-    items = F.array_append(F.slice(ranked, 1, mining.tokens_per_example), F.col("verdict"))
-    baskets = staged(
-        lookup(postings, frequent, ["token"], "inner")
+    items = staged(_frequent_items(postings, needed))
+    rarest_first = F.sort_array(F.collect_list(F.struct("urls", "token")))["token"]
+    baskets = (
+        lookup(postings, items.select("token", "urls"), ["token"], "inner")
         .groupBy("url", "verdict")
-        .agg(items.alias("items"))
-        .select("items")
+        .agg(rarest_first.alias("rest"))
     )
 
-    mined_from = max(baskets.count(), 1)
-    # FP-growth rounds its threshold up, which must not turn a rounding error into one more URL.
-    share = min(1.0, max(needed - 1e-6, 0) / mined_from)
-    growth = FPGrowth(minSupport=share, minConfidence=mining.min_confidence).fit(baskets)
-    rules = growth.associationRules.select(
-        F.sort_array("antecedent").alias("tokens"),
-        F.col("consequent")[0].alias("verdict"),
-        "confidence",
-        (F.col("support") * mined_from / max(total, 1)).alias("support"),
+    levels = list(_grow(baskets, needed))
+    rules = (
+        reduce(DataFrame.unionByName, levels)
+        .where(F.col("improves") & (F.col("confidence") >= mining.min_confidence))
+        .withColumn("support", F.col("agreeing") / max(total, 1))
     )
-    pruned = _without_redundant(staged(rules.where(F.col("verdict").isin(ALLOW, BLOCK))))
-    members = lookup(pruned.withColumn("token", F.explode("tokens")), frequent, ["token"])
-    anchor = F.min(F.struct("urls", "token"))["token"].alias("anchor")
-    return staged(members.groupBy(*pruned.columns).agg(anchor))
+    return staged(_unfolded(rules, items, len(levels)))
 
 
 def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
@@ -175,13 +157,92 @@ def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def _without_redundant(rules: DataFrame) -> DataFrame:
-    shorter = F.transform("tokens", lambda token: F.array_remove("tokens", token))
-    general = rules.selectExpr("tokens AS shorter", "verdict", "confidence AS general")
-    compared = rules.withColumn("shorter", F.explode(shorter))
-    compared = compared.join(general, ["shorter", "verdict"], "left")
-    best_general = compared.groupBy(*rules.columns).agg(F.max("general").alias("general"))
-    return best_general.where("general IS NULL OR general < confidence").drop("general")
+def _frequent_items(postings: DataFrame, needed: float) -> DataFrame:
+    """Frequent tokens that stand in the same examples, as the ``members`` of one item.
+
+    ``token`` is the member that names the item. Sets of examples are told apart by their size,
+    ``urls``, and a fingerprint of 128 bits.
+    """
+    halves = F.bit_xor(F.xxhash64("url", "verdict")), F.bit_xor(F.xxhash64("verdict", "url"))
+    return (
+        postings.groupBy("token")
+        .agg(F.count("*").alias("urls"), F.array(*halves).alias("fingerprint"))
+        .where(F.col("urls") >= needed)
+        .groupBy("urls", "fingerprint")
+        .agg(F.collect_list("token").alias("members"))
+        .select(F.array_min("members").alias("token"), "urls", "members")
+    )
+
+
+def _grow(baskets: DataFrame, needed: float) -> Iterator[DataFrame]:
+    """FP-growth on rows: the frequent patterns of each verdict, one item longer at every step.
+
+    A row of a conditional pattern base has a pattern's ``items``, the commoner items that follow
+    in a basket as ``rest``, and how many such baskets have each verdict. Equal paths are merged.
+    Unlike Spark's own FP-growth, this need not list every subset of a long and common URL.
+    """
+    counts = [F.count_if(F.col("verdict") == verdict).alias(verdict) for verdict in (ALLOW, BLOCK)]
+    sums = [F.sum(verdict).alias(verdict) for verdict in (ALLOW, BLOCK)]
+    sides = F.stack(F.lit(2), F.lit(ALLOW), ALLOW, BLOCK, F.lit(BLOCK), BLOCK, ALLOW)
+    bases = baskets.groupBy("rest").agg(*counts)
+    bases, parents = bases.withColumn("items", F.array().cast("array<string>")), None
+    while parents is None or not parents.isEmpty():
+        steps = staged(bases).select("*", F.posexplode("rest").alias("place", "item"))
+        longer = steps.selectExpr(
+            "array_append(items, item) AS items",
+            "slice(rest, place + 2, size(rest)) AS rest",
+            ALLOW,
+            BLOCK,
+        )
+        frequent = (
+            longer.groupBy("items")
+            .agg(*sums)
+            .select("items", sides.alias("verdict", "agreeing", "against"))
+            .where(F.col("agreeing") >= needed)
+            .withColumn("confidence", F.expr("agreeing / (agreeing + against)"))
+        )
+        patterns = staged(_without_idle_items(frequent, parents))
+        yield patterns
+
+        parents = patterns.where("against > 0")
+        growing = longer.where("size(rest) > 0").join(parents, "items", "left_semi")
+        bases = growing.groupBy("items", "rest").agg(*sums)
+
+
+def _without_idle_items(patterns: DataFrame, parents: DataFrame | None) -> DataFrame:
+    """The patterns in which every item rules out an example of the other verdict.
+
+    An item that rules out none does so in every longer pattern too, so none of those can be more
+    confident than it is without that item. ``improves`` tells if a pattern beats all its parents.
+    """
+    if parents is None:
+        return patterns.withColumn("improves", F.lit(True))
+    shorter = F.transform("items", lambda item: F.array_remove("items", item))
+    general = parents.selectExpr(
+        "items AS shorter", "verdict", "against AS against_general", "confidence AS general"
+    )
+    return (
+        patterns.withColumn("shorter", F.explode(shorter))
+        .join(general, ["shorter", "verdict"])
+        .where("against < against_general")
+        .groupBy(*patterns.columns)
+        .agg(F.count("*").alias("useful"), F.max("general").alias("general"))
+        .where("useful = size(items)")
+        .selectExpr(*patterns.columns, "general < confidence AS improves")
+    )
+
+
+def _unfolded(rules: DataFrame, items: DataFrame, longest: int) -> DataFrame:
+    """A rule for each choice of one member per item, as a new URL may hold any of them alone."""
+    figures = ["verdict", "confidence", "support"]
+    places = rules.select("items", *figures, F.posexplode("items").alias("place", "token"))
+    choices = F.sort_array(F.collect_list(F.struct("place", "members")))["members"].alias("choices")
+    chosen = lookup(places, items, ["token"], "inner").groupBy("items", *figures).agg(choices)
+    names = [f"token_{place}" for place in range(longest)]
+    for place, name in enumerate(names):
+        chosen = chosen.withColumn(name, F.explode_outer(F.get("choices", place)))
+    tokens = F.sort_array(F.array_compact(F.array(*names)))
+    return chosen.select(tokens.alias("tokens"), *figures, F.col(names[0]).alias("anchor"))
 
 
 def _apply_list(urls: DataFrame, listed: DataFrame) -> DataFrame:

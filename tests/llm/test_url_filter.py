@@ -54,33 +54,68 @@ def test_a_tie_between_entries_blocks_and_broken_entries_are_ignored(spark):
     assert rows_of(judged, "rule", "verdict") == [("org/", "block")]
 
 
-def test_mined_rules_are_those_that_counting_all_combinations_gives(spark):
-    rng, examples = random.Random(4), []
-    for n in range(400):
-        words = sorted(rng.sample("abcdefg", 3))
-        is_bad = {"a", "b"} <= set(words) or ("c" in words and rng.random() < 0.85)
-        examples.append((f"x://{'.'.join(words)}/{n}", words, "block" if is_bad else "allow"))
+def counted_rules(examples: list[tuple], needed: int, min_confidence: float) -> list[tuple]:
+    """The rules of (URL, host words, verdict) examples, by counting every combination."""
     seen = Counter(
         (subset, outcome)
         for _, words, verdict in examples
-        for size in (1, 2, 3)
-        for subset in combinations(words, size)
+        for size in range(1, len(words) + 1)
+        for subset in combinations(sorted(words), size)
         for outcome in (verdict, None)
     )
-    confidence = {rule: n / seen[rule[0], None] for rule, n in seen.items() if rule[1] and n >= 12}
-    strong = {rule: value for rule, value in confidence.items() if value >= 0.8}
-    support = {rule: pytest.approx(seen[rule] / 400) for rule in strong}
-    expected = [
+    confidence = {
+        rule: n / seen[rule[0], None] for rule, n in seen.items() if rule[1] and n >= needed
+    }
+    strong = {rule: value for rule, value in confidence.items() if value >= min_confidence}
+    support = {rule: pytest.approx(seen[rule] / len(examples)) for rule in strong}
+    return [
         ([f"host:{word}" for word in subset], verdict, value, support[subset, verdict])
         for (subset, verdict), value in sorted(strong.items())
         if all(strong.get((s, verdict), 0) < value for s in combinations(subset, len(subset) - 1))
     ]
+
+
+def test_mined_rules_are_those_that_counting_all_combinations_gives(spark):
+    rng, examples = random.Random(4), []
+    for n in range(400):
+        words = sorted(rng.sample("abcdefg", 3))
+        is_bad = {"a", "b"} <= set(words) or ("c" in words and rng.random() < 0.85)
+        examples.append((f"x://{'.'.join(words)}/{n}", words, "block" if is_bad else "allow"))
+    expected = counted_rules(examples, 12, 0.8)
     labels = frame(spark, [(url, verdict) for url, _, verdict in examples], LABELS)
     rules = mine_rules(labels, Mining(min_support=0.03, min_confidence=0.8))
     assert rows_of(rules, "tokens", "verdict", "confidence", "support") == expected
     assert len(expected) > 5
 
 
+def test_the_many_template_tokens_of_a_hot_site_hide_no_rule(spark):
+    rng, template = random.Random(5), list("abcdefghijk")
+    hot = [(template + ["casino"] * (n < 12), n < 15) for n in range(200)]
+    # Other sites share some of the template's words, so only the rest always stand together.
+    others = [(rng.sample("uvwxyz", 2) + list("abcd"[n : n + 1]), n % 5 < 3) for n in range(400)]
+    examples = [
+        (f"x://{'.'.join(words)}/{n}", words, "block" if is_bad else "allow")
+        for n, (words, is_bad) in enumerate(hot + others)
+    ]
+    rules = mine_rules(frame(spark, [(url, verdict) for url, _, verdict in examples], LABELS))
+    found = rows_of(rules, "tokens", "verdict", "confidence", "support")
+    assert (["host:casino"], "block", 1.0, 12 / 600) in found
+    assert found == counted_rules(examples, 10, 0.9)
+
+
+def test_a_long_template_whose_tokens_also_stand_apart_is_mined_whole(spark):
+    template = [a + b for a in "abcdefgh" for b in "stuvwxyz"]
+    labels = [(f"x://{'.'.join(template)}/{n}", "block") for n in range(20)]
+    labels += [(f"x://{word}/", "allow") for word in template]
+    expected = [
+        ([f"host:{word}" for word in subset], confidence)
+        for size, confidence in [(1, 20 / 21), (2, 1.0)]
+        for subset in combinations(template, size)
+    ]
+    rules = mine_rules(frame(spark, labels, LABELS))
+    assert rows_of(rules, "tokens", "confidence") == sorted(expected)
+
+
 def test_a_combination_blocks_unseen_urls_where_neither_token_alone_does(spark):
     filler = "/".join(a + b for a in "uvwxyz" for b in "uvwxyz")
     labels = [
@@ -97,7 +132,6 @@ def test_a_combination_blocks_unseen_urls_where_neither_token_alone_does(spark):
         frame(spark, urls, "url string"),
         url_list(spark, []),
         frame(spark, [*labels, (None, "block"), ("http://b.info/bets", None)], LABELS),
-        Mining(tokens_per_example=5),
     )
     assert rows_of(judged, "host", "mined_rule", "verdict") == [
         ("a.free.info", "host:free path:bets", "block"),
