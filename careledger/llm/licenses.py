@@ -5,7 +5,7 @@ diagonal: its place in the text minus its place in the template. A verbatim pass
 votes on one diagonal, and added or dropped words move the rest to one nearby. Neighbouring
 diagonals are therefore merged, and a span with enough votes is verified by its edit distance.
 
-Texts are scanned once and never shuffled: hits carry the few words that verification needs.
+Texts are scanned once and never shuffled: hits carry the words around them that verification needs.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from careledger.operators.joins import lookup
 from careledger.workspace import staged
 
 GRAM_WORDS = 3
-# How many words may be added, dropped or changed in one place.
+# How far apart two diagonals may be, at most, to pool their votes.
 MAX_DRIFT = 6
 # With these two, the broadcast index has at most half a million entries.
 MAX_TEMPLATES = 2_000
@@ -53,8 +53,15 @@ def scan_licenses(
     whatever their names.
     """
     patterns, sizes = _patterns(docs.sparkSession, templates, gram_words)
-    index = _grams(patterns.select("template", "size", "words"), sizes).where("gram IS NOT NULL")
-    index = index.select("gram", "template", F.col("place").alias("template_place"))
+    index = _grams(patterns, sizes).where("gram IS NOT NULL")
+    # A match that holds a hit lies within the template's extent on that diagonal, plus the edits.
+    index = index.selectExpr(
+        "gram",
+        "template",
+        "place AS template_place",
+        "place + edits AS behind",
+        "size(words) - place + edits AS ahead",
+    )
 
     text = text_or_empty(text_column)
     texts = docs.select(
@@ -63,6 +70,7 @@ def scan_licenses(
     )
     # Each text's first gram stays even without a hit, to stand for the text in the result.
     heads = (F.col("size") == sizes[0]) & (F.coalesce("place", F.lit(0)) == 0)
+    opening = F.greatest(F.expr("place - behind"), F.lit(0))
     hits = staged(
         _grams(texts, sizes)
         .join(F.broadcast(index), "gram", "left")
@@ -74,12 +82,13 @@ def scan_licenses(
             "template",
             "place",
             F.expr("place - template_place").alias("diagonal"),
-            F.expr(f"slice(words, place + 1, size + {MAX_DRIFT})").alias("context"),
+            opening.alias("opening"),
+            F.slice("words", opening + 1, F.expr("place + ahead") - opening).alias("context"),
         )
     )
 
     spans = _verified(_bands(hits, patterns), patterns)
-    found = spans.groupBy("doc").agg(F.sort_array(F.collect_list("span")).alias("matches"))
+    found = spans.groupBy("doc").agg(F.sort_array(F.collect_set("span")).alias("matches"))
     return lookup(hits.where("heads"), found, ["doc"]).select(
         F.col("doc.id").alias(id_column),
         "n_words",
@@ -126,12 +135,16 @@ def _grams(texts: DataFrame, sizes: list[int]) -> DataFrame:
 
 
 def _bands(hits: DataFrame, patterns: DataFrame) -> DataFrame:
-    """The ``hits`` of each run of neighbouring diagonals that has enough votes, in text order.
+    """The ``windows`` of each run of neighbouring diagonals that has enough votes, in text order.
 
     An edit spoils at most ``size`` grams, so no span within the allowed edits has fewer votes.
     """
-    votes = F.collect_set(F.struct("place", "context")).alias("hits")
-    diagonals = hits.where("template IS NOT NULL").groupBy("doc", "template", "diagonal").agg(votes)
+    # All hits on a diagonal carry the same words, and repeated rows vote only once.
+    diagonals = (
+        hits.where("template IS NOT NULL")
+        .groupBy("doc", "template", "diagonal", F.struct("opening", "context").alias("window"))
+        .agg(F.size(F.collect_set("place")).alias("votes"))
+    )
     limits = patterns.selectExpr(
         "template",
         f"least(edits, {MAX_DRIFT}) AS drift",
@@ -143,30 +156,60 @@ def _bands(hits: DataFrame, patterns: DataFrame) -> DataFrame:
         diagonals.join(F.broadcast(limits), "template")
         .withColumn("band", F.count_if(gap > F.col("drift")).over(in_order))
         .groupBy("doc", "template", "band", "min_votes")
-        .agg(F.sort_array(F.flatten(F.collect_list("hits"))).alias("hits"))
-        .where("size(hits) >= min_votes")
+        .agg(F.sum("votes").alias("votes"), F.sort_array(F.collect_list("window")).alias("windows"))
+        .where("votes >= min_votes")
     )
 
 
 def _verified(bands: DataFrame, patterns: DataFrame) -> DataFrame:
-    """The bands whose words are within the allowed edits of their template, as ``span``."""
-    # A hit supplies the words up to the next hit. Those beyond its context count as changed.
-    reach = "coalesce(get(hits, i + 1).place - hit.place, size)"
-    supplied = f"slice(concat(hit.context, array_repeat('', {reach})), 1, {reach})"
-    passage = F.expr(f"flatten(transform(hits, (hit, i) -> {supplied}))")
-
-    def spelt(words: Column) -> Column:
-        """One character per word, so that the edit distance of strings counts words."""
-        letters = F.transform(words, lambda word: F.char(F.array_position("words", word) + 1))
-        return F.array_join(letters, "")
-
+    """Each band's closest passage, as ``span``, if it is within the template's allowed edits."""
+    # The windows of a band overlap, so each supplies the words up to the next one.
+    reach = "coalesce(get(windows, i + 1).opening - own.opening, size(own.context))"
+    passage = F.expr(f"flatten(transform(windows, (own, i) -> slice(own.context, 1, {reach})))")
     compared = bands.join(F.broadcast(patterns), "template")
-    compared = compared.withColumn("distance", F.levenshtein(spelt(passage), spelt(F.col("words"))))
+    closest = _closest(passage, F.expr("windows[0].opening"), F.col("words"))
+    compared = compared.select("*", F.inline(F.array(closest)))
     span = F.struct(
-        F.expr("bigint(hits[0].place)").alias("start"),
-        F.expr("bigint(element_at(hits, -1).place + size)").alias("end"),
+        F.expr("bigint(end - length)").alias("start"),
+        F.expr("bigint(end)").alias("end"),
         "template",
         "label",
         F.expr("1 - distance / size(words)").alias("similarity"),
     )
     return compared.where("distance <= edits").select("doc", span.alias("span"))
+
+
+def _closest(passage: Column, opening: Column, wanted: Column) -> Column:
+    """``distance``, ``length`` and ``end`` of the run of words with fewest edits from ``wanted``.
+
+    By Sellers' algorithm: after each word, cell ``n`` has the best run that ends there for the
+    first ``n`` wanted words. Of equally close runs the shortest wins, and then the first.
+    ``opening`` is the place of the passage's first word.
+    """
+
+    def cell(distance: Column, length: Column) -> Column:
+        return F.struct(distance.alias("distance"), length.alias("length"))
+
+    def state(cells: Column, end: Column, best: Column | None = None) -> Column:
+        last = F.element_at(cells, -1).withField("end", end)
+        best = last if best is None else F.least(best, last)
+        return F.struct(cells.alias("cells"), end.alias("end"), best.alias("best"))
+
+    def read(before: Column, word: Column) -> Column:
+        def extend(cells: Column, expected: Column) -> Column:
+            paired, added = (F.get(before["cells"], F.size(cells) - back) for back in (1, 0))
+            dropped = F.element_at(cells, -1)
+            cheapest = F.least(
+                cell(paired["distance"] + (word != expected).cast("int"), paired["length"] + 1),
+                cell(added["distance"] + 1, added["length"] + 1),
+                cell(dropped["distance"] + 1, dropped["length"]),
+            )
+            return F.concat(cells, F.array(cheapest))
+
+        def finish(cells: Column) -> Column:
+            return state(cells, before["end"] + 1, before["best"])
+
+        return F.aggregate(wanted, F.array(cell(F.lit(0), F.lit(0))), extend, finish)
+
+    empty_runs = F.transform(F.sequence(F.lit(0), F.size(wanted)), lambda n: cell(n, F.lit(0)))
+    return F.aggregate(passage, state(empty_runs, opening), read)["best"]

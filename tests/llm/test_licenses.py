@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from careledger.llm.license_templates import TEMPLATES, Template
+from careledger.llm.license_templates import NOTICES, TEMPLATES, Template
 from careledger.llm.licenses import scan_licenses
 from careledger.llm.queries import license_labels
 from tests.building import rows_of
@@ -74,6 +74,49 @@ def test_edits_move_votes_to_neighbouring_diagonals_and_lower_the_similarity(spa
     assert found == list(texts.values())
 
 
+def test_words_beyond_an_edit_near_either_end_of_a_notice_still_match(spark):
+    # The changes to this notice are made up.
+    texts = {
+        "This is free and unencumbered software released into a public domain": (0, 11, 1),
+        "So: this is good and unencumbered software released into the public domain": (1, 12, 1),
+        "x This is a free and unencumbered software released into the wide public domain x": (
+            1, 14, 2
+        ),
+    }
+    scanned = rows_of(scan_licenses(docs_frame(spark, list(enumerate(texts)))), "doc_id", "matches")
+    assert [[(m.label, m.start, m.end, m.similarity) for m in found] for _, found in scanned] == [
+        [("unlicense", start, end, pytest.approx(1 - edits / 11))]
+        for start, end, edits in texts.values()
+    ]
+
+
+def fewest_edits(words: list[str], wanted: list[str]) -> int:
+    row = [0] * (len(words) + 1)
+    for expected in wanted:
+        above, row = row, [row[0] + 1]
+        for i, word in enumerate(words):
+            row.append(min(above[i] + (word != expected), above[i + 1] + 1, row[i] + 1))
+    return min(row)
+
+
+def test_edited_notices_are_as_similar_as_a_search_of_the_whole_text_finds_them(spark):
+    # The notices are corrupted at random, for this test only.
+    rng, docs, expected = random.Random(10), [], []
+    notices = [re.findall(r"\w+", notice.text.lower()) for notice in NOTICES]
+    for n in range(600):
+        words = list(rng.choice(notices))
+        for _ in range(rng.randint(0, 6)):
+            place, other = rng.randrange(len(words)), rng.choice(["x", rng.choice(words)])
+            words[place : place + 1] = rng.choice([[], [other], [other, words[place]]])
+        words = ["y"] * rng.randint(0, 8) + words + ["y"] * rng.randint(0, 8)
+        docs.append((n, " ".join(words)))
+        similar = [round(1 - fewest_edits(words, notice) / len(notice), 9) for notice in notices]
+        expected.append([(number, value) for number, value in enumerate(similar) if value >= 0.8])
+    scanned = rows_of(scan_licenses(docs_frame(spark, docs), NOTICES), "doc_id", "matches")
+    found = [[(m.template, round(m.similarity, 9)) for m in matches] for _, matches in scanned]
+    assert found == expected and 300 < sum(map(bool, expected)) < 600
+
+
 def test_every_template_finds_itself_and_notices_add_labels(spark, tmp_path):
     edited = (
         "// Permission is hereby granted, free of charge, to anyone obtaining a copy of this\n"
