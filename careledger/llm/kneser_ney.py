@@ -23,6 +23,8 @@ MARK_RATIO = 4
 # Log odds against being a mark, before any evidence. There are far more pairs than words.
 WORD_SCEPTICISM = 3.0
 PAIR_SCEPTICISM = 8.0
+# Pairs are worked on so many at a time, which keeps the temporary arrays small.
+BLOCK_PAIRS = 1 << 16
 
 
 class Counts(NamedTuple):
@@ -71,31 +73,48 @@ def estimate(counts: Counts, folds: list[int]) -> BigramModels:
     )
     size = len(rare_after)
     first, second = np.divmod(counts.pairs, size)
+    word_trust, unigram = _word_level(seen, second, rare_before, counts.stems)
 
-    # A word is judged by its different predecessors too, so one much-quoted line makes no marks.
-    predecessors = _totals(second, seen > 0, size) + rare_before
-    all_predecessors = _totals(second, _pooled(seen) > 0, size) + _pooled(rare_before)
-    share = _shares(predecessors)
-    stem_trust, by_stem = _stem_level(predecessors, counts.stems, share)
-    word_trust = np.maximum(_trust(predecessors, share, WORD_SCEPTICISM), stem_trust)
-    mass = _blend(predecessors, all_predecessors, word_trust, share)
-    freed = max(np.minimum(all_predecessors, DISCOUNT).sum(), DISCOUNT)
-    unigram = (mass + freed * by_stem) / (mass.sum(axis=0) + freed)
+    share = _shares(np.stack([seen.sum(axis=0), rare_after.sum(axis=0)]))
+    blocks = [slice(start, start + BLOCK_PAIRS) for start in range(0, len(seen), BLOCK_PAIRS)]
 
-    share = _shares(np.concatenate([seen, rare_after]))
-    trust = np.maximum(_trust(seen, share, PAIR_SCEPTICISM), word_trust[second])
-    mass = _blend(seen, _pooled(seen), trust, share)
-    freed = _totals(first, np.minimum(_pooled(seen), DISCOUNT), size) + _pooled(rare_after)
+    def mass_of(block: slice) -> np.ndarray:
+        trust = np.maximum(_trust(seen[block], share, PAIR_SCEPTICISM), word_trust[second[block]])
+        return _blend(seen[block], _pooled(seen[block]), trust, share)
+
+    freed, total = _pooled(rare_after).astype(float), np.zeros((size, 2))
+    for block in blocks:
+        np.add.at(freed, first[block], np.minimum(_pooled(seen[block]), DISCOUNT))
+        np.add.at(total, first[block], mass_of(block))
     freed = np.maximum(freed, DISCOUNT)
-    total = _totals(first, mass, size) + freed
-    listed = (mass + freed[first] * unigram[second]) / total[first]
+    total += freed
+    listed = np.empty(seen.shape, dtype=np.float32)
+    for block in blocks:
+        backed_off = freed[first[block]] * unigram[second[block]]
+        listed[block] = np.log((mass_of(block) + backed_off) / total[first[block]])
 
-    logs = [np.log(table).astype(np.float32) for table in (listed, freed / total, unigram)]
+    logs = [listed, *(np.log(table).astype(np.float32) for table in (freed / total, unigram))]
     uses = [table[:, 0] for table in (seen, rare_after, rare_before)]
     gap = sum(used @ (log[:, 1] - log[:, 0]) for used, log in zip(uses, logs))
     return BigramModels(counts.pairs, *logs, gap / max(uses[0].sum() + uses[1].sum(), 1))
 
 
+def _word_level(
+    seen: np.ndarray, second: np.ndarray, rare_before: np.ndarray, stems: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per word, the trust that it is a mark and its probability after backing off."""
+    # A word is judged by its different predecessors too, so one much-quoted line makes no marks.
+    predecessors = _totals(second, seen > 0, len(stems)) + rare_before
+    is_seen = seen.any(axis=1, keepdims=True)
+    all_predecessors = _totals(second, is_seen, len(stems)) + _pooled(rare_before)
+    share = _shares(predecessors)
+    stem_trust, by_stem = _stem_level(predecessors, stems, share)
+    trust = np.maximum(_trust(predecessors, share, WORD_SCEPTICISM), stem_trust)
+    mass = _blend(predecessors, all_predecessors, trust, share)
+    freed = max(np.minimum(all_predecessors, DISCOUNT).sum(), DISCOUNT)
+    return trust, (mass + freed * by_stem) / (mass.sum(axis=0) + freed)
+
+
 def _stem_level(
     counts: np.ndarray, stems: np.ndarray, share: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

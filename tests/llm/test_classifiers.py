@@ -149,6 +149,22 @@ def test_unseen_forms_of_an_insult_are_toxic_but_a_known_word_with_its_stem_is_n
     assert rows_of(scored.where("score >= 0.3"), "doc_id") == [(0,)]
 
 
+def test_a_rare_insult_keeps_its_own_counts_among_very_many_commoner_words(spark):
+    # The filler and the insult are invented. Both classes hold the filler, so it tells nothing.
+    runs = [[f"{n:05x}" for n in range(start, start + 1000)] for start in range(0, 210_000, 1000)]
+    filler = [" ".join(run[::step]) for run in runs for step in (1, -1)]
+    marked = [(text, label) for text in filler for label in (0, 1)]
+    marked += [(f"{word} glorpish", 1) for word in runs[0][:3]]
+    docs = docs_frame(spark, [(n, text) for n, (text, _) in enumerate(marked)])
+    labels = frame(spark, [(n, label) for n, (_, label) in enumerate(marked)], LABELS)
+    model = fit_toxicity_model(docs, labels)
+    assert len(model.vocabulary) == 210_002 and len(model.languages.pairs) == 420_000
+
+    scored = score_toxicity(docs_frame(spark, [(0, "glorpish"), (1, "glowing")]), model)
+    leaning = scored.where("toxic_log_likelihood > ordinary_log_likelihood + 0.05")
+    assert rows_of(leaning, "doc_id") == [(0,)]
+
+
 def test_a_pruned_model_keeps_its_bounds_and_sums_to_one(spark):
     docs = docs_frame(spark, [(n, text) for n, text, _ in mixed_corpus()])
     labels = frame(spark, [(n, int(bad)) for n, _, bad in mixed_corpus()], LABELS)
