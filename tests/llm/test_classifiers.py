@@ -8,10 +8,11 @@ import zlib
 import numpy as np
 import pytest
 
+from careledger.llm import supervision
 from careledger.llm.compression_quality import fit_quality_model, score_quality
 from careledger.llm.kneser_ney import DISCOUNT, Counts, estimate
 from careledger.llm.queries import quality_scores, toxicity_scores
-from careledger.llm.supervision import labelled_sample
+from careledger.llm.supervision import labelled_examples, labelled_sample
 from careledger.llm.toxicity import fit_toxicity_model, score_toxicity
 from tests.building import frame, rows_of
 from tests.llm.corpus import ODD_DOCS, area_under_curve, docs_frame, held_out, prose, write_corpus
@@ -108,6 +109,23 @@ def test_the_sample_is_bounded_repeatable_and_skips_doubtful_labels(spark):
     assert rows_of(first.examples) == rows_of(second.examples)
 
 
+def test_toxicity_is_learnt_from_every_document_of_a_large_class(spark):
+    # The words are invented. Each first word is in just two texts, and listed only if both count.
+    text = "format_string('%05x %05x', id DIV 2, id + 500000) AS text"
+    docs = spark.range(26_000).selectExpr("id AS doc_id", text)
+    model = fit_toxicity_model(docs, docs.selectExpr("doc_id", "int(doc_id < 10) AS label"))
+    assert model.vocabulary.to_pylist() == [f"{n:05x}" for n in range(13_000)]
+
+
+@pytest.mark.parametrize("broadcast_ids", [0, 100])
+def test_all_sound_labels_count_once_however_they_meet_the_texts(spark, monkeypatch, broadcast_ids):
+    monkeypatch.setattr(supervision, "MAX_BROADCAST_IDS", broadcast_ids)
+    docs = docs_frame(spark, [(0, "a"), (0, "b"), (1, "c"), (2, None), (3, "a"), (None, "d")])
+    labels = frame(spark, [(0, 0), (1, 0), (1, 1), (2, 1), (3, 0), (9, 1), (None, 1)], LABELS)
+    examples = labelled_examples(docs, labels, "doc_id", "text").examples
+    assert rows_of(examples, "label", "text") == [(0, "a"), (1, "")]
+
+
 def test_toxic_words_and_phrases_are_learnt_beside_a_large_group_of_near_copies(spark):
     rng = random.Random(12)
 
