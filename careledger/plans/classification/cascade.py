@@ -65,8 +65,19 @@ def classify(
     The facilities come first: theirs is the one join that may need a shuffle, and the rows are
     still narrow then.
     """
-    values = {"facility_floor": facility_floor(), **(facility_values or {})}
-    in_force = with_facility(tables[CLAIMS], tables, values)
+    in_force = with_floor(tables[CLAIMS], tables, facility_values or {})
+    return with_effective_level(in_force, tables, *rule_columns)
+
+
+def with_floor(
+    rows: DataFrame, tables: Tables, values: Mapping[str, Column], how: str = "inner"
+) -> DataFrame:
+    """Add the ``facility_floor`` and other ``values`` of the facility record in force."""
+    return with_facility(rows, tables, {"facility_floor": facility_floor(), **values}, how)
+
+
+def with_effective_level(in_force: DataFrame, tables: Tables, *rule_columns: str) -> DataFrame:
+    """Finish the cascade for claims that have a ``facility_floor``: add the rule and the level."""
     return with_rule(in_force, tables, *rule_columns).withColumn(LEVEL, _level())
 
 

@@ -1,29 +1,62 @@
 """A stored copy of the classified claims, for readers who cannot afford the view's joins.
 
 A new rule, name or snapshot can restate claims of any month, so an update cannot go by the months
-that were loaded. It streams the view into one checksum per month instead, which writes nothing,
-and then rewrites and compares only the months whose checksum moved.
+that were loaded. It streams the view into one checksum per month instead, and then rewrites and
+compares only the months whose checksum moved.
+
+Published rows are mostly names, which makes them costly to shuffle. An update moves the bare claims
+once, to meet their facilities, and names them afterwards. Each version keeps the tables that it
+looked up, so the next update can work out a claim's former row right beside its new one. If the
+checksums show that those are not the stored rows, as after a claim was edited, it joins these.
 """
 
 from __future__ import annotations
 
-from collections import ChainMap
 from collections.abc import Collection
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from careledger.concurrency import run_together
 from careledger.functions.logic import names_where
+from careledger.operators.joins import lookup
 from careledger.plans.classification.cascade import LEVEL
 from careledger.plans.loading.loads import load_folder
-from careledger.plans.publishing.views import CLASSIFIED_COLUMNS, classified_view
-from careledger.schema import CLAIMS
+from careledger.plans.publishing.views import (
+    CLASSIFIED_COLUMNS,
+    PUBLIC_CLAIM_COLUMNS,
+    RECORD_COLUMNS,
+    as_classified,
+    classified_view,
+    with_record,
+)
+from careledger.schema import (
+    CLAIMS,
+    FACILITIES,
+    FACILITY_MONTH,
+    OCCUPATIONS,
+    PRIMARY_CARE,
+    PROCEDURES,
+    RULES,
+    SHORT_NAMES,
+    Table,
+)
+from careledger.sources import files
 from careledger.sources.pruning import in_months
-from careledger.sources.tables import Tables
-from careledger.sources.versions import VersionedFolder, job_output
+from careledger.sources.tables import DataFolder, Tables, table_path
+from careledger.sources.versions import VersionedFolder, job_output, write_table, write_unshuffled
 from careledger.sources.warehouse import Warehouse
+from careledger.workspace import scratch_space, staged
+
+# The national code lists bound these tables, however many facilities and claims there are.
+_CODE_TABLES = (RULES, PRIMARY_CARE, PROCEDURES, OCCUPATIONS)
+_LOOKED_UP = (FACILITIES, SHORT_NAMES, *_CODE_TABLES)
+
+# Beside a version's months: the tables that it looked up, and its changes.
+_AUDIT = "_audit"
 
 
 def classified_copy(warehouse: Warehouse) -> VersionedFolder:
@@ -45,21 +78,35 @@ def update_classified(tables: Tables, copy: VersionedFolder) -> DataFrame:
     ``change`` is ``loaded`` for a claim stored since the last update, ``revealed`` for an older
     one that had no snapshot in force, and else ``restated``, with the ``changed`` columns.
     """
-    view, before = classified_view(tables), copy.note()
-    checksums, known = _checksums(view), before.get("checksums", {})
-    stale = [month for month, checksum in checksums.items() if known.get(month) != checksum]
-    old = read_classified(copy, stale) if before else view.limit(0)
-
+    tables, before = _with_broadcast_codes(tables, CLAIMS), copy.note()
+    view = classified_view(tables)
     last_id = tables[CLAIMS].agg(F.max("id")).first()[0]
-    note = {"schema": view.schema.jsonValue(), "checksums": checksums, "last_id": last_id}
-    if note != before:
-        claims = in_months(tables[CLAIMS], list(map(date.fromisoformat, stale)))
-        rows = classified_view(ChainMap({CLAIMS: claims}, tables))
+    note = {"schema": view.schema.jsonValue(), "last_id": last_id}
+    if not before:
+        with copy.new_version() as folder:
+            _store(view, tables, folder)
+            written = copy.spark.read.schema(view.schema).parquet(folder)
+            (checksums,) = _checksums(written, _published_row())
+            copy.leave_note(folder, **note, checksums=checksums)
+        return _changes(_without_old_rows(read_classified(copy)), None)
+
+    known = before["checksums"]
+    with scratch_space(copy.spark):
+        paired = _with_former_rows(tables, _former_tables(copy, tables), before["last_id"])
+        note["checksums"], former = _checksums(paired, _published_row(), F.col("old"))
+        if note == before:
+            return _changes(_without_old_rows(read_classified(copy, [])), None)
+
+        stale = [month for month, now in note["checksums"].items() if known.get(month) != now]
+        paired = in_months(paired, list(map(date.fromisoformat, stale)))
+        rows = paired.drop("old")
+        if former != known:
+            old = read_classified(copy, stale).select("id", _published_row().alias("old"))
+            paired = rows.join(old, "id", "left")
         with copy.new_version() as folder:
-            by_month = rows.withColumn("month", F.col("competencia")).hint("rebalance", "month")
-            by_month.write.parquet(folder, partitionBy="month")
+            _store(rows, tables, folder)
             copy.leave_note(folder, **note)
-    return _changes(old, read_classified(copy, stale), before.get("last_id"))
+            return write_table(_changes(paired, before["last_id"]), f"{folder}/{_AUDIT}/changes")
 
 
 def refresh_classified_table(
@@ -72,32 +119,85 @@ def refresh_classified_table(
     return update_classified(warehouse.tables(), classified_copy(warehouse))
 
 
-def _checksums(view: DataFrame) -> dict[str, list[int]]:
-    # A hash skips nulls, so it is also told where they are.
-    row_hash = F.xxhash64(*view.columns, *map(F.isnull, view.columns))
-    months = view.groupBy("competencia").agg(F.count("*"), F.bit_xor(row_hash)).collect()
-    return {month.isoformat(): checksum for month, *checksum in months}
+def _with_broadcast_codes(tables: Tables, *others: Table) -> Tables:
+    """The looked-up tables and ``others``, such that no join by a code moves the claims."""
+    chosen = {table: tables[table] for table in (*_LOOKED_UP, *others)}
+    return chosen | {table: F.broadcast(tables[table]) for table in _CODE_TABLES}
+
+
+def _store(rows: DataFrame, tables: Tables, folder: str) -> None:
+    """Write published rows by month, and the tables that were looked up for them."""
+    write_unshuffled(rows.withColumn("month", F.col("competencia")), folder, "month")
+    audit = f"{folder}/{_AUDIT}"
+    writes = (partial(tables[t].write.parquet, table_path(audit, t)) for t in _LOOKED_UP)
+    run_together(rows.sparkSession, writes)
+
+
+def _former_tables(copy: VersionedFolder, tables: Tables) -> Tables:
+    """What the last update looked up. For a copy that has not kept that, ``tables`` are a guess."""
+    audit = f"{copy.current()}/{_AUDIT}"
+    is_kept = files.exists(copy.spark, audit)
+    return _with_broadcast_codes(DataFolder(copy.spark, audit)) if is_kept else tables
+
+
+def _with_former_rows(tables: Tables, former: Tables, last_old_id: int | None) -> DataFrame:
+    """The view over ``tables``, with the ``old`` row, if any, that the ``former`` ones gave."""
+    claims, record = tables[CLAIMS].select(*PUBLIC_CLAIM_COLUMNS), F.struct(*RECORD_COLUMNS)
+    months = with_record(claims.select(*FACILITY_MONTH).distinct(), tables)
+    records = with_record(months.select(*FACILITY_MONTH, record.alias("record")), former, "left")
+    in_force = staged(lookup(claims, records, FACILITY_MONTH, "inner"))
+
+    was_published = _was_stored(last_old_id) & F.col("facility_floor").isNotNull()
+    marked = in_force.withColumn("was_published", was_published)
+    old = F.when(F.col("was_published"), _published_row()).alias("old")
+    as_before = as_classified(marked, former, "record", "was_published")
+    return as_classified(as_before.select(*PUBLIC_CLAIM_COLUMNS, "record.*", old), tables, "old")
+
+
+def _without_old_rows(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("old", F.when(F.lit(False), _published_row()))
+
+
+def _published_row() -> Column:
+    return F.struct(*CLASSIFIED_COLUMNS)
+
+
+def _was_stored(last_old_id: int | None) -> Column:
+    return F.col("id") <= F.lit(last_old_id).cast("long")
+
+
+def _checksums(rows: DataFrame, *editions: Column) -> list[dict[str, list[int]]]:
+    """For each column of published rows, their number and hash in every month that has some."""
+
+    def checksum(row: Column) -> Column:
+        cells = [row[name] for name in CLASSIFIED_COLUMNS]
+        # A hash skips nulls, so it is also told where they are.
+        row_hash = F.when(row.isNotNull(), F.xxhash64(*cells, *map(F.isnull, cells)))
+        return F.array(F.count_if(row.isNotNull()), F.bit_xor(row_hash))
+
+    months = rows.groupBy("competencia").agg(F.array(*map(checksum, editions))).collect()
+    return [
+        {month.isoformat(): sums[place] for month, sums in months if sums[place][0]}
+        for place in range(len(editions))
+    ]
 
 
-def _changes(old: DataFrame, new: DataFrame, last_old_id: int | None) -> DataFrame:
+def _changes(paired: DataFrame, last_old_id: int | None) -> DataFrame:
+    """The published rows that differ from their ``old`` one, and how."""
     was_published = F.col("old").isNotNull()
-    was_stored = F.col("id") <= F.lit(last_old_id).cast("long")
+    was_stored = _was_stored(last_old_id)
     differences = {
         name: was_published & ~F.col(name).eqNullSafe(F.col(f"old.{name}"))
         for name in CLASSIFIED_COLUMNS
     }
     change = F.when(was_published, "restated").when(was_stored, "revealed").otherwise("loaded")
-    return (
-        new.join(old.select("id", F.struct(*CLASSIFIED_COLUMNS).alias("old")), "id", "left")
-        .where(~F.struct(*CLASSIFIED_COLUMNS).eqNullSafe(F.col("old")))
-        .select(
-            F.when(was_stored, F.col("id")).alias("stored_id"),
-            *CLAIMS.key,
-            change.alias("change"),
-            names_where(differences).alias("changed"),
-            "qtd_aprovada",
-            "nome_estabelecimento",
-            F.col(f"old.{LEVEL}").alias("old_level"),
-            LEVEL,
-        )
+    return paired.where(~_published_row().eqNullSafe(F.col("old"))).select(
+        F.when(was_stored, F.col("id")).alias("stored_id"),
+        *CLAIMS.key,
+        change.alias("change"),
+        names_where(differences).alias("changed"),
+        "qtd_aprovada",
+        "nome_estabelecimento",
+        F.col(f"old.{LEVEL}").alias("old_level"),
+        LEVEL,
     )

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from careledger.jobs import JOBS
 from careledger.session import build_session
@@ -62,6 +64,22 @@ def check_job(spark, tmp_path):
     return check
 
 
+@pytest.fixture
+def shuffles(spark, monkeypatch) -> list[set[str]]:
+    """The column names of each shuffle that is planned for a Parquet write during the test."""
+    found, write = [], DataFrameWriter.parquet
+
+    def noting(writer, *args, **options):
+        execution = writer._df._jdf.queryExecution()
+        plan = spark._jvm.PythonSQLUtils.explainString(execution, "formatted")
+        inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+        found.extend(set(re.findall(r"(\w+)#", columns)) for columns in inputs)
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    return found
+
+
 @pytest.fixture
 def configure(spark):
     """A function that changes session settings for the length of one test."""

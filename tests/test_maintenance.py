@@ -212,6 +212,28 @@ def test_the_classified_table_rewrites_only_the_months_that_a_load_changed(spark
     assert_same_rows(read_classified(classified_copy(branch)), classified_view(branch.tables()))
 
 
+def test_an_update_shuffles_the_claims_once_and_without_names(spark, tmp_path, configure, shuffles):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    stored = CATALOGUES | {CLAIMS: records(CLAIM, ("A", JAN, P, "nurse", ""))}
+    renamed = stored | {SHORT_NAMES: records("cod_cnes nome_curto", ("A", "Short"))}
+    copy = job_output(spark, tmp_path, "copy")
+    for name, tables in (("stored", stored), ("renamed", renamed)):
+        changes = update_classified(DataFolder(spark, write_folder(tmp_path / name, tables)), copy)
+    assert rows_of(changes, "change", "changed") == [("restated", ["nome_estabelecimento"])]
+    of_claims = [names for names in shuffles if "qtd_aprovada" in names]
+    assert of_claims == [{"id", *CLAIM.split(), "qtd_apresentada", "qtd_aprovada"}] * 2
+
+
+def test_a_claim_that_was_edited_in_place_is_compared_with_its_stored_row(spark, tmp_path):
+    copy = job_output(spark, tmp_path, "copy")
+    for status in (None, ""):
+        claims = records(CLAIM, ("A", JAN, P, "nurse", status), ("A", JAN, "q", "nurse", ""))
+        data_dir = write_folder(tmp_path / f"in{status}", CATALOGUES | {CLAIMS: claims})
+        changes = update_classified(DataFolder(spark, data_dir), copy)
+    assert rows_of(changes, "stored_id", "change", "changed") == [(1, "restated", ["situacao"])]
+    assert_same_rows(read_classified(copy), classified_view(DataFolder(spark, data_dir)))
+
+
 def test_repair_sets_bad_rows_aside_and_fills_snapshots(spark, tmp_path):
     tables = CATALOGUES | {
         FACILITIES: records(
