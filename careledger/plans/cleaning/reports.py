@@ -26,7 +26,7 @@ from careledger.functions.status import denial_reason
 from careledger.operators.costly import with_columns_once
 from careledger.operators.joins import matched, splittable, stack, unmatched
 from careledger.schema import AMOUNTS, CLAIMS, FIGURES, QUANTITIES, REPORT_LINES
-from careledger.sources.csv_files import write_csv
+from careledger.sources.csv_files import write_csv_folders
 from careledger.sources.tables import read_table
 from careledger.sources.versions import job_output, write_table
 from careledger.workspace import checkpointed, staged
@@ -138,9 +138,8 @@ def consolidate_reports(
     parsed = staged(parse_lines(read_table(spark, data_dir, REPORT_LINES)))
     with job_output(spark, output_dir, "consolidate_reports").new_version() as folder:
         claims = checkpointed(consolidate(parsed, write_rejects(parsed, folder)))
-        layout = ["month", "batch_id"]
         files = claims.select(*CLAIMS.data_columns, month_label().alias("month"), "batch_id")
-        write_csv(files.hint("rebalance", *layout), f"{folder}/{CLAIMS.name}.csv", layout)
+        write_csv_folders(files, f"{folder}/{CLAIMS.name}.csv", ["month", "batch_id"])
     return claims
 
 

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
+from pathlib import Path
 from urllib.parse import urlsplit
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,12 +31,56 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write the rows to a new folder of CSV parts, each with a header."""
     rows.write.options(**CSV_OPTIONS).partitionBy(*partition_by).csv(path)
 
 
+def write_csv_folders(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Like :func:`write_csv`, for very many small partitions named by numbers or plain labels.
+
+    A small partition gets one file and a large one several. On a mounted file system Hadoop starts
+    three ``chmod`` processes for each, which costs far more than its rows, so there the tasks save
+    the files themselves. Those appear one by one: write to a version that readers don't see yet.
+    """
+    balanced = rows.hint("rebalance", *partition_by)
+    scheme, _, root = files.qualified(rows.sparkSession, path).partition(":")
+    if scheme != "file":
+        write_csv(balanced, path, partition_by)
+        return
+    columns = [name for name in rows.columns if name not in partition_by]
+    header = f"{','.join(columns)}\n".encode()
+
+    def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = TaskContext.get()
+        lines = (pair for batch in batches for pair in zip(*batch.to_pydict().values()))
+        for folder, its_lines in groupby(lines, itemgetter(0)):
+            # A part gets its name only when it is whole, and a repeated task takes the same name.
+            part = Path(root, folder, f"part-{task.partitionId():05d}.csv")
+            draft = part.with_name(f".attempt-{task.taskAttemptId()}")
+            part.parent.mkdir(parents=True, exist_ok=True)
+            with draft.open("wb") as stream:
+                stream.write(header)
+                stream.writelines(map(itemgetter(1), its_lines))
+            draft.replace(part)
+        yield from ()
+
+    def level(name: str) -> Column:
+        value = F.url_encode(F.col(name).cast("string"))
+        return F.concat(F.lit(f"{name}="), F.coalesce(value, F.lit(_NULL_PARTITION)))
+
+    line = F.concat(F.to_csv(F.struct(*columns), CSV_OPTIONS), F.lit("\n")).cast("binary")
+    placed = balanced.sortWithinPartitions(*partition_by).select(
+        F.concat_ws("/", *map(level, partition_by)).alias("folder"), line.alias("line")
+    )
+    Path(root).mkdir(parents=True)
+    placed.mapInArrow(save, placed.schema).write.format("noop").mode("append").save()
+    files.touch(rows.sparkSession, f"{path}/_SUCCESS")
+
+
 def write_load_file(rows: DataFrame, folder: str, table: Table) -> None:
     """Write the rows as the file for ``table`` in a folder that the loader can read."""
     write_csv(rows.selectExpr(*table.data_columns), f"{folder}/{table.name}.csv")

@@ -17,16 +17,17 @@ from careledger.schema import (
     FACILITIES,
     LOAD_LINES,
     PRIMARY_CARE,
+    REPORT_LINES,
     ROSTER,
     RULE_DRAFTS,
     RULES,
     SHORT_NAMES,
     WAREHOUSE_TABLES,
 )
-from careledger.sources.csv_files import read_lines
+from careledger.sources.csv_files import read_lines, write_csv, write_csv_folders
 from careledger.sources.versions import job_output
 from careledger.sources.warehouse import Warehouse
-from tests.building import month, records, rows_of, write_csv_files, write_folder
+from tests.building import frame, month, records, rows_of, write_csv_files, write_folder
 from tests.comparing import assert_same_rows
 
 
@@ -83,6 +84,30 @@ def test_each_accepted_batch_becomes_one_delivery_and_a_rerun_replaces_them(
     assert_same_rows(as_sums, claims)
 
 
+def test_a_batch_costs_one_file_and_nothing_beside_it(spark, tmp_path):
+    lines = records(
+        "batch_id file_name line_no cnes mes_ano procedimento cbo qtd_apresentada qtd_aprovada",
+        *((batch, "a", 1, "A", "5/2025", "000000001", "c", "2", "1") for batch in range(5)),
+    )
+    consolidate_reports(spark, write_folder(tmp_path / "in", {REPORT_LINES: lines}), tmp_path)
+    written = tmp_path.glob("consolidate_reports/*/claims.csv/month=2025-05/*/*")
+    assert sorted(path.parent.name for path in written) == [f"batch_id={n}" for n in range(5)]
+
+
+def test_many_folders_hold_the_same_bytes_as_sparks_own_csv_files(spark, tmp_path):
+    texts = [None, "", " ", " a ", 'say "x", y', "two\nlines\r", "ÇÃO\\", "#", "\t"]
+    cells = [(n or None, text, month(1), text) for n, text in enumerate(texts)]
+    rows = frame(spark, cells, "k long, first string, day date, last string")
+
+    def written(write) -> dict[str, bytes]:
+        folder = tmp_path / f"50% {write.__name__}"
+        write(rows, str(folder), ["k"])
+        return {path.parent.name: path.read_bytes() for path in folder.glob("*/*.csv")}
+
+    expected = written(write_csv)
+    assert len(expected) == len(texts) and written(write_csv_folders) == expected
+
+
 def test_every_dropped_draft_line_has_a_reason(spark, tmp_path):
     drafts = records(
         "line_no cod_proced cod_cbo descricao natureza",
