@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from careledger.functions.care_level import CONTEXTUAL, UNCLASSIFIED
 from careledger.functions.measures import sums
 from careledger.operators.dedup import unique_entries
-from careledger.operators.joins import lookup
+from careledger.operators.joins import lookup, stack
 from careledger.operators.ranking import value_ranks
 from careledger.operators.runs import gapless_monthly_sums
 from careledger.plans.classification.cascade import LEVEL, classified_totals
@@ -30,7 +32,7 @@ from careledger.schema import (
 )
 from careledger.sources.tables import DataFolder
 from careledger.sources.versions import job_output, write_table
-from careledger.workspace import checkpointed
+from careledger.workspace import checkpointed, scratch_space, staged
 
 CUBE_DIMENSIONS = ("competencia", "tipo_estabelecimento", LEVEL, "natureza")
 NO_SPECIALTY = "SEM ESPECIALIDADE"
@@ -63,22 +65,46 @@ def production_cube(spark: SparkSession, data_dir: str, output_dir: str | None =
     that is really null. The totals are written as the table ``cube``.
     """
     totals = classified_totals(DataFolder(spark, data_dir), ["natureza"], ["tipo_estabelecimento"])
-    # With a facility's totals in one task, their sixteen-fold expansion collapses there, before it
-    # is shuffled. The calendar and the labels bound how many totals a facility has.
-    cube = (
-        totals.repartition("cod_cnes")
-        .cube(*CUBE_DIMENSIONS)
-        .agg(
-            F.grouping_id().cast("int").alias("rolled_up"),
-            F.count_distinct("cod_cnes").alias("n_facilities"),
-            *sums("n_claims", *QUANTITIES),
+    measures = ("n_claims", *QUANTITIES)
+    output = job_output(spark, output_dir, "production_cube")
+    with output.new_version() as folder, scratch_space(spark):
+        totals = staged(totals.select("cod_cnes", *CUBE_DIMENSIONS, *measures))
+        # Sums need no facilities, so only the finest cells are expanded sixteen-fold.
+        care = (
+            totals.groupBy(*CUBE_DIMENSIONS)
+            .agg(*sums(*measures))
+            .cube(*CUBE_DIMENSIONS)
+            .agg(F.grouping_id().cast("int").alias("rolled_up"), *sums(*measures))
+        )
+        cube = (
+            stack([care, _facility_cells(totals)])
+            .groupBy("rolled_up", *CUBE_DIMENSIONS)
+            .agg(*sums("n_claims"), F.count("cod_cnes").alias("n_facilities"), *sums(*QUANTITIES))
         )
-        .select("rolled_up", *CUBE_DIMENSIONS, "n_claims", "n_facilities", *QUANTITIES)
-    )
-    with job_output(spark, output_dir, "production_cube").new_version() as folder:
         return write_table(cube, f"{folder}/cube")
 
 
+def _facility_cells(totals: DataFrame) -> DataFrame:
+    """Each facility once for every cell of the cube that it has care in.
+
+    Its months, never null, travel as one short list and are unfolded last. The rows are then
+    distinct already, so no task has to remember which facilities it has seen in which cell.
+    """
+    month, *labels = CUBE_DIMENSIONS
+    subsets = [kept for size in range(len(labels) + 1) for kept in combinations(labels, size)]
+    all_months = F.array_distinct(F.flatten(F.collect_list("months")))
+    month_bit = F.isnull(month).cast("int") * (1 << len(labels))
+    return (
+        totals.repartition("cod_cnes")
+        .groupBy("cod_cnes", *labels)
+        .agg(F.collect_set(month).alias("months"))
+        .groupingSets([["cod_cnes", *kept] for kept in subsets], "cod_cnes", *labels)
+        .agg(F.grouping_id().cast("int").alias("label_bits"), all_months.alias("months"))
+        .withColumn(month, F.explode(F.array_append("months", F.lit(None).cast("date"))))
+        .select((F.col("label_bits") + month_bit).alias("rolled_up"), *CUBE_DIMENSIONS, "cod_cnes")
+    )
+
+
 def facility_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per facility and year: approved care by level, denial rate and rank within its type.
 

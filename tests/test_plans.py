@@ -13,12 +13,12 @@ from careledger.jobs import JOBS
 from careledger.operators.asof import asof_join
 from careledger.operators.dedup import unique_entries
 from careledger.operators.joins import lookup
-from careledger.schema import CLAIMS, LOAD_LINES
+from careledger.schema import CLAIMS, FACILITIES, LOAD_LINES
 from careledger.sources import csv_lines
 from careledger.sources.tables import read_table, table_path
 from careledger.sources.warehouse import Warehouse
 from careledger.workspace import staged_with
-from tests.building import month
+from tests.building import month, records, rows_of, write_folder
 
 # The jobs that stage at most a small side table, so that one plan shows all their heavy work.
 LAZY_JOBS = """
@@ -79,6 +79,18 @@ def test_a_load_reads_only_the_months_that_it_needs(spark, small_dir, tmp_path):
     assert re.search(r"PartitionFilters: \[[^\]]*2022-02-01", scan)
 
 
+def test_the_cube_counts_facilities_without_a_group_per_facility_and_cell(
+    spark, tmp_path, shuffles
+):
+    billed = records("cod_cnes competencia", ("A", month(1)), ("A", month(2)), ("B", month(2)))
+    data_dir = write_folder(tmp_path, {FACILITIES: billed, CLAIMS: billed * 2})
+    cube = JOBS["production_cube"](spark, data_dir).where("rolled_up IN (0, 15)")
+    counts = rows_of(cube, "competencia", "n_claims", "n_facilities")
+    assert counts == [(None, 6, 2), (month(1), 2, 1), (month(2), 4, 2)]
+    expanded = [names for names in shuffles if "spark_grouping_id" in names]
+    assert expanded and not any({"cod_cnes", "competencia"} <= names for names in expanded)
+
+
 def test_the_hot_key_of_a_lookup_or_as_of_join_is_split(spark):
     rows = spark.range(0, 60_000, 1, 12).selectExpr("IF(id % 3 = 0, id % 500, 7) AS k", "id AS t")
     entries = spark.range(500).selectExpr("id", "id AS k", "0L AS t", "id AS v")
