@@ -19,7 +19,10 @@ from careledger.sources.versions import VersionedFolder
 from careledger.sources.warehouse import Warehouse
 from careledger.streaming.runner import REPLAY_INCREMENTS, StreamingJob, ascending, scattered
 from careledger.streaming.sinks import AppendTable, UpsertTable
-from careledger.workspace import scratch_space
+from careledger.workspace import scratch_space, staged
+
+# Every writing task adds a file to each month, so it should have at least about so many claims.
+CLAIMS_PER_WRITER = 250_000
 
 
 class ClaimLoader(StreamingJob):
@@ -82,14 +85,18 @@ class OrphanHold(StreamingJob):
     A join of two streams without a time limit would keep every claim in its state for ever. Here
     only the waiting claims are carried from one increment to the next. All tables are stored by
     month, and an increment touches only the months that it brings. A release is final.
+
+    The claims of an increment are shuffled at most once, to meet their snapshots. Both the released
+    and the held ones are written from that one result.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
         month = F.coalesce(month_label(), F.lit("unknown"))
-        self.released, self._snapshots, self._waiting = (
-            AppendTable(spark, f"{self.folder}/{name}", month)
-            for name in ("released", "snapshots", "held")
+        self._snapshots = AppendTable(spark, f"{self.folder}/snapshots", month)
+        self.released, self._waiting = (
+            AppendTable(spark, f"{self.folder}/{name}", month, rebalance=False)
+            for name in ("released", "held")
         )
 
     def held(self) -> DataFrame:
@@ -123,10 +130,12 @@ class OrphanHold(StreamingJob):
 
         arrived = increment.where("is_claim").select(*CLAIMS.columns)
         undecided = stack([arrived, self._waiting.read(months)]) if number else arrived
-        claims = self._with_snapshot(undecided, months)
-        self.released.append(claims.where("snapshot_id IS NOT NULL"), number)
-        held = claims.where("snapshot_id IS NULL").select(*CLAIMS.columns)
-        self._waiting.append(held, number, replacing=months)
+        with scratch_space(self.spark):
+            decided = staged(self._with_snapshot(undecided, months))
+            claims = decided.coalesce(decided.count() // CLAIMS_PER_WRITER + 1)
+            self.released.append(claims.where("snapshot_id IS NOT NULL"), number)
+            held = claims.where("snapshot_id IS NULL").select(*CLAIMS.columns)
+            self._waiting.append(held, number, replacing=months)
 
     def _with_snapshot(self, claims: DataFrame, months: list[str] | None = None) -> DataFrame:
         snapshots = self._snapshots.read(months)

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from careledger.operators.dedup import last_per_key
 from careledger.sources import files
-from careledger.sources.versions import VersionedFolder
+from careledger.sources.versions import VersionedFolder, write_unshuffled
 
 COMPACT_EVERY = 16
 
@@ -26,6 +26,9 @@ class AppendTable:
 
     Whenever a partition has ``compact_every`` folders of one generation, they are merged into one
     of the next. Both its folders and the times a row is rewritten grow only logarithmically.
+
+    Without ``rebalance`` an increment is not shuffled: each of its tasks adds a file to each
+    partition that it has rows for, until a merge gathers them.
     """
 
     def __init__(
@@ -34,10 +37,12 @@ class AppendTable:
         path: str,
         partition: Column | None = None,
         compact_every: int = COMPACT_EVERY,
+        rebalance: bool = True,
     ):
         self._versions = VersionedFolder(spark, path)
         self._partition = F.lit("all") if partition is None else partition.cast("string")
         self._compact_every = compact_every
+        self._rebalance = rebalance
         self._last_written: dict = {}
 
     def has(self, number: int) -> bool:
@@ -53,7 +58,7 @@ class AppendTable:
         earlier = self._state_at(number).get("partitions", {})
         partitions = {name: list(parts) for name, parts in earlier.items() if name not in replacing}
         with self._versions.new_version(number) as folder:
-            added = self._write(rows, folder, "added")
+            added = self._write(rows, folder, "added", self._rebalance)
             for name, path in added.items():
                 partitions.setdefault(name, []).append([0, path])
             self._compact(partitions, rows.schema, folder)
@@ -96,11 +101,16 @@ class AppendTable:
             for name, path in merged.items():
                 partitions[name].append([generations[name], path])
 
-    def _write(self, rows: DataFrame, folder: str, kind: str) -> dict[str, str]:
+    def _write(
+        self, rows: DataFrame, folder: str, kind: str, rebalance: bool = True
+    ) -> dict[str, str]:
         """The new folder of each partition, relative to the table."""
-        placed = rows.withColumn("partition", self._partition).hint("rebalance", "partition")
-        placed.write.parquet(f"{folder}/{kind}", partitionBy="partition")
-        names = map(basename, files.find(self._versions.spark, f"{folder}/{kind}", "partition=*"))
+        placed, path = rows.withColumn("partition", self._partition), f"{folder}/{kind}"
+        if rebalance:
+            placed.hint("rebalance", "partition").write.parquet(path, partitionBy="partition")
+        else:
+            write_unshuffled(placed, path, "partition")
+        names = map(basename, files.find(self._versions.spark, path, "partition=*"))
         return {name.split("=")[1]: f"{basename(folder)}/{kind}/{name}" for name in names}
 
     def _read(self, paths: Iterable[str], schema: StructType) -> DataFrame:
