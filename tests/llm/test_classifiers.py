@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+import os
 import random
 import zlib
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from pyspark import SparkContext
 
-from careledger.llm import supervision
+from careledger.llm import supervision, toxicity
 from careledger.llm.compression_quality import fit_quality_model, score_quality
 from careledger.llm.kneser_ney import DISCOUNT, Counts, estimate
 from careledger.llm.queries import quality_scores, toxicity_scores
 from careledger.llm.supervision import labelled_examples, labelled_sample
 from careledger.llm.toxicity import fit_toxicity_model, score_toxicity
+from careledger.workspace import shared_folder
 from tests.building import frame, rows_of
 from tests.llm.corpus import ODD_DOCS, area_under_curve, docs_frame, held_out, prose, write_corpus
 
@@ -183,6 +189,50 @@ def test_a_rare_insult_keeps_its_own_counts_among_very_many_commoner_words(spark
     assert rows_of(leaning, "doc_id") == [(0,)]
 
 
+def test_counts_are_worked_out_once_in_however_many_parts_they_are_fetched(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "FETCHED_GRAMS", 40)
+    computed = spark.sparkContext.accumulator(0)
+
+    def noting(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    cells = [f"int(id) AS {cell}" for cell in toxicity._CELLS]
+    counts = spark.range(100).mapInArrow(noting, "id long").selectExpr("id AS gram", *cells)
+    grams, values = toxicity._fetch(counts)
+    assert grams.to_pylist() == values[:, -1, 1].tolist() == list(range(100))
+    assert computed.value == 100
+
+
+def test_fitting_toxicity_leaves_no_table_of_counts_behind(spark):
+    folder = Path(urlsplit(shared_folder(spark)).path)
+    before = set(folder.iterdir())
+    docs = docs_frame(spark, [(n, text) for n, text, _ in mixed_corpus()])
+    fit_toxicity_model(docs, frame(spark, [(n, int(bad)) for n, _, bad in mixed_corpus()], LABELS))
+    left = [file for new in set(folder.iterdir()) - before for file in new.rglob("*.parquet")]
+    assert not [file for file in left if "gram" in pq.read_schema(file).names]
+
+
+def test_toxicity_models_travel_compressed_and_only_the_final_one_stays(spark, monkeypatch):
+    sizes, broadcast = {}, SparkContext.broadcast
+
+    def noting(context, value):
+        shipped = broadcast(context, value)
+        sizes[shipped._path] = os.path.getsize(shipped._path)
+        return shipped
+
+    monkeypatch.setattr(SparkContext, "broadcast", noting)
+    rng = random.Random(14)
+    docs = docs_frame(spark, [(n, prose(rng, 300)) for n in range(600)])
+    model = fit_toxicity_model(docs, docs.selectExpr("doc_id", "int(doc_id < 60) AS label"))
+    score_toxicity(docs, model)
+
+    pairs, *tables = (table.nbytes for table in model.languages[:-1])
+    assert sum(sizes.values()) < 0.75 * (2 * pairs + (supervision.FOLDS + 1) * sum(tables))
+    assert list(filter(os.path.exists, sizes)) == list(sizes)[-1:]
+
+
 def test_a_pruned_model_keeps_its_bounds_and_sums_to_one(spark):
     docs = docs_frame(spark, [(n, text) for n, text, _ in mixed_corpus()])
     labels = frame(spark, [(n, int(bad)) for n, _, bad in mixed_corpus()], LABELS)

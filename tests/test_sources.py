@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
@@ -16,7 +17,13 @@ from careledger.sources.csv_lines import cells_by_name
 from careledger.sources.database import URL_SETTING, Database
 from careledger.sources.tables import read_table
 from careledger.sources.versions import VersionedFolder
-from careledger.workspace import CHECKPOINT_SETTING, shared_folder
+from careledger.workspace import (
+    CHECKPOINT_SETTING,
+    SHUFFLE_CLEANUP_SETTING,
+    shared_folder,
+    short_lived_shuffles,
+    staged,
+)
 from tests.building import frame, month, records, rows_of, write_csv_files, write_folder
 
 FILE = ["number", "label"]
@@ -98,6 +105,30 @@ def test_the_shared_folder_is_the_one_that_the_session_names(spark):
     assert spark.conf.get(CHECKPOINT_SETTING) in shared_folder(spark)
 
 
+def test_short_lived_shuffles_leave_no_files_and_no_setting(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().getLocalDiskDirs()
+
+    def shuffle_files() -> set[Path]:
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    before = shuffle_files()
+    with short_lived_shuffles(spark):
+        rows = staged(spark.range(100).repartition(3))
+    deadline = time.monotonic() + 10
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - before
+    assert rows.count() == 100 and spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is None
+
+
+def test_short_lived_shuffles_respect_the_choice_of_the_session(spark):
+    session = spark.newSession()
+    session.conf.set(SHUFFLE_CLEANUP_SETTING, "false")
+    with short_lived_shuffles(session):
+        assert session.conf.get(SHUFFLE_CLEANUP_SETTING) == "false"
+    assert session.conf.get(SHUFFLE_CLEANUP_SETTING, None) == "false"
+
+
 def test_a_cluster_must_name_its_shared_folder_and_database():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     cluster = SimpleNamespace(sparkContext=context, conf={})
