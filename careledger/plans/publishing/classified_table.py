refresh_classified_table: compare and checksum in one pass

Symptom: A refresh passed over all claims ten times, and worked out every old and new published row twice.
Evidence: On 3.8M claims it read 59.7M rows: three scans for the highest id, a read-back of the first copy for its checksums, and a checksum pass that repeated the comparison's eight lookups.
Fix: Checksums and changed months are now observed during the writes, and the warehouse's noted last id is reused. Monthly checksums are only worked out for edited claims or a copy stored by an older release.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3023 -> 3328 s, shuffle 6.00 -> 6.00 GB, spill 0.00 -> 0.00 GB, read 6.79 -> 5.43 GB, longest task 47 -> 47 s, peak JVM execution memory of a task 721 -> 721 MB; at 6 GB of input CPU 21750 -> 16101 s, shuffle 41.19 -> 41.18 GB, spill 0.00 -> 0.00 GB, read 43.38 -> 34.37 GB, longest task 129 -> 91 s, peak JVM execution memory of a task 907 -> 907 MB; with hot keys, at 1 GB of input CPU 3908 -> 3969 s, shuffle 6.15 -> 6.14 GB, spill 0.00 -> 0.00 GB, read 6.95 -> 5.57 GB, longest task 42 -> 55 s, peak JVM execution memory of a task 721 -> 721 MB.

@@ -1,8 +1,8 @@
 """A stored copy of the classified claims, for readers who cannot afford the view's joins.
 
 A new rule, name or snapshot can restate claims of any month, so an update cannot go by the months
-that were loaded. It streams the view into one checksum per month instead, and then rewrites and
-compares only the months whose checksum moved.
+that were loaded. It compares every claim's new row with its former one in a single pass instead,
+and then rewrites only the months that have a change.
 
 Published rows are mostly names, which makes them costly to shuffle. An update moves the bare claims
 once, to meet their facilities, and names them afterwards. Each version keeps the tables that it
@@ -13,10 +13,11 @@ checksums show that those are not the stored rows, as after a claim was edited,
 from __future__ import annotations
 
 from collections.abc import Collection
+from contextlib import closing
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -67,46 +68,57 @@ def classified_copy(warehouse: Warehouse) -> VersionedFolder:
 def read_classified(copy: VersionedFolder, months: Collection[str] | None = None) -> DataFrame:
     """The copy as last updated, or just those ``months``, given as ``yyyy-MM-dd``."""
     note, folders = copy.note(copy.current()), copy.current_partitions("month=*")
-    wanted = (month for month in note["checksums"] if months is None or month in months)
+    # Older copies name their months only as the keys of their checksums.
+    stored = note["months"] if "months" in note else note["checksums"]
+    wanted = (month for month in stored if months is None or month in months)
     reader = copy.spark.read.schema(StructType.fromJson(note["schema"]))
     return reader.parquet(*(folders[month] for month in wanted))
 
 
-def update_classified(tables: Tables, copy: VersionedFolder) -> DataFrame:
+def update_classified(
+    tables: Tables, copy: VersionedFolder, last_id: int | None = None
+) -> DataFrame:
     """Make the copy equal to the view over ``tables``, and return its new and changed rows.
 
     ``change`` is ``loaded`` for a claim stored since the last update, ``revealed`` for an older
     one that had no snapshot in force, and else ``restated``, with the ``changed`` columns.
+    A caller that knows the claims' ``last_id`` saves the update a scan of them.
     """
-    tables, before = _with_broadcast_codes(tables, CLAIMS), copy.note()
+    spark, tables, before = copy.spark, _with_broadcast_codes(tables, CLAIMS), copy.note()
     view = classified_view(tables)
-    last_id = tables[CLAIMS].agg(F.max("id")).first()[0]
+    if last_id is None:
+        last_id = tables[CLAIMS].agg(F.max("id")).first()[0]
     note = {"schema": view.schema.jsonValue(), "last_id": last_id}
     if not before:
+        observed, seen = _observed(view, checksum=_published_row())
         with copy.new_version() as folder:
-            _store(view, tables, folder)
-            written = copy.spark.read.schema(view.schema).parquet(folder)
-            (checksums,) = _checksums(written, _published_row())
-            copy.leave_note(folder, **note, checksums=checksums)
+            _store(observed, tables, folder)
+            copy.leave_note(folder, **note, **_noted_contents(seen))
         return _changes(_without_old_rows(read_classified(copy)), None)
 
-    known = before["checksums"]
-    with scratch_space(copy.spark):
+    # The changes wait beside the copy until it is known whether they call for a new version.
+    with scratch_space(spark), closing(files.ScratchFolder(spark, copy.path)) as drafts:
         paired = _with_former_rows(tables, _former_tables(copy, tables), before["last_id"])
-        note["checksums"], former = _checksums(paired, _published_row(), F.col("old"))
-        if note == before:
+        observed, seen = _observed(paired, checksum=_published_row(), former=F.col("old"))
+        changes, changed = _observed(_changes(observed, before["last_id"]))
+        rows, draft = paired.drop("old"), f"{drafts.path}/worked_out"
+        write_table(changes, draft)
+        note |= _noted_contents(seen)
+        stale = changed.get["months"].split()
+        if note == before and not stale:
             return _changes(_without_old_rows(read_classified(copy, [])), None)
 
-        stale = [month for month, now in note["checksums"].items() if known.get(month) != now]
-        paired = in_months(paired, list(map(date.fromisoformat, stale)))
-        rows = paired.drop("old")
-        if former != known:
+        if seen.get["former"] != before.get("checksum"):
+            known = _checksums(read_classified(copy))
+            stale = [month for month, now in _checksums(rows).items() if known.get(month) != now]
             old = read_classified(copy, stale).select("id", _published_row().alias("old"))
-            paired = rows.join(old, "id", "left")
+            paired, draft = _of_months(rows, stale).join(old, "id", "left"), f"{drafts.path}/joined"
+            write_table(_changes(paired, before["last_id"]), draft)
         with copy.new_version() as folder:
-            _store(rows, tables, folder)
+            _store(_of_months(rows, stale), tables, folder)
             copy.leave_note(folder, **note)
-            return write_table(_changes(paired, before["last_id"]), f"{folder}/{_AUDIT}/changes")
+            files.move(spark, draft, f"{folder}/{_AUDIT}/changes")
+            return spark.read.schema(changes.schema).parquet(f"{folder}/{_AUDIT}/changes")
 
 
 def refresh_classified_table(
@@ -114,9 +126,10 @@ def refresh_classified_table(
 ) -> DataFrame:
     """Store the classified claims, load the deliveries, and tell what that added or restated."""
     warehouse = Warehouse.branch(spark, data_dir, output_dir)
-    update_classified(warehouse.tables(), classified_copy(warehouse))
+    copy = classified_copy(warehouse)
+    update_classified(warehouse.tables(), copy, warehouse.last_id(CLAIMS))
     load_folder(warehouse, data_dir)
-    return update_classified(warehouse.tables(), classified_copy(warehouse))
+    return update_classified(warehouse.tables(), copy, warehouse.last_id(CLAIMS))
 
 
 def _with_broadcast_codes(tables: Tables, *others: Table) -> Tables:
@@ -166,20 +179,38 @@ def _was_stored(last_old_id: int | None) -> Column:
     return F.col("id") <= F.lit(last_old_id).cast("long")
 
 
-def _checksums(rows: DataFrame, *editions: Column) -> list[dict[str, list[int]]]:
-    """For each column of published rows, their number and hash in every month that has some."""
+def _of_months(rows: DataFrame, months: Collection[str]) -> DataFrame:
+    return in_months(rows, list(map(date.fromisoformat, months)))
+
+
+def _row_hash(row: Column) -> Column:
+    cells = [row[name] for name in CLASSIFIED_COLUMNS]
+    # A hash skips nulls, so it is also told where they are.
+    return F.when(row.isNotNull(), F.xxhash64(*cells, *map(F.isnull, cells)))
+
+
+def _checksum(hashes: str) -> Column:
+    """The number of rows and their combined hash as one text, from a column of their hashes."""
+    return F.concat_ws(" ", F.count(hashes), F.bit_xor(hashes)).alias(hashes)
+
+
+def _checksums(rows: DataFrame) -> dict[str, str]:
+    """The checksum of every month that has published rows."""
+    hashed = rows.withColumn("checksum", _row_hash(_published_row()))
+    months = hashed.groupBy("competencia").agg(_checksum("checksum")).collect()
+    return {month.isoformat(): checksum for month, checksum in months}
+
+
+def _observed(rows: DataFrame, **editions: Column) -> tuple[DataFrame, Observation]:
+    """The same rows. Writing them also tells their ``months`` and each edition's checksum."""
+    months = F.array_join(F.collect_set("competencia").cast("array<string>"), " ").alias("months")
+    hashed = rows.select("*", *(_row_hash(row).alias(name) for name, row in editions.items()))
+    seen = Observation()
+    return hashed.observe(seen, months, *map(_checksum, editions)).select(*rows.columns), seen
 
-    def checksum(row: Column) -> Column:
-        cells = [row[name] for name in CLASSIFIED_COLUMNS]
-        # A hash skips nulls, so it is also told where they are.
-        row_hash = F.when(row.isNotNull(), F.xxhash64(*cells, *map(F.isnull, cells)))
-        return F.array(F.count_if(row.isNotNull()), F.bit_xor(row_hash))
 
-    months = rows.groupBy("competencia").agg(F.array(*map(checksum, editions))).collect()
-    return [
-        {month.isoformat(): sums[place] for month, sums in months if sums[place][0]}
-        for place in range(len(editions))
-    ]
+def _noted_contents(seen: Observation) -> dict:
+    return {"checksum": seen.get["checksum"], "months": sorted(seen.get["months"].split())}
 
 
 def _changes(paired: DataFrame, last_old_id: int | None) -> DataFrame:

@@ -80,6 +80,24 @@ def shuffles(spark, monkeypatch) -> list[set[str]]:
     return found
 
 
+@pytest.fixture
+def rows_read(spark):
+    """A function that runs an action and tells how many rows its tasks read from storage."""
+    scheduler, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+
+    def measure(action) -> int:
+        first = scheduler.dagScheduler().numTotalJobs()
+        action()
+        scheduler.listenerBus().waitUntilEmpty()
+        jobs = range(first, scheduler.dagScheduler().numTotalJobs())
+        stages = {n for job in jobs for n in tracker.getJobInfo(job).stageIds}
+        # Skipped stages are the first that Spark forgets, and they have read nothing.
+        known = filter(tracker.getStageInfo, stages)
+        return sum(scheduler.statusStore().lastStageAttempt(n).inputRecords() for n in known)
+
+    return measure
+
+
 @pytest.fixture
 def configure(spark):
     """A function that changes session settings for the length of one test."""

@@ -234,6 +234,53 @@ def test_a_claim_that_was_edited_in_place_is_compared_with_its_stored_row(spark,
     assert_same_rows(read_classified(copy), classified_view(DataFolder(spark, data_dir)))
 
 
+def test_a_refresh_reads_the_claims_for_no_checksum_and_for_one_last_id(spark, tmp_path, rows_read):
+    claims = records(CLAIM, *[("A", JAN, P, "nurse", "")] * 1000)
+    lines = line_records(LOAD_LINES, {(1, "short_names"): ["cod_cnes,nome_curto", "A,Short"]})
+    data_dir = write_folder(tmp_path, CATALOGUES | {CLAIMS: claims, LOAD_LINES: lines})
+    # The last id, the first copy, the facility months, the join, the comparison and the rewrite.
+    assert rows_read(lambda: refresh_classified_table(spark, data_dir)) // len(claims) == 6
+
+
+def test_updates_follow_the_view_through_nulls_repeated_ids_and_empty_tables(spark, tmp_path):
+    odd = records(
+        f"id {CLAIM}",
+        *[(1, "A", JAN, P, "nurse", None)] * 2,
+        (2, "A", JAN, None, None, ""),
+        (3, None, JAN, P, "nurse", ""),
+        (4, "A", None, P, "nurse", ""),
+        (5, "A", FEB, P, "nurse", ""),
+    )
+    names = {SHORT_NAMES: records("cod_cnes nome_curto", ("A", "Short"))}
+    steps = [
+        ({}, []),
+        ({CLAIMS: odd}, [(None, "loaded")] * 4),
+        ({CLAIMS: odd} | names, [(n, "restated") for n in (1, 1, 2, 5)]),
+        ({CLAIMS: odd[:-1]} | names, []),
+        ({}, []),
+    ]
+    copy = job_output(spark, tmp_path, "copy")
+    for number, (stored, expected) in enumerate(steps):
+        tables = DataFolder(spark, write_folder(tmp_path / str(number), CATALOGUES | stored))
+        assert rows_of(update_classified(tables, copy), "stored_id", "change") == expected
+        assert rows_of(read_classified(copy)) == rows_of(classified_view(tables))
+    assert len(list(tmp_path.glob("copy/*"))) == len(steps)
+    assert len(list(tmp_path.glob("copy/*/month=2025-01-01"))) == 2
+
+
+def test_a_copy_with_a_checksum_per_month_is_updated_without_a_rewrite(spark, tmp_path):
+    claims = records(CLAIM, ("A", JAN, P, "nurse", ""))
+    tables = DataFolder(spark, write_folder(tmp_path / "in", CATALOGUES | {CLAIMS: claims}))
+    copy = job_output(spark, tmp_path, "copy")
+    update_classified(tables, copy)
+    schema = copy.note()["schema"]
+    with copy.new_version() as folder:
+        copy.leave_note(folder, schema=schema, last_id=1, checksums={"2025-01-01": [1, 0]})
+    assert update_classified(tables, copy).isEmpty()
+    assert_same_rows(read_classified(copy), classified_view(tables))
+    assert len(list(tmp_path.glob("copy/*/month=*"))) == 1
+
+
 def test_repair_sets_bad_rows_aside_and_fills_snapshots(spark, tmp_path):
     tables = CATALOGUES | {
         FACILITIES: records(
