@@ -23,7 +23,7 @@ from datetime import date
 from functools import partial
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from careledger.concurrency import run_together
@@ -41,6 +41,7 @@ from careledger.plans.loading.deliveries import (
 )
 from careledger.schema import FACILITIES, WAREHOUSE_TABLES, Table
 from careledger.sources.csv_lines import file_headers
+from careledger.sources.tables import Tables
 from careledger.sources.versions import VersionedFolder, write_table
 from careledger.sources.warehouse import Warehouse
 from careledger.workspace import scratch_space, staged, staged_with
@@ -161,9 +162,11 @@ def _append_first_rows(
     warehouse: Warehouse, table: Table, unstored: DataFrame, last_id: int
 ) -> DataFrame:
     candidates = splittable(unstored.selectExpr(*ARRIVAL_ORDER, *table.data_columns))
-    numbered = with_new_ids(first_per_key(candidates, table.key, ARRIVAL_ORDER), above=last_id)
-    if not numbered.isEmpty():
-        warehouse.append(table, numbered)
+    first_rows, seen = first_per_key(candidates, table.key, ARRIVAL_ORDER), Observation()
+    numbered = with_new_ids(first_rows.observe(seen, row_count("n_rows")), above=last_id)
+    if not seen.get["n_rows"]:
+        return numbered.limit(0)
+    warehouse.append(table, numbered)
     return numbered
 
 
@@ -215,20 +218,17 @@ class _Load:
         return new.select("delivery_id", F.lit(table.name).alias("target"))
 
     def _unknown_codes(self, table: Table) -> list[DataFrame]:
-        """Per catalogue, the rows with a new key whose code it lacks. A known key does no harm.
+        """The rows with a new key whose code a catalogue lacks. A known key does no harm.
 
         The rows with new keys are kept for the insert, so the stored table is read only once.
         """
         rows = lines_for(self.submission.rows, [table])
         unstored = unmatched(rows, self.warehouse.read(table, self.months), table.key)
-        catalogues = [parent for parent in table.parents if parent != FACILITIES]
+        catalogues = {c: self.warehouse.read(c) for c in table.parents if c != FACILITIES}
         if catalogues:
             unstored = staged(unstored.selectExpr(*FILE, "line_no", "line", *table.data_columns))
         self.unstored[table] = unstored
-        return [
-            _offences(unmatched(unstored, self.warehouse.read(c), c.key), c, "unknown_code")
-            for c in catalogues
-        ]
+        return [_unlisted_codes(unstored, catalogues)] if catalogues else []
 
     def _orphans(self, wave: Sequence[Table]) -> list[DataFrame]:
         """The rows whose facility month has no snapshot.
@@ -289,6 +289,19 @@ def _offences(rows: DataFrame, parent: Table, outcome: str) -> DataFrame:
     )
 
 
+def _unlisted_codes(rows: DataFrame, catalogues: Tables) -> DataFrame:
+    """An offence for each code that its catalogue lacks, from one pass over the rows."""
+    cell, problems, listed = ["column_name", "raw_value"], {}, []
+    for catalogue, entries in catalogues.items():
+        (code,) = catalogue.key
+        problems[code] = F.when(F.col("column_name") == code, f"not in {catalogue.name}")
+        listed.append(entries.select(F.lit(code), code).toDF(*cell))
+    codes = rows.unpivot([*FILE, "line_no", "line"], list(problems), *cell)
+    return unmatched(codes.where("raw_value IS NOT NULL"), stack(listed), cell).withColumns(
+        {"outcome": F.lit("unknown_code"), "problem": F.coalesce(*problems.values())}
+    )
+
+
 def in_waves(tables: Sequence[Table]) -> list[list[Table]]:
     """The tables in order, cut wherever one must wait for a parent. A wave is written together."""
     waves: list[list[Table]] = [[]]

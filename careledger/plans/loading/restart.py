@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from contextlib import suppress
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +13,8 @@ from careledger.plans.loading.creation import table_summary
 from careledger.plans.loading.loader import load, submit_lines
 from careledger.schema import CLAIMS, FACILITIES, LOAD_LINES, WAREHOUSE_TABLES, Table
 from careledger.sources.csv_files import read_lines
-from careledger.sources.tables import read_table
 from careledger.sources.warehouse import Warehouse
+from careledger.workspace import staged
 
 
 class LoadStopped(Exception):
@@ -46,15 +47,24 @@ def load_restart(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """
     warehouse = Warehouse.branch(spark, data_dir, output_dir)
     submission = submit_lines(read_lines(spark, data_dir, LOAD_LINES))
+    # Bad cells follow from the input alone, so the attempts share one search for them.
+    submission = replace(submission, bad_cells=staged(submission.bad_cells.hint("rebalance")))
+    last_old_ids = _last_ids_of_base(warehouse)
     for faulty in (StopsAfterFacilities, StopsWithinClaims):
         with suppress(LoadStopped):
             load(faulty(spark, warehouse.location, data_dir), submission)
     load(warehouse, submission)
 
     def columns(table: Table) -> list:
-        last_old_id = read_table(spark, data_dir, table).agg(F.max("id")).scalar()
-        is_new = F.coalesce(F.col("id") > last_old_id, F.lit(True)).alias("is_new")
+        is_new = F.coalesce(F.col("id") > last_old_ids[table], F.lit(True)).alias("is_new")
         return ["id", is_new, "qtd_aprovada"] if table == CLAIMS else ["id", is_new]
 
     measures = [F.count_distinct("id").alias("n_ids"), F.count_if("is_new").alias("n_new")]
     return table_summary(warehouse, columns, [*measures, *sums("qtd_aprovada")])
+
+
+def _last_ids_of_base(branch: Warehouse) -> dict[Table, int]:
+    """An unused branch is asked itself: it notes the answers, which spares its loads the scans."""
+    if any(map(branch.has_files, WAREHOUSE_TABLES)):
+        branch = Warehouse.branch(branch.spark, branch.base)
+    return {table: branch.last_id(table) for table in WAREHOUSE_TABLES}

@@ -16,7 +16,12 @@ from careledger.plans.loading.creation import create_warehouse
 from careledger.plans.loading.loader import LoadPolicy
 from careledger.plans.loading.loads import load_facilities, load_folder, load_reference_tables
 from careledger.plans.loading.refresh import refresh
-from careledger.plans.loading.restart import LoadStopped, StopsAfterFacilities, StopsWithinClaims
+from careledger.plans.loading.restart import (
+    LoadStopped,
+    StopsAfterFacilities,
+    StopsWithinClaims,
+    load_restart,
+)
 from careledger.plans.quality.delivered import orphan_preflight
 from careledger.plans.quality.stored import missing_parents
 from careledger.schema import (
@@ -211,6 +216,44 @@ def test_a_stopped_load_is_finished_by_running_it_again(spark, data_dir, tmp_pat
     assert set(written_early) < set(final) and len({row[0] for row in final}) == len(final)
 
 
+def test_restarts_share_their_searches_for_last_ids_and_bad_cells(spark, tmp_path, rows_read):
+    stored = records("cod_cnes competencia cod_proced cod_cbo", ("007", month(0), "p1", "c1"))
+    resent = ["007,2025-01-01,p1,c1,1,1,,"] * 1000
+    files = {(1, "claims"): [HEADER, *resent], (2, "claims"): [HEADER, "007,2025-03-01,p1,c1,,1,,"]}
+    tables = STORED | {CLAIMS: stored * 20_000, LOAD_LINES: line_records(LOAD_LINES, files)}
+    data_dir = write_folder(tmp_path, tables)
+    thousands = rows_read(lambda: load_restart(spark, data_dir).collect()) // 1000
+    # Stored claims: the last id and the summary. Delivered ones: headers, cells and bad cells,
+    # then orphans (twice), new keys, codes and the insert in each of the three attempts.
+    assert divmod(thousands, 20) == (2, 3 + 3 * 5)
+
+
+def test_a_restart_counts_new_rows_beside_odd_ids_and_in_a_used_branch(spark, tmp_path):
+    files = {
+        (1, "occupation_codes"): ["cod_cbo,descricao", "c2,new", "c2,again"],
+        (1, "short_names"): ["cod_cnes,nome_curto", "007,first of its table"],
+    }
+    occupations = records("id cod_cbo", (-5, "c1"), (-5, "c1"), (None, None))
+    tables = {OCCUPATIONS: occupations, LOAD_LINES: line_records(LOAD_LINES, files)}
+    data_dir = write_folder(tmp_path / "in", tables)
+    for _ in range(2):
+        assert rows_of(load_restart(spark, data_dir, str(tmp_path / "out"))) == [
+            ("occupation_codes", "all", 4, 2, 2, None),
+            ("short_names", "all", 1, 1, 1, None),
+        ]
+
+
+def test_each_code_is_sought_in_its_own_catalogue_and_a_null_in_none(spark, data_dir, tmp_path):
+    files = {(1, "claims"): [HEADER, "007,2025-01-01,c1,p1,1,1,,", "007,2025-01-01,,c1,1,1,,"]}
+    warehouse = Warehouse.branch(spark, data_dir)
+    offences = load_folder(warehouse, write_csv_files(tmp_path, files), [CLAIMS]).offences
+    assert rows_of(offences, "line_no", "outcome", "column_name", "problem", "raw_value") == [
+        (2, "unknown_code", "cod_cbo", "not in occupation_codes", "p1"),
+        (2, "unknown_code", "cod_proced", "not in procedure_codes", "c1"),
+        (3, "invalid", "cod_proced", "missing", None),
+    ]
+
+
 def test_the_preflight_tells_for_each_file_whether_it_may_load(spark, data_dir, tmp_path):
     orphans = orphan_preflight(spark, data_dir, tmp_path)
     assert rows_of(orphans) == [
