@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from careledger.concurrency import run_together
@@ -15,11 +15,11 @@ from careledger.plans.classification.cascade import LEVEL, claim_totals, with_le
 from careledger.plans.loading.loader import load, submit_lines
 from careledger.schema import CLAIMS, FACILITIES, FACILITY_MONTH, LOAD_LINES, QUANTITIES
 from careledger.sources.tables import DataFolder, read_table
-from careledger.sources.versions import VersionedFolder
+from careledger.sources.versions import VersionedFolder, unsorted_writes
 from careledger.sources.warehouse import Warehouse
 from careledger.streaming.runner import REPLAY_INCREMENTS, StreamingJob, ascending, scattered
 from careledger.streaming.sinks import AppendTable, UpsertTable
-from careledger.workspace import scratch_space, staged
+from careledger.workspace import scratch_space, staged, staged_with
 
 # Every writing task adds a file to each month, so it should have at least about so many claims.
 CLAIMS_PER_WRITER = 250_000
@@ -84,18 +84,19 @@ class OrphanHold(StreamingJob):
 
     A join of two streams without a time limit would keep every claim in its state for ever. Here
     only the waiting claims are carried from one increment to the next. All tables are stored by
-    month, and an increment touches only the months that it brings. A release is final.
+    month, and an increment touches only the months that it brings. Waiting claims are read again
+    only when a snapshot of their month arrives. A release is final.
 
-    The claims of an increment are shuffled at most once, to meet their snapshots. Both the released
-    and the held ones are written from that one result.
+    The claims of an increment are shuffled at most once, to meet their snapshots. That result is
+    staged in two parts, so the released and the held table each read only their own rows.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        month = F.coalesce(month_label(), F.lit("unknown"))
-        self._snapshots = AppendTable(spark, f"{self.folder}/snapshots", month)
+        self._month = F.coalesce(month_label(), F.lit("unknown"))
+        self._snapshots = AppendTable(spark, f"{self.folder}/snapshots", self._month)
         self.released, self._waiting = (
-            AppendTable(spark, f"{self.folder}/{name}", month, rebalance=False)
+            AppendTable(spark, f"{self.folder}/{name}", self._month, rebalance=False)
             for name in ("released", "held")
         )
 
@@ -121,21 +122,35 @@ class OrphanHold(StreamingJob):
         # The waiting claims are committed last, so until then a repeat starts from the same ones.
         if self._waiting.has(number):
             return
-        snapshots = increment.where("NOT is_claim").select("id", *FACILITY_MONTH)
+        with scratch_space(self.spark):
+            months, snapshot_months = self._take_snapshots(increment, number)
+            arrived = increment.where("is_claim").select(*CLAIMS.columns)
+            undecided = stack([arrived, self._waiting.read(snapshot_months)]) if number else arrived
+            released, held = self._decide(undecided, months)
+            self.released.append(released, number)
+            self._waiting.append(held, number, replacing=snapshot_months)
+
+    def _take_snapshots(self, increment: DataFrame, number: int) -> tuple[list[str], list[str]]:
+        """Store the increment's snapshots. Returns all its months, and those of the snapshots."""
+        months, seen = F.array_join(F.collect_set(self._month), " ").alias("months"), Observation()
+        keys = increment.select("is_claim", "id", *FACILITY_MONTH).observe(seen, months)
+        snapshots = staged(keys.where("NOT is_claim").drop("is_claim"))
         steps = [
-            partial(self._waiting.partitions_of, increment),
+            partial(self._waiting.partitions_of, snapshots),
             partial(self._snapshots.append, snapshots, number),
         ]
-        months, _ = run_together(self.spark, steps)
-
-        arrived = increment.where("is_claim").select(*CLAIMS.columns)
-        undecided = stack([arrived, self._waiting.read(months)]) if number else arrived
-        with scratch_space(self.spark):
-            decided = staged(self._with_snapshot(undecided, months))
-            claims = decided.coalesce(decided.count() // CLAIMS_PER_WRITER + 1)
-            self.released.append(claims.where("snapshot_id IS NOT NULL"), number)
-            held = claims.where("snapshot_id IS NULL").select(*CLAIMS.columns)
-            self._waiting.append(held, number, replacing=months)
+        snapshot_months, _ = run_together(self.spark, steps)
+        return seen.get["months"].split(), snapshot_months
+
+    def _decide(self, claims: DataFrame, months: list[str]) -> tuple[DataFrame, DataFrame]:
+        """The claims to release, with their ``snapshot_id``, and those to hold."""
+        marked = self._with_snapshot(claims, months).withColumn("is_held", F.isnull("snapshot_id"))
+        counts = F.count("snapshot_id"), F.count_if("is_held")
+        with unsorted_writes(marked.sparkSession):
+            decided, (n_released, n_held) = staged_with(marked, *counts, partition_by=["is_held"])
+        released = decided.where("NOT is_held").coalesce(n_released // CLAIMS_PER_WRITER + 1)
+        held = decided.where("is_held").coalesce(n_held // CLAIMS_PER_WRITER + 1)
+        return released.drop("is_held"), held.select(*CLAIMS.columns)
 
     def _with_snapshot(self, claims: DataFrame, months: list[str] | None = None) -> DataFrame:
         snapshots = self._snapshots.read(months)
